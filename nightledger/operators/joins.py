@@ -1,0 +1,41 @@
+"""Joins and per-key reductions that hold up when one key has a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equally named ``keys``, with null equal to null; the keys of ``rows`` are kept.
+
+    This is also the join to use between rows and a per-key aggregate. Adaptive execution splits a
+    hot key only if both sides come straight from a shuffle. A plain equality would reuse the
+    aggregate's partitioning and so leave the hot key in one task; a null-safe one cannot.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items())
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``columns`` in that order, nulls lowest.
+
+    An aggregate rather than a window, so that a hot key is reduced before the shuffle.
+    """
+    greatest = F.expr(f"max(struct({', '.join(columns)})) AS _greatest")
+    return rows.groupBy(*keys).agg(greatest).selectExpr(*keys, "_greatest.*")
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Group by ``keys`` and compute ``measures``, all given as SQL expressions."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, with columns matched by name."""
+    return reduce(DataFrame.unionByName, parts)
