@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, probing_hits
 from nightledger.operators import graph
 from nightledger.operators.joins import aggregate, join_null_safe
-from nightledger.storage.scratch import materialize
-
-_ITERATIONS_PER_PLAN = 3
 
 
 def client_groups(clients: DataFrame) -> DataFrame:
@@ -47,22 +44,11 @@ def terminal_risk(
     judged = transactions.select("trans_id", "trans_date", "card_num", "oper_result")
     caught = probing_hits(judged, limits).selectExpr("card_num", "1 AS mark").distinct()
     pairs = transactions.select("card_num", "terminal").dropna().distinct()
-    edges = materialize(join_null_safe(pairs, caught, ["card_num"], "left").fillna(0))
-
-    terminals = aggregate(edges, ["terminal"], "avg(mark) AS risk")
-    for done in range(1, iterations):
-        cards = aggregate(
-            join_null_safe(edges, terminals, ["terminal"]),
-            ["card_num"],
-            f"{restart}D * max(mark) + (1 - {restart}D) * avg(risk) AS score",
-        )
-        terminals = aggregate(
-            join_null_safe(edges, cards, ["card_num"]), ["terminal"], "avg(score) AS risk"
-        )
-        if done % _ITERATIONS_PER_PLAN == 0:
-            terminals = materialize(terminals)
-    sizes = aggregate(edges, ["terminal"], "count(*) AS cards", "sum(mark) AS marked_cards")
-    return sizes.join(terminals, "terminal")
+    links = join_null_safe(pairs, caught, ["card_num"], "left").selectExpr(
+        "card_num AS node", "terminal AS token", "coalesce(mark, 0) AS mark"
+    )
+    scored = graph.spread_marks(links, iterations, restart)
+    return scored.toDF("terminal", "cards", "marked_cards", "risk")
 
 
 def _identity_links(clients: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from nightledger.storage.scratch import materialize
 _PRIOR_ROWS = 20
 # Log-odds are kept within this range, so that no probability is exactly 0 or 1.
 _MAX_LOG_ODDS = 15
+# The resolution of the features during training.
+_GRID = 0.25
 
 _OWN_FEATURES = (
     "ln(1 + abs(double(amt)))",
@@ -61,7 +63,7 @@ def flag_probabilities(flagged: DataFrame, cities: Versions, cutoff: datetime) -
         "city IS NULL",
         "card_odds",
         "ln(1 + card_rows)",
-        "(visit_rows + 1) / (card_rows + 2)",
+        "ln((visit_rows + 1) / (card_rows + 2))",
         "visit_rows = 0 AND card_rows > 0",
     ]
     return examples.fit_and_score(rows, features).toDF("trans_id", "flagged", "score")
@@ -88,7 +90,7 @@ class _Examples:
         others = "(coalesce(_rows, 0) - int(training))"
         hits = "(coalesce(_hits, 0) - int(training AND label))"
         prior_hits, prior_misses = _PRIOR_ROWS * self._rate, _PRIOR_ROWS * (1 - self._rate)
-        return join_null_safe(rows, totals, keys, "left").selectExpr(
+        return join_null_safe(rows, materialize(totals), keys, "left").selectExpr(
             "* EXCEPT (_rows, _hits)",
             f"{others} AS {name}_rows",
             f"ln(({hits} + {prior_hits}D) / ({others} - {hits} + {prior_misses}D)) AS {name}_odds",
@@ -96,24 +98,29 @@ class _Examples:
 
     def fit_and_score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """The id, label and predicted probability of each row that is not for training."""
-        values = ", ".join(f"double({feature})" for feature in features)
-        table = materialize(
-            rows.selectExpr("trans_id", "label", "training", f"array({values}) AS features")
-        )
-        log_odds = self._fit(table.where("training"))
+        log_odds = self._fit(rows.where("training"), features)
         bounded = f"greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})"
-        return table.where("NOT training").selectExpr(
+        return rows.where("NOT training").selectExpr(
             "trans_id", "label", f"1 / (1 + exp(-{bounded}))"
         )
 
-    def _fit(self, training: DataFrame) -> str:
-        """SQL for the fitted log-odds; a constant if one of the two classes never occurs."""
+    def _fit(self, training: DataFrame, features: Sequence[str]) -> str:
+        """SQL for the fitted log-odds; a constant if one of the two classes never occurs.
+
+        Features are snapped to a grid, and the rows at one grid point become one weighted example.
+        So every row counts, but the solver's many passes read only the occupied grid points.
+        """
         if not (self._positives and self._negatives):
             return f"{log(self._rate / (1 - self._rate))}D"
-        vectors = training.select(
-            array_to_vector(F.col("features")).alias("features"), F.expr("double(label) AS label")
-        )
+        snapped = {
+            f"x{n}": f"rint(double({feature}) / {_GRID}) * {_GRID}"
+            for n, feature in enumerate(features)
+        }
+        point = ["double(label) AS label", *(f"{value} AS {x}" for x, value in snapped.items())]
+        examples = materialize(aggregate(training, point, "count(*) AS weight"))
+        vectors = examples.withColumn("features", array_to_vector(F.array(*snapped)))
         penalty = 1 / (self._positives + self._negatives)
-        model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(vectors)
-        terms = [f"{float(weight)}D * features[{n}]" for n, weight in enumerate(model.coefficients)]
-        return " + ".join([f"{model.intercept}D", *terms])
+        solver = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4)
+        model = solver.fit(vectors)
+        terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
+        return " + ".join([f"{model.intercept}D", *(f"{w}D * double({x})" for w, x in terms)])

@@ -1,0 +1,126 @@
+"""On which of several successive runs each fraud event would first have been reported.
+
+Repeating the report for every run would judge the whole fact every time. Instead a transaction is
+given as *states*, each with the run days on which the warehouse held it: from ``since`` up to but
+not including ``until``. The document rules look at each state once. The behaviour rules look again
+only where, on a given day, a state of the same card came or went.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from nightledger.fraud import rules
+from nightledger.fraud.patterns import Limits, with_pattern_flags
+from nightledger.functions.times import NO_END, timestamp
+from nightledger.histories.lookups import Holders, terminal_cities
+from nightledger.inbox.parsing import DELIVERY_ORDER, daily_winners
+from nightledger.operators.joins import aggregate, join_null_safe, union_all
+from nightledger.operators.temporal import near
+from nightledger.sources.tables import Tables
+from nightledger.storage.scratch import materialize
+
+
+def first_reports(
+    before: Tables,
+    after: Tables,
+    deliveries: DataFrame,
+    days: Sequence[datetime],
+    limits: Limits,
+    reported_before: bool = False,
+) -> DataFrame:
+    """The events of the runs on ``days``, each as found on the first ``run_day`` that has it.
+
+    ``before`` and ``after`` are the warehouse ahead of the first run and behind the last, and
+    ``deliveries`` the transaction rows dated ``days``. All runs are judged by the final histories.
+    That is exact if no run but the last holds a transaction from beyond its own day, since a later
+    run changes the histories only for later times. With ``reported_before``, the behaviour of the
+    transactions in ``before`` is known to be reported, and is judged only where it changes.
+    """
+    states = materialize(_transaction_states(before["fct_transactions"], deliveries, days[0]))
+    holders = Holders.of(after)
+    found = materialize(
+        union_all(
+            [
+                _passport_events(states, holders, _blacklisted_since(before, after, days)),
+                _contract_events(states, holders),
+                _pattern_events(
+                    _to_judge(states, days[0], limits, reported_before), holders, after, limits
+                ),
+            ]
+        )
+    )
+    earliest = aggregate(found, rules.EVENT_IDENTITY, "min(run_day) AS run_day")
+    return join_null_safe(found, earliest, earliest.columns)
+
+
+def _transaction_states(stored: DataFrame, deliveries: DataFrame, first_day: datetime) -> DataFrame:
+    columns, never = rules.JUDGED_COLUMNS, timestamp(NO_END)
+    winners = daily_winners(deliveries.select(*columns, "file_date", *DELIVERY_ORDER), "trans_id")
+    delivered = winners.selectExpr(
+        *columns,
+        "file_date AS since",
+        f"lead(file_date, 1, {never}) OVER (PARTITION BY trans_id ORDER BY file_date) AS until",
+        "true AS delivered",
+    )
+    replaced = aggregate(deliveries, ["trans_id"], "min(file_date) AS until")
+    kept = stored.join(replaced, "trans_id", "left").selectExpr(
+        *columns,
+        f"{timestamp(first_day)} AS since",
+        f"coalesce(until, {never}) AS until",
+        "false AS delivered",
+    )
+    return kept.unionByName(delivered)
+
+
+def _blacklisted_since(before: Tables, after: Tables, days: Sequence[datetime]) -> DataFrame:
+    """Each blacklisted passport with the first run day that knew of it."""
+    runs = " ".join(f"WHEN create_dt <= {day} THEN {day}" for day in map(timestamp, days))
+    listings = union_all(
+        tables["fct_passport_blacklist"].selectExpr("passport_num", f"{day} AS listed_since")
+        for tables, day in ((before, timestamp(days[0])), (after, f"CASE {runs} END"))
+    )
+    return aggregate(listings, ["passport_num"], "min(listed_since) AS listed_since")
+
+
+def _passport_events(states: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
+    hits = rules.with_invalid_passport(states, holders, blacklist)
+    run_day = f"IF({rules.PASSPORT_IS_EXPIRED}, since, greatest(since, listed_since))"
+    dated = (
+        join_null_safe(hits, blacklist, ["passport_num"], "left")
+        .selectExpr("*", f"{run_day} AS run_day")
+        .where("run_day < until")
+    )
+    return rules.as_events(dated, rules.INVALID_PASSPORT, keep=["run_day"]).distinct()
+
+
+def _contract_events(states: DataFrame, holders: Holders) -> DataFrame:
+    held = states.where("since < until").withColumnRenamed("since", "run_day")
+    hits = rules.with_expired_contract(held, holders)
+    return rules.as_events(hits, rules.EXPIRED_CONTRACT, keep=["run_day"])
+
+
+def _to_judge(
+    states: DataFrame, first_day: datetime, limits: Limits, reported_before: bool
+) -> DataFrame:
+    """Per ``run_day``, the states that are near a change of that day, or that all need judging."""
+    changes = states.selectExpr(
+        "card_num", "trans_date", "stack(2, IF(delivered, since, NULL), until) AS run_day"
+    ).where(f"run_day < {timestamp(NO_END)}")
+    if not reported_before:
+        changes = changes.where(f"run_day > {timestamp(first_day)}")
+    held = "since <= run_day AND run_day < until"
+    # A change affects rows up to one span away, and judging those takes one span more.
+    span = max(limits.city_gap, limits.probing_span)
+    nearby = materialize(near(states, changes, "card_num", "trans_date", span, 2).where(held))
+    if reported_before:
+        return nearby
+    everything = states.selectExpr("*", f"{timestamp(first_day)} AS run_day", "0 AS spans_away")
+    return nearby.unionByName(everything.where(held))
+
+
+def _pattern_events(rows: DataFrame, holders: Holders, after: Tables, limits: Limits) -> DataFrame:
+    judged = rows.select(*rules.JUDGED_COLUMNS, "run_day", "spans_away")
+    flagged = with_pattern_flags(judged, terminal_cities(after), limits, apart=["run_day"])
+    return rules.pattern_events(flagged.where("spans_away <= 1"), holders, keep=["run_day"])

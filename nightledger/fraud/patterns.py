@@ -51,31 +51,38 @@ DEFAULT_LIMITS = Limits()
 
 
 def with_signals(
-    transactions: DataFrame, cities: Versions | None = None, reject_runs: Sequence[int] = ()
+    transactions: DataFrame,
+    cities: Versions | None = None,
+    run_lengths: Sequence[int] = (),
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each transaction the measurements that :class:`Limits` turns into flags.
 
     With ``cities``, ``city_gap`` is the time to the card's nearest transaction in another city.
-    For each n in ``reject_runs``, ``first_of_<n>_rejects`` is set on a success that directly
+    For each n in ``run_lengths``, ``first_of_<n>_rejects`` is set on a success that directly
     follows n rejects, to the time of the first. All are null for a transaction without a card.
+    Rows that differ in the ``apart`` columns do not see each other.
     """
 
     def measure(rows: DataFrame, window: str) -> DataFrame:
         if cities is not None:
             rows = _with_city_gap(rows, window)
-        return rows.selectExpr("*", *(_first_reject(run, window) for run in reject_runs))
+        return rows.selectExpr("*", *(_first_reject(run, window) for run in run_lengths))
 
     rows = transactions if cities is None else cities.attach(transactions, "trans_date", "left")
-    return _card_sequences(transactions).scan(
-        rows, measure, reach=max(reject_runs, default=1), per=[] if cities is None else ["city"]
+    return _card_sequences(transactions, *apart).scan(
+        rows, measure, reach=max(run_lengths, default=1), per=[] if cities is None else ["city"]
     )
 
 
 def with_pattern_flags(
-    transactions: DataFrame, cities: Versions, limits: Limits = DEFAULT_LIMITS
+    transactions: DataFrame,
+    cities: Versions,
+    limits: Limits = DEFAULT_LIMITS,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Add the flags ``two_cities`` and ``amount_probing``, computed over one shuffle by card."""
-    return with_signals(transactions, cities, [limits.rejects]).selectExpr(
+    return with_signals(transactions, cities, [limits.rejects], apart).selectExpr(
         *transactions.columns,
         f"{limits.two_cities} AS two_cities",
         f"{limits.amount_probing} AS amount_probing",
@@ -92,7 +99,7 @@ def two_city_hits(
 def probing_hits(transactions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The successes that end a quick run of rejects, with the run's ``first_reject_dt``."""
     return (
-        with_signals(transactions, reject_runs=[limits.rejects])
+        with_signals(transactions, run_lengths=[limits.rejects])
         .where(limits.amount_probing)
         .withColumnRenamed(limits.first_reject, "first_reject_dt")
     )
@@ -203,8 +210,8 @@ def bursts(
     )
 
 
-def _card_sequences(transactions: DataFrame) -> Sequences:
-    return Sequences.measure(transactions, ["card_num"], ["trans_date", "trans_id"])
+def _card_sequences(transactions: DataFrame, *apart: str) -> Sequences:
+    return Sequences.measure(transactions, ["card_num", *apart], ["trans_date", "trans_id"])
 
 
 def _latest(value: str, window: str) -> str:

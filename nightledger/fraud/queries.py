@@ -39,11 +39,12 @@ def fraud_report_append(
     """The report table after several runs, none of which reports an event a second time."""
     warehouse = trial_copy(spark, data_dir)
     for report_dt, loaded_before in runs:
+        if loaded_before is None:
+            run_report(warehouse, report_dt)
+            continue
         with warehouse.transaction() as change:
-            transactions = change["fct_transactions"]
-            if loaded_before is not None:
-                transactions = transactions.where(f"create_dt < {timestamp(loaded_before)}")
-            append_events(change, rules.fraud_events(change, transactions=transactions), report_dt)
+            known = change["fct_transactions"].where(f"create_dt < {timestamp(loaded_before)}")
+            append_events(change, rules.fraud_events(change, transactions=known), report_dt)
     return warehouse["rep_fraud"]
 
 

@@ -5,10 +5,12 @@ full name), ``phone`` and ``event_type``. A transaction without a holder raises
 counts as a neighbour of the card's other transactions.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, with_pattern_flags
 from nightledger.functions.times import timestamp
@@ -29,7 +31,8 @@ EVENT_IDENTITY = ("event_dt", "passport", "event_type")
 # The columns of a transaction that the rules read.
 JUDGED_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_result", "terminal")
 
-_PASSPORT_IS_INVALID = "blacklisted OR trans_date > passport_valid_to"
+PASSPORT_IS_EXPIRED = "trans_date > passport_valid_to"
+_PASSPORT_IS_INVALID = f"blacklisted OR {PASSPORT_IS_EXPIRED}"
 _CONTRACT_IS_EXPIRED = "trans_date > valid_to"
 
 
@@ -37,17 +40,16 @@ def with_invalid_passport(
     transactions: DataFrame, holders: Holders, blacklist: DataFrame
 ) -> DataFrame:
     """Each transaction and holder whose passport had expired or is blacklisted, since whenever."""
-    suspects = holders.with_clients(
-        lambda clients: _mark_blacklisted(clients, blacklist).where(
-            "blacklisted OR passport_valid_to < effective_to"
-        )
-    )
+    suspect = F.col("blacklisted") | _can_be_passed("passport_valid_to", transactions)
+    suspects = holders.with_clients(lambda rows: _mark_blacklisted(rows, blacklist).where(suspect))
     return suspects.attach(transactions).where(_PASSPORT_IS_INVALID)
 
 
 def with_expired_contract(transactions: DataFrame, holders: Holders) -> DataFrame:
     """Each transaction and holder whose account's contract had ended; null never ends."""
-    return holders.attach(transactions).where(_CONTRACT_IS_EXPIRED)
+    suspect = _can_be_passed("valid_to", transactions)
+    suspects = holders.with_accounts(lambda rows: rows.where(suspect))
+    return suspects.attach(transactions).where(_CONTRACT_IS_EXPIRED)
 
 
 def invalid_passport_events(
@@ -63,15 +65,15 @@ def expired_contract_events(transactions: DataFrame, holders: Holders) -> DataFr
     return as_events(with_expired_contract(transactions, holders), EXPIRED_CONTRACT)
 
 
-def pattern_events(flagged: DataFrame, holders: Holders) -> DataFrame:
+def pattern_events(flagged: DataFrame, holders: Holders, keep: Sequence[str] = ()) -> DataFrame:
     """Rules 3 and 4, from transactions with pattern flags. Only the hits look up their holders."""
     rules = f"two_cities, '{TWO_CITIES}', amount_probing, '{AMOUNT_PROBING}'"
     hits = (
         flagged.where("two_cities OR amount_probing")
-        .selectExpr("trans_date", "card_num", f"stack(2, {rules}) AS (hit, event_type)")
+        .selectExpr("trans_date", "card_num", *keep, f"stack(2, {rules}) AS (hit, event_type)")
         .where("hit")
     )
-    return as_events(holders.attach(hits))
+    return as_events(holders.attach(hits), keep=keep)
 
 
 def fraud_events(
@@ -109,7 +111,9 @@ def transaction_flags(tables: Tables, limits: Limits = DEFAULT_LIMITS) -> DataFr
     )
 
 
-def as_events(hits: DataFrame, event_type: str | None = None) -> DataFrame:
+def as_events(
+    hits: DataFrame, event_type: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Transactions with their holders as events, of the given type or of their own."""
     return hits.selectExpr(
         "trans_date AS event_dt",
@@ -117,6 +121,7 @@ def as_events(hits: DataFrame, event_type: str | None = None) -> DataFrame:
         "fio",
         "phone",
         "event_type" if event_type is None else f"'{event_type}' AS event_type",
+        *keep,
     )
 
 
@@ -139,6 +144,15 @@ def _holders_and_flags(
     return holders, flagged
 
 
+def _can_be_passed(limit: str, transactions: DataFrame) -> Column:
+    """Whether a version's ``limit`` lies before both its end and the latest transaction.
+
+    Few versions pass this test, so filtering by it lets the first join drop most transactions.
+    """
+    latest = transactions.selectExpr("max(trans_date)").scalar()
+    return F.col(limit) < F.least("effective_to", latest)
+
+
 def _mark_blacklisted(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     listed = blacklist.selectExpr("passport_num", "true AS listed").distinct()
     return join_null_safe(clients, listed, ["passport_num"], "left").selectExpr(

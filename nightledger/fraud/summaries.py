@@ -106,7 +106,7 @@ def limit_sweep(
     cities: Versions,
     city_minutes: Sequence[int] = (15, 30, 60, 120),
     probing_minutes: Sequence[int] = (10, 20, 40),
-    reject_runs: Sequence[int] = (2, 3, 4),
+    run_lengths: Sequence[int] = (2, 3, 4),
 ) -> DataFrame:
     """Flagged transactions and cards under each setting of the limits, all from one pass."""
     tests = {
@@ -117,10 +117,10 @@ def limit_sweep(
             probing_span=timedelta(minutes=minutes), rejects=run
         ).amount_probing
         for minutes in probing_minutes
-        for run in reject_runs
+        for run in run_lengths
     }
     per_card = aggregate(
-        with_signals(transactions, cities, reject_runs).where(" OR ".join(tests.values())),
+        with_signals(transactions, cities, run_lengths).where(" OR ".join(tests.values())),
         ["card_num"],
         *(f"count_if({test}) AS hits_{n}" for n, test in enumerate(tests.values())),
     )

@@ -9,12 +9,12 @@ _AMOUNT = "-?[0-9]{1,15}(?:[,.][0-9]+)?"
 
 def parse_date(text: str) -> str:
     """A date written exactly ``yyyy-MM-dd``."""
-    return f"try_cast({_matching(text, _DAY)} AS DATE)"
+    return f"IF({_matches(text, _DAY)}, try_cast({text} AS DATE), NULL)"
 
 
 def parse_time(text: str) -> str:
     """A time written exactly ``yyyy-MM-dd HH:mm:ss``."""
-    return f"try_cast({_matching(text, f'{_DAY} {_CLOCK}')} AS TIMESTAMP_NTZ)"
+    return f"IF({_matches(text, f'{_DAY} {_CLOCK}')}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
 def parse_amount(text: str) -> str:
@@ -33,9 +33,10 @@ def file_feed(name: str) -> str:
 
 def file_date(name: str) -> str:
     """Midnight of the business date of a file named ``<feed>_[<more>_]<ddMMyyyy>.<ext>``."""
-    digits = rf"regexp_extract({name}, r'_({_FILE_DAY})(?:\.[^_]*)?\z')"
+    digits = f"substring_index(substring_index({name}, '_', -1), '.', 1)"
     iso = f"concat_ws('-', substr({digits}, 5), substr({digits}, 3, 2), substr({digits}, 1, 2))"
-    return f"CAST(try_cast({iso} AS DATE) AS TIMESTAMP_NTZ)"
+    dated = f"contains({name}, '_') AND {_matches(digits, _FILE_DAY)}"
+    return f"IF({dated}, CAST(try_cast({iso} AS DATE) AS TIMESTAMP_NTZ), NULL)"
 
 
 def field(array: str, position: int) -> str:
@@ -49,5 +50,5 @@ def full_name(*parts: str) -> str:
     return f"concat_ws(' ', {filled})"
 
 
-def _matching(text: str, pattern: str) -> str:
-    return rf"IF({text} RLIKE r'^{pattern}\z', {text}, NULL)"
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'^{pattern}\z'"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from nightledger.functions.text import field, file_date, parse_amount, parse_date, parse_time
-from nightledger.operators.joins import greatest_per_key
+from nightledger.operators.joins import computed_once, greatest_per_key
 from nightledger.schemas import SHEETS, TERMINALS
 
 IS_GOOD = "verdict = 'good'"
@@ -100,11 +100,8 @@ def daily_winners(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _day_file_rows(rows: DataFrame, feed: str) -> DataFrame:
-    return (
-        rows.where(f"startswith(file_name, '{feed}_')")
-        .selectExpr("*", f"{file_date('file_name')} AS file_date")
-        .where("file_date IS NOT NULL")
-    )
+    named = rows.where(f"startswith(file_name, '{feed}_')")
+    return named.selectExpr("*", f"{file_date('file_name')} AS file_date")
 
 
 def _sheet(sheet_rows: DataFrame, feed: str) -> DataFrame:
@@ -117,7 +114,7 @@ def _judged(rows: DataFrame, columns: Mapping[str, str], faults: Mapping[str, st
     """Compute the typed ``columns``; the first of ``faults`` that holds is the verdict."""
     checks = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     verdict = f"CASE WHEN row_no = 1 OR blank THEN 'skipped' {checks} ELSE 'good' END"
-    return (
+    judged = (
         rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
         .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr(
@@ -129,3 +126,4 @@ def _judged(rows: DataFrame, columns: Mapping[str, str], faults: Mapping[str, st
             f"IF({IS_REJECTED}, content, NULL) AS content",
         )
     )
+    return computed_once(judged).where("file_date IS NOT NULL")

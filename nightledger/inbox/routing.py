@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from nightledger.functions.text import file_date, file_feed
 from nightledger.functions.times import timestamp
 from nightledger.inbox.parsing import FILE_FEEDS
-from nightledger.operators.joins import aggregate
+from nightledger.operators.joins import aggregate, computed_once
 from nightledger.sources.tables import Tables
 
 # A name without anything like a day of the month is not a day file at all.
@@ -25,7 +25,7 @@ def route_files(inbox: Tables) -> DataFrame:
              WHEN file_date IS NULL THEN 'bad_date'
              ELSE 'routed' END"""
     return (
-        aggregate(names, ["file_name"], "count(*) AS row_count")
+        computed_once(aggregate(names, ["file_name"], "count(*) AS row_count"))
         .selectExpr(
             "*", f"{file_feed('file_name')} AS feed", f"{file_date('file_name')} AS file_date"
         )

@@ -1,7 +1,7 @@
 """Graph algorithms over *links*: rows ``(node, token)`` that tie together the nodes of a token.
 
-Nodes are integers. A token shared by millions of nodes stays a list of links and is never turned
-into pairs. Every iteration is written to the scratch folder, which keeps the plans short.
+A token shared by millions of nodes stays a list of links and is never turned into pairs.
+Iterations are written to the scratch folder, which keeps the plans short.
 """
 
 from collections import defaultdict
@@ -16,6 +16,9 @@ from nightledger.session import min_slice_rows
 from nightledger.storage.scratch import materialize
 
 _REACHED = "node bigint, hops int, nearest bigint"
+# A score is two 8-byte numbers, so this many make a broadcast of some tens of megabytes.
+_MAX_BROADCAST_SCORES = 2_000_000
+_ITERATIONS_PER_PLAN = 5
 
 
 def shared_links(links: DataFrame) -> DataFrame:
@@ -61,6 +64,45 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(reached)
 
 
+def spread_marks(links: DataFrame, iterations: int, restart: float) -> DataFrame:
+    """Per token: its ``nodes``, their ``marks`` and a ``score``, from distinct links with a mark.
+
+    Node scores start at the node's ``mark``. In each iteration a token's score becomes the mean of
+    its nodes' scores, and then a node's score becomes ``restart`` times its mark plus the rest
+    times the mean of its tokens' scores. Only scores are shuffled while they are few enough to
+    broadcast, and the links are numbered once so that each pass joins and groups integers.
+    """
+    links = materialize(links)
+    nodes = _numbered(links.select("node").distinct(), "node_id")
+    tokens = _numbered(
+        aggregate(links, ["token"], "count(*) AS nodes", "sum(mark) AS marks"), "token_id"
+    )
+    numbered = links.join(tokens, "token").join(nodes, "node")
+    edges = materialize(numbered.select("node_id", "token_id", "mark"))
+    sizes = {"node_id": nodes.count(), "token_id": tokens.count()}
+
+    def gather(scores: DataFrame, source: str, target: str, score: str) -> DataFrame:
+        if sizes[source] <= _MAX_BROADCAST_SCORES:
+            sent = edges.join(F.broadcast(scores), source)
+        else:
+            sent = join_null_safe(edges, scores, [source])
+        return aggregate(sent, [target], f"{score} AS score")
+
+    blend = f"{restart}D * max(mark) + (1 - {restart}D) * avg(score)"
+    scores = tokens.selectExpr("token_id", "marks / nodes AS score")
+    for done in range(1, iterations):
+        node_scores = gather(scores, "token_id", "node_id", blend)
+        scores = gather(node_scores, "node_id", "token_id", "avg(score)")
+        if done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return tokens.join(scores, "token_id").drop("token_id")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Rows with a unique integer each, stored so that every later read sees the same numbers."""
+    return materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+
+
 def _least_parents(edges: DataFrame, of: str) -> DataFrame:
     return aggregate(edges, [f"node AS {of}"], "min(parent) AS least")
 
@@ -129,7 +171,9 @@ def _search_small_components(
         .join(frontier, "node", "left")
         .withColumn("component", F.expr("coalesce(component, node)"))
     )
-    sizes = aggregate(placed, ["component"], f"count(*) <= {limit} AS small", "count(hops) AS entries")
+    sizes = aggregate(
+        placed, ["component"], f"count(*) <= {limit} AS small", "count(hops) AS entries"
+    )
     entered = materialize(join_null_safe(placed, sizes.where("entries > 0"), ["component"]))
     small, large = entered.selectExpr("count_if(small)", "count_if(NOT small)").first()
     bundle = F.expr(f"pmod(xxhash64(component), {small // limit + 1})")

@@ -36,6 +36,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that later filters cannot be pushed through.
+
+    A filter that is pushed below a projection computes the columns it tests all over again, which
+    for parsed text doubles the work.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

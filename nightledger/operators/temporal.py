@@ -9,12 +9,14 @@ long, and an event looks only into the one cell of each width that holds its tim
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import time_cell
-from nightledger.operators.joins import aggregate, greatest_per_key
+from nightledger.operators.joins import aggregate, greatest_per_key, join_null_safe
 from nightledger.operators.sequences import Sequences
 from nightledger.session import crowded_versions
 from nightledger.storage.scratch import materialize
@@ -137,5 +139,26 @@ class Versions:
         )
 
 
+def near(
+    rows: DataFrame, marks: DataFrame, key: str, time: str, span: timedelta, reach: int
+) -> DataFrame:
+    """The rows that lie near in ``time`` to a mark of their ``key``, without pairing the two.
+
+    Time is divided into cells one ``span`` wide. ``spans_away`` is the distance in cells to the
+    nearest mark, ``reach`` at most. Further columns of ``marks`` are carried over, and a row comes
+    once for each of their values.
+    """
+    cell = time_cell(time, ceil(span.total_seconds()))
+    carried = [name for name in marks.columns if name not in (key, time)]
+    marked = marks.selectExpr(key, *carried, f"{cell} AS _marked").distinct()
+    cells = aggregate(
+        marked.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS _shift"),
+        [key, *carried, "_marked + _shift AS _cell"],
+        "min(abs(_shift)) AS spans_away",
+    )
+    placed = rows.selectExpr("*", f"{cell} AS _cell")
+    return join_null_safe(placed, cells, [key, "_cell"]).drop("_cell")
+
+
 def _cell(time: str, width: str) -> str:
     return f"IF({width} = 0, 0L, {time_cell(time, width)})"

@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from nightledger.fraud.rules import EVENT_IDENTITY, as_report, fraud_events
 from nightledger.inbox.parsing import FILE_FEEDS, FileFeed
 from nightledger.plans.loads import load_bank, load_files
 from nightledger.plans.staging import stage_only
+from nightledger.schemas import FEED_TABLES
 from nightledger.session import in_parallel
 from nightledger.sources.bank import Bank
 from nightledger.sources.tables import Inbox, Tables
@@ -19,6 +21,9 @@ from nightledger.storage.warehouse import Transaction, Warehouse
 
 _log = logging.getLogger(__name__)
 
+# The note that identifies the tables and limits of the last complete report.
+_REPORTED_STATE = "reported_state"
+
 
 def run_nightly(
     warehouse: Warehouse,
@@ -58,12 +63,25 @@ def load_all(warehouse: Warehouse, inbox: Tables, bank: Bank) -> None:
 
 
 def run_report(warehouse: Warehouse, report_dt: datetime, limits: Limits = DEFAULT_LIMITS) -> None:
-    """Judge all transactions and add the events not yet reported to ``rep_fraud``."""
+    """Judge all transactions and add the events not yet reported to ``rep_fraud``.
+
+    If no table has changed since the last report under the same limits, there is nothing to add.
+    """
     with warehouse.transaction() as change:
+        if change.notes.get(_REPORTED_STATE) == _state_digest(change, limits):
+            _log.info("fraud report is up to date")
+            return
         append_events(change, fraud_events(change, limits), report_dt)
+        change.notes[_REPORTED_STATE] = _state_digest(change, limits)
     _log.info("fraud report written for %s", report_dt)
 
 
 def append_events(change: Transaction, events: DataFrame, report_dt: datetime) -> None:
     """Add to ``rep_fraud`` the events that it lacks. Rows once written never change."""
     change.append_new("rep_fraud", as_report(events, report_dt), EVENT_IDENTITY)
+
+
+def _state_digest(change: Transaction, limits: Limits) -> str:
+    """Stored files never change, so the same files mean the same rows."""
+    files = [list(change.tables[name].paths) for name in (*FEED_TABLES.values(), "rep_fraud")]
+    return sha256(repr((files, limits)).encode()).hexdigest()

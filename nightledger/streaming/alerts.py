@@ -14,7 +14,8 @@ from nightledger.fraud import rules
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, probing_hits, two_city_hits
 from nightledger.functions.times import time_cell
 from nightledger.histories.lookups import Holders, terminal_cities
-from nightledger.operators.joins import aggregate, join_null_safe, union_all
+from nightledger.operators.joins import union_all
+from nightledger.operators.temporal import near
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Snapshot, Transaction, Warehouse
 from nightledger.streaming.commits import journal, start_stream
@@ -97,10 +98,8 @@ def _with_neighbours(
 ) -> DataFrame:
     """Journal a batch, and return it with the same cards' earlier arrivals that lie near in time.
 
-    Time is divided into cells one ``span`` wide. ``spans_away`` is how many cells lie between a row
-    and the nearest arrival of its card, ``reach`` at most.
+    ``spans_away`` is a row's distance from the batch, ``reach`` at most.
     """
-    seconds = ceil(span.total_seconds())
     carded = batch.where("card_num IS NOT NULL")
     stamped = carded.selectExpr("*", f"{time_cell('trans_date', 1)} AS second")
     fresh, earlier = journal(change, name, stamped)
@@ -110,14 +109,8 @@ def _with_neighbours(
 
     # Bounds on the plain number let the scan skip the journal's files from other times.
     first, last = fresh.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
-    margin = (reach + 1) * seconds
-    candidates = earlier.where(f"second BETWEEN {first - margin} AND {last + margin}")
-    cell = f"second DIV {seconds}"
-    around = fresh.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS shift")
-    cells = aggregate(
-        around, ["card_num", f"{cell} + shift AS cell"], "min(abs(shift)) AS spans_away"
-    )
-    neighbours = join_null_safe(
-        candidates.selectExpr("*", f"{cell} AS cell"), cells, ["card_num", "cell"]
-    )
-    return arrivals.unionByName(materialize(neighbours.drop("second", "cell")))
+    margin = (reach + 1) * ceil(span.total_seconds())
+    candidates = earlier.where(f"second BETWEEN {first - margin} AND {last + margin}").drop("second")
+    marks = fresh.select("card_num", "trans_date")
+    neighbours = near(candidates, marks, "card_num", "trans_date", span, reach)
+    return arrivals.unionByName(materialize(neighbours))
