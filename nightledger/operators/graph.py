@@ -64,7 +64,9 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(reached)
 
 
-def spread_marks(links: DataFrame, iterations: int, restart: float) -> DataFrame:
+def spread_marks(
+    links: DataFrame, iterations: int, restart: float, broadcast_limit: int = _MAX_BROADCAST_SCORES
+) -> DataFrame:
     """Per token: its ``nodes``, their ``marks`` and a ``score``, from distinct links with a mark.
 
     Node scores start at the node's ``mark``. In each iteration a token's score becomes the mean of
@@ -82,7 +84,7 @@ def spread_marks(links: DataFrame, iterations: int, restart: float) -> DataFrame
     sizes = {"node_id": nodes.count(), "token_id": tokens.count()}
 
     def gather(scores: DataFrame, source: str, target: str, score: str) -> DataFrame:
-        if sizes[source] <= _MAX_BROADCAST_SCORES:
+        if sizes[source] <= broadcast_limit:
             sent = edges.join(F.broadcast(scores), source)
         else:
             sent = join_null_safe(edges, scores, [source])

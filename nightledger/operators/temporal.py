@@ -25,6 +25,7 @@ from nightledger.storage.scratch import materialize
 _CELL_WIDTH = (
     "shiftleft(1L, 4 * int(ceil(log(16, CAST(effective_to - effective_from AS BIGINT) + 1))))"
 )
+_EVER_HOLDS = "effective_from <= effective_to"
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 
 
@@ -42,7 +43,7 @@ class Versions:
     @classmethod
     def covering(cls, history: DataFrame, key: str) -> "Versions":
         """Versions that hold from start to stored end, both included; a null end never holds."""
-        rows = history.where("effective_from <= effective_to")
+        rows = history.where(_EVER_HOLDS)
         limit = crowded_versions(history.sparkSession)
         crowded = aggregate(
             rows, [key], "count(*) AS _versions", f"collect_set({_CELL_WIDTH}) AS _widths"
@@ -85,7 +86,7 @@ class Versions:
 
     def intersect(self, periods: DataFrame) -> DataFrame:
         """One row per period and version of its key that overlap, cut to the time they share."""
-        periods = periods.withColumnsRenamed({"effective_from": "_from", "effective_to": "_to"})
+        periods = _swap_periods(periods.where(_EVER_HOLDS))
         if self.crowded is None:
             pairs = periods.join(self.rows, self.key)
         else:
@@ -96,18 +97,12 @@ class Versions:
             "* EXCEPT (_from, _to, effective_from, effective_to)",
             "greatest(_from, effective_from) AS effective_from",
             "least(_to, effective_to) AS effective_to",
-        ).where("effective_from <= effective_to")
+        ).where(_EVER_HOLDS)
 
     def _begun_within(self, periods: DataFrame) -> DataFrame:
         """Pairs in which the version starts within the period: a lookup with the roles swapped."""
-
-        def swapped(rows: DataFrame) -> DataFrame:
-            names = {"_from": "effective_from", "_to": "effective_to"}
-            names |= {new: old for old, new in names.items()}
-            return rows.toDF(*(names.get(column, column) for column in rows.columns))
-
-        holding = Versions.covering(swapped(periods), self.key)
-        return swapped(holding._matches(swapped(self.rows), "_from", "inner"))
+        holding = Versions.covering(_swap_periods(periods), self.key)
+        return _swap_periods(holding._matches(_swap_periods(self.rows), "_from", "inner"))
 
     def _matches(self, events: DataFrame, time: str, how: str) -> DataFrame:
         holds = f"{self.key} = _key AND effective_from <= {time} AND {time} <= effective_to"
@@ -160,5 +155,12 @@ def near(
     return join_null_safe(placed, cells, [key, "_cell"]).drop("_cell")
 
 
+def _swap_periods(rows: DataFrame) -> DataFrame:
+    """Exchange the names of the period that is looked up and of the other one in a pair."""
+    names = {"_from": "effective_from", "_to": "effective_to"}
+    names |= {new: old for old, new in names.items()}
+    return rows.toDF(*(names.get(column, column) for column in rows.columns))
+
+
 def _cell(time: str, width: str) -> str:
     return f"IF({width} = 0, 0L, {time_cell(time, width)})"

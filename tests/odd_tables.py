@@ -92,7 +92,7 @@ class _Maker:
         )
 
     def terminal(self):
-        city = self.mostly("Омск", "ОМСК", "Омск ", "Тула", None)
+        city = self.pick("Омск", "Омск", "Омск", "Тула", self.pick("ОМСК", "Омск ", None))
         return (self.mostly("POS", "ATM", None), city, self.mostly("Main St", None))
 
     def history(self, keys, attributes):

@@ -90,6 +90,9 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    expected = duck(data_dir).execute(sql)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    """Compare a result with what DuckDB makes of ``sql``, and return the rows."""
+    cursor = duck(data_dir).execute(sql)
+    assert result.columns == [column[0] for column in cursor.description]
+    expected = cursor.fetchall()
+    assert_same_rows(result, expected)
+    return expected
