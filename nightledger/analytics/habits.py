@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.patterns import IS_REJECT
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.operators.temporal import Versions
 from nightledger.storage.scratch import materialize
 

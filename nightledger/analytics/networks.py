@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, probing_hits
 from nightledger.operators import graph
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe, with_keys
 
 
 def client_groups(clients: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def client_groups(clients: DataFrame) -> DataFrame:
 
 def hops_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """How many shared passports or phones separate a client from a blacklisted passport's owner."""
-    listed = clients.join(blacklist, "passport_num", "semi").selectExpr("client_id AS node")
+    listed = with_keys(clients, blacklist.select("passport_num")).selectExpr("client_id AS node")
     return graph.nearest_source(_identity_links(clients), listed).selectExpr(
         "node AS client_id", "hops", "nearest AS nearest_listed"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud.patterns import IS_REJECT, IS_SUCCESS
 from nightledger.functions.times import timestamp
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.operators.temporal import Versions
 from nightledger.storage.scratch import materialize
 
@@ -70,7 +70,8 @@ def flag_probabilities(flagged: DataFrame, cities: Versions, cutoff: datetime) -
 
 
 def _labelled(rows: DataFrame, label: str, cutoff: datetime) -> DataFrame:
-    return rows.selectExpr("*", f"{label} AS label", f"trans_date < {timestamp(cutoff)} AS training")
+    training = f"trans_date < {timestamp(cutoff)}"
+    return rows.selectExpr("*", f"{label} AS label", f"{training} AS training")
 
 
 class _Examples:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.operators.temporal import Versions
 
 # 2^13 registers give a standard error of about 1.2%.
@@ -71,6 +71,7 @@ def heavy_keys(transactions: DataFrame, share: float = 0.01) -> DataFrame:
         F.when(F.col(column).isin([value for value in sketch if value is not None]), F.col(column))
         for column, sketch in zip(columns.values(), sketches, strict=True)
     ]
-    keys = transactions.select(*candidates).toDF(*columns).unpivot([], None, "key_type", "key_value")
+    by_kind = transactions.select(*candidates).toDF(*columns)
+    keys = by_kind.unpivot([], None, "key_type", "key_value")
     counts = aggregate(keys.dropna(), keys.columns, "count(*) AS approx_count")
     return counts.where(f"approx_count >= {share} * {transactions.count()}")

@@ -3,7 +3,7 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -18,6 +18,8 @@ from nightledger.sources.day_files import FolderInbox
 from nightledger.sources.tables import Inbox, TableFolder
 from nightledger.storage.warehouse import Warehouse
 
+_Job = Callable[[SparkSession, argparse.Namespace], None]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, by default the process's arguments."""
@@ -57,6 +59,13 @@ def _mark_deleted(spark: SparkSession, given: argparse.Namespace) -> None:
     loads.load_bank_deletes(Warehouse(spark, given.warehouse), _bank(spark, given), given.time)
 
 
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Rewrite tables into files of even size. Stop a stream before compacting its tables."""
+    with Warehouse(spark, given.warehouse).transaction() as change:
+        for name in given.tables:
+            change.replace(name, change[name].hint("rebalance"))
+
+
 def _status(spark: SparkSession, given: argparse.Namespace) -> None:
     """Show each table's row counts and watermark."""
     table_status(Warehouse(spark, given.warehouse).snapshot()).show(truncate=False)
@@ -98,8 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: _Job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.add_argument("warehouse", help="location of the warehouse")
         added.set_defaults(run=run)
         return added
@@ -111,5 +121,6 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, inbox, bank)
     command("report", _report, time)
     command("mark-deleted", _mark_deleted, bank, time)
+    command("compact", _compact).add_argument("tables", nargs="+", help="names of the tables")
     command("status", _status)
     return parser

@@ -16,7 +16,7 @@ from nightledger.fraud.patterns import Limits, with_pattern_flags
 from nightledger.functions.times import NO_END, timestamp
 from nightledger.histories.lookups import Holders, terminal_cities
 from nightledger.inbox.parsing import DELIVERY_ORDER, daily_winners
-from nightledger.operators.joins import aggregate, join_null_safe, union_all
+from nightledger.operators.relational import aggregate, join_null_safe, union_all
 from nightledger.operators.temporal import near
 from nightledger.sources.tables import Tables
 from nightledger.storage.scratch import materialize
@@ -46,7 +46,7 @@ def first_reports(
                 _passport_events(states, holders, _blacklisted_since(before, after, days)),
                 _contract_events(states, holders),
                 _pattern_events(
-                    _to_judge(states, days[0], limits, reported_before), holders, after, limits
+                    _rows_per_run(states, days[0], limits, reported_before), holders, after, limits
                 ),
             ]
         )
@@ -101,7 +101,7 @@ def _contract_events(states: DataFrame, holders: Holders) -> DataFrame:
     return rules.as_events(hits, rules.EXPIRED_CONTRACT, keep=["run_day"])
 
 
-def _to_judge(
+def _rows_per_run(
     states: DataFrame, first_day: datetime, limits: Limits, reported_before: bool
 ) -> DataFrame:
     """Per ``run_day``, the states that are near a change of that day, or that all need judging."""

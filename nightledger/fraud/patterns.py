@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from nightledger.functions.times import interval
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.operators.sequences import Sequences
 from nightledger.operators.temporal import Versions
 
@@ -210,6 +210,27 @@ def bursts(
     )
 
 
+def repeated_charges(transactions: DataFrame, span: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """Successes with the card, terminal, type and amount of another less than ``span`` before."""
+    same = ["card_num", "terminal", "oper_type", "amt"]
+
+    def with_earlier(rows: DataFrame, window: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"lag(trans_id) OVER ({window}) AS earlier_trans_id",
+            f"lag(trans_date) OVER ({window}) AS earlier_trans_date",
+        )
+
+    charges = transactions.where(f"card_num IS NOT NULL AND {IS_SUCCESS}").select(
+        "trans_id", "trans_date", *same
+    )
+    return (
+        Sequences.measure(charges, same, ["trans_date", "trans_id"])
+        .scan(charges, with_earlier)
+        .where(f"trans_date - earlier_trans_date < {interval(span)}")
+    )
+
+
 def _card_sequences(transactions: DataFrame, *apart: str) -> Sequences:
     return Sequences.measure(transactions, ["card_num", *apart], ["trans_date", "trans_id"])
 
@@ -230,20 +251,19 @@ def _with_city_gap(rows: DataFrame, window: str) -> DataFrame:
     The nearest rows in another city are those just outside the current stay in this city.
     """
     located_time = "IF(city IS NULL, NULL, trans_date)"
-    borders = [
-        f"IF({side}(city) IGNORE NULLS OVER ({window}) <> city, "
-        f"{side}({located_time}) IGNORE NULLS OVER ({window}), NULL) AS {name}"
-        for side, name in (("lag", "_before_stay"), ("lead", "_after_stay"))
-    ]
-    gap = (
-        f"least(trans_date - {_latest('_before_stay', window)}, "
-        f"{_soonest('_after_stay', window)} - trans_date)"
-    )
+    left_other = _latest("IF(_arrives, _previous_time, NULL)", window)
+    reaches_other = f"lead(IF(_arrives, trans_date, NULL)) IGNORE NULLS OVER ({window})"
+    gap = f"least(trans_date - {left_other}, {reaches_other} - trans_date)"
     return (
-        rows.selectExpr("*", *borders, f"lag(trans_id) OVER ({window}) <=> trans_id AS _repeated")
+        rows.selectExpr(
+            "*",
+            f"lag(city) IGNORE NULLS OVER ({window}) <> city AS _arrives",
+            f"lag({located_time}) IGNORE NULLS OVER ({window}) AS _previous_time",
+            f"lag(trans_id) OVER ({window}) <=> trans_id AS _repeated",
+        )
         .selectExpr("*", f"IF(city IS NULL OR card_num IS NULL, NULL, {gap}) AS city_gap")
         .where("NOT _repeated")
-        .drop("city", "_before_stay", "_after_stay", "_repeated")
+        .drop("city", "_arrives", "_previous_time", "_repeated")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.fraud import patterns, rules, summaries
 from nightledger.functions.times import timestamp
-from nightledger.histories.lookups import Holders, terminal_cities
+from nightledger.histories.lookups import Holders, terminal_cities, terminal_versions
 from nightledger.plans.nightly import append_events, run_report
 from nightledger.plans.trial import trial_copy
 from nightledger.sources.tables import TableFolder
@@ -109,6 +109,11 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.bursts(TableFolder(spark, data_dir)["fct_transactions"])
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations that went through twice within a minute, under two ids."""
+    return patterns.repeated_charges(TableFolder(spark, data_dir)["fct_transactions"])
+
+
 def rule_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hits the two-city and probing rules would give under other limits."""
     tables = TableFolder(spark, data_dir)
@@ -132,6 +137,12 @@ def fraud_terminal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.terminal_rates(flagged)
 
 
+def deleted_terminal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminals that went on handling transactions while they were marked as deleted."""
+    tables = TableFolder(spark, data_dir)
+    return summaries.activity_while_deleted(tables["fct_transactions"], terminal_versions(tables))
+
+
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blacklisted passport in use: transactions before and since, and the money moved."""
     tables = TableFolder(spark, data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, with_pattern_flags
 from nightledger.functions.times import timestamp
 from nightledger.histories.lookups import Holders, terminal_cities
-from nightledger.operators.joins import aggregate, join_null_safe, union_all
+from nightledger.operators.relational import aggregate, join_null_safe, union_all
 from nightledger.session import in_parallel
 from nightledger.sources.tables import Tables
 

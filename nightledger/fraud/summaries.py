@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.patterns import IS_REJECT, IS_SUCCESS, Limits, with_signals
 from nightledger.fraud.rules import AMOUNT_PROBING, EVENT_IDENTITY, TWO_CITIES
 from nightledger.histories.lookups import Holders
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.operators.temporal import Versions
 
 
@@ -65,6 +65,23 @@ def terminal_rates(flagged: DataFrame) -> DataFrame:
     )
 
 
+def activity_while_deleted(transactions: DataFrame, terminals: Versions) -> DataFrame:
+    """Per terminal: the transactions that it handled while the snapshots did not list it."""
+    absences = terminals.transform(lambda rows: rows.where("deleted_flg = 'Y'")).distinct()
+    handled = absences.attach(transactions, "trans_date").selectExpr(
+        "terminal", "trans_id", "trans_date", "card_num", f"IF({IS_SUCCESS}, amt, 0) AS moved"
+    )
+    return aggregate(
+        handled.distinct(),
+        ["terminal"],
+        "count(*) AS transaction_count",
+        "count(DISTINCT card_num) AS cards",
+        "sum(moved) AS success_amt",
+        "min(trans_date) AS first_trans_date",
+        "max(trans_date) AS last_trans_date",
+    )
+
+
 def exposure(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """Per blacklisted passport in use: transactions before and since its entry, and money moved."""
     entries = aggregate(blacklist, ["passport_num"], "min(entry_dt) AS entry_dt")

@@ -1,5 +1,6 @@
 """Time constants and SQL for them. Every time is ``timestamp_ntz``: no time zone ever applies."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 # The dates that stand for "since ever" and "no end" in histories and watermarks.
@@ -16,6 +17,12 @@ def timestamp(moment: datetime | None) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def time_by_feed(times: Mapping[str, datetime | None]) -> str:
+    """SQL for the time that ``times`` gives a row's ``feed``; null for any other feed."""
+    cases = " ".join(f"WHEN '{feed}' THEN {timestamp(time)}" for feed, time in times.items())
+    return f"CASE feed {cases} END" if times else timestamp(None)
+
+
 def interval(span: timedelta) -> str:
     """SQL literal for a length of time."""
     return f"INTERVAL '{span.total_seconds():f}' SECOND"

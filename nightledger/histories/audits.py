@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from nightledger.operators import scd2
-from nightledger.operators.joins import aggregate, greatest_per_key, union_all
+from nightledger.operators.relational import aggregate, greatest_per_key, union_all
 from nightledger.operators.sequences import Sequences
 from nightledger.schemas import DIMENSIONS, Dimension
 from nightledger.sources.tables import Tables

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.functions.text import full_name
 from nightledger.functions.times import timestamp
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe, with_keys
 from nightledger.operators.temporal import Versions
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 from nightledger.session import in_parallel
@@ -200,4 +200,4 @@ def _holder_histories(tables: Tables) -> dict[str, DataFrame]:
 
 def _leading_to(versions: Versions, targets: Versions) -> Versions:
     keys = targets.rows.select(targets.key)
-    return versions.transform(lambda rows: rows.join(keys, targets.key, "semi"))
+    return versions.transform(lambda rows: with_keys(rows, keys))

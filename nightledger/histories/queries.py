@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.histories import audits, lookups
 from nightledger.histories.lookups import Holders
 from nightledger.operators import scd2
-from nightledger.operators.joins import union_all
+from nightledger.operators.relational import union_all
 from nightledger.plans.trial import trial_copy
 from nightledger.schemas import ACCOUNTS, BANK_DIMENSIONS, CLIENTS, TERMINALS, Dimension
 from nightledger.session import in_parallel

@@ -1,13 +1,14 @@
 """What a delivery would do to the warehouse, worked out without changing anything."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from nightledger.functions.times import timestamp
-from nightledger.inbox.parsing import DELIVERY_ORDER, IS_GOOD, IS_REJECTED, daily_winners, good_rows
+from nightledger.functions.times import SINCE_EVER, time_by_feed, timestamp
+from nightledger.inbox.parsing import DELIVERY_ORDER, IS_GOOD, IS_REJECTED, daily_winners
 from nightledger.operators import scd2
-from nightledger.operators.joins import aggregate, greatest_per_key
+from nightledger.operators.relational import aggregate, greatest_per_key
 from nightledger.schemas import TERMINALS, TRANSACTION_ATTRIBUTES
 
 _TRANSACTION = f"struct({', '.join(TRANSACTION_ATTRIBUTES)})"
@@ -15,43 +16,30 @@ _TRANSACTION = f"struct({', '.join(TRANSACTION_ATTRIBUTES)})"
 
 def reconcile(parsed: DataFrame, fact: DataFrame, watermark: datetime) -> DataFrame:
     """Per file date, how many lines are rejected, refused, superseded, inserted and updated."""
-    accepted = f"file_date > {timestamp(watermark)}"
-    lines = aggregate(
+    # Lines that are not loaded share a null id, so that one pass over the text counts them all.
+    loaded = f"{IS_GOOD} AND file_date > {timestamp(watermark)}"
+    groups = aggregate(
         parsed,
-        ["file_date"],
+        ["file_date", f"IF({loaded}, trans_id, NULL) AS trans_id"],
         f"count_if({IS_REJECTED}) AS rejected",
         f"count_if({IS_GOOD}) AS good",
-    )
-    batches = good_rows(parsed).where(accepted)
-    winners = daily_winners(
-        batches.select("file_date", "trans_id", *DELIVERY_ORDER, "trans_date", "amt"), "trans_id"
+        f"max(struct({', '.join(DELIVERY_ORDER)}, trans_date, amt)) FILTER (WHERE {loaded}) AS won",
     )
     first_date = "min(file_date) OVER (PARTITION BY trans_id)"
-    outcomes = winners.join(
+    outcomes = groups.join(
         fact.selectExpr("trans_id", "true AS stored"), "trans_id", "left"
-    ).selectExpr("*", f"stored IS NULL AND file_date = {first_date} AS is_new")
-    loaded = aggregate(
+    ).selectExpr("*", f"IF(won IS NULL, NULL, stored IS NULL AND file_date = {first_date}) AS new")
+    return aggregate(
         outcomes,
         ["file_date"],
-        "count_if(is_new) AS inserted",
-        "count_if(NOT is_new) AS updated",
-        "count_if(trans_date < file_date) AS late",
-        "sum(amt) AS loaded_amt",
-    )
-    return (
-        lines.join(loaded, "file_date", "left")
-        .fillna(0)
-        .selectExpr(
-            "file_date",
-            "rejected + good AS data_lines",
-            "rejected",
-            f"IF({accepted}, 0, good) AS refused",
-            f"IF({accepted}, good - inserted - updated, 0) AS superseded",
-            "inserted",
-            "updated",
-            "late",
-            "loaded_amt",
-        )
+        "sum(rejected + good) AS data_lines",
+        "sum(rejected) AS rejected",
+        "sum(IF(won IS NULL, good, 0)) AS refused",
+        "sum(IF(won IS NULL, 0, good - 1)) AS superseded",
+        "count_if(new) AS inserted",
+        "count_if(NOT new) AS updated",
+        "count_if(won.trans_date < file_date) AS late",
+        "coalesce(sum(won.amt), 0) AS loaded_amt",
     )
 
 
@@ -132,5 +120,20 @@ def delisted_passports(staged: DataFrame, blacklist: DataFrame) -> DataFrame:
     return delisted if newest else delisted.limit(0)
 
 
+def calendar_gaps(delivered: DataFrame, watermarks: Mapping[str, datetime]) -> DataFrame:
+    """Runs of days without rows, between each ``feed``'s watermark and its newest ``file_date``."""
+    previous = "lag(file_date) OVER (PARTITION BY feed ORDER BY file_date)"
+    loaded = f"nullif({time_by_feed(watermarks)}, {timestamp(SINCE_EVER)})"
+    return (
+        delivered.distinct()
+        .selectExpr(
+            "feed",
+            f"date(greatest({previous}, {loaded})) + 1 AS first_missing",
+            "date(file_date) - 1 AS last_missing",
+        )
+        .where("first_missing <= last_missing")
+    )
+
+
 def _newest_date(staged: DataFrame) -> datetime | None:
     return staged.selectExpr("max(file_date)").first()[0]

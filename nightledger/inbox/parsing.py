@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from nightledger.functions.text import field, file_date, parse_amount, parse_date, parse_time
-from nightledger.operators.joins import computed_once, greatest_per_key
+from nightledger.operators.relational import computed_once, greatest_per_key, union_all
 from nightledger.schemas import SHEETS, TERMINALS
+from nightledger.sources.tables import Inbox
 
 IS_GOOD = "verdict = 'good'"
 IS_REJECTED = "verdict NOT IN ('good', 'skipped')"
@@ -26,10 +27,13 @@ class FileFeed:
     """A feed of day files. A ``guarded`` feed refuses dates that are not after its watermark."""
 
     name: str
-    inbox_table: str
     parse: Callable[[DataFrame], DataFrame]
     guarded: bool
 
+    def read(self, inbox: Inbox) -> DataFrame:
+        """The feed's parsed rows."""
+        return self.parse(inbox.feed_rows(self.name))
+
 
 def parse_transactions(lines: DataFrame) -> DataFrame:
     """Lines of ``id;time;amount;card;type;result;terminal``, without quoting or trimming."""
@@ -74,9 +78,9 @@ def parse_terminals(sheet_rows: DataFrame) -> DataFrame:
     return _judged(_sheet(sheet_rows, "terminals"), columns, faults)
 
 
-TRANSACTION_FILES = FileFeed("transactions", "inbox_lines", parse_transactions, guarded=True)
-BLACKLIST_FILES = FileFeed("passport", "inbox_sheet_rows", parse_blacklist, guarded=False)
-TERMINAL_FILES = FileFeed("terminals", "inbox_sheet_rows", parse_terminals, guarded=True)
+TRANSACTION_FILES = FileFeed("transactions", parse_transactions, guarded=True)
+BLACKLIST_FILES = FileFeed("passport", parse_blacklist, guarded=False)
+TERMINAL_FILES = FileFeed("terminals", parse_terminals, guarded=True)
 FILE_FEEDS = (TRANSACTION_FILES, BLACKLIST_FILES, TERMINAL_FILES)
 
 
@@ -92,6 +96,14 @@ def rejected_rows(parsed: DataFrame, feed: FileFeed) -> DataFrame:
     )
 
 
+def delivered_dates(inbox: Inbox) -> DataFrame:
+    """The ``feed`` and ``file_date`` of every good row in the inbox."""
+    return union_all(
+        good_rows(feed.read(inbox)).selectExpr(f"'{feed.name}' AS feed", "file_date")
+        for feed in FILE_FEEDS
+    )
+
+
 def daily_winners(rows: DataFrame, key: str) -> DataFrame:
     """One good row per file date and key: the last row of the last file."""
     identity = ["file_date", key]

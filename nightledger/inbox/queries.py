@@ -12,10 +12,11 @@ from nightledger.inbox.parsing import (
     TRANSACTION_FILES,
     FileFeed,
     daily_winners,
+    delivered_dates,
     good_rows,
     rejected_rows,
 )
-from nightledger.operators.joins import union_all
+from nightledger.operators.relational import union_all
 from nightledger.plans.staging import stage_only
 from nightledger.plans.trial import trial_copy
 from nightledger.schemas import TERMINALS
@@ -38,6 +39,12 @@ def duplicate_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.load_schedule(files)
 
 
+def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a load would skip. Once the watermark has passed them, they can be refused."""
+    tables = TableFolder(spark, data_dir)
+    return audits.calendar_gaps(delivered_dates(tables), read_watermarks(tables[WATERMARKS]))
+
+
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the transaction files as typed rows with their business date."""
     return _staged(spark, data_dir, TRANSACTION_FILES).withColumnRenamed("row_no", "line_no")
@@ -56,7 +63,7 @@ def stage_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbox_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every inbox row that cannot be loaded, and list each with its reason."""
     tables = TableFolder(spark, data_dir)
-    rejected = union_all(rejected_rows(_parsed(tables, feed), feed) for feed in FILE_FEEDS)
+    rejected = union_all(rejected_rows(feed.read(tables), feed) for feed in FILE_FEEDS)
     with trial_copy(spark, data_dir).transaction() as change:
         change.append_new("quarantine", rejected, rejected.columns)
     return change["quarantine"].drop("content")
@@ -82,21 +89,17 @@ def refused_file_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals that the newest snapshot adds, changes or deletes against the history."""
     tables = TableFolder(spark, data_dir)
-    staged = good_rows(_parsed(tables, TERMINAL_FILES))
+    staged = good_rows(TERMINAL_FILES.read(tables))
     return audits.terminal_changes(staged, tables[TERMINALS.table])
 
 
 def blacklist_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passports that were blacklisted once and are missing from the newest list."""
     tables = TableFolder(spark, data_dir)
-    staged = good_rows(_parsed(tables, BLACKLIST_FILES))
+    staged = good_rows(BLACKLIST_FILES.read(tables))
     return audits.delisted_passports(staged, tables["fct_passport_blacklist"])
 
 
-def _parsed(tables: TableFolder, feed: FileFeed) -> DataFrame:
-    return feed.parse(tables[feed.inbox_table])
-
-
 def _staged(spark: SparkSession, data_dir: str, feed: FileFeed) -> DataFrame:
     return stage_only(trial_copy(spark, data_dir), TableFolder(spark, data_dir), feed)
 
@@ -106,4 +109,4 @@ def _transaction_delivery(
 ) -> tuple[DataFrame, DataFrame, datetime]:
     tables = TableFolder(spark, data_dir)
     watermark = read_watermarks(tables[WATERMARKS])[TRANSACTION_FILES.name]
-    return _parsed(tables, TRANSACTION_FILES), tables["fct_transactions"], watermark
+    return TRANSACTION_FILES.read(tables), tables["fct_transactions"], watermark

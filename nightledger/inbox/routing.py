@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from nightledger.functions.text import file_date, file_feed
-from nightledger.functions.times import timestamp
+from nightledger.functions.times import time_by_feed
 from nightledger.inbox.parsing import FILE_FEEDS
-from nightledger.operators.joins import aggregate, computed_once
+from nightledger.operators.relational import aggregate, computed_once
 from nightledger.sources.tables import Tables
 
 # A name without anything like a day of the month is not a day file at all.
@@ -35,10 +35,9 @@ def route_files(inbox: Tables) -> DataFrame:
 
 def guard_files(files: DataFrame, watermarks: Mapping[str, datetime]) -> DataFrame:
     """Add to routed files their feed's watermark, ``last_update``, and ``accepted``."""
-    marks = ", ".join(f"'{feed.name}', {timestamp(watermarks[feed.name])}" for feed in FILE_FEEDS)
     guarded = ", ".join(f"'{feed.name}'" for feed in FILE_FEEDS if feed.guarded)
     return files.selectExpr(
-        "feed", "file_name", "file_date", f"map({marks})[feed] AS last_update"
+        "feed", "file_name", "file_date", f"{time_by_feed(watermarks)} AS last_update"
     ).selectExpr("*", f"feed NOT IN ({guarded}) OR file_date > last_update AS accepted")
 
 

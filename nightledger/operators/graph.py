@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import aggregate, join_null_safe, union_all
-from nightledger.session import min_slice_rows
+from nightledger.operators.relational import aggregate, join_null_safe, union_all
+from nightledger.session import hot_group_rows
 from nightledger.storage.scratch import materialize
 
 _REACHED = "node bigint, hops int, nearest bigint"
@@ -167,9 +167,9 @@ def _search_small_components(
         ]
         return pa.Table.from_pylist(found, schema)
 
-    limit = min_slice_rows(shared.sparkSession)
+    limit = hot_group_rows(shared.sparkSession)
     placed = (
-        shared.join(components(shared), "node", "left")
+        join_null_safe(shared, components(shared), ["node"], "left")
         .join(frontier, "node", "left")
         .withColumn("component", F.expr("coalesce(component, node)"))
     )

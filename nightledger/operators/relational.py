@@ -22,6 +22,16 @@ def join_null_safe(
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns. Either side may have a hot key."""
+    return join_null_safe(rows, keys.distinct(), keys.columns, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return join_null_safe(rows, keys.distinct(), keys.columns, "anti")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``columns`` in that order, nulls lowest.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import NO_END, timestamp
-from nightledger.operators.joins import aggregate, greatest_per_key, join_null_safe, union_all
+from nightledger.operators.relational import aggregate, greatest_per_key, join_null_safe, union_all
 from nightledger.operators.sequences import Sequences, with_count_up_to
 from nightledger.schemas import Dimension
 

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import aggregate, join_null_safe
-from nightledger.session import min_slice_rows
+from nightledger.operators.relational import aggregate, join_null_safe
+from nightledger.session import hot_group_rows
 
 # A table is cut about this many times at most, whatever its size. That bounds the sample, the
 # broadcast cut points and the broadcast per-slice sums.
 _MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 20
 
 WindowStep = Callable[[DataFrame, str], DataFrame]
@@ -38,7 +38,7 @@ class Sequences:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Sample ``rows`` and cut every key that fills two slices or more.
+        """Sample ``rows`` and cut every hot key into slices.
 
         This runs Spark jobs, so pass a cheap scan that is distributed like the rows to window.
         """
@@ -46,8 +46,10 @@ class Sequences:
         total = rows.count()
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-        slice_rows = max(min_slice_rows(spark), total // slices + 1)
-        if total < 2 * slice_rows:
+        least_hot = hot_group_rows(spark)
+        slice_rows = max(least_hot // _SLICES_PER_PARTITION, total // slices + 1)
+        hot_rows = max(least_hot, 2 * slice_rows)
+        if total < hot_rows:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -60,7 +62,7 @@ class Sequences:
                 f"row_number() OVER ({by_key} ORDER BY {position}) AS _place",
                 f"count(*) OVER ({by_key}) AS _sampled",
             )
-            .where(f"_sampled >= {2 * step} AND _place % {step} = 0")
+            .where(f"_sampled >= {step * hot_rows // slice_rows} AND _place % {step} = 0")
         )
         cuts = aggregate(chosen, keys, f"sort_array(collect_set(struct({position}))) AS _cuts")
         fixed = cuts.toArrow()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import time_cell
-from nightledger.operators.joins import aggregate, greatest_per_key, join_null_safe
+from nightledger.operators.relational import aggregate, greatest_per_key, join_null_safe
 from nightledger.operators.sequences import Sequences
 from nightledger.session import crowded_versions
 from nightledger.storage.scratch import materialize

@@ -32,7 +32,7 @@ from nightledger.plans.staging import (
 from nightledger.schemas import BANK_DIMENSIONS, TERMINALS, TRANSACTION_ATTRIBUTES, Dimension
 from nightledger.session import in_parallel
 from nightledger.sources.bank import Bank, changed_since
-from nightledger.sources.tables import Tables
+from nightledger.sources.tables import Inbox
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Transaction, Warehouse
 
@@ -101,7 +101,7 @@ APPLY_BATCHES = {
 }
 
 
-def load_files(warehouse: Warehouse, inbox: Tables, feed: FileFeed) -> None:
+def load_files(warehouse: Warehouse, inbox: Inbox, feed: FileFeed) -> None:
     """Load one feed of day files, recording bad rows and refused files instead of stopping."""
     with warehouse.transaction() as change:
         watermark = change.watermarks[feed.name]

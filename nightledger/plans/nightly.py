@@ -16,7 +16,7 @@ from nightledger.plans.staging import stage_only
 from nightledger.schemas import FEED_TABLES
 from nightledger.session import in_parallel
 from nightledger.sources.bank import Bank
-from nightledger.sources.tables import Inbox, Tables
+from nightledger.sources.tables import Inbox
 from nightledger.storage.warehouse import Transaction, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def ingest(warehouse: Warehouse, inbox: Inbox, feed: FileFeed, archive: str) ->
     return in_parallel(warehouse.spark, steps)[0]
 
 
-def load_all(warehouse: Warehouse, inbox: Tables, bank: Bank) -> None:
+def load_all(warehouse: Warehouse, inbox: Inbox, bank: Bank) -> None:
     """Load the three file feeds and the bank side by side, each with a commit of its own."""
     loads = [partial(load_files, warehouse, inbox, feed) for feed in FILE_FEEDS]
     in_parallel(warehouse.spark, [*loads, partial(load_bank, warehouse, bank)])

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.fraud.rules import fraud_events
 from nightledger.fraud.summaries import event_changes
-from nightledger.functions.times import timestamp
+from nightledger.functions.times import SINCE_EVER, time_by_feed
 from nightledger.histories.audits import labelled
 from nightledger.inbox.parsing import (
     BLACKLIST_FILES,
-    FILE_FEEDS,
     TERMINAL_FILES,
     TRANSACTION_FILES,
     FileFeed,
-    good_rows,
+    delivered_dates,
 )
-from nightledger.operators.joins import aggregate, union_all
-from nightledger.operators.scd2 import CHANGE_TIME, IS_OPEN
+from nightledger.operators.relational import aggregate, union_all
+from nightledger.operators.scd2 import CHANGE_TIME
 from nightledger.plans import loads, nightly, staging
 from nightledger.plans.catch_up import catch_up
 from nightledger.plans.recovery import rehearse_restart
-from nightledger.plans.status import table_status
+from nightledger.plans.status import bank_load_status, table_status
 from nightledger.plans.trial import empty_trial, trial_copy
 from nightledger.schemas import (
     ACCOUNTS,
@@ -38,6 +37,7 @@ from nightledger.schemas import (
 )
 from nightledger.session import in_parallel
 from nightledger.sources.tables import TableFolder
+from nightledger.storage.warehouse import WATERMARKS
 
 RUN_TIME = datetime(2024, 3, 15)
 
@@ -123,30 +123,7 @@ def load_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_copy(spark, data_dir)
     before = warehouse.snapshot()
     loads.load_bank(warehouse, TableFolder(spark, data_dir))
-    after = warehouse.snapshot()
-    rows = union_all(
-        table.selectExpr(f"'{dimension.feed}' AS feed", f"{role} AS role")
-        for dimension in BANK_DIMENSIONS
-        for table, role in (
-            (after[f"stg_{dimension.feed}"], "'extracted'"),
-            (before[dimension.table], "'stored'"),
-            (after[dimension.table], f"IF({IS_OPEN}, 'open', 'closed')"),
-        )
-    )
-    counts = aggregate(
-        rows,
-        ["feed"],
-        "count_if(role = 'extracted') AS extracted_rows",
-        "count_if(role IN ('open', 'closed')) AS history_rows",
-        "count_if(role IN ('open', 'closed')) - count_if(role = 'stored') AS versions_added",
-        "count_if(role = 'open') AS open_rows",
-    )
-    marks = ", ".join(
-        f"('{dimension.feed}', {timestamp(after.watermarks[dimension.feed])})"
-        for dimension in BANK_DIMENSIONS
-    )
-    feeds = spark.sql(f"VALUES {marks} AS feeds(feed, last_update)")
-    return feeds.join(counts, "feed", "left").fillna(0).select(*counts.columns, "last_update")
+    return bank_load_status(before, warehouse.snapshot())
 
 
 def bank_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,12 +168,7 @@ def terminal_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each feed's watermark up to the newest data delivered, and show old and new."""
     warehouse, tables = trial_copy(spark, data_dir), TableFolder(spark, data_dir)
-    times = [
-        good_rows(feed.parse(tables[feed.inbox_table])).selectExpr(
-            f"'{feed.name}' AS feed", "file_date AS seen"
-        )
-        for feed in FILE_FEEDS
-    ] + [
+    times = [delivered_dates(tables).toDF("feed", "seen")] + [
         tables[dimension.bank_table].selectExpr(
             f"'{dimension.feed}' AS feed", f"{CHANGE_TIME} AS seen"
         )
@@ -204,14 +176,14 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     newest = dict(aggregate(union_all(times), ["feed"], "max(seen)").collect())
     with warehouse.transaction() as change:
-        for feed, seen in newest.items():
-            change.advance(feed, seen)
-    moments = (change.base.watermarks, newest, warehouse.snapshot().watermarks)
-    rows = ", ".join(
-        f"('{feed}', {', '.join(timestamp(marks.get(feed)) for marks in moments)})"
-        for feed in FEED_TABLES
+        for feed in FEED_TABLES:
+            change.advance(feed, newest.get(feed, SINCE_EVER))
+    return warehouse[WATERMARKS].selectExpr(
+        "feed",
+        f"{time_by_feed(change.base.watermarks)} AS old_watermark",
+        f"{time_by_feed(newest)} AS newest_seen",
+        "last_update AS new_watermark",
     )
-    return spark.sql(f"VALUES {rows} AS moves(feed, old_watermark, newest_seen, new_watermark)")
 
 
 def _after_file_load(spark: SparkSession, data_dir: str, feed: FileFeed) -> DataFrame:

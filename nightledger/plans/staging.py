@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from nightledger.functions.times import timestamp
 from nightledger.inbox.parsing import IS_GOOD, IS_REJECTED, FileFeed, good_rows, rejected_rows
-from nightledger.operators.joins import aggregate
+from nightledger.operators.relational import aggregate
 from nightledger.schemas import Dimension
 from nightledger.sources.bank import Bank
-from nightledger.sources.tables import Tables
+from nightledger.sources.tables import Inbox
 from nightledger.storage.warehouse import Transaction, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -65,13 +65,13 @@ class Delivery:
         return cls(feed, parsed, batches, dates, sum(day.rejected for day in days))
 
 
-def stage_files(change: Transaction, feed: FileFeed, inbox: Tables) -> Delivery:
+def stage_files(change: Transaction, feed: FileFeed, inbox: Inbox) -> Delivery:
     """Replace the feed's staged rows by those now in the inbox."""
-    parsed = change.replace(f"stg_{feed.name}", feed.parse(inbox[feed.inbox_table]))
+    parsed = change.replace(f"stg_{feed.name}", feed.read(inbox))
     return Delivery.of(feed, parsed)
 
 
-def stage_only(warehouse: Warehouse, inbox: Tables, feed: FileFeed) -> DataFrame:
+def stage_only(warehouse: Warehouse, inbox: Inbox, feed: FileFeed) -> DataFrame:
     """Stage a feed and quarantine its bad rows without loading it; return its good rows."""
     with warehouse.transaction() as change:
         delivery = stage_files(change, feed, inbox)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nightledger.functions.times import timestamp
-from nightledger.operators.joins import union_all
+from nightledger.operators.relational import union_all
 from nightledger.operators.scd2 import IS_OPEN
-from nightledger.schemas import FEED_TABLES
+from nightledger.schemas import BANK_DIMENSIONS, FEED_TABLES, Dimension
 from nightledger.storage.warehouse import Snapshot
 
 _MAIN_TABLES = (*FEED_TABLES.values(), "rep_fraud")
@@ -34,3 +34,27 @@ def table_status(snapshot: Snapshot, names: Sequence[str] = _MAIN_TABLES) -> Dat
         )
 
     return union_all(map(describe, names))
+
+
+def bank_load_status(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per bank feed: what the load between two snapshots extracted and added, and how it ended."""
+
+    def describe(dimension: Dimension) -> DataFrame:
+        rows = union_all(
+            [
+                after[f"stg_{dimension.feed}"].selectExpr("'extracted' AS role"),
+                before[dimension.table].selectExpr("'earlier' AS role"),
+                after[dimension.table].selectExpr(f"IF({IS_OPEN}, 'open', 'closed') AS role"),
+            ]
+        )
+        written = "count_if(role IN ('open', 'closed'))"
+        return rows.selectExpr(
+            f"'{dimension.feed}' AS feed",
+            "count_if(role = 'extracted') AS extracted_rows",
+            f"{written} AS history_rows",
+            f"{written} - count_if(role = 'earlier') AS versions_added",
+            "count_if(role = 'open') AS open_rows",
+            f"{timestamp(after.watermarks[dimension.feed])} AS last_update",
+        )
+
+    return union_all(map(describe, BANK_DIMENSIONS))

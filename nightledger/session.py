@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MIN_SLICE_ROWS = "spark.nightledger.minSliceRows"
+HOT_GROUP_ROWS = "spark.nightledger.hotGroupRows"
 CROWDED_VERSIONS = "spark.nightledger.crowdedVersions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,9 +29,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("nightledger").config(map=chosen).getOrCreate()
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """Rows of one group that are too few to be worth spreading over several tasks."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
+def hot_group_rows(spark: SparkSession) -> int:
+    """Rows from which one group is worth spreading over several tasks."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, "32768"))
 
 
 def crowded_versions(spark: SparkSession) -> int:

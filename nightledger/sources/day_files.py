@@ -1,14 +1,9 @@
 """An inbox that is a folder of real day files, named ``<feed>_[<more>_]<ddMMyyyy>.<ext>``."""
 
-from collections.abc import Iterator
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.functions.text import file_date, file_feed
-from nightledger.operators.joins import aggregate
+from nightledger.functions.text import file_date
+from nightledger.operators.relational import aggregate
 from nightledger.schemas import SHEETS
 from nightledger.sources import workbooks
 from nightledger.storage.files import Folder
@@ -19,7 +14,7 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 class FolderInbox:
-    """Day files in a folder, as the tables ``inbox_lines`` and ``inbox_sheet_rows``.
+    """Day files in a folder.
 
     Transactions are UTF-8 text. The sheet feeds are ``.xlsx`` workbooks, or ``.csv`` text with
     cells separated by semicolons. ``title_rows`` rows above each header are left out.
@@ -30,34 +25,17 @@ class FolderInbox:
         self._folder = Folder(spark, folder)
         self._title_rows = title_rows
 
-    def __getitem__(self, name: str) -> DataFrame:
-        read, number = {
-            "inbox_lines": (lambda: self._lines("transactions_*"), "line_no"),
-            "inbox_sheet_rows": (self._sheet_rows, "row_no"),
-        }[name]
-        rows = read().where(f"{number} > {self._title_rows}")
-        return rows.withColumn(number, rows[number] - self._title_rows)
+    def feed_rows(self, feed: str) -> DataFrame:
+        """The numbered sheet rows or lines of a feed's files."""
+        if feed in SHEETS:
+            rows, number = self._sheet_rows(feed), "row_no"
+        else:
+            rows, number = self._lines(f"{feed}_*"), "line_no"
+        return rows.withColumn(number, rows[number] - self._title_rows).where(f"{number} > 0")
 
     def archive(self, location: str) -> None:
-        """Copy every file to ``location``, byte for byte. Tasks do the copying."""
-        source, target = self._folder, Folder(self.spark, location)
-        source_uri, target_uri = source.uri, target.uri
-
-        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from_system, from_folder = fs.FileSystem.from_uri(source_uri)
-            to_system, to_folder = fs.FileSystem.from_uri(target_uri)
-            to_system.create_dir(to_folder)
-            for batch in batches:
-                for name in batch["name"].to_pylist():
-                    # A lost or duplicated task must not leave half a file under the real name.
-                    draft = f"{to_folder}/_draft-{uuid4().hex}"
-                    fs.copy_files(f"{from_folder}/{name}", draft, from_system, to_system)
-                    to_system.move(draft, f"{to_folder}/{name}")
-                yield batch
-
-        if names := source.file_names():
-            files = self.spark.createDataFrame(pa.table({"name": names}))
-            files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+        """Copy every file to ``location``, byte for byte."""
+        self._folder.copy_files(Folder(self.spark, location))
 
     def _lines(self, pattern: str) -> DataFrame:
         """Numbered lines of the matching text files, read in splits so that no file is one task.
@@ -82,17 +60,15 @@ class FolderInbox:
             "file_name", "position + shift AS line_no", "line_text"
         )
 
-    def _sheet_rows(self) -> DataFrame:
-        feeds = f"{{{','.join(SHEETS)}}}_*"
+    def _sheet_rows(self, feed: str) -> DataFrame:
         books = self.spark.read.load(
-            self._folder.location, format="binaryFile", pathGlobFilter=f"{feeds}.xlsx"
+            self._folder.location, format="binaryFile", pathGlobFilter=f"{feed}_*.xlsx"
         ).selectExpr(_FILE_NAME, "content")
-        sheets = ", ".join(f"'{feed}', '{sheet}'" for feed, sheet in SHEETS.items())
-        exported = self._lines(f"{feeds}.csv").selectExpr(
+        well_named = books.where(f"{file_date('file_name')} IS NOT NULL")
+        exported = self._lines(f"{feed}_*.csv").selectExpr(
             "file_name",
-            f"map({sheets})[{file_feed('file_name')}] AS sheet_name",
+            f"'{SHEETS[feed]}' AS sheet_name",
             "line_no AS row_no",
             "split(line_text, ';') AS cells",
         )
-        well_named = books.where(f"{file_date('file_name')} IS NOT NULL")
         return workbooks.sheet_rows(well_named).unionByName(exported)

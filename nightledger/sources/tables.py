@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.schemas import SCHEMAS
+from nightledger.schemas import SCHEMAS, SHEETS
 from nightledger.sources.bank import changed_since
 
 
@@ -17,8 +17,11 @@ class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
-class Inbox(Tables, Protocol):
-    """Delivered day files, as the tables ``inbox_lines`` and ``inbox_sheet_rows``."""
+class Inbox(Protocol):
+    """Delivered day files."""
+
+    def feed_rows(self, feed: str) -> DataFrame:
+        """At least a feed's rows, in the form of ``inbox_sheet_rows`` or of ``inbox_lines``."""
 
     def archive(self, location: str) -> None:
         """Keep an unchanged copy of everything delivered, at a location not used before."""
@@ -44,6 +47,10 @@ class TableFolder:
         """The rows of a bank table that changed after ``watermark``."""
         return changed_since(self[name], watermark)
 
+    def feed_rows(self, feed: str) -> DataFrame:
+        """The inbox table that holds a feed's rows."""
+        return self["inbox_sheet_rows" if feed in SHEETS else "inbox_lines"]
+
     def archive(self, location: str) -> None:
         """Copy the two inbox tables to ``location``, which can be read as an inbox in turn."""
         for name in ("inbox_lines", "inbox_sheet_rows"):

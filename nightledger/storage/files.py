@@ -1,26 +1,30 @@
-"""Small metadata operations on any file system that the session's Hadoop settings can reach."""
+"""Folders and small files on any file system that the session's Hadoop settings can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The Hadoop file systems that a Python task can reach, and their schemes in pyarrow.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+# A copying task takes about this much, with opening a file counted as some megabytes.
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_OPEN = 4 * 2**20
+
 
 class Folder:
     """A folder, addressed by a path or URI as Spark's readers and writers take it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(location)
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
         self.location: str = self._path.toString()
 
-    @property
-    def uri(self) -> str:
-        """The location with special characters percent-encoded."""
-        return self._path.toUri().toASCIIString()
-
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._child(name))
@@ -48,12 +52,38 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        try:
-            published = not self.holds(name) and self._system.rename(draft, self._child(name))
-        except Py4JJavaError as error:
-            raise OSError(f"cannot publish {self.location}/{name}") from error
-        if not published:
+        if self.holds(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def copy_files(self, target: "Folder") -> None:
+        """Copy the folder's files to ``target``: in tasks if they can reach both, or else here."""
+        names, uris = self.file_names(), (self._arrow_uri(), target._arrow_uri())
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (from_system, from_folder), (to_system, to_folder) = map(fs.FileSystem.from_uri, uris)
+            to_system.create_dir(to_folder)
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    # A lost or repeated task must not leave half a file under the real name.
+                    draft = f"{to_folder}/_draft-{uuid4().hex}"
+                    fs.copy_files(f"{from_folder}/{name}", draft, from_system, to_system)
+                    to_system.move(draft, f"{to_folder}/{name}")
+                yield batch
+
+        if names and all(uris):
+            size = self._system.getContentSummary(self._path).getLength()
+            tasks = min(len(names), (size + len(names) * _BYTES_PER_OPEN) // _BYTES_PER_TASK + 1)
+            files = self._spark.createDataFrame(pa.table({"name": names})).repartition(tasks)
+            files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+            return
+        hadoop_copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        for name in names:
+            places = (self._system, self._child(name), target._system, target._child(name))
+            hadoop_copy(*places, False, self._system.getConf())
+
+    def _arrow_uri(self) -> str | None:
+        scheme, rest = self._path.toUri().toASCIIString().split(":", 1)
+        return f"{_ARROW_SCHEMES[scheme]}:{rest}" if scheme in _ARROW_SCHEMES else None
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -14,7 +14,7 @@ from nightledger.fraud import rules
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, probing_hits, two_city_hits
 from nightledger.functions.times import time_cell
 from nightledger.histories.lookups import Holders, terminal_cities
-from nightledger.operators.joins import union_all
+from nightledger.operators.relational import union_all
 from nightledger.operators.temporal import near
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -110,7 +110,7 @@ def _with_neighbours(
     # Bounds on the plain number let the scan skip the journal's files from other times.
     first, last = fresh.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
     margin = (reach + 1) * ceil(span.total_seconds())
-    candidates = earlier.where(f"second BETWEEN {first - margin} AND {last + margin}").drop("second")
+    candidates = earlier.where(f"second BETWEEN {first - margin} AND {last + margin}")
     marks = fresh.select("card_num", "trans_date")
     neighbours = near(candidates, marks, "card_num", "trans_date", span, reach)
-    return arrivals.unionByName(materialize(neighbours))
+    return arrivals.unionByName(materialize(neighbours.drop("second")))

@@ -20,6 +20,7 @@ from nightledger.inbox.parsing import (
     good_rows,
 )
 from nightledger.operators import scd2
+from nightledger.operators.relational import with_keys
 from nightledger.plans.loads import updated_blacklist, updated_terminals, upserted_transactions
 from nightledger.plans.staging import Batches, Delivery, quarantine, record_refusals
 from nightledger.schemas import TERMINALS, Dimension
@@ -67,7 +68,7 @@ def start_bank_changes(
         if newest is None:
             return
         keys = fresh.select(dimension.key)
-        stored = start[dimension.table].join(keys, dimension.key, "semi")
+        stored = with_keys(start[dimension.table], keys)
         versions = scd2.apply_changes(stored, _received(fresh, earlier, dimension.key), dimension)
         change.merge(dimension.table, keys, lambda _: versions)
         change.advance(dimension.feed, newest)
@@ -113,8 +114,7 @@ def _upsert_blacklist(
 ) -> None:
     table, key = "fct_passport_blacklist", "passport_num"
     keys = fresh.rows.select(key)
-    stored = start[table].join(keys, key, "semi")
-    rows = updated_blacklist(stored, _received(fresh.rows, earlier, key))
+    rows = updated_blacklist(with_keys(start[table], keys), _received(fresh.rows, earlier, key))
     change.merge(table, keys, lambda _: rows)
 
 
@@ -134,7 +134,7 @@ def _apply_snapshots(
     elif dates == known:
         keys = fresh.rows.select(key)
         listings = Batches(_received(fresh.rows, earlier, key), dates)
-        versions = updated_terminals(start[table].join(keys, key, "semi"), listings)
+        versions = updated_terminals(with_keys(start[table], keys), listings)
         change.merge(table, keys, lambda _: versions)
     else:
         listings = Batches(fresh.rows.unionByName(earlier), dates)
@@ -146,4 +146,4 @@ def _received(fresh: DataFrame, earlier: DataFrame | None, key: str) -> DataFram
     """The batch's rows, and the earlier rows of the same keys."""
     if earlier is None:
         return fresh
-    return fresh.unionByName(earlier.join(fresh.select(key), key, "semi"))
+    return fresh.unionByName(with_keys(earlier, fresh.select(key)))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from nightledger.session import CROWDED_VERSIONS, MIN_SLICE_ROWS, build_session
+from nightledger.session import CROWDED_VERSIONS, HOT_GROUP_ROWS, build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many tiny jobs, for which the optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -32,7 +35,7 @@ def spark(tmp_path_factory):
 def splitting_spark(spark):
     """A session that treats even tiny groups as hot, and broadcasts nothing of its own accord."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS, 2)
+    session.conf.set(HOT_GROUP_ROWS, 2)
     session.conf.set(CROWDED_VERSIONS, 2)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session

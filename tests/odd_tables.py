@@ -42,7 +42,7 @@ def odd_tables(seed):
         "bank_cards": maker.changes([*padded_cards[:-2], "c6  "], maker.card),
         "bank_accounts": maker.changes([*ACCOUNTS[:-1], "a5"], maker.account),
         "bank_clients": maker.changes([*CLIENTS[:-1], 7], maker.client),
-        "fct_transactions": [maker.stored_transaction(number) for number in range(260)],
+        "fct_transactions": maker.stored_transactions(),
         "fct_passport_blacklist": [maker.blacklisting() for _ in range(5)],
         "dim_cards_hist": maker.history(padded_cards, maker.card),
         "dim_accounts_hist": maker.history(ACCOUNTS, maker.account),
@@ -116,6 +116,10 @@ class _Maker:
             rows += [(self.pick(*keys), *self.pick(*states), created, updated)] * self.mostly(1, 2)
         return rows
 
+    def stored_transactions(self):
+        rows = [self.stored_transaction(number) for number in range(260)]
+        return rows + [(f"{row[0]} again", *row[1:]) for row in rows[:20]]
+
     def stored_transaction(self, number):
         return (
             str(number),

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from nightledger.operators import graph
-from nightledger.session import MIN_SLICE_ROWS
+from nightledger.session import HOT_GROUP_ROWS
 from tests.support import assert_same_rows, frame
 
 LINKS = "node bigint, token string"
@@ -47,15 +47,14 @@ def test_components_are_named_by_their_smallest_node(spark, links):
 @pytest.mark.parametrize("task_limit", [20_000, 700], ids=["within tasks", "hub by joins"])
 def test_nearest_source_prefers_fewer_hops_then_the_smaller_source(spark, links, task_limit):
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS, task_limit)
+    session.conf.set(HOT_GROUP_ROWS, task_limit)
     sources, best = [2400, 2300, -7, 3, 11, 9999], {}
     for source in sources:
         for node, hops in distances_from(source, links).items():
             best[node] = min((hops, source), best.get(node, (hops, source)))
     assert max(best.values())[0] == 300
-    found = graph.nearest_source(
-        frame(session, links, LINKS), frame(session, [(node,) for node in sources * 2], "node bigint")
-    )
+    repeated = frame(session, [(node,) for node in sources * 2], "node bigint")
+    found = graph.nearest_source(frame(session, links, LINKS), repeated)
     assert_same_rows(found, [(node, *way) for node, way in best.items()])
 
 

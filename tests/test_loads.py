@@ -79,8 +79,9 @@ def test_a_run_archives_the_inbox_and_records_what_it_sets_aside(spark, first_ru
     warehouse, snapshot = first_run
     archive = min(Path(warehouse.location.removeprefix("file:"), "archive").iterdir())
     assert_same_rows(TableFolder(spark, str(archive))["inbox_lines"], inputs["inbox_lines"])
-    assert_matches_sql(snapshot["quarantine"].drop("content"), odd_dir, statement("inbox_quarantine"))
-    assert snapshot["quarantine"].where("content IS NULL").isEmpty()
+    quarantine = snapshot["quarantine"]
+    assert_matches_sql(quarantine.drop("content"), odd_dir, statement("inbox_quarantine"))
+    assert quarantine.where("content IS NULL").isEmpty()
     refused = """
         SELECT feed, file_name, file_date, last_update
         FROM $inbox_routing JOIN $duplicate_load_guard USING (feed, file_date) WHERE NOT accepted

@@ -9,7 +9,7 @@ from nightledger.fraud import queries as fraud
 from nightledger.histories import queries as histories
 from nightledger.histories.lookups import terminal_cities
 from nightledger.inbox import queries as inbox
-from nightledger.operators.joins import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.sources.tables import TableFolder
 from tests.support import march
 
@@ -38,8 +38,9 @@ def plan(capsys):
     ],
     ids=lambda query: query.__name__,
 )
-def test_every_join_has_an_equality_and_no_row_goes_to_python(query, splitting_spark, odd_dir, plan):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(query(splitting_spark, odd_dir)))
+def test_joins_have_an_equality_and_no_row_goes_to_python(query, splitting_spark, odd_dir, plan):
+    text = plan(query(splitting_spark, odd_dir))
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow", text)
 
 
 def test_the_rules_read_only_the_columns_they_need(spark, sample_dir, plan):

@@ -13,9 +13,10 @@ SCHEMA = "key string, position bigint, kind string, value bigint"
 
 @pytest.fixture(scope="module")
 def rows():
-    """Two hot keys, one of them null, and small ones; one kind of row is absent from most slices."""
+    """Hot keys, one of them null, and small ones; one kind of row is in few slices."""
     random = Random(0)
-    sizes = {"hot": 900, None: 600, "warm": 70, **{f"key{n}": n for n in range(1, 12)}}
+    sizes = {"hot": 900, None: 600, "over two slices": 70, "under two slices": 35}
+    sizes |= {f"key{n}": n for n in range(1, 12)}
     kinds = ["usual"] * 200 + ["rare", None]
     return [
         (key, position, random.choice(kinds), random.randrange(-5, 9))
@@ -46,7 +47,7 @@ def look_around(rows, window):
 
 
 def test_only_hot_keys_are_cut(sequences):
-    assert {row.key for row in sequences.cuts.collect()} == {"hot", None}
+    assert {row.key for row in sequences.cuts.collect()} == {"hot", None, "over two slices"}
 
 
 def test_a_small_table_is_not_cut(spark, rows):

@@ -64,19 +64,23 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
         (folder / name).write_bytes(end.join(lines).encode("utf-8-sig"))
     (folder / "notes.txt").write_text("not a day file")
     assert_same_rows(
-        FolderInbox(session, str(folder))["inbox_lines"],
+        FolderInbox(session, str(folder)).feed_rows("transactions"),
         [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)],
     )
 
 
 def test_title_rows_are_left_out(spark, folder):
     (folder / "transactions_01032024.txt").write_text("title\nheader\nline\n")
-    lines = FolderInbox(spark, str(folder), title_rows=1)["inbox_lines"].drop("file_name")
-    assert_same_rows(lines, [(1, "header"), (2, "line")])
+    lines = FolderInbox(spark, str(folder), title_rows=1).feed_rows("transactions")
+    assert_same_rows(lines.drop("file_name"), [(1, "header"), (2, "line")])
 
 
 def test_every_file_is_archived_unchanged(spark, folder, tmp_path):
-    contents = {"transactions_01032024.txt": b"\xef\xbb\xbfa\r\n", "_odd %20.gz": b"\xff", "none": b""}
+    contents = {
+        "transactions_01032024.txt": b"\xef\xbb\xbfa\r\n",
+        "_odd %20.gz": b"\xff",
+        "empty": b"",
+    }
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     inbox = FolderInbox(spark, str(folder))
@@ -86,6 +90,14 @@ def test_every_file_is_archived_unchanged(spark, folder, tmp_path):
         assert {file.name: file.read_bytes() for file in place.iterdir()} == contents
 
 
+def test_archiving_to_a_file_system_that_only_hadoop_knows(spark, folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.shared.link./mounted", tmp_path.as_uri())
+    (folder / "notes.txt").write_text("text")
+    FolderInbox(session, str(folder)).archive("viewfs://shared/mounted/copy")
+    assert (tmp_path / "copy" / "notes.txt").read_text() == "text"
+
+
 def test_an_empty_folder_gives_no_rows(spark, folder, tmp_path):
     inbox, warehouse = FolderInbox(spark, str(folder)), empty_trial(spark)
     assert all(ingest(warehouse, inbox, feed, str(tmp_path)).isEmpty() for feed in FILE_FEEDS)
@@ -100,7 +112,7 @@ def test_workbook_cells_become_text_by_position(spark, folder):
     shared = "<si><t>unused</t></si><si><r><t>Ом</t></r><r><t>ск</t></r><rPh><t>hint</t></rPh></si>"
     write_workbook(folder / "passport_01032024.xlsx", "any name", rows, shared)
     (folder / "passport_undated.xlsx").write_text("misnamed, so never opened")
-    read = FolderInbox(spark, str(folder))["inbox_sheet_rows"].orderBy("row_no").collect()
+    read = FolderInbox(spark, str(folder)).feed_rows("passport").orderBy("row_no").collect()
     assert [tuple(row[1:]) for row in read] == [
         ("any name", 2, ["2024-03-01", "Омск"]),
         ("any name", 5, [None, "2024-03-01 12:00:00", None, "7", None]),
@@ -111,7 +123,7 @@ def test_workbook_cells_become_text_by_position(spark, folder):
 def test_an_unreadable_workbook_is_named_in_the_error(spark, folder):
     (folder / "terminals_01032024.xlsx").write_text("not a workbook")
     with pytest.raises(PythonException, match="terminals_01032024.xlsx is not a readable"):
-        FolderInbox(spark, str(folder))["inbox_sheet_rows"].collect()
+        FolderInbox(spark, str(folder)).feed_rows("terminals").collect()
 
 
 def test_the_database_is_asked_only_for_changed_rows(spark, odd_dir):
@@ -151,6 +163,7 @@ def test_a_night_from_the_command_line(spark, folder, tmp_path, capsys):
     sources = ["--inbox", str(folder), "--bank-tables", bank]
     main(["nightly", location, *sources, "--archive", archive, "--time", "2024-03-02"])
     main(["report", location, "--time", "2024-03-03"])
+    main(["compact", location, "rep_fraud", "quarantine"])
     main(["status", location])
 
     warehouse = Warehouse(spark, location)

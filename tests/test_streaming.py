@@ -90,7 +90,8 @@ def test_snapshots_may_arrive_out_of_date_order(spark, odd_rows, odd_dir, tmp_pa
 
 
 def test_a_late_transaction_withdraws_a_probing_alert(spark, empty_dir, tmp_path):
-    arrivals, warehouse = Arrivals(spark, tmp_path, "fct_transactions"), trial_copy(spark, empty_dir)
+    arrivals = Arrivals(spark, tmp_path, "fct_transactions")
+    warehouse = trial_copy(spark, empty_dir)
 
     def alerts_after(*rows):
         arrivals.add(rows)

@@ -57,7 +57,7 @@ def test_a_watermark_never_moves_back(warehouse):
     with warehouse.transaction() as slow:
         slow.advance("cards", march(2))
         with warehouse.transaction() as quick:
-            for newest in (march(3), march(1), None):
+            for newest in (march(3), march(1), SINCE_EVER):
                 quick.advance("cards", newest)
     assert warehouse.snapshot().watermarks["cards"] == march(3)
 
@@ -87,8 +87,10 @@ def test_append_new_takes_nulls_as_equal_and_keeps_repeats_of_one_run(spark, war
 
 def test_merge_rewrites_only_the_files_that_hold_a_match(spark, warehouse):
     with warehouse.transaction() as change:
-        kept = change.append("pairs", frame(spark, [("a", 1)], PAIRS).coalesce(1))
-        hit = change.append("pairs", frame(spark, [("b", 2), ("c", 3), (None, 4)], PAIRS).coalesce(1))
+        kept, hit = (
+            change.append("pairs", frame(spark, rows, PAIRS).coalesce(1))
+            for rows in ([("a", 1)], [("b", 2), ("c", 3), (None, 4)])
+        )
         change.merge(
             "pairs",
             frame(spark, [("b",), ("b",), ("z",)], "key string"),
