@@ -8,19 +8,19 @@ from nightledger.analytics import habits, networks, scoring, sketches
 from nightledger.fraud.patterns import with_pattern_flags
 from nightledger.histories.lookups import latest_terminal_cities, terminal_cities
 from nightledger.schemas import CLIENTS
-from nightledger.sources.tables import TableFolder
+from nightledger.storage.warehouse import open_tables
 
 TRAINING_CUTOFF = datetime(2024, 2, 15)
 
 
 def linked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped by shared passports or phones, to find duplicate identities and rings."""
-    return networks.client_groups(TableFolder(spark, data_dir)[CLIENTS.table])
+    return networks.client_groups(open_tables(spark, data_dir)[CLIENTS.table])
 
 
 def blacklist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared passports or phones separate each client from a blacklisted one."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return networks.hops_to_blacklist(tables[CLIENTS.table], tables["fct_passport_blacklist"])
 
 
@@ -31,7 +31,7 @@ def terminal_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct cards used in each city, per day and over the whole period."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return sketches.active_cards(tables["fct_transactions"], terminal_cities(tables))
 
 
@@ -56,7 +56,7 @@ def fraud_score_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The learned probability of a two-city or probing hit, known before the neighbours are."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     transactions = tables["fct_transactions"].drop("create_dt", "update_dt")
     flagged = with_pattern_flags(transactions, terminal_cities(tables))
     return scoring.flag_probabilities(flagged, latest_terminal_cities(tables), cutoff)
@@ -69,9 +69,9 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions scored by how far they depart from their card's amounts, hours and cities."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return habits.anomalies(tables["fct_transactions"], latest_terminal_cities(tables))
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["fct_transactions"]
+    return open_tables(spark, data_dir)["fct_transactions"]

@@ -1,6 +1,7 @@
 """The command line: ``python -m nightledger <command> --help`` describes each job."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -9,17 +10,30 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from nightledger.analytics import queries as analytics
+from nightledger.fraud import queries as fraud
+from nightledger.histories import queries as histories
+from nightledger.inbox import queries as deliveries
 from nightledger.plans import loads, nightly
-from nightledger.plans.catch_up import catch_up
+from nightledger.plans import queries as plans
+from nightledger.plans.catch_up import DAYS_PER_COMMIT, catch_up
 from nightledger.plans.status import table_status
 from nightledger.session import build_session
 from nightledger.sources.bank import Bank, JdbcBank
 from nightledger.sources.day_files import FolderInbox
 from nightledger.sources.tables import Inbox, TableFolder
 from nightledger.storage.warehouse import Warehouse
+from nightledger.streaming import queries as streaming
 
 _Job = Callable[[SparkSession, argparse.Namespace], None]
 
+_QUERIES = {
+    name: function
+    for module in (plans, deliveries, histories, fraud, streaming, analytics)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, by default the process's arguments."""
@@ -45,8 +59,10 @@ def _nightly(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Load and report the missed nights one by one."""
-    catch_up(Warehouse(spark, given.warehouse), _inbox(spark, given), _bank(spark, given))
+    """Archive the inbox, then load and report the missed nights in order."""
+    warehouse, inbox = Warehouse(spark, given.warehouse), _inbox(spark, given)
+    nightly.archive_inbox(warehouse, inbox, given.archive)
+    catch_up(warehouse, inbox, _bank(spark, given), days_per_commit=given.days_per_commit)
 
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -71,6 +87,15 @@ def _status(spark: SparkSession, given: argparse.Namespace) -> None:
     table_status(Warehouse(spark, given.warehouse).snapshot()).show(truncate=False)
 
 
+def _query(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run a query on a warehouse, or on a folder of Parquet tables, without changing it."""
+    result = _QUERIES[given.name](spark, given.warehouse)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(truncate=False)
+
+
 def _inbox(spark: SparkSession, given: argparse.Namespace) -> Inbox:
     if given.inbox:
         return FolderInbox(spark, given.inbox, given.title_rows)
@@ -90,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--inbox", help="folder of day files")
     source.add_argument("--inbox-tables", help="folder with the inbox as Parquet tables")
     inbox.add_argument("--title-rows", type=int, default=0, help="rows above a day file's header")
+    inbox.add_argument("--archive", help="folder for inbox copies (default: <warehouse>/archive)")
 
     bank = argparse.ArgumentParser(add_help=False)
     source = bank.add_mutually_exclusive_group(required=True)
@@ -115,12 +141,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("create", _create).add_argument("--adopt", help="folder of tables to start from")
-    command("nightly", _nightly, inbox, bank, time).add_argument(
-        "--archive", help="folder for copies of the inbox (default: <warehouse>/archive)"
+    command("nightly", _nightly, inbox, bank, time)
+    command("catch-up", _catch_up, inbox, bank).add_argument(
+        "--days-per-commit", type=int, default=DAYS_PER_COMMIT, help="days worked off in one pass"
     )
-    command("catch-up", _catch_up, inbox, bank)
     command("report", _report, time)
     command("mark-deleted", _mark_deleted, bank, time)
     command("compact", _compact).add_argument("tables", nargs="+", help="names of the tables")
     command("status", _status)
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(_QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("--output", help="new folder for the whole result (default: show its start)")
     return parser

@@ -10,7 +10,8 @@ from nightledger.functions.times import timestamp
 from nightledger.histories.lookups import Holders, terminal_cities, terminal_versions
 from nightledger.plans.nightly import append_events, run_report
 from nightledger.plans.trial import trial_copy
-from nightledger.sources.tables import TableFolder
+from nightledger.sources.tables import Tables
+from nightledger.storage.warehouse import open_tables
 
 REPORT_TIME = datetime(2024, 3, 1)
 
@@ -52,7 +53,7 @@ def fraud_invalid_passport(
     spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_TIME
 ) -> DataFrame:
     """Rule 1: transactions made with an expired or blacklisted passport."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     events = rules.invalid_passport_events(
         tables["fct_transactions"], Holders.of(tables), tables["fct_passport_blacklist"]
     )
@@ -63,7 +64,7 @@ def fraud_expired_contract(
     spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_TIME
 ) -> DataFrame:
     """Rule 2: transactions made after the account's contract ended."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     events = rules.expired_contract_events(tables["fct_transactions"], Holders.of(tables))
     return rules.as_report(events, report_dt)
 
@@ -72,7 +73,7 @@ def fraud_two_cities(
     spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_TIME
 ) -> DataFrame:
     """Rule 3: transactions of one card in different cities less than an hour apart."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     hits = patterns.two_city_hits(_judged(tables).drop("oper_result"), terminal_cities(tables))
     events = rules.as_events(Holders.of(tables).attach(hits), rules.TWO_CITIES)
     return rules.as_report(events, report_dt)
@@ -82,7 +83,7 @@ def fraud_amount_probing(
     spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_TIME
 ) -> DataFrame:
     """Rule 4: a success that follows three rejects of the card within twenty minutes."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     hits = patterns.probing_hits(_judged(tables).drop("terminal"))
     events = rules.as_events(Holders.of(tables).attach(hits), rules.AMOUNT_PROBING)
     return rules.as_report(events, report_dt)
@@ -90,66 +91,66 @@ def fraud_amount_probing(
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with a flag for each rule that it breaks."""
-    return rules.transaction_flags(TableFolder(spark, data_dir))
+    return rules.transaction_flags(open_tables(spark, data_dir))
 
 
 def two_city_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two-city hit, the card's nearest transaction in another city."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return patterns.nearest_conflicts(tables["fct_transactions"], terminal_cities(tables))
 
 
 def reject_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of three or more rejects on a card: whether the amounts fell and how it ended."""
-    return patterns.reject_runs(TableFolder(spark, data_dir)["fct_transactions"])
+    return patterns.reject_runs(open_tables(spark, data_dir)["fct_transactions"])
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when a card has made more than three operations within twenty minutes."""
-    return patterns.bursts(TableFolder(spark, data_dir)["fct_transactions"])
+    return patterns.bursts(open_tables(spark, data_dir)["fct_transactions"])
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations that went through twice within a minute, under two ids."""
-    return patterns.repeated_charges(TableFolder(spark, data_dir)["fct_transactions"])
+    return patterns.repeated_charges(open_tables(spark, data_dir)["fct_transactions"])
 
 
 def rule_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hits the two-city and probing rules would give under other limits."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return summaries.limit_sweep(_judged(tables), terminal_cities(tables))
 
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud report by day and rule, with the passports reported for the first time."""
-    return summaries.daily_summary(rules.fraud_events(TableFolder(spark, data_dir)))
+    return summaries.daily_summary(rules.fraud_events(open_tables(spark, data_dir)))
 
 
 def fraud_top_passports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 passports that investigators should look at first."""
-    return summaries.top_passports(rules.fraud_events(TableFolder(spark, data_dir)))
+    return summaries.top_passports(rules.fraud_events(open_tables(spark, data_dir)))
 
 
 def fraud_terminal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals, with the rejects and suspicious card behaviour that gather at each."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     flagged = patterns.with_pattern_flags(_judged(tables), terminal_cities(tables))
     return summaries.terminal_rates(flagged)
 
 
 def deleted_terminal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals that went on handling transactions while they were marked as deleted."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return summaries.activity_while_deleted(tables["fct_transactions"], terminal_versions(tables))
 
 
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blacklisted passport in use: transactions before and since, and the money moved."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return summaries.exposure(
         tables["fct_transactions"], Holders.of(tables), tables["fct_passport_blacklist"]
     )
 
 
-def _judged(tables: TableFolder) -> DataFrame:
+def _judged(tables: Tables) -> DataFrame:
     return tables["fct_transactions"].selectExpr(*rules.JUDGED_COLUMNS)

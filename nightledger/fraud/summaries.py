@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.patterns import IS_REJECT, IS_SUCCESS, Limits, with_signals
 from nightledger.fraud.rules import AMOUNT_PROBING, EVENT_IDENTITY, TWO_CITIES
 from nightledger.histories.lookups import Holders
-from nightledger.operators.relational import aggregate, join_null_safe
+from nightledger.operators.relational import aggregate, greatest_per_key, join_null_safe
 from nightledger.operators.temporal import Versions
 
 
@@ -69,10 +69,10 @@ def activity_while_deleted(transactions: DataFrame, terminals: Versions) -> Data
     """Per terminal: the transactions that it handled while the snapshots did not list it."""
     absences = terminals.transform(lambda rows: rows.where("deleted_flg = 'Y'")).distinct()
     handled = absences.attach(transactions, "trans_date").selectExpr(
-        "terminal", "trans_id", "trans_date", "card_num", f"IF({IS_SUCCESS}, amt, 0) AS moved"
+        "*", f"IF({IS_SUCCESS}, amt, 0) AS moved"
     )
     return aggregate(
-        handled.distinct(),
+        greatest_per_key(handled, ["trans_id"], ["terminal", "trans_date", "card_num", "moved"]),
         ["terminal"],
         "count(*) AS transaction_count",
         "count(DISTINCT card_num) AS cards",

@@ -13,14 +13,14 @@ from nightledger.plans.trial import trial_copy
 from nightledger.schemas import ACCOUNTS, BANK_DIMENSIONS, CLIENTS, TERMINALS, Dimension
 from nightledger.session import in_parallel
 from nightledger.sources.tables import TableFolder
-from nightledger.storage.warehouse import WATERMARKS, read_watermarks
+from nightledger.storage.warehouse import open_tables
 
 PAST_MOMENT = datetime(2024, 2, 1, 12)
 
 
 def transactions_with_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with every chain of card, account and client versions valid at its time."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return (
         Holders.of(tables)
         .attach(tables["fct_transactions"].select("trans_id", "trans_date", "card_num"))
@@ -41,7 +41,7 @@ def transactions_with_holder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with every version of its terminal that was valid at its time."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     own = ("trans_id", "trans_date", "card_num")
     return (
         lookups.terminal_versions(tables)
@@ -52,7 +52,7 @@ def transactions_with_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_latest_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once, with the account, client and passport of the latest versions begun."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     transactions = tables["fct_transactions"].select("trans_id", "trans_date", "card_num")
     return lookups.with_latest_holder(transactions, tables).select(
         "trans_id", "trans_date", "account", "client_id", "passport_num"
@@ -61,7 +61,7 @@ def transactions_with_latest_holder(spark: SparkSession, data_dir: str) -> DataF
 
 def unresolved_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the fraud rules cannot see in full, and which lookup fails."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return lookups.unresolved(tables["fct_transactions"], tables)
 
 
@@ -69,17 +69,17 @@ def card_holders_at_time(
     spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT
 ) -> DataFrame:
     """Who held every card, and on what contract and passport, at one past moment."""
-    return lookups.holders_at(TableFolder(spark, data_dir), moment)
+    return lookups.holders_at(open_tables(spark, data_dir), moment)
 
 
 def card_holder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card, account and client histories flattened into one timeline of holders per card."""
-    return lookups.holder_timeline(Holders.of(TableFolder(spark, data_dir)))
+    return lookups.holder_timeline(Holders.of(open_tables(spark, data_dir)))
 
 
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose stored history breaks the versioning rules, with each defect counted."""
-    return audits.broken_keys(TableFolder(spark, data_dir))
+    return audits.broken_keys(open_tables(spark, data_dir))
 
 
 def history_repair(spark: SparkSession, data_dir: str, dimension: Dimension = CLIENTS) -> DataFrame:
@@ -100,18 +100,18 @@ def late_change_splice(
 
 def client_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client history as an audit trail of single changes, such as a new passport or phone."""
-    return audits.attribute_changes(TableFolder(spark, data_dir)[CLIENTS.table], CLIENTS)
+    return audits.attribute_changes(open_tables(spark, data_dir)[CLIENTS.table], CLIENTS)
 
 
 def bank_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the histories would still differ from the bank after the incremental load."""
-    tables = TableFolder(spark, data_dir)
-    watermarks = read_watermarks(tables[WATERMARKS])
+    tables, bank = open_tables(spark, data_dir), TableFolder(spark, data_dir)
+    watermarks = tables.watermarks
 
     def drift(dimension: Dimension) -> DataFrame:
-        changes = tables.extract(dimension.bank_table, watermarks[dimension.feed])
+        changes = bank.extract(dimension.bank_table, watermarks[dimension.feed])
         loaded = scd2.apply_changes(tables[dimension.table], changes, dimension)
-        return audits.source_drift(loaded, tables[dimension.bank_table], dimension)
+        return audits.source_drift(loaded, bank[dimension.bank_table], dimension)
 
     steps = [partial(drift, dimension) for dimension in BANK_DIMENSIONS]
     return union_all(in_parallel(spark, steps))

@@ -21,7 +21,7 @@ from nightledger.plans.staging import stage_only
 from nightledger.plans.trial import trial_copy
 from nightledger.schemas import TERMINALS
 from nightledger.sources.tables import TableFolder
-from nightledger.storage.warehouse import WATERMARKS, read_watermarks
+from nightledger.storage.warehouse import open_tables
 
 
 def inbox_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def duplicate_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a load would skip. Once the watermark has passed them, they can be refused."""
     tables = TableFolder(spark, data_dir)
-    return audits.calendar_gaps(delivered_dates(tables), read_watermarks(tables[WATERMARKS]))
+    return audits.calendar_gaps(delivered_dates(tables), open_tables(spark, data_dir).watermarks)
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +108,5 @@ def _transaction_delivery(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, DataFrame, datetime]:
     tables = TableFolder(spark, data_dir)
-    watermark = read_watermarks(tables[WATERMARKS])[TRANSACTION_FILES.name]
+    watermark = open_tables(spark, data_dir).watermarks[TRANSACTION_FILES.name]
     return TRANSACTION_FILES.read(tables), tables["fct_transactions"], watermark

@@ -43,7 +43,7 @@ class Versions:
     @classmethod
     def covering(cls, history: DataFrame, key: str) -> "Versions":
         """Versions that hold from start to stored end, both included; a null end never holds."""
-        rows = history.where(_EVER_HOLDS)
+        rows = history.where(f"{key} IS NOT NULL AND {_EVER_HOLDS}")
         limit = crowded_versions(history.sparkSession)
         crowded = aggregate(
             rows, [key], "count(*) AS _versions", f"collect_set({_CELL_WIDTH}) AS _widths"
@@ -88,7 +88,7 @@ class Versions:
         """One row per period and version of its key that overlap, cut to the time they share."""
         periods = _swap_periods(periods.where(_EVER_HOLDS))
         if self.crowded is None:
-            pairs = periods.join(self.rows, self.key)
+            pairs = join_null_safe(periods, self.rows, [self.key])
         else:
             # Of two overlapping periods, one holds the start of the other.
             begun_later = self._begun_within(periods).where("effective_from > _from")

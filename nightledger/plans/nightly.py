@@ -35,24 +35,27 @@ def run_nightly(
 ) -> None:
     """Do one night's work. After a failure, run it again: finished feeds are not loaded twice."""
     steps = [
-        partial(archive_inbox, inbox, archive or f"{warehouse.location}/archive"),
+        partial(archive_inbox, warehouse, inbox, archive),
         partial(load_all, warehouse, inbox, bank),
     ]
     in_parallel(warehouse.spark, steps)
     run_report(warehouse, report_dt, limits)
 
 
-def archive_inbox(inbox: Inbox, archive: str) -> str:
-    """Copy the inbox to a new folder under ``archive``, named by the time, and return it."""
+def archive_inbox(warehouse: Warehouse, inbox: Inbox, archive: str | None = None) -> None:
+    """Copy the inbox to a new folder, named by the time, in ``archive`` or in the warehouse."""
+    archive = archive or f"{warehouse.location}/archive"
     location = f"{archive}/{datetime.now():%Y%m%d-%H%M%S}-{uuid4().hex[:8]}"
     inbox.archive(location)
     _log.info("inbox archived in %s", location)
-    return location
 
 
 def ingest(warehouse: Warehouse, inbox: Inbox, feed: FileFeed, archive: str) -> DataFrame:
     """Archive the inbox and stage one feed without loading it; return its good rows."""
-    steps = [partial(stage_only, warehouse, inbox, feed), partial(archive_inbox, inbox, archive)]
+    steps = [
+        partial(stage_only, warehouse, inbox, feed),
+        partial(archive_inbox, warehouse, inbox, archive),
+    ]
     return in_parallel(warehouse.spark, steps)[0]
 
 

@@ -159,10 +159,9 @@ def bank_logical_deletes(
 
 def terminal_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the terminal history from the snapshots alone, all days in one pass."""
-    with trial_copy(spark, data_dir).transaction() as change:
-        delivery = staging.stage_files(change, TERMINAL_FILES, TableFolder(spark, data_dir))
-        history = loads.updated_terminals(change[TERMINALS.table].limit(0), delivery.batches)
-        return change.replace(TERMINALS.table, history)
+    warehouse = empty_trial(spark)
+    loads.load_files(warehouse, TableFolder(spark, data_dir), TERMINAL_FILES)
+    return warehouse[TERMINALS.table]
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,7 @@ def test_a_night_from_the_command_line(spark, folder, tmp_path, capsys):
     main(["report", location, "--time", "2024-03-03"])
     main(["compact", location, "rep_fraud", "quarantine"])
     main(["status", location])
+    main(["query", location, "fraud_top_passports", "--output", str(tmp_path / "top")])
 
     warehouse = Warehouse(spark, location)
     times = [march(1, 10), march(1, 10).replace(minute=30)]
@@ -172,4 +173,5 @@ def test_a_night_from_the_command_line(spark, folder, tmp_path, capsys):
     assert_same_rows(warehouse["rep_fraud"], events)
     assert_same_rows(warehouse["quarantine"].select("row_no", "reason"), [(4, "bad_date")])
     assert len(list(Path(archive).glob("*/*"))) == 3
+    assert_same_rows(spark.read.parquet(str(tmp_path / "top")), [(1, "p", 2, 4, *times)])
     assert "rep_fraud" in capsys.readouterr().out

@@ -33,6 +33,12 @@ def test_opening_a_missing_warehouse_fails(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).snapshot()
 
 
+def test_adopting_a_folder_without_tables_creates_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse.adopt(spark, str(tmp_path / "new"), str(tmp_path / "mistyped"))
+    assert not (tmp_path / "new").exists()
+
+
 def test_others_see_a_table_and_its_watermark_only_after_the_commit(spark, warehouse):
     reader = Warehouse(spark, warehouse.location)
     with warehouse.transaction() as change:
@@ -101,6 +107,7 @@ def test_merge_rewrites_only_the_files_that_hold_a_match(spark, warehouse):
     files = set(warehouse["pairs"].inputFiles())
     assert files >= set(kept.inputFiles()) and files.isdisjoint(hit.inputFiles())
     assert hit.count() == 3
+    assert not any(path.endswith(".parquet") for path in change.tables["pairs"].paths)
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
