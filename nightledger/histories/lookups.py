@@ -199,5 +199,8 @@ def _holder_histories(tables: Tables) -> dict[str, DataFrame]:
 
 
 def _leading_to(versions: Versions, targets: Versions) -> Versions:
+    """The versions that point to one of ``targets``, whose keys repeat much only if crowded."""
     keys = targets.rows.select(targets.key)
+    if targets.crowded is None:
+        return versions.transform(lambda rows: rows.join(keys, targets.key, "semi"))
     return versions.transform(lambda rows: with_keys(rows, keys))

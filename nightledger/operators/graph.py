@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.relational import aggregate, join_null_safe, union_all
-from nightledger.session import hot_group_rows
+from nightledger.session import broadcast_bytes, hot_group_rows
 from nightledger.storage.scratch import materialize
 
 _REACHED = "node bigint, hops int, nearest bigint"
-# A score is two 8-byte numbers, so this many make a broadcast of some tens of megabytes.
-_MAX_BROADCAST_SCORES = 2_000_000
+_BYTES_PER_SCORE = 16
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -64,9 +63,7 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(reached)
 
 
-def spread_marks(
-    links: DataFrame, iterations: int, restart: float, broadcast_limit: int = _MAX_BROADCAST_SCORES
-) -> DataFrame:
+def spread_marks(links: DataFrame, iterations: int, restart: float) -> DataFrame:
     """Per token: its ``nodes``, their ``marks`` and a ``score``, from distinct links with a mark.
 
     Node scores start at the node's ``mark``. In each iteration a token's score becomes the mean of
@@ -84,7 +81,7 @@ def spread_marks(
     sizes = {"node_id": nodes.count(), "token_id": tokens.count()}
 
     def gather(scores: DataFrame, source: str, target: str, score: str) -> DataFrame:
-        if sizes[source] <= broadcast_limit:
+        if sizes[source] * _BYTES_PER_SCORE <= broadcast_bytes(edges.sparkSession):
             sent = edges.join(F.broadcast(scores), source)
         else:
             sent = join_null_safe(edges, scores, [source])

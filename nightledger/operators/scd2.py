@@ -35,7 +35,8 @@ def apply_changes(
     sequences = Sequences.measure(delivered, [dimension.key], ["effective_from"])
     points = _after_stored(_one_per_instant(delivered, dimension), history, dimension)
     if not keep_unchanged:
-        points = _real_changes(_mark_novel(points, history, dimension), dimension, sequences)
+        points = _without_repeats(_mark_novel(points, history, dimension), dimension, sequences)
+        points = _from_first_novel(points, sequences)
     return add_versions(history, _chain(points, dimension, sequences), dimension)
 
 
@@ -52,11 +53,11 @@ def apply_snapshots(
     key, attributes = dimension.key, dimension.attributes
     listed = snapshots.selectExpr(key, *attributes, "file_date AS effective_from")
     listings = _after_stored(listed, history, dimension).unionByName(live_state(history, dimension))
-    points = _mark_novel(_with_absences(listings, dates, dimension), history, dimension)
     # A key has at most one point per snapshot, so none can be hot.
     sequences = Sequences([key], ["effective_from"])
-    added = _chain(_real_changes(points, dimension, sequences), dimension, sequences)
-    return add_versions(history, added, dimension)
+    points = _without_repeats(_with_absences(listings, dates, dimension), dimension, sequences)
+    points = _from_first_novel(_mark_novel(points, history, dimension), sequences)
+    return add_versions(history, _chain(points, dimension, sequences), dimension)
 
 
 def deletion_versions(
@@ -101,8 +102,8 @@ def rebuild(
         spliced = _change_points(changes, dimension).selectExpr("*", "true AS _from_source")
         points = points.unionByName(spliced)
     sequences = Sequences.measure(points, [dimension.key], ["effective_from"])
-    chosen = _one_per_instant(points, dimension, "_from_source").selectExpr("*", "true AS _novel")
-    return _chain(_real_changes(chosen, dimension, sequences), dimension, sequences)
+    chosen = _one_per_instant(points, dimension, "_from_source")
+    return _chain(_without_repeats(chosen, dimension, sequences), dimension, sequences)
 
 
 def live_state(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -197,16 +198,16 @@ def _mark_novel(points: DataFrame, history: DataFrame, dimension: Dimension) ->
     return marked.selectExpr("* EXCEPT (_stored)", "_stored IS NULL AS _novel")
 
 
-def _real_changes(points: DataFrame, dimension: Dimension, sequences: Sequences) -> DataFrame:
-    """From a key's first novel point on, the points whose state differs from the one before."""
+def _without_repeats(points: DataFrame, dimension: Dimension, sequences: Sequences) -> DataFrame:
+    """The points whose state differs from that of the point before."""
     state = f"struct({', '.join(_state(dimension))})"
+    return sequences.where(points, f"NOT {state} <=> lag({state}) OVER ({{window}})")
 
-    def keep_changes(rows: DataFrame, window: str) -> DataFrame:
-        begun = f"bool_or(_novel) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-        repeated = f"{state} <=> lag({state}) OVER ({window})"
-        return rows.selectExpr("*", f"{begun} AND NOT {repeated} AS _real").where("_real")
 
-    return sequences.scan(points, keep_changes, per=["_novel"]).drop("_novel", "_real")
+def _from_first_novel(points: DataFrame, sequences: Sequences) -> DataFrame:
+    """A key's points from its first novel one on; until then its stored versions stay open."""
+    begun = "bool_or(_novel) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    return sequences.where(points, begun, per=["_novel"]).drop("_novel")
 
 
 def _chain(points: DataFrame, dimension: Dimension, sequences: Sequences) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.session import hot_group_rows
+from nightledger.storage.scratch import materialize
 
 # A table is cut about this many times at most, whatever its size. That bounds the sample, the
 # broadcast cut points and the broadcast per-slice sums.
@@ -89,6 +90,19 @@ class Sequences:
         scanned = step(together, self._window("_slice"))
         return scanned.where("_slice = _home").drop("_slice", "_home")
 
+    def where(self, rows: DataFrame, condition: str, per: Sequence[str] = ()) -> DataFrame:
+        """A :meth:`scan` that filters by ``condition``, in which ``{window}`` is filled in.
+
+        A sliced scan reads its input twice, so the rows kept are stored for the next scan.
+        """
+
+        def keep(rows: DataFrame, window: str) -> DataFrame:
+            tested = rows.selectExpr("*", f"{condition.format(window=window)} AS _keep")
+            return tested.where("_keep").drop("_keep")
+
+        kept = self.scan(rows, keep, per=per)
+        return kept if self.cuts is None else materialize(kept)
+
     def running_sums(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of ``columns`` by its sum over the key's rows up to the current one."""
         others = [name for name in rows.columns if name not in columns]

@@ -39,6 +39,11 @@ def crowded_versions(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_VERSIONS, "256"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session lets a join side be broadcast; negative for never."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the Spark jobs of independent steps side by side and return their results in order.
 

@@ -58,11 +58,10 @@ def test_nearest_source_prefers_fewer_hops_then_the_smaller_source(spark, links,
     assert_same_rows(found, [(node, *way) for node, way in best.items()])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_marks_spread_by_means(spark, broadcast_limit):
-    links = frame(spark, [(1, "a", 1), (2, "a", 0), (2, "b", 0)], f"{LINKS}, mark int")
+def test_marks_spread_by_means(any_spark):
+    links = frame(any_spark, [(1, "a", 1), (2, "a", 0), (2, "b", 0)], f"{LINKS}, mark int")
     marked, unmarked = 0.2 + 0.8 * 0.5, 0.8 * 0.25
     assert_same_rows(
-        graph.spread_marks(links, iterations=2, restart=0.2, broadcast_limit=broadcast_limit),
+        graph.spread_marks(links, iterations=2, restart=0.2),
         [("a", 2, 1, (marked + unmarked) / 2), ("b", 1, 0, unmarked)],
     )
