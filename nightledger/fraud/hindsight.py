@@ -18,6 +18,7 @@ from nightledger.histories.lookups import Holders, terminal_cities
 from nightledger.inbox.parsing import DELIVERY_ORDER, daily_winners
 from nightledger.operators.relational import aggregate, join_null_safe, union_all
 from nightledger.operators.temporal import near
+from nightledger.session import in_parallel
 from nightledger.sources.tables import Tables
 from nightledger.storage.scratch import materialize
 
@@ -39,18 +40,18 @@ def first_reports(
     transactions in ``before`` is known to be reported, and is judged only where it changes.
     """
     states = materialize(_transaction_states(before["fct_transactions"], deliveries, days[0]))
-    holders = Holders.of(after)
-    found = materialize(
-        union_all(
-            [
-                _passport_events(states, holders, _blacklisted_since(before, after, days)),
-                _contract_events(states, holders),
-                _pattern_events(
-                    _rows_per_run(states, days[0], limits, reported_before), holders, after, limits
-                ),
-            ]
-        )
-    )
+
+    def with_flags() -> DataFrame:
+        rows = _rows_per_run(states, days[0], limits, reported_before)
+        return with_pattern_flags(rows, terminal_cities(after), limits, apart=["run_day"])
+
+    holders, flagged = in_parallel(after.spark, [lambda: Holders.of(after), with_flags])
+    events = [
+        _passport_events(states, holders, _blacklisted_since(before, after, days)),
+        _contract_events(states, holders),
+        rules.pattern_events(flagged, holders, keep=["run_day"]),
+    ]
+    found = materialize(union_all(events))
     earliest = aggregate(found, rules.EVENT_IDENTITY, "min(run_day) AS run_day")
     return join_null_safe(found, earliest, earliest.columns)
 
@@ -111,16 +112,13 @@ def _rows_per_run(
     if not reported_before:
         changes = changes.where(f"run_day > {timestamp(first_day)}")
     held = "since <= run_day AND run_day < until"
-    # A change affects rows up to one span away, and judging those takes one span more.
+    # A hit that a change brings about lies wholly within one span of it. Leaving out the rest
+    # cannot make a false hit, because every stretch of time left out is at least a span long.
     span = max(limits.city_gap, limits.probing_span)
-    nearby = materialize(near(states, changes, "card_num", "trans_date", span, 2).where(held))
+    columns = [*rules.JUDGED_COLUMNS, "run_day"]
+    nearby = near(states, changes, "card_num", "trans_date", span, reach=1)
+    nearby = materialize(nearby.where(held).select(*columns))
     if reported_before:
         return nearby
-    everything = states.selectExpr("*", f"{timestamp(first_day)} AS run_day", "0 AS spans_away")
-    return nearby.unionByName(everything.where(held))
-
-
-def _pattern_events(rows: DataFrame, holders: Holders, after: Tables, limits: Limits) -> DataFrame:
-    judged = rows.select(*rules.JUDGED_COLUMNS, "run_day", "spans_away")
-    flagged = with_pattern_flags(judged, terminal_cities(after), limits, apart=["run_day"])
-    return rules.pattern_events(flagged.where("spans_away <= 1"), holders, keep=["run_day"])
+    everything = states.selectExpr("*", f"{timestamp(first_day)} AS run_day")
+    return nearby.union(everything.where(held).select(*columns))

@@ -17,7 +17,6 @@ from nightledger.storage.scratch import materialize
 
 _REACHED = "node bigint, hops int, nearest bigint"
 _BYTES_PER_SCORE = 16
-_ITERATIONS_PER_PLAN = 5
 
 
 def shared_links(links: DataFrame) -> DataFrame:
@@ -89,11 +88,9 @@ def spread_marks(links: DataFrame, iterations: int, restart: float) -> DataFrame
 
     blend = f"{restart}D * max(mark) + (1 - {restart}D) * avg(score)"
     scores = tokens.selectExpr("token_id", "marks / nodes AS score")
-    for done in range(1, iterations):
+    for _ in range(1, iterations):
         node_scores = gather(scores, "token_id", "node_id", blend)
-        scores = gather(node_scores, "node_id", "token_id", "avg(score)")
-        if done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+        scores = materialize(gather(node_scores, "node_id", "token_id", "avg(score)"))
     return tokens.join(scores, "token_id").drop("token_id")
 
 

@@ -16,6 +16,7 @@ from nightledger.functions.times import NO_END, timestamp
 from nightledger.operators.relational import aggregate, greatest_per_key, join_null_safe, union_all
 from nightledger.operators.sequences import Sequences, with_count_up_to
 from nightledger.schemas import Dimension
+from nightledger.storage.scratch import materialize
 
 IS_OPEN = f"effective_to <=> {timestamp(NO_END)}"
 IS_LIVE = f"{IS_OPEN} AND deleted_flg = 'N'"
@@ -37,7 +38,7 @@ def apply_changes(
     if not keep_unchanged:
         points = _without_repeats(_mark_novel(points, history, dimension), dimension, sequences)
         points = _from_first_novel(points, sequences)
-    return add_versions(history, _chain(points, dimension, sequences), dimension)
+    return add_versions(history, materialize(_chain(points, dimension, sequences)), dimension)
 
 
 def apply_snapshots(
@@ -57,7 +58,7 @@ def apply_snapshots(
     sequences = Sequences([key], ["effective_from"])
     points = _without_repeats(_with_absences(listings, dates, dimension), dimension, sequences)
     points = _from_first_novel(_mark_novel(points, history, dimension), sequences)
-    return add_versions(history, _chain(points, dimension, sequences), dimension)
+    return add_versions(history, materialize(_chain(points, dimension, sequences)), dimension)
 
 
 def deletion_versions(
@@ -79,7 +80,10 @@ def deletion_versions(
 
 
 def add_versions(history: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:
-    """The history with ``added``, whose keys' open versions close one second before the first."""
+    """The history with ``added``, whose keys' open versions close one second before the first.
+
+    ``added`` is read twice. Given as a stored table, it spares the history a shuffle when small.
+    """
     ends = aggregate(added, [dimension.key], "min(effective_from) - INTERVAL 1 SECOND AS _end")
     formerly_open = (
         join_null_safe(history.where(IS_OPEN), ends, [dimension.key], "left")
