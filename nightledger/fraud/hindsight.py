@@ -114,9 +114,8 @@ def _rows_per_run(
     held = "since <= run_day AND run_day < until"
     # A hit that a change brings about lies wholly within one span of it. Leaving out the rest
     # cannot make a false hit, because every stretch of time left out is at least a span long.
-    span = max(limits.city_gap, limits.probing_span)
     columns = [*rules.JUDGED_COLUMNS, "run_day"]
-    nearby = near(states, changes, "card_num", "trans_date", span, reach=1)
+    nearby = near(states, changes, "card_num", "trans_date", limits.longest, reach=1)
     nearby = materialize(nearby.where(held).select(*columns))
     if reported_before:
         return nearby

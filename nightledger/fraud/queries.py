@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.fraud import patterns, rules, summaries
+from nightledger.fraud import evidence, patterns, rules, summaries
 from nightledger.functions.times import timestamp
 from nightledger.histories.lookups import Holders, terminal_cities, terminal_versions
-from nightledger.plans.nightly import append_events, run_report
+from nightledger.plans.reporting import append_events, run_report
 from nightledger.plans.trial import trial_copy
 from nightledger.sources.tables import Tables
 from nightledger.storage.warehouse import open_tables
@@ -97,22 +97,22 @@ def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_city_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two-city hit, the card's nearest transaction in another city."""
     tables = open_tables(spark, data_dir)
-    return patterns.nearest_conflicts(tables["fct_transactions"], terminal_cities(tables))
+    return evidence.nearest_conflicts(tables["fct_transactions"], terminal_cities(tables))
 
 
 def reject_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of three or more rejects on a card: whether the amounts fell and how it ended."""
-    return patterns.reject_runs(open_tables(spark, data_dir)["fct_transactions"])
+    return evidence.reject_runs(open_tables(spark, data_dir)["fct_transactions"])
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when a card has made more than three operations within twenty minutes."""
-    return patterns.bursts(open_tables(spark, data_dir)["fct_transactions"])
+    return evidence.bursts(open_tables(spark, data_dir)["fct_transactions"])
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations that went through twice within a minute, under two ids."""
-    return patterns.repeated_charges(open_tables(spark, data_dir)["fct_transactions"])
+    return evidence.repeated_charges(open_tables(spark, data_dir)["fct_transactions"])
 
 
 def rule_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

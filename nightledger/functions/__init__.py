@@ -1 +1 @@
-"""Spark SQL expression builders for times and for the text found in day files."""
+"""Builders of Spark SQL expressions for times, windows and the text found in day files."""

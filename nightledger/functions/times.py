@@ -31,3 +31,8 @@ def interval(span: timedelta) -> str:
 def time_cell(time: str, seconds: int | str) -> str:
     """SQL for the number of the cell holding ``time``, on a grid with cells ``seconds`` wide."""
     return f"(CAST({time} - {timestamp(datetime.min)} AS BIGINT) DIV {seconds})"
+
+
+def cell_start(moment: datetime, width: timedelta) -> datetime:
+    """The start of the cell holding ``moment``, on the same grid as :func:`time_cell`."""
+    return moment - (moment - datetime.min) % width

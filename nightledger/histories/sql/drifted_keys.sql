@@ -1,4 +1,5 @@
--- Needs loaded(id, state, effective_to, deleted_flg) and bank(id, state, place, create_dt, update_dt).
+-- Needs loaded(id, state, effective_to, deleted_flg)
+-- and bank(id, state, place, create_dt, update_dt).
 WITH live AS (
     FROM loaded WHERE deleted_flg = 'N' AND effective_to = TIMESTAMP '2999-12-31'
 ), newest AS (

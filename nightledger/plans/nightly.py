@@ -3,27 +3,22 @@
 import logging
 from datetime import datetime
 from functools import partial
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits
-from nightledger.fraud.rules import EVENT_IDENTITY, as_report, fraud_events
 from nightledger.inbox.parsing import FILE_FEEDS, FileFeed
 from nightledger.plans.loads import load_bank, load_files
+from nightledger.plans.reporting import run_report
 from nightledger.plans.staging import stage_only
-from nightledger.schemas import FEED_TABLES
 from nightledger.session import in_parallel
 from nightledger.sources.bank import Bank
 from nightledger.sources.tables import Inbox
-from nightledger.storage.warehouse import Transaction, Warehouse
+from nightledger.storage.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-# The note that identifies the tables and limits of the last complete report.
-_REPORTED_STATE = "reported_state"
-
 
 def run_nightly(
     warehouse: Warehouse,
@@ -38,8 +33,8 @@ def run_nightly(
         partial(archive_inbox, warehouse, inbox, archive),
         partial(load_all, warehouse, inbox, bank),
     ]
-    in_parallel(warehouse.spark, steps)
-    run_report(warehouse, report_dt, limits)
+    _, loaded_between = in_parallel(warehouse.spark, steps)
+    run_report(warehouse, report_dt, limits, loaded_between)
 
 
 def archive_inbox(warehouse: Warehouse, inbox: Inbox, archive: str | None = None) -> None:
@@ -59,32 +54,14 @@ def ingest(warehouse: Warehouse, inbox: Inbox, feed: FileFeed, archive: str) ->
     return in_parallel(warehouse.spark, steps)[0]
 
 
-def load_all(warehouse: Warehouse, inbox: Inbox, bank: Bank) -> None:
-    """Load the three file feeds and the bank side by side, each with a commit of its own."""
-    loads = [partial(load_files, warehouse, inbox, feed) for feed in FILE_FEEDS]
-    in_parallel(warehouse.spark, [*loads, partial(load_bank, warehouse, bank)])
-
+def load_all(warehouse: Warehouse, inbox: Inbox, bank: Bank) -> tuple[int, int] | None:
+    """Load the three file feeds and the bank side by side, each with one commit of its own.
 
-def run_report(warehouse: Warehouse, report_dt: datetime, limits: Limits = DEFAULT_LIMITS) -> None:
-    """Judge all transactions and add the events not yet reported to ``rep_fraud``.
-
-    If no table has changed since the last report under the same limits, there is nothing to add.
+    Returns the warehouse's versions before and after, unless another job committed between them.
     """
-    with warehouse.transaction() as change:
-        if change.notes.get(_REPORTED_STATE) == _state_digest(change, limits):
-            _log.info("fraud report is up to date")
-            return
-        append_events(change, fraud_events(change, limits), report_dt)
-        change.notes[_REPORTED_STATE] = _state_digest(change, limits)
-    _log.info("fraud report written for %s", report_dt)
-
-
-def append_events(change: Transaction, events: DataFrame, report_dt: datetime) -> None:
-    """Add to ``rep_fraud`` the events that it lacks. Rows once written never change."""
-    change.append_new("rep_fraud", as_report(events, report_dt), EVENT_IDENTITY)
-
-
-def _state_digest(change: Transaction, limits: Limits) -> str:
-    """Stored files never change, so the same files mean the same rows."""
-    files = [list(change.tables[name].paths) for name in (*FEED_TABLES.values(), "rep_fraud")]
-    return sha256(repr((files, limits)).encode()).hexdigest()
+    loads = [partial(load_files, warehouse, inbox, feed) for feed in FILE_FEEDS]
+    loads.append(partial(load_bank, warehouse, bank))
+    before = warehouse.snapshot().version
+    in_parallel(warehouse.spark, loads)
+    after = warehouse.snapshot().version
+    return (before, after) if after - before == len(loads) else None

@@ -24,6 +24,7 @@ from nightledger.operators.scd2 import CHANGE_TIME
 from nightledger.plans import loads, nightly, staging
 from nightledger.plans.catch_up import catch_up
 from nightledger.plans.recovery import rehearse_restart
+from nightledger.plans.reporting import run_report
 from nightledger.plans.status import bank_load_status, table_status
 from nightledger.plans.trial import empty_trial, trial_copy
 from nightledger.schemas import (
@@ -40,6 +41,7 @@ from nightledger.sources.tables import TableFolder
 from nightledger.storage.warehouse import WATERMARKS
 
 RUN_TIME = datetime(2024, 3, 15)
+PREVIOUS_RUN_TIME = datetime(2024, 3, 1)
 
 
 def nightly_run(spark: SparkSession, data_dir: str, report_dt: datetime = RUN_TIME) -> DataFrame:
@@ -49,6 +51,19 @@ def nightly_run(spark: SparkSession, data_dir: str, report_dt: datetime = RUN_TI
     return warehouse["rep_fraud"]
 
 
+def nightly_run_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    report_dt: datetime = RUN_TIME,
+    previous_report_dt: datetime = PREVIOUS_RUN_TIME,
+) -> DataFrame:
+    """The report after two runs, of which the second looks only at what its loads can affect."""
+    warehouse, tables = trial_copy(spark, data_dir), TableFolder(spark, data_dir)
+    run_report(warehouse, previous_report_dt)
+    nightly.run_nightly(warehouse, tables, tables, report_dt)
+    return warehouse["rep_fraud"]
+
+
 def nightly_run_restart(
     spark: SparkSession, data_dir: str, report_dt: datetime = RUN_TIME
 ) -> DataFrame:

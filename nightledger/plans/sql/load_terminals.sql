@@ -1,5 +1,6 @@
 WITH listings AS (
-    SELECT terminal_id, file_date, struct_pack(terminal_type, terminal_city, terminal_address) AS state
+    SELECT terminal_id, file_date,
+           struct_pack(terminal_type, terminal_city, terminal_address) AS state
     FROM $stage_terminals
     WHERE file_date > (SELECT last_update FROM $feed_watermarks WHERE feed = 'terminals')
 ), stored AS (
