@@ -96,18 +96,24 @@ def bursts(
     A transaction enters the card's totals at its time (+1) and leaves them ``span`` later (-1).
     The totals are running sums of these steps, read off (0) after all steps of the same instant.
     """
-    steps = (
-        transactions.where("card_num IS NOT NULL")
-        .selectExpr("*", "explode(array(1, 0, -1)) AS operations")
-        .selectExpr(
-            "trans_id",
-            "card_num",
-            f"IF(operations < 0, trans_date + {interval(span)}, trans_date) AS moment",
-            "operations = 0 AS reading",
-            "operations",
-            f"IF({IS_REJECT}, operations, 0) AS rejects",
-            "CASE operations WHEN 1 THEN amt WHEN -1 THEN -amt ELSE 0 END AS total_amt",
+    rows = transactions.where("card_num IS NOT NULL").selectExpr(
+        "trans_id", "card_num", "trans_date", "amt", f"{IS_REJECT} AS rejected"
+    )
+    if allowed > 0:
+        # Most transactions have no other within the span, and so take part in no burst.
+        nearest = (
+            "least(trans_date - lag(trans_date) OVER ({window}), "
+            "lead(trans_date) OVER ({window}) - trans_date)"
         )
+        rows = materialize(card_sequences(rows).where(rows, f"{nearest} < {interval(span)}"))
+    steps = rows.selectExpr("*", "explode(array(1, 0, -1)) AS operations").selectExpr(
+        "trans_id",
+        "card_num",
+        f"IF(operations < 0, trans_date + {interval(span)}, trans_date) AS moment",
+        "operations = 0 AS reading",
+        "operations",
+        "IF(rejected, operations, 0) AS rejects",
+        "CASE operations WHEN 1 THEN amt WHEN -1 THEN -amt ELSE 0 END AS total_amt",
     )
     return (
         Sequences.measure(steps, ["card_num"], ["moment", "reading", "trans_id"])

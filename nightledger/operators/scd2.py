@@ -205,13 +205,14 @@ def _mark_novel(points: DataFrame, history: DataFrame, dimension: Dimension) ->
 def _without_repeats(points: DataFrame, dimension: Dimension, sequences: Sequences) -> DataFrame:
     """The points whose state differs from that of the point before."""
     state = f"struct({', '.join(_state(dimension))})"
-    return sequences.where(points, f"NOT {state} <=> lag({state}) OVER ({{window}})")
+    changed = f"NOT {state} <=> lag({state}) OVER ({{window}})"
+    return sequences.between_scans(sequences.where(points, changed))
 
 
 def _from_first_novel(points: DataFrame, sequences: Sequences) -> DataFrame:
     """A key's points from its first novel one on; until then its stored versions stay open."""
     begun = "bool_or(_novel) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    return sequences.where(points, begun, per=["_novel"]).drop("_novel")
+    return sequences.between_scans(sequences.where(points, begun, per=["_novel"]).drop("_novel"))
 
 
 def _chain(points: DataFrame, dimension: Dimension, sequences: Sequences) -> DataFrame:

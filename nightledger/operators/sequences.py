@@ -25,6 +25,28 @@ _SAMPLES_PER_SLICE = 20
 WindowStep = Callable[[DataFrame, str], DataFrame]
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """The hot keys, each with its sorted cut points in ``_cuts``, fixed for all later jobs."""
+
+    table: DataFrame
+    most: int
+    is_hot: str
+
+    @classmethod
+    def collect(cls, cuts: DataFrame, keys: Sequence[str]) -> "Cuts | None":
+        """Compute the small table ``cuts`` once; nothing if it is empty."""
+        key_hash = f"xxhash64({', '.join(keys)})"
+        rows = cuts.selectExpr("*", f"{key_hash} AS _hash").toArrow()
+        if not rows.num_rows:
+            return None
+        return cls(
+            table=cuts.sparkSession.createDataFrame(rows.drop_columns("_hash"), cuts.schema),
+            most=max(len(points) for points in rows["_cuts"]),
+            is_hot=f"{key_hash} IN ({', '.join(f'{each}L' for each in rows['_hash'].to_pylist())})",
+        )
+
+
 @dataclass(frozen=True)
 class Sequences:
     """How rows line up: grouped by ``keys``, sorted by ``order`` and cut at ``cuts``.
@@ -34,8 +56,7 @@ class Sequences:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: Cuts | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -66,11 +87,7 @@ class Sequences:
             .where(f"_sampled >= {step * hot_rows // slice_rows} AND _place % {step} = 0")
         )
         cuts = aggregate(chosen, keys, f"sort_array(collect_set(struct({position}))) AS _cuts")
-        fixed = cuts.toArrow()
-        if not fixed.num_rows:
-            return cls(keys, order)
-        most_cuts = max(len(points) for points in fixed["_cuts"])
-        return cls(keys, order, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+        return cls(keys, order, Cuts.collect(cuts, keys))
 
     def scan(
         self, rows: DataFrame, step: WindowStep, reach: int = 1, per: Sequence[str] = ()
@@ -84,24 +101,23 @@ class Sequences:
         """
         if self.cuts is None:
             return step(rows, self._window())
-        sliced = self._sliced(rows)
-        own = sliced.selectExpr("*", "_slice AS _home")
-        together = own.unionByName(self._lent(sliced, reach, per)).drop("_last_slice")
+        own = self._sliced(rows).selectExpr("*", "_slice AS _home")
+        together = own.unionByName(self._lent(rows, reach, per)).drop("_last_slice")
         scanned = step(together, self._window("_slice"))
         return scanned.where("_slice = _home").drop("_slice", "_home")
 
     def where(self, rows: DataFrame, condition: str, per: Sequence[str] = ()) -> DataFrame:
-        """A :meth:`scan` that filters by ``condition``, in which ``{window}`` is filled in.
-
-        A sliced scan reads its input twice, so the rows kept are stored for the next scan.
-        """
+        """A :meth:`scan` that filters by ``condition``, in which ``{window}`` is filled in."""
 
         def keep(rows: DataFrame, window: str) -> DataFrame:
             tested = rows.selectExpr("*", f"{condition.format(window=window)} AS _keep")
             return tested.where("_keep").drop("_keep")
 
-        kept = self.scan(rows, keep, per=per)
-        return kept if self.cuts is None else materialize(kept)
+        return self.scan(rows, keep, per=per)
+
+    def between_scans(self, rows: DataFrame) -> DataFrame:
+        """One scan's result as input for the next: stored if sliced, as it is then read twice."""
+        return rows if self.cuts is None else materialize(rows)
 
     def running_sums(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of ``columns`` by its sum over the key's rows up to the current one."""
@@ -111,10 +127,8 @@ class Sequences:
             sums = [f"sum({name}) OVER ({self._window()} {so_far}) AS {name}" for name in columns]
             return rows.selectExpr(*others, *sums)
 
-        sliced, piece = self._sliced(rows), [*self.keys, "_slice"]
-        totals = aggregate(
-            sliced.where("_last_slice > 0"), piece, *(f"sum({name}) AS {name}" for name in columns)
-        )
+        piece = [*self.keys, "_slice"]
+        totals = aggregate(self._hot(rows), piece, *(f"sum({name}) AS {name}" for name in columns))
         earlier = (
             f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice "
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -127,7 +141,7 @@ class Sequences:
             f"sum({name}) OVER ({window}) + coalesce(_carried_{name}, 0) AS {name}"
             for name in columns
         ]
-        with_carried = join_null_safe(sliced, F.broadcast(carried), piece, "left")
+        with_carried = join_null_safe(self._sliced(rows), F.broadcast(carried), piece, "left")
         return with_carried.selectExpr(*others, *sums)
 
     def _window(self, *within: str) -> str:
@@ -135,18 +149,22 @@ class Sequences:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_slice``, and the ``_last_slice`` of its key."""
-        with_cuts = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
+        with_cuts = join_null_safe(rows, F.broadcast(self.cuts.table), self.keys, "left")
         position = f"struct({', '.join(self.order)})"
-        placed = with_count_up_to(with_cuts, "_slice", "_cuts", position, self.most_cuts)
+        placed = with_count_up_to(with_cuts, "_slice", "_cuts", position, self.cuts.most)
         last_slice = "coalesce(array_size(_cuts), 0) AS _last_slice"
         return placed.selectExpr("* EXCEPT (_cuts)", last_slice)
 
-    def _lent(self, sliced: DataFrame, reach: int, per: Sequence[str]) -> DataFrame:
+    def _hot(self, rows: DataFrame) -> DataFrame:
+        """The hot keys' rows with their slices. Spark pushes the filter down to the scan."""
+        return self._sliced(rows.where(self.cuts.is_hot))
+
+    def _lent(self, rows: DataFrame, reach: int, per: Sequence[str]) -> DataFrame:
         """Copies of the rows at the borders of slices, addressed to the slices that need them."""
         piece = self._window("_slice", *per)
         whole_piece = f"{piece} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         borders = (
-            sliced.where("_last_slice > 0")
+            self._hot(rows)
             .selectExpr("*", f"dense_rank() OVER ({piece}) AS _place")
             .selectExpr("*", f"max(_place) OVER ({whole_piece}) AS _places")
             .where(f"_place <= {reach} OR _place > _places - {reach}")

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from nightledger.operators.sequences import Sequences, with_count_up_to
+from nightledger.operators.sequences import Cuts, Sequences, with_count_up_to
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "key string, position bigint, kind string, value bigint"
@@ -47,7 +47,8 @@ def look_around(rows, window):
 
 
 def test_only_hot_keys_are_cut(sequences):
-    assert {row.key for row in sequences.cuts.collect()} == {"hot", None, "over two slices"}
+    cut = {row.key for row in sequences.cuts.table.collect()}
+    assert cut == {"hot", None, "over two slices"}
 
 
 def test_a_small_table_is_not_cut(spark, rows):
@@ -69,7 +70,7 @@ def test_sliced_scan_equals_the_whole_window(table, sequences):
 def test_results_do_not_depend_on_the_cuts(splitting_spark, table):
     points = ", ".join(f"struct({n}L AS position)" for n in (-9, -1, 5, 6, 7, 9, 899, 2000))
     cuts = splitting_spark.sql(f"SELECT 'hot' AS key, array({points}) AS _cuts")
-    uneven = Sequences(["key"], ["position"], cuts, most_cuts=8)
+    uneven = Sequences(["key"], ["position"], Cuts.collect(cuts, ["key"]))
     whole = Sequences(["key"], ["position"]).scan(table, look_around)
     assert_same_rows(uneven.scan(table, look_around, reach=3, per=["kind"]), whole)
 
