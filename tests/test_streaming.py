@@ -11,6 +11,7 @@ from nightledger.duckdb_sql import statement
 from nightledger.plans.recovery import StoppingWarehouse
 from nightledger.plans.trial import trial_copy
 from nightledger.schemas import CLIENTS
+from nightledger.session import in_parallel
 from nightledger.sources.tables import TableFolder
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming import alerts, loads
@@ -57,30 +58,40 @@ class ForgetfulWarehouse(Warehouse):
         raise ConnectionError("made-up failure after the commit")
 
 
-@pytest.mark.parametrize("expected", STREAMS)
-def test_shuffled_and_interrupted_stream(spark, odd_rows, odd_dir, tmp_path, expected):
-    start, source, target = STREAMS[expected]
-    rows = Random(0).sample(odd_rows[source], len(odd_rows[source]))
-    arrivals, location = Arrivals(spark, tmp_path, source), trial_copy(spark, odd_dir).location
-    for part in range(3):
-        arrivals.add(rows[part::3])
-
-    for failing in (ForgetfulWarehouse(spark, location), stopping_second_batch(spark, location)):
-        with pytest.raises(StreamingQueryException):
-            start(failing, arrivals.stream).awaitTermination()
-    warehouse = Warehouse(spark, location)
-    assert warehouse.snapshot().version == 1
-    start(warehouse, arrivals.stream).awaitTermination()
+@pytest.fixture(scope="module")
+def drained(spark, odd_rows, odd_dir, tmp_path_factory):
+    """Each stream's warehouse after three shuffled batches, with a failure in the first two."""
+
+    def run(start, source, folder):
+        rows = Random(0).sample(odd_rows[source], len(odd_rows[source]))
+        arrivals, location = Arrivals(spark, folder, source), trial_copy(spark, odd_dir).location
+        for part in range(3):
+            arrivals.add(rows[part::3])
+
+        stopping = StoppingWarehouse(spark, location, lambda each: each.notes != each.base.notes)
+        for failing in (ForgetfulWarehouse(spark, location), stopping):
+            with pytest.raises(StreamingQueryException):
+                start(failing, arrivals.stream).awaitTermination()
+        warehouse = Warehouse(spark, location)
+        assert warehouse.snapshot().version == 1
+        start(warehouse, arrivals.stream).awaitTermination()
+        return warehouse
+
+    runs = [
+        partial(run, start, source, tmp_path_factory.mktemp("arrivals"))
+        for start, source, _ in STREAMS.values()
+    ]
+    return dict(zip(STREAMS, in_parallel(spark, runs), strict=True))
 
+
+@pytest.mark.parametrize("expected", STREAMS)
+def test_shuffled_and_interrupted_stream(drained, odd_dir, expected):
+    warehouse, target = drained[expected], STREAMS[expected][-1]
     assert warehouse.snapshot().version == 3
     assert not warehouse[target].isEmpty()
     assert_matches_sql(warehouse[target], odd_dir, statement(expected))
 
 
-def stopping_second_batch(spark, location):
-    return StoppingWarehouse(spark, location, lambda change: change.notes != change.base.notes)
-
-
 def test_snapshots_may_arrive_out_of_date_order(spark, odd_rows, odd_dir, tmp_path):
     arrivals, warehouse = Arrivals(spark, tmp_path, "inbox_sheet_rows"), trial_copy(spark, odd_dir)
     for days in (["28022024"], ["01032024"], ["10032024"], ["29022024", "02032024"]):
