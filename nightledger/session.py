@@ -39,6 +39,11 @@ def crowded_versions(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_VERSIONS, "256"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which the session lets a join side be broadcast; negative for never."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -21,43 +21,43 @@ class Folder:
         self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(location)
-        self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._system.makeQualified(given)
-        self.location: str = self._path.toString()
+        self.system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self.system.makeQualified(given)
+        self.location: str = self.path.toString()
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
-        return self._system.exists(self._child(name))
+        return self.system.exists(self._child(name))
 
     def file_names(self) -> list[str]:
         """Names of the files directly in the folder; none if the folder does not exist."""
-        if not self._system.exists(self._path):
+        if not self.system.exists(self.path):
             return []
-        entries = self._system.listStatus(self._path)
+        entries = self.system.listStatus(self.path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._child(name))
+        stream = self.system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all; raise if the name is taken."""
         draft = self._child(f"_draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        stream = self.system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self._system.rename(draft, self._child(name)):
+        if self.holds(name) or not self.system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
     def copy_files(self, target: "Folder") -> None:
         """Copy the folder's files to ``target``: in tasks if they can reach both, or else here."""
-        names, uris = self.file_names(), (self._arrow_uri(), target._arrow_uri())
+        names, uris = self.file_names(), (self.arrow_uri(), target.arrow_uri())
 
         def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (from_system, from_folder), (to_system, to_folder) = map(fs.FileSystem.from_uri, uris)
@@ -71,19 +71,20 @@ class Folder:
                 yield batch
 
         if names and all(uris):
-            size = self._system.getContentSummary(self._path).getLength()
+            size = self.system.getContentSummary(self.path).getLength()
             tasks = min(len(names), (size + len(names) * _BYTES_PER_OPEN) // _BYTES_PER_TASK + 1)
             files = self._spark.createDataFrame(pa.table({"name": names})).repartition(tasks)
             files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
             return
         hadoop_copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         for name in names:
-            places = (self._system, self._child(name), target._system, target._child(name))
-            hadoop_copy(*places, False, self._system.getConf())
+            places = (self.system, self._child(name), target.system, target._child(name))
+            hadoop_copy(*places, False, self.system.getConf())
 
-    def _arrow_uri(self) -> str | None:
-        scheme, rest = self._path.toUri().toASCIIString().split(":", 1)
+    def arrow_uri(self) -> str | None:
+        """The address by which a Python task reaches the folder through pyarrow, if it can."""
+        scheme, rest = self.path.toUri().toASCIIString().split(":", 1)
         return f"{_ARROW_SCHEMES[scheme]}:{rest}" if scheme in _ARROW_SCHEMES else None
 
     def _child(self, name: str):
-        return self._path_class(self._path, name)
+        return self._path_class(self.path, name)

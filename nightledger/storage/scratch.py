@@ -2,11 +2,17 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.storage.files import Folder
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_root = threading.Lock()
 
 
@@ -21,19 +27,59 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark the true size of the rows, so that it broadcasts
     them in a join when they are under its threshold and shuffles them when they are not.
     """
-    spark = rows.sparkSession
-    location = scratch_location(spark, "rows")
+    return _stored(rows, scratch_location(rows.sparkSession, "rows"))
+
+
+class Workspace:
+    """Scratch tables that are needed only for a while; see :func:`workspace`."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = Folder(spark, scratch_location(spark, "work"))
+
+    def location(self) -> str:
+        """A new, unused location inside the workspace."""
+        return f"{self._folder.location}/{uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the table goes away with the workspace."""
+        return _stored(rows, self.location())
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace whose tables are removed at the end; :func:`materialize` what must outlive it.
+
+    Every step inside ends in a stored table, so its shuffle files are of no further use. Spark is
+    told to drop them at once instead of whenever it next collects garbage.
+    """
+    work = Workspace(spark)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield work
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        work._folder.system.delete(work._folder.path, True)
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
     with _choosing_root:
-        root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
-        if root:
-            return root
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="nightledger-"))
-        return context.getCheckpointDir()
+        return _single_machine_root().name
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """The stand-in for a session without executors of its own; it is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="nightledger-", ignore_cleanup_errors=True)
