@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.operators.relational import aggregate
 from nightledger.session import hot_group_rows, shuffle_partitions
 
 # Bounds both the hot keys that are collected and the copies made of each one's lookup rows.
 _MOST_SALTS = 1024
+_MOST_BROADCAST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,15 @@ class HotKeys:
         return f"IF({_hash(self.keys)} IN ({listed}), {self.salts}, 1)"
 
 
+def join_statistics(
+    rows: DataFrame, statistics: DataFrame, keys: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Left join with a stored table of a few numbers per key: broadcast if short, else salted."""
+    if statistics.count() <= _MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(statistics), list(keys), "left")
+    return HotKeys.counted(rows, keys).join(rows, statistics, by, "left")
+
+
 def salt_count(spark: SparkSession) -> int:
     """Over how many tasks one hot key is spread."""
     return min(shuffle_partitions(spark), _MOST_SALTS)
