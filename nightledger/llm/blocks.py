@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,22 @@ def annotate(
     )
 
 
+def block_column(
+    spark: SparkSession, work: Callable[[pa.RecordBatch], pa.Array], kind: str, *inputs: str
+) -> Column:
+    """A column of type ``kind`` that ``work`` computes from blocks of the SQL ``inputs``.
+
+    One input must be named ``text``. A row's other columns stay in the JVM, whatever their types.
+    """
+    ship_package(spark)
+
+    def compute(rows: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.RecordBatch.from_struct_array(rows)])
+        return pa.concat_arrays([work(block) for block in blocks])
+
+    return F.arrow_udf(compute, kind)(F.expr(f"struct({', '.join(inputs)})"))
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

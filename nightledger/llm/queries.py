@@ -6,9 +6,14 @@ from nightledger.llm.corpus import read_table
 from nightledger.llm.decontamination import benchmark_overlap
 from nightledger.llm.encoding import tokenizer_path
 from nightledger.llm.html_extraction import extract_main_text
+from nightledger.llm.jaccard_join import jaccard_groups
+from nightledger.llm.kneser_ney import LanguageModel
 from nightledger.llm.packing import cut_pieces, place_pieces
+from nightledger.llm.quality import judge_quality
+from nightledger.llm.substring_dedup import remove_passages, repeated_passages
 from nightledger.llm.token_counts import count_by_fields
 from nightledger.llm.token_store import TokenStore
+from nightledger.llm.toxicity import TOXIC_FROM, ToxicityModel
 from nightledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 from nightledger.storage.scratch import scratch_location
 
@@ -20,6 +25,8 @@ URL_RULES = (
     ("net", "/es/", BLOCK),
     ("net", "/fr/", BLOCK),
 )
+# The fifth of the documents whose labels are kept back, to measure the classifier on.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 SEQUENCE_TOKENS = 2048
 SEQUENCE_TOKENIZER, SEQUENCE_END_ID = "byte_bpe_50k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
@@ -32,6 +39,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier learned from those of ``docs`` that are labelled and not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return ToxicityModel.fit(docs, labels.where(f"NOT {HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and whether its label was kept from the classifier."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = f"int(score >= {TOXIC_FROM}) AS predicted"
+    scores = toxicity_model(docs, data_dir).scores(docs)
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject every document by its counts and by a language model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, LanguageModel.train(docs))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents link if they share 75% of their shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that earlier ones have, and which ones those are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_passages(docs, repeated_passages(docs))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that quote the benchmark and a digest of the items quoted."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

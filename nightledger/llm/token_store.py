@@ -89,7 +89,7 @@ class TokenStore:
         return cls(_task_uri(folder), **json.loads(folder.read_text(_DESCRIPTION)))
 
     def get(self, doc_id: int) -> np.ndarray | None:
-        """One document's ids, or nothing for an unknown key, by two small reads and no Spark job."""
+        """One document's ids, or nothing for an unknown key: two reads, and no Spark job."""
         key = np.array([doc_id], "<i8")
         digest = xxhash.xxh64_digest(key, _SPARK_HASH_SEED)
         _, records = self._records(int.from_bytes(digest, "big", signed=True) % self.parts, key)
