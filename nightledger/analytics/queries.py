@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.analytics import habits, networks, scoring, sketches
-from nightledger.fraud.patterns import with_pattern_flags
 from nightledger.histories.lookups import latest_terminal_cities, terminal_cities
 from nightledger.schemas import CLIENTS
 from nightledger.storage.warehouse import open_tables
@@ -58,7 +57,7 @@ def fraud_score_model(
     """The learned probability of a two-city or probing hit, known before the neighbours are."""
     tables = open_tables(spark, data_dir)
     transactions = tables["fct_transactions"].drop("create_dt", "update_dt")
-    flagged = with_pattern_flags(transactions, terminal_cities(tables))
+    flagged = scoring.flags_around(transactions, terminal_cities(tables), cutoff)
     return scoring.flag_probabilities(flagged, latest_terminal_cities(tables), cutoff)
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.patterns import IS_REJECT, IS_SUCCESS
+from nightledger.fraud.patterns import DEFAULT_LIMITS, IS_REJECT, IS_SUCCESS, with_pattern_flags
 from nightledger.functions.times import timestamp
 from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.operators.temporal import Versions
@@ -23,8 +23,6 @@ from nightledger.storage.scratch import materialize
 _PRIOR_ROWS = 20
 # Log-odds are kept within this range, so that no probability is exactly 0 or 1.
 _MAX_LOG_ODDS = 15
-# The resolution of the features during training.
-_GRID = 0.25
 
 _OWN_FEATURES = (
     "ln(1 + abs(double(amt)))",
@@ -47,6 +45,14 @@ def reject_probabilities(transactions: DataFrame, cutoff: datetime) -> DataFrame
     return scored.toDF("trans_id", "rejected", "p_reject")
 
 
+def flags_around(transactions: DataFrame, cities: Versions, cutoff: datetime) -> DataFrame:
+    """The pattern flags, where those before ``cutoff`` are judged without any later transaction."""
+    is_early = f"trans_date < {timestamp(cutoff)}"
+    within_reach = transactions.where(f"trans_date >= {timestamp(cutoff - DEFAULT_LIMITS.longest)}")
+    later = with_pattern_flags(within_reach, cities).where(f"NOT {is_early}")
+    return with_pattern_flags(transactions.where(is_early), cities).unionByName(later)
+
+
 def flag_probabilities(flagged: DataFrame, cities: Versions, cutoff: datetime) -> DataFrame:
     """For each transaction from ``cutoff`` on: how likely a behaviour rule was to flag it.
 
@@ -106,22 +112,14 @@ class _Examples:
         )
 
     def _fit(self, training: DataFrame, features: Sequence[str]) -> str:
-        """SQL for the fitted log-odds; a constant if one of the two classes never occurs.
-
-        Features are snapped to a grid, and the rows at one grid point become one weighted example.
-        So every row counts, but the solver's many passes read only the occupied grid points.
-        """
+        """SQL for the fitted log-odds; a constant if one of the two classes never occurs."""
         if not (self._positives and self._negatives):
             return f"{log(self._rate / (1 - self._rate))}D"
-        snapped = {
-            f"x{n}": f"rint(double({feature}) / {_GRID}) * {_GRID}"
-            for n, feature in enumerate(features)
-        }
-        point = ["double(label) AS label", *(f"{value} AS {x}" for x, value in snapped.items())]
-        examples = materialize(aggregate(training, point, "count(*) AS weight"))
-        vectors = examples.withColumn("features", array_to_vector(F.array(*snapped)))
+        values = ", ".join(f"double({feature})" for feature in features)
+        columns = ("double(label) AS label", f"array({values}) AS x")
+        examples = materialize(training.selectExpr(*columns))
         penalty = 1 / (self._positives + self._negatives)
-        solver = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4)
-        model = solver.fit(vectors)
+        solver = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
+        model = solver.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
         terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
         return " + ".join([f"{model.intercept}D", *(f"{w}D * double({x})" for w, x in terms)])
