@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,9 +14,9 @@ from nightledger.analytics import queries as analytics
 from nightledger.fraud import queries as fraud
 from nightledger.histories import queries as histories
 from nightledger.inbox import queries as deliveries
-from nightledger.plans import loads, nightly
+from nightledger.plans import loads, nightly, writes
 from nightledger.plans import queries as plans
-from nightledger.plans.catch_up import DAYS_PER_COMMIT, catch_up
+from nightledger.plans.catch_up import catch_up
 from nightledger.plans.status import table_status
 from nightledger.session import build_session
 from nightledger.sources.bank import Bank, JdbcBank
@@ -27,6 +27,7 @@ from nightledger.streaming import queries as streaming
 
 _Job = Callable[[SparkSession, argparse.Namespace], None]
 
+_SCORED_BY_DEFAULT = timedelta(days=14)
 _QUERIES = {
     name: function
     for module in (plans, deliveries, histories, fraud, streaming, analytics)
@@ -62,7 +63,14 @@ def _catch_up(spark: SparkSession, given: argparse.Namespace) -> None:
     """Archive the inbox, then load and report the missed nights in order."""
     warehouse, inbox = Warehouse(spark, given.warehouse), _inbox(spark, given)
     nightly.archive_inbox(warehouse, inbox, given.archive)
-    catch_up(warehouse, inbox, _bank(spark, given), days_per_commit=given.days_per_commit)
+    catch_up(warehouse, inbox, _bank(spark, given), run_dt=given.time)
+
+
+def _backfill(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Archive the inbox, then merge its transaction files of days already loaded."""
+    warehouse, inbox = Warehouse(spark, given.warehouse), _inbox(spark, given)
+    nightly.archive_inbox(warehouse, inbox, given.archive)
+    loads.backfill_transactions(warehouse, inbox, given.time)
 
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -76,10 +84,10 @@ def _mark_deleted(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Rewrite tables into files of even size. Stop a stream before compacting its tables."""
+    """Merge small files and fold in corrections. Stop a stream before compacting its tables."""
     with Warehouse(spark, given.warehouse).transaction() as change:
         for name in given.tables:
-            change.replace(name, change[name].hint("rebalance"))
+            writes.compact(change, name)
 
 
 def _status(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -89,7 +97,16 @@ def _status(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a query on a warehouse, or on a folder of Parquet tables, without changing it."""
-    result = _QUERIES[given.name](spark, given.warehouse)
+    query = _QUERIES[given.name]
+    times = {
+        "report_dt": given.time,
+        "moment": given.time,
+        "previous_report_dt": given.time - timedelta(days=1),
+        "runs": [(given.time, None)],
+        "cutoff": given.cutoff or given.time - _SCORED_BY_DEFAULT,
+    }
+    taken = inspect.signature(query).parameters
+    result = query(spark, given.warehouse, **{name: times[name] for name in times if name in taken})
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -142,14 +159,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("create", _create).add_argument("--adopt", help="folder of tables to start from")
     command("nightly", _nightly, inbox, bank, time)
-    command("catch-up", _catch_up, inbox, bank).add_argument(
-        "--days-per-commit", type=int, default=DAYS_PER_COMMIT, help="days worked off in one pass"
-    )
+    command("catch-up", _catch_up, inbox, bank, time)
+    command("backfill", _backfill, inbox, time)
     command("report", _report, time)
     command("mark-deleted", _mark_deleted, bank, time)
     command("compact", _compact).add_argument("tables", nargs="+", help="names of the tables")
     command("status", _status)
-    query = command("query", _query)
+    query = command("query", _query, time)
     query.add_argument("name", choices=sorted(_QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--output", help="new folder for the whole result (default: show its start)")
+    query.add_argument(
+        "--cutoff",
+        type=datetime.fromisoformat,
+        help="models learn before this time and score from it on (default: 14 days before --time)",
+    )
     return parser

@@ -56,23 +56,19 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-def card_sequences(transactions: DataFrame, *apart: str) -> Sequences:
+def card_sequences(transactions: DataFrame) -> Sequences:
     """Each card's transactions in order, with hot cards cut into slices."""
-    return Sequences.measure(transactions, ["card_num", *apart], ["trans_date", "trans_id"])
+    return Sequences.measure(transactions, ["card_num"], ["trans_date", "trans_id"])
 
 
 def with_signals(
-    transactions: DataFrame,
-    cities: Versions | None = None,
-    run_lengths: Sequence[int] = (),
-    apart: Sequence[str] = (),
+    transactions: DataFrame, cities: Versions | None = None, run_lengths: Sequence[int] = ()
 ) -> DataFrame:
     """Add to each transaction the measurements that :class:`Limits` turns into flags.
 
     With ``cities``, ``city_gap`` is the time to the card's nearest transaction in another city.
     For each n in ``run_lengths``, ``first_of_<n>_rejects`` is set on a success that directly
     follows n rejects, to the time of the first. All are null for a transaction without a card.
-    Rows that differ in the ``apart`` columns do not see each other.
     """
 
     def measure(rows: DataFrame, window: str) -> DataFrame:
@@ -81,19 +77,16 @@ def with_signals(
         return rows.selectExpr("*", *(_first_reject(run, window) for run in run_lengths))
 
     rows = transactions if cities is None else cities.attach(transactions, "trans_date", "left")
-    return card_sequences(transactions, *apart).scan(
+    return card_sequences(transactions).scan(
         rows, measure, reach=max(run_lengths, default=1), per=[] if cities is None else ["city"]
     )
 
 
 def with_pattern_flags(
-    transactions: DataFrame,
-    cities: Versions,
-    limits: Limits = DEFAULT_LIMITS,
-    apart: Sequence[str] = (),
+    transactions: DataFrame, cities: Versions, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Add the flags ``two_cities`` and ``amount_probing``, computed over one shuffle by card."""
-    return with_signals(transactions, cities, [limits.rejects], apart).selectExpr(
+    return with_signals(transactions, cities, [limits.rejects]).selectExpr(
         *transactions.columns,
         f"{limits.two_cities} AS two_cities",
         f"{limits.amount_probing} AS amount_probing",

@@ -5,7 +5,7 @@ full name), ``phone`` and ``event_type``. A transaction without a holder raises
 counts as a neighbour of the card's other transactions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, with_pattern_flags
 from nightledger.functions.times import timestamp
 from nightledger.histories.lookups import Holders, terminal_cities
-from nightledger.operators.relational import aggregate, join_null_safe, union_all
+from nightledger.operators.relational import aggregate, join_null_safe
 from nightledger.session import in_parallel
 from nightledger.sources.tables import Tables
+from nightledger.storage.scratch import materialize
 
 # The event types of the report.
 INVALID_PASSPORT = "1"
@@ -31,9 +32,11 @@ EVENT_IDENTITY = ("event_dt", "passport", "event_type")
 # The columns of a transaction that the rules read.
 JUDGED_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_result", "terminal")
 
-PASSPORT_IS_EXPIRED = "trans_date > passport_valid_to"
-_PASSPORT_IS_INVALID = f"blacklisted OR {PASSPORT_IS_EXPIRED}"
+_PASSPORT_IS_INVALID = "blacklisted OR trans_date > passport_valid_to"
 _CONTRACT_IS_EXPIRED = "trans_date > valid_to"
+_DOCUMENT_RULES = {INVALID_PASSPORT: _PASSPORT_IS_INVALID, EXPIRED_CONTRACT: _CONTRACT_IS_EXPIRED}
+_BEHAVIOUR_RULES = {TWO_CITIES: "two_cities", AMOUNT_PROBING: "amount_probing"}
+_HOLDER_AT_TIME = ("trans_date AS event_dt", "passport_num AS passport", "fio", "phone")
 
 
 def with_invalid_passport(
@@ -65,36 +68,45 @@ def expired_contract_events(transactions: DataFrame, holders: Holders) -> DataFr
     return as_events(with_expired_contract(transactions, holders), EXPIRED_CONTRACT)
 
 
-def pattern_events(flagged: DataFrame, holders: Holders, keep: Sequence[str] = ()) -> DataFrame:
-    """Rules 3 and 4, from transactions with pattern flags. Only the hits look up their holders."""
-    rules = f"two_cities, '{TWO_CITIES}', amount_probing, '{AMOUNT_PROBING}'"
-    hits = (
-        flagged.where("two_cities OR amount_probing")
-        .selectExpr("trans_date", "card_num", *keep, f"stack(2, {rules}) AS (hit, event_type)")
-        .where("hit")
-    )
-    return as_events(holders.attach(hits), keep=keep)
+def document_breaches(tables: Tables, transactions: DataFrame) -> DataFrame:
+    """Each transaction and holder once for each of rules 1 and 2 that it breaks."""
+    holders = _with_suspects(_listed_holders(tables, transactions), transactions)
+    return _one_row_per_rule(holders.attach(transactions).where("suspect"), _DOCUMENT_RULES)
 
 
 def fraud_events(
     tables: Tables, limits: Limits = DEFAULT_LIMITS, transactions: DataFrame | None = None
 ) -> DataFrame:
-    """The events of all four rules over ``transactions``, by default the warehouse's whole fact."""
+    """The events of all four rules over ``transactions``, by default the warehouse's whole fact.
+
+    The transactions are flagged and then look up their holders once. After the card's version, only
+    those that are flagged or whose account is suspect go on to accounts and clients.
+    """
     if transactions is None:
         transactions = tables["fct_transactions"]
-    holders, flagged = _holders_and_flags(transactions, tables, limits)
-    return union_all(
+    holders, flagged = in_parallel(
+        tables.spark,
         [
-            invalid_passport_events(transactions, holders, tables["fct_passport_blacklist"]),
-            expired_contract_events(transactions, holders),
-            pattern_events(flagged, holders),
-        ]
+            lambda: _with_suspects(_listed_holders(tables, transactions), transactions),
+            lambda: _flagged(tables, transactions, limits),
+        ],
     )
+    candidates = holders.attach(flagged).where("suspect OR two_cities OR amount_probing")
+    hits = _one_row_per_rule(candidates, _DOCUMENT_RULES | _BEHAVIOUR_RULES)
+    # Rule 1's events are made distinct; the others are counted per transaction and laid out again.
+    is_distinct = f"event_type = '{INVALID_PASSPORT}'"
+    event = [*_HOLDER_AT_TIME, "event_type", f"IF({is_distinct}, NULL, trans_id) AS _source"]
+    each_copy = f"explode(sequence(1L, IF({is_distinct}, 1L, _copies))) AS _copy"
+    counted = aggregate(hits, event, "count(*) AS _copies")
+    return counted.selectExpr("*", each_copy).drop("_source", "_copies", "_copy")
 
 
 def transaction_flags(tables: Tables, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One row per transaction: whether it has a holder, and a flag for each rule."""
-    holders, flagged = _holders_and_flags(tables["fct_transactions"], tables, limits)
+    transactions = tables["fct_transactions"]
+    holders, flagged = in_parallel(
+        tables.spark, [lambda: Holders.of(tables), lambda: _flagged(tables, transactions, limits)]
+    )
     holders = holders.distinct(account=["valid_to"], client=["passport_num", "passport_valid_to"])
     clients = holders.clients.transform(
         lambda rows: _mark_blacklisted(rows, tables["fct_passport_blacklist"])
@@ -111,18 +123,9 @@ def transaction_flags(tables: Tables, limits: Limits = DEFAULT_LIMITS) -> DataFr
     )
 
 
-def as_events(
-    hits: DataFrame, event_type: str | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Transactions with their holders as events, of the given type or of their own."""
-    return hits.selectExpr(
-        "trans_date AS event_dt",
-        "passport_num AS passport",
-        "fio",
-        "phone",
-        "event_type" if event_type is None else f"'{event_type}' AS event_type",
-        *keep,
-    )
+def as_events(hits: DataFrame, event_type: str) -> DataFrame:
+    """Transactions with their holders as events of the given type."""
+    return hits.selectExpr(*_HOLDER_AT_TIME, f"'{event_type}' AS event_type")
 
 
 def as_report(events: DataFrame, report_dt: datetime) -> DataFrame:
@@ -130,18 +133,34 @@ def as_report(events: DataFrame, report_dt: datetime) -> DataFrame:
     return events.selectExpr("*", f"{timestamp(report_dt)} AS report_dt")
 
 
-def _holders_and_flags(
-    transactions: DataFrame, tables: Tables, limits: Limits
-) -> tuple[Holders, DataFrame]:
-    judged = transactions.selectExpr(*JUDGED_COLUMNS)
-    holders, flagged = in_parallel(
-        tables.spark,
-        [
-            lambda: Holders.of(tables),
-            lambda: with_pattern_flags(judged, terminal_cities(tables), limits),
-        ],
-    )
-    return holders, flagged
+def _flagged(tables: Tables, transactions: DataFrame, limits: Limits) -> DataFrame:
+    cities = terminal_cities(tables, transactions)
+    return with_pattern_flags(transactions.selectExpr(*JUDGED_COLUMNS), cities, limits)
+
+
+def _listed_holders(tables: Tables, transactions: DataFrame) -> Holders:
+    """The holders, with ``blacklisted`` on each client version."""
+    holders, blacklist = Holders.of(tables, transactions), tables["fct_passport_blacklist"]
+    clients = holders.clients.transform(lambda rows: _mark_blacklisted(rows, blacklist))
+    return replace(holders, clients=clients)
+
+
+def _with_suspects(holders: Holders, transactions: DataFrame) -> Holders:
+    """Mark as ``suspect`` the card versions through which rule 1 or 2 can be broken at all."""
+    invalid = F.col("blacklisted") | _can_be_passed("passport_valid_to", transactions)
+    of_clients = holders.with_clients(lambda rows: rows.where(invalid)).accounts.rows
+    ended = holders.accounts.rows.where(_can_be_passed("valid_to", transactions))
+    accounts = of_clients.unionByName(ended).selectExpr("account", "true AS suspect")
+    suspects = materialize(accounts.distinct())
+    cards = holders.cards.transform(lambda rows: rows.join(suspects, "account", "left"))
+    return replace(holders, cards=cards)
+
+
+def _one_row_per_rule(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
+    """Each row once for every ``event_type`` whose test it meets."""
+    pairs = ", ".join(f"({test}), '{event_type}'" for event_type, test in tests.items())
+    stacked = rows.selectExpr("*", f"stack({len(tests)}, {pairs}) AS (_hit, event_type)")
+    return stacked.where("_hit").drop("_hit")
 
 
 def _can_be_passed(limit: str, transactions: DataFrame) -> Column:

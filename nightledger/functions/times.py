@@ -28,6 +28,31 @@ def interval(span: timedelta) -> str:
     return f"INTERVAL '{span.total_seconds():f}' SECOND"
 
 
+def month_of(time: str) -> str:
+    """SQL for the number ``yyyyMM`` of a time's month; 0 for null."""
+    return f"coalesce(year({time}) * 100 + month({time}), 0)"
+
+
+def day_of(time: str) -> str:
+    """SQL for the number ``yyyyMMdd`` of a time's day; 0 for null."""
+    return f"coalesce((year({time}) * 100 + month({time})) * 100 + day({time}), 0)"
+
+
+def month_number(moment: datetime) -> int:
+    """What :func:`month_of` gives for ``moment``."""
+    return moment.year * 100 + moment.month
+
+
+def months_from(moment: datetime) -> range:
+    """A range with the numbers of the month of ``moment`` and all later ones."""
+    return range(month_number(moment), 10**6)
+
+
+def days_from(moment: datetime) -> range:
+    """A range with the numbers of the day of ``moment`` and all later ones."""
+    return range(month_number(moment) * 100 + moment.day, 10**8)
+
+
 def time_cell(time: str, seconds: int | str) -> str:
     """SQL for the number of the cell holding ``time``, on a grid with cells ``seconds`` wide."""
     return f"(CAST({time} - {timestamp(datetime.min)} AS BIGINT) DIV {seconds})"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from nightledger.operators import scd2
 from nightledger.operators.relational import aggregate, greatest_per_key, union_all
 from nightledger.operators.sequences import Sequences
-from nightledger.schemas import DIMENSIONS, Dimension
+from nightledger.schemas import CHANGE_TIME, DIMENSIONS, Dimension
 from nightledger.sources.tables import Tables
 
 
@@ -49,7 +49,7 @@ def broken_keys(tables: Tables) -> DataFrame:
 def source_drift(history: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
     """Keys whose live versions disagree with their newest source row, or that one side lacks."""
     key, state = dimension.key, f"struct({', '.join(dimension.attributes)})"
-    changes = source.selectExpr(key, f"{scd2.CHANGE_TIME} AS change_dt", f"{state} AS state")
+    changes = source.selectExpr(key, f"{CHANGE_TIME} AS change_dt", f"{state} AS state")
     newest = greatest_per_key(changes, [key], ["change_dt", "state"])
     live = aggregate(
         history.where(scd2.IS_LIVE), [key], f"min({state}) AS lowest", f"max({state}) AS highest"

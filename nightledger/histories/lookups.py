@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from nightledger.functions.text import full_name
 from nightledger.functions.times import timestamp
 from nightledger.operators.relational import aggregate, join_null_safe, with_keys
-from nightledger.operators.temporal import Versions
-from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
+from nightledger.operators.temporal import Versions, salted_for
+from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, FACT, TERMINALS
 from nightledger.session import in_parallel
 from nightledger.sources.tables import Tables
 
@@ -33,13 +33,13 @@ class Holders:
     clients: Versions
 
     @classmethod
-    def of(cls, tables: Tables) -> "Holders":
-        """Prepare the three histories of a warehouse."""
+    def of(cls, tables: Tables, transactions: DataFrame | None = None) -> "Holders":
+        """Prepare a warehouse's three histories for ``transactions``, by default its whole fact."""
         preparations = [
             partial(Versions.covering, history.drop("deleted_flg"), key)
             for key, history in _holder_histories(tables).items()
         ]
-        return cls(*in_parallel(tables.spark, preparations))
+        return cls(*_salted(in_parallel(tables.spark, preparations), tables, transactions))
 
     def attach(self, transactions: DataFrame, how: str = "inner") -> DataFrame:
         """One row per transaction and holder; with ``how="left"`` broken chains stay too."""
@@ -69,15 +69,15 @@ class Holders:
         return Holders(_leading_to(self.cards, accounts), accounts, clients)
 
 
-def terminal_versions(tables: Tables) -> Versions:
+def terminal_versions(tables: Tables, transactions: DataFrame | None = None) -> Versions:
     """The terminal history, keyed by ``terminal`` as transactions are."""
     history = tables[TERMINALS.table].withColumnRenamed(TERMINALS.key, "terminal")
-    return Versions.covering(history, "terminal")
+    return _salted([Versions.covering(history, "terminal")], tables, transactions)[0]
 
 
-def terminal_cities(tables: Tables) -> Versions:
+def terminal_cities(tables: Tables, transactions: DataFrame | None = None) -> Versions:
     """The known ``city`` of each terminal over time."""
-    located = terminal_versions(tables).transform(
+    located = terminal_versions(tables, transactions).transform(
         lambda rows: rows.where("terminal_city IS NOT NULL")
     )
     return located.distinct("terminal_city AS city")
@@ -88,7 +88,7 @@ def latest_terminal_cities(tables: Tables) -> Versions:
     history = tables[TERMINALS.table].selectExpr(
         "terminal_id AS terminal", "terminal_city AS city", "effective_from"
     )
-    return Versions.latest_begun(history, "terminal", "city")
+    return _salted([Versions.latest_begun(history, "terminal", "city")], tables)[0]
 
 
 def with_latest_holder(transactions: DataFrame, tables: Tables) -> DataFrame:
@@ -98,11 +98,19 @@ def with_latest_holder(transactions: DataFrame, tables: Tables) -> DataFrame:
         partial(Versions.latest_begun, history, key, leads_to[key])
         for key, history in _holder_histories(tables).items()
     ]
-    for versions in in_parallel(tables.spark, preparations):
+    for versions in _salted(in_parallel(tables.spark, preparations), tables, transactions):
         transactions = versions.attach(transactions, "trans_date", "left")
     return transactions
 
 
+def cards_of_passports(tables: Tables, passports: DataFrame) -> DataFrame:
+    """The ``card_num`` of every card that was ever tied to one of ``passports.passport_num``."""
+    keys = passports.select("passport_num")
+    for key, history in reversed(_holder_histories(tables).items()):
+        keys = with_keys(history, keys).select(key)
+    return keys
+
+
 def holders_at(tables: Tables, moment: datetime) -> DataFrame:
     """The distinct holders of every card at one moment, by versions that are not deleted."""
     valid = f"deleted_flg = 'N' AND {timestamp(moment)} BETWEEN effective_from AND effective_to"
@@ -177,6 +185,12 @@ def _no_terminal(transactions: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _salted(
+    chain: Sequence[Versions], tables: Tables, transactions: DataFrame | None = None
+) -> list[Versions]:
+    return salted_for(chain, tables[FACT] if transactions is None else transactions, "trans_date")
+
+
 def _holder_histories(tables: Tables) -> dict[str, DataFrame]:
     """The three histories by key, in chain order. The bank pads card numbers with blanks."""
     validity = (*_PERIOD, "deleted_flg")

@@ -32,7 +32,7 @@ class FileFeed:
 
     def read(self, inbox: Inbox) -> DataFrame:
         """The feed's parsed rows."""
-        return self.parse(inbox.feed_rows(self.name))
+        return self.parse(inbox.open_feed(self.name).rows)
 
 
 def parse_transactions(lines: DataFrame) -> DataFrame:
@@ -105,10 +105,22 @@ def delivered_dates(inbox: Inbox) -> DataFrame:
 
 
 def daily_winners(rows: DataFrame, key: str) -> DataFrame:
-    """One good row per file date and key: the last row of the last file."""
+    """One good row per file date and key, without its place; see :func:`winning_rows`."""
+    return winning_rows(rows, key).drop(*DELIVERY_ORDER)
+
+
+def winning_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Of the good rows that one file date has for a key, the last row of the last file."""
     identity = ["file_date", key]
     values = [name for name in rows.columns if name not in (*identity, *DELIVERY_ORDER)]
-    return greatest_per_key(rows, identity, [*DELIVERY_ORDER, *values]).drop(*DELIVERY_ORDER)
+    return greatest_per_key(rows, identity, [*DELIVERY_ORDER, *values])
+
+
+def sheet_listing(blacklist: DataFrame, terminals: DataFrame) -> DataFrame:
+    """The rows that count of both sheet feeds in one table, the other feed's columns null."""
+    listed = blacklist.selectExpr(f"'{BLACKLIST_FILES.name}' AS feed", "*")
+    placed = winning_rows(terminals, TERMINALS.key).selectExpr(f"'{TERMINALS.feed}' AS feed", "*")
+    return listed.unionByName(placed, allowMissingColumns=True)
 
 
 def _day_file_rows(rows: DataFrame, feed: str) -> DataFrame:

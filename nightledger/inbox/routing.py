@@ -19,18 +19,20 @@ def route_files(inbox: Tables) -> DataFrame:
     """One row per file: its feed, business date and row count, and whether it is 'routed'."""
     names = inbox["inbox_lines"].select("file_name")
     names = names.union(inbox["inbox_sheet_rows"].select("file_name"))
+    return route_names(computed_once(aggregate(names, ["file_name"], "count(*) AS row_count")))
+
+
+def route_names(files: DataFrame) -> DataFrame:
+    """Add the ``feed`` and ``file_date`` in each ``file_name``, and whether it is 'routed'."""
     status = f"""
         CASE WHEN file_name NOT RLIKE '{_DAY_OF_MONTH}' THEN 'ignored'
              WHEN feed NOT IN {tuple(feed.name for feed in FILE_FEEDS)} THEN 'unknown_feed'
              WHEN file_date IS NULL THEN 'bad_date'
              ELSE 'routed' END"""
-    return (
-        computed_once(aggregate(names, ["file_name"], "count(*) AS row_count"))
-        .selectExpr(
-            "*", f"{file_feed('file_name')} AS feed", f"{file_date('file_name')} AS file_date"
-        )
-        .selectExpr("file_name", "feed", "file_date", f"{status} AS status", "row_count")
-    )
+    others = [name for name in files.columns if name != "file_name"]
+    return files.selectExpr(
+        "*", f"{file_feed('file_name')} AS feed", f"{file_date('file_name')} AS file_date"
+    ).selectExpr("file_name", "feed", "file_date", f"{status} AS status", *others)
 
 
 def guard_files(files: DataFrame, watermarks: Mapping[str, datetime]) -> DataFrame:

@@ -15,18 +15,34 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import NO_END, timestamp
 from nightledger.operators.relational import aggregate, greatest_per_key, join_null_safe, union_all
 from nightledger.operators.sequences import Sequences, with_count_up_to
-from nightledger.schemas import Dimension
+from nightledger.schemas import CHANGE_TIME, Dimension
 from nightledger.storage.scratch import materialize
 
 IS_OPEN = f"effective_to <=> {timestamp(NO_END)}"
 IS_LIVE = f"{IS_OPEN} AND deleted_flg = 'N'"
-CHANGE_TIME = "coalesce(update_dt, create_dt)"
 
 
 def apply_changes(
     history: DataFrame, changes: DataFrame, dimension: Dimension, keep_unchanged: bool = False
 ) -> DataFrame:
-    """The whole history after source rows, stamped ``create_dt`` and ``update_dt``, are applied.
+    """The whole history with the :func:`change_versions` added."""
+    added = change_versions(history, changes, dimension, keep_unchanged)
+    return add_versions(history, added, dimension)
+
+
+def apply_snapshots(
+    history: DataFrame, snapshots: DataFrame, dates: Sequence[datetime], dimension: Dimension
+) -> DataFrame:
+    """The whole history with the :func:`snapshot_versions` added."""
+    if not dates:
+        return history
+    return add_versions(history, snapshot_versions(history, snapshots, dates, dimension), dimension)
+
+
+def change_versions(
+    history: DataFrame, changes: DataFrame, dimension: Dimension, keep_unchanged: bool = False
+) -> DataFrame:
+    """The versions that source rows, stamped ``create_dt`` and ``update_dt``, add to a history.
 
     A change that is not later than every stored start of its key is ignored, which makes a replay
     harmless. Of simultaneous changes the greatest wins. A change that alters nothing opens no
@@ -38,27 +54,25 @@ def apply_changes(
     if not keep_unchanged:
         points = _without_repeats(_mark_novel(points, history, dimension), dimension, sequences)
         points = _from_first_novel(points, sequences)
-    return add_versions(history, materialize(_chain(points, dimension, sequences)), dimension)
+    return materialize(_chain(points, dimension, sequences))
 
 
-def apply_snapshots(
+def snapshot_versions(
     history: DataFrame, snapshots: DataFrame, dates: Sequence[datetime], dimension: Dimension
 ) -> DataFrame:
-    """The whole history after the full snapshots of ``dates`` are applied in order.
+    """The versions that the full snapshots of one or more ``dates``, in order, add to a history.
 
     ``snapshots`` has one row per ``file_date`` and key. A key that a snapshot lacks gets a 'Y'
     version with its last attributes, once per absence, and a new 'N' version when it returns.
     """
-    if not dates:
-        return history
     key, attributes = dimension.key, dimension.attributes
     listed = snapshots.selectExpr(key, *attributes, "file_date AS effective_from")
     listings = _after_stored(listed, history, dimension).unionByName(live_state(history, dimension))
     # A key has at most one point per snapshot, so none can be hot.
     sequences = Sequences([key], ["effective_from"])
     points = _without_repeats(_with_absences(listings, dates, dimension), dimension, sequences)
-    points = _from_first_novel(_mark_novel(points, history, dimension), sequences)
-    return add_versions(history, materialize(_chain(points, dimension, sequences)), dimension)
+    points = _deleting_stored_state(_mark_novel(points, history, dimension), dimension)
+    return materialize(_chain(_from_first_novel(points, sequences), dimension, sequences))
 
 
 def deletion_versions(
@@ -202,6 +216,20 @@ def _mark_novel(points: DataFrame, history: DataFrame, dimension: Dimension) ->
     return marked.selectExpr("* EXCEPT (_stored)", "_stored IS NULL AS _novel")
 
 
+def _deleting_stored_state(points: DataFrame, dimension: Dimension) -> DataFrame:
+    """Give a deletion that no new version precedes the attributes of the key's first point.
+
+    That point is the latest stored version. The listings in between opened nothing, though they may
+    have matched an older version that was left open too.
+    """
+    so_far = f"OVER (PARTITION BY {dimension.key} ORDER BY effective_from ROWS UNBOUNDED PRECEDING)"
+    state = f"struct({', '.join(dimension.attributes)})"
+    is_first_change = f"deleted_flg = 'Y' AND count_if(_novel) {so_far} = 1"
+    chosen = f"IF({is_first_change}, first({state}) {so_far}, {state}) AS _state"
+    others = f"* EXCEPT (_state, {', '.join(dimension.attributes)})"
+    return points.selectExpr("*", chosen).selectExpr(others, "_state.*")
+
+
 def _without_repeats(points: DataFrame, dimension: Dimension, sequences: Sequences) -> DataFrame:
     """The points whose state differs from that of the point before."""
     state = f"struct({', '.join(_state(dimension))})"

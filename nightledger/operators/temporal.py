@@ -1,13 +1,14 @@
 """Joins between events and the versions of a history that were valid at their time.
 
-Normally this is an equi-join on the key with the period as a residual condition: Spark broadcasts
-a small history, and adaptive execution splits a key with many events. That compares an event with
-every version of its key, which turns quadratic for a *crowded* key, one with very many versions.
-Each version of such a key is therefore filed under a time cell about as wide as the version is
-long, and an event looks only into the one cell of each width that holds its time.
+This is an equi-join on the key with the period as a residual condition. Two kinds of key would
+spoil it, and each adds a column to the equality that is 0 for all other keys:
+
+- A *crowded* key has very many versions, and each of its events would be compared with them all.
+  Its time is cut into cells; a version is filed under those it touches, and an event probes one.
+- A *hot* key has very many events, which would meet in one task. They are salted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from math import ceil
@@ -15,42 +16,43 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import time_cell
-from nightledger.operators.relational import aggregate, greatest_per_key, join_null_safe
-from nightledger.operators.sequences import Sequences
-from nightledger.session import crowded_versions
+from nightledger.functions.times import NO_END, time_cell, timestamp
+from nightledger.operators.relational import (
+    aggregate,
+    computed_once,
+    greatest_per_key,
+    join_null_safe,
+)
+from nightledger.operators.sequences import Sequences, with_count_up_to
+from nightledger.operators.skew import HotKeys
+from nightledger.session import crowded_versions, hot_group_rows, is_broadcast
 from nightledger.storage.scratch import materialize
 
-# The smallest power of 16 seconds that exceeds a version's length: it touches two cells at most.
-_CELL_WIDTH = (
-    "shiftleft(1L, 4 * int(ceil(log(16, CAST(effective_to - effective_from AS BIGINT) + 1))))"
-)
 _EVER_HOLDS = "effective_from <= effective_to"
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
+_MOST_CUTS_PER_KEY = 4095
+_MOST_BROADCAST_CUTS = 1_000_000
+_SAMPLED_EVENTS = 100_000
 
 
 @dataclass(frozen=True)
 class Versions:
     """A history ready for lookups: a key, attributes, ``effective_from`` and ``effective_to``.
 
-    The key column is named as in the events that it will be joined with.
+    The key column is named as in the events that it will be joined with. ``crowded`` has the sorted
+    ``_cuts`` of each crowded key.
     """
 
     rows: DataFrame
     key: str
     crowded: DataFrame | None = None
+    hot: HotKeys | None = None
 
     @classmethod
     def covering(cls, history: DataFrame, key: str) -> "Versions":
         """Versions that hold from start to stored end, both included; a null end never holds."""
         rows = history.where(f"{key} IS NOT NULL AND {_EVER_HOLDS}")
-        limit = crowded_versions(history.sparkSession)
-        crowded = aggregate(
-            rows, [key], "count(*) AS _versions", f"collect_set({_CELL_WIDTH}) AS _widths"
-        ).where(f"_versions > {limit}")
-        if crowded.isEmpty():
-            return cls(rows, key)
-        return cls(rows, key, materialize(crowded.drop("_versions")))
+        return cls(rows, key, _cuts_of_crowded_keys(rows, key))
 
     @classmethod
     def latest_begun(cls, history: DataFrame, key: str, attribute: str) -> "Versions":
@@ -105,33 +107,51 @@ class Versions:
         return _swap_periods(holding._matches(_swap_periods(self.rows), "_from", "inner"))
 
     def _matches(self, events: DataFrame, time: str, how: str) -> DataFrame:
-        holds = f"{self.key} = _key AND effective_from <= {time} AND {time} <= effective_to"
-        if self.crowded is None:
-            versions = self.rows.withColumnRenamed(self.key, "_key")
-            return events.join(versions, F.expr(holds), how).drop("_key")
-
-        probes = events.join(self.crowded, self.key, "left").selectExpr(
-            *events.columns, "posexplode(coalesce(_widths, array(0L))) AS (_probe, _probed_width)"
-        )
-        in_cell = f"_probed_width = _width AND {_cell(time, '_probed_width')} = _cell"
-        found = probes.join(self._filed(), F.expr(f"{holds} AND {in_cell}"), how)
-        if how == "left":
-            # A probe that found nothing stands for its event only if no other probe succeeded.
-            event = f"PARTITION BY {', '.join(events.columns)}"
-            found = found.selectExpr("*", f"count(_key) OVER ({event}) AS _found").where(
-                "_key IS NOT NULL OR (_found = 0 AND _probe = 0)"
-            )
-        return found.drop("_key", "_width", "_cell", "_probe", "_probed_width", "_found")
-
-    def _filed(self) -> DataFrame:
-        """Each version under the cells it touches; an ordinary key has one cell, of width 0."""
-        cells = f"sequence({_cell('effective_from', '_width')}, {_cell('effective_to', '_width')})"
-        return (
-            self.rows.join(self.crowded, self.key, "left")
-            .selectExpr("* EXCEPT (_widths)", f"IF(_widths IS NULL, 0L, {_CELL_WIDTH}) AS _width")
-            .selectExpr("*", f"explode({cells}) AS _cell")
-            .withColumnRenamed(self.key, "_key")
-        )
+        versions, helpers = self.rows, []
+        if self.crowded is not None:
+            events = self._with_cells(events, _cell=time)
+            spanned = self._with_cells(versions, _first="effective_from", _last="effective_to")
+            each_cell = "explode(sequence(_first, _last)) AS _cell"
+            versions = spanned.selectExpr("* EXCEPT (_first, _last)", each_cell)
+            helpers.append("_cell")
+        if self.hot is not None:
+            events, versions = self.hot.deal(events, [time]), self.hot.repeat(versions)
+            helpers.append("_salt")
+        renamed = {name: f"_version_{name}" for name in (self.key, *helpers)}
+        conditions = [f"{name} = {alias}" for name, alias in renamed.items()]
+        conditions += [f"effective_from <= {time}", f"{time} <= effective_to"]
+        holds = F.expr(" AND ".join(conditions))
+        found = events.join(versions.withColumnsRenamed(renamed), holds, how)
+        return found.drop(*helpers, *renamed.values())
+
+    def _with_cells(self, rows: DataFrame, **times: str) -> DataFrame:
+        """Add, under the given names, the cells of the row's key that hold the given times."""
+        placed = join_null_safe(rows, self.crowded, [self.key], "left")
+        for name, time in times.items():
+            placed = with_count_up_to(placed, name, "_cuts", time, _MOST_CUTS_PER_KEY)
+        return computed_once(placed.drop("_cuts"))
+
+
+def salted_for(chain: Sequence[Versions], events: DataFrame, time: str) -> list[Versions]:
+    """Histories that are looked up one after the other, each knowing its hot keys.
+
+    A sample of ``events`` is sent down the chain to find them, so pass a cheap scan. Nothing is
+    sampled if all the histories are small enough for Spark to broadcast.
+    """
+    if all(is_broadcast(versions.rows) for versions in chain):
+        return list(chain)
+    total = events.count()
+    if total < hot_group_rows(events.sparkSession):
+        return list(chain)
+    share, salted = min(_SAMPLED_EVENTS / total, 1.0), []
+    sample = events.select(chain[0].key, time).sample(share, seed=0)
+    for versions in chain:
+        sample = materialize(sample.select(versions.key, time))
+        sizes = aggregate(sample, [versions.key], f"count(*) / {share}D AS _rows")
+        hot = HotKeys.from_sizes(sizes, [versions.key], "_rows")
+        salted.append(replace(versions, hot=hot) if hot.hashes else versions)
+        sample = versions.attach(sample, time, "left")
+    return salted
 
 
 def near(
@@ -162,5 +182,22 @@ def _swap_periods(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(names.get(column, column) for column in rows.columns))
 
 
-def _cell(time: str, width: str) -> str:
-    return f"IF({width} = 0, 0L, {time_cell(time, width)})"
+def _cuts_of_crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Starts drawn by hash, a few dozen versions apart, for each crowded key if there is one.
+
+    An open version lies in all later cells, so a key with many of them gets as many times fewer.
+    """
+    limit = crowded_versions(rows.sparkSession)
+    still_open = f"count_if(effective_to >= {timestamp(NO_END)})"
+    step = f"greatest({limit // 8 + 1}, 2 * count(*) DIV {_MOST_CUTS_PER_KEY}, {still_open})"
+    sizes = aggregate(rows, [key], "count(*) AS _versions", f"{step} AS _step")
+    crowded = sizes.where(f"_versions > {limit}")
+    if crowded.isEmpty():
+        return None
+    drawn = join_null_safe(rows, crowded, [key]).where("xxhash64(effective_from) % _step = 0")
+    starts = f"slice(sort_array(collect_set(effective_from)), 1, {_MOST_CUTS_PER_KEY}) AS _cuts"
+    cuts = materialize(aggregate(drawn, [key], starts))
+    total = cuts.selectExpr("sum(size(_cuts))").first()[0]
+    if not total:
+        return None
+    return F.broadcast(cuts) if total <= _MOST_BROADCAST_CUTS else cuts

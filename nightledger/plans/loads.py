@@ -22,18 +22,25 @@ from nightledger.inbox.parsing import (
     daily_winners,
 )
 from nightledger.operators import scd1, scd2
+from nightledger.plans import writes
 from nightledger.plans.staging import (
     Batches,
     quarantine,
+    record_files,
     record_refusals,
     stage_bank_changes,
     stage_files,
 )
-from nightledger.schemas import BANK_DIMENSIONS, TERMINALS, TRANSACTION_ATTRIBUTES, Dimension
+from nightledger.schemas import (
+    BANK_DIMENSIONS,
+    CHANGE_TIME,
+    TERMINALS,
+    TRANSACTION_ATTRIBUTES,
+    Dimension,
+)
 from nightledger.session import in_parallel
 from nightledger.sources.bank import Bank, changed_since
 from nightledger.sources.tables import Inbox
-from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Transaction, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -49,30 +56,30 @@ def updated_blacklist(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return scd1.insert_or_touch(stored, rows, "passport_num", ["entry_dt"])
 
 
-def updated_terminals(stored: DataFrame, batches: Batches) -> DataFrame:
-    """The terminal history after each date's rows are applied as one full snapshot."""
+def terminal_versions(stored: DataFrame, batches: Batches) -> DataFrame:
+    """The versions that the terminal history gains if each date's rows are one full snapshot."""
     snapshots = daily_winners(batches.rows, TERMINALS.key)
-    return scd2.apply_snapshots(stored, snapshots, batches.dates, TERMINALS)
+    return scd2.snapshot_versions(stored, snapshots, batches.dates, TERMINALS)
 
 
 def apply_transactions(change: Transaction, batches: Batches) -> None:
     """Upsert the batches after the watermark into ``fct_transactions``."""
     fresh = batches.after(change.watermarks[TRANSACTION_FILES.name])
     if fresh.dates:
-        change.merge(
-            "fct_transactions",
-            fresh.rows.select("trans_id"),
-            partial(upserted_transactions, rows=fresh.rows),
-            carry=["create_dt"],
-        )
+        found = writes.find_transactions(change, fresh.rows)
+        writes.upsert_transactions(change, upserted_transactions(found, fresh.rows), found)
         change.advance(TRANSACTION_FILES.name, fresh.dates[-1])
 
 
 def apply_blacklist(change: Transaction, batches: Batches) -> None:
     """Upsert all batches into ``fct_passport_blacklist``; an old list can do no harm."""
-    if batches.dates:
-        table = "fct_passport_blacklist"
-        change.replace(table, updated_blacklist(change[table], batches.rows))
+    if not batches.dates:
+        return
+    table = "fct_passport_blacklist"
+    updated = updated_blacklist(change[table], batches.rows)
+    is_replay = batches.dates[-1] <= change.watermarks[BLACKLIST_FILES.name]
+    if not (is_replay and updated.subtract(change[table]).isEmpty()):
+        change.replace(table, updated)
         change.advance(BLACKLIST_FILES.name, batches.dates[-1])
 
 
@@ -80,17 +87,17 @@ def apply_terminals(change: Transaction, batches: Batches) -> None:
     """Apply the snapshots after the watermark to ``dim_terminals_hist``."""
     fresh = batches.after(change.watermarks[TERMINALS.feed])
     if fresh.dates:
-        change.replace(TERMINALS.table, updated_terminals(change[TERMINALS.table], fresh))
+        writes.add_versions(change, TERMINALS, terminal_versions(change[TERMINALS.table], fresh))
         change.advance(TERMINALS.feed, fresh.dates[-1])
 
 
 def apply_bank_changes(change: Transaction, dimension: Dimension, staged: DataFrame) -> None:
     """Apply the source rows changed after the watermark to the dimension's history."""
     fresh = changed_since(staged, change.watermarks[dimension.feed])
-    newest = fresh.selectExpr(f"max({scd2.CHANGE_TIME})").first()[0]
+    newest = fresh.selectExpr(f"max({CHANGE_TIME})").first()[0]
     if newest is not None:
-        history = scd2.apply_changes(change[dimension.table], fresh, dimension)
-        change.replace(dimension.table, history)
+        added = scd2.change_versions(change[dimension.table], fresh, dimension)
+        writes.add_versions(change, dimension, added)
         change.advance(dimension.feed, newest)
 
 
@@ -101,20 +108,49 @@ APPLY_BATCHES = {
 }
 
 
-def load_files(warehouse: Warehouse, inbox: Inbox, feed: FileFeed) -> None:
-    """Load one feed of day files, recording bad rows and refused files instead of stopping."""
+def load_files(
+    warehouse: Warehouse, inbox: Inbox, feed: FileFeed, run_dt: datetime | None = None
+) -> None:
+    """Load one feed of day files, recording bad rows and unfit files instead of stopping.
+
+    The files enter the ledger under ``run_dt``, by default now, in the commit that loads them.
+    """
     with warehouse.transaction() as change:
         watermark = change.watermarks[feed.name]
-        delivery = stage_files(change, feed, inbox)
+        delivery = stage_files(change, feed, inbox, watermark)
         steps = [
             partial(APPLY_BATCHES[feed], change, delivery.batches),
             partial(quarantine, change, delivery),
             partial(record_refusals, change, delivery, watermark),
+            partial(record_files, change, delivery.outcomes("loaded"), run_dt),
         ]
         in_parallel(warehouse.spark, steps)
     _log.info("%s: loaded up to %s", feed.name, change.watermarks[feed.name])
 
 
+def backfill_transactions(
+    warehouse: Warehouse, inbox: Inbox, run_dt: datetime | None = None
+) -> None:
+    """Merge the transaction files that the nightly load refuses as not after the watermark.
+
+    They add missing transactions and overwrite stored ones, but never one that a later file wrote.
+    The watermark stays. In the ledger they are 'backfilled', and later files 'staged'.
+    """
+    with warehouse.transaction() as change:
+        watermark = change.watermarks[TRANSACTION_FILES.name]
+        delivery = stage_files(change, TRANSACTION_FILES, inbox)
+        quarantine(change, delivery)
+        record_files(change, delivery.outcomes("backfilled", up_to=watermark), run_dt)
+        past = delivery.batches.up_to(watermark)
+        if past.dates:
+            compared = (*TRANSACTION_ATTRIBUTES, "create_dt", "update_dt")
+            found = writes.find_transactions(change, past.rows, compared)
+            ranking = ("trans_id", TRANSACTION_ATTRIBUTES, DELIVERY_ORDER)
+            rows = scd1.backfilled_rows(found, past.rows, *ranking)
+            writes.upsert_transactions(change, rows, found)
+    _log.info("transactions: %d past days backfilled", len(past.dates))
+
+
 def load_bank(
     warehouse: Warehouse, bank: Bank, dimensions: Sequence[Dimension] = BANK_DIMENSIONS
 ) -> None:
@@ -141,9 +177,9 @@ def load_bank_deletes(
     def mark(dimension: Dimension) -> DataFrame:
         source = bank.extract(dimension.bank_table, SINCE_EVER)
         keys = change.replace(f"stg_{dimension.feed}_keys", source.select(dimension.key))
-        history = change[dimension.table]
-        deleted = materialize(scd2.deletion_versions(history, keys, dimension, moment))
-        change.replace(dimension.table, scd2.add_versions(history, deleted, dimension))
+        versions = scd2.deletion_versions(change[dimension.table], keys, dimension, moment)
+        deleted = change.replace(f"stg_{dimension.feed}_deleted", versions)
+        writes.add_versions(change, dimension, deleted)
         return deleted
 
     with warehouse.transaction() as change:

@@ -1,6 +1,7 @@
 """The nightly run: archive the inbox, load all feeds, then extend the fraud report."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -11,7 +12,7 @@ from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits
 from nightledger.inbox.parsing import FILE_FEEDS, FileFeed
 from nightledger.plans.loads import load_bank, load_files
 from nightledger.plans.reporting import run_report
-from nightledger.plans.staging import stage_only
+from nightledger.plans.staging import record_files, stage_only
 from nightledger.session import in_parallel
 from nightledger.sources.bank import Bank
 from nightledger.sources.tables import Inbox
@@ -31,7 +32,7 @@ def run_nightly(
     """Do one night's work. After a failure, run it again: finished feeds are not loaded twice."""
     steps = [
         partial(archive_inbox, warehouse, inbox, archive),
-        partial(load_all, warehouse, inbox, bank),
+        partial(load_all, warehouse, inbox, bank, report_dt),
     ]
     _, loaded_between = in_parallel(warehouse.spark, steps)
     run_report(warehouse, report_dt, limits, loaded_between)
@@ -45,23 +46,39 @@ def archive_inbox(warehouse: Warehouse, inbox: Inbox, archive: str | None = None
     _log.info("inbox archived in %s", location)
 
 
-def ingest(warehouse: Warehouse, inbox: Inbox, feed: FileFeed, archive: str) -> DataFrame:
-    """Archive the inbox and stage one feed without loading it; return its good rows."""
-    steps = [
-        partial(stage_only, warehouse, inbox, feed),
-        partial(archive_inbox, warehouse, inbox, archive),
-    ]
-    return in_parallel(warehouse.spark, steps)[0]
+def ingest(
+    warehouse: Warehouse,
+    inbox: Inbox,
+    feeds: Sequence[FileFeed],
+    archive: str | None = None,
+    run_dt: datetime | None = None,
+) -> list[DataFrame]:
+    """Archive the inbox and stage ``feeds`` without loading them; return each one's good rows."""
+    run_dt = run_dt or datetime.now()
+    steps = [partial(stage_only, warehouse, inbox, feed, run_dt) for feed in feeds]
+    steps.append(partial(archive_inbox, warehouse, inbox, archive))
+    steps.append(partial(_record_strays, warehouse, inbox, run_dt))
+    return in_parallel(warehouse.spark, steps)[: len(feeds)]
 
 
-def load_all(warehouse: Warehouse, inbox: Inbox, bank: Bank) -> tuple[int, int] | None:
-    """Load the three file feeds and the bank side by side, each with one commit of its own.
+def load_all(
+    warehouse: Warehouse, inbox: Inbox, bank: Bank | None, run_dt: datetime | None = None
+) -> tuple[int, int] | None:
+    """Load the three file feeds and the bank, if given, side by side, each in its own commit.
 
     Returns the warehouse's versions before and after, unless another job committed between them.
     """
-    loads = [partial(load_files, warehouse, inbox, feed) for feed in FILE_FEEDS]
-    loads.append(partial(load_bank, warehouse, bank))
+    run_dt = run_dt or datetime.now()
+    _record_strays(warehouse, inbox, run_dt)
+    loads = [partial(load_files, warehouse, inbox, feed, run_dt) for feed in FILE_FEEDS]
+    if bank is not None:
+        loads.append(partial(load_bank, warehouse, bank))
     before = warehouse.snapshot().version
     in_parallel(warehouse.spark, loads)
     after = warehouse.snapshot().version
     return (before, after) if after - before == len(loads) else None
+
+
+def _record_strays(warehouse: Warehouse, inbox: Inbox, run_dt: datetime) -> None:
+    with warehouse.transaction() as change:
+        record_files(change, inbox.stray_files(), run_dt)

@@ -20,7 +20,6 @@ from nightledger.inbox.parsing import (
     delivered_dates,
 )
 from nightledger.operators.relational import aggregate, union_all
-from nightledger.operators.scd2 import CHANGE_TIME
 from nightledger.plans import loads, nightly, staging
 from nightledger.plans.catch_up import catch_up
 from nightledger.plans.recovery import rehearse_restart
@@ -31,6 +30,7 @@ from nightledger.schemas import (
     ACCOUNTS,
     BANK_DIMENSIONS,
     CARDS,
+    CHANGE_TIME,
     CLIENTS,
     FEED_TABLES,
     TERMINALS,
@@ -108,6 +108,13 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_file_load(spark, data_dir, TRANSACTION_FILES)
 
 
+def backfill_past_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact after late or re-sent files of past days are merged into it."""
+    warehouse = trial_copy(spark, data_dir)
+    loads.backfill_transactions(warehouse, TableFolder(spark, data_dir))
+    return warehouse[FEED_TABLES[TRANSACTION_FILES.name]]
+
+
 def load_passport_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist after the daily lists add new passports and mark known ones as seen."""
     return _after_file_load(spark, data_dir, BLACKLIST_FILES)

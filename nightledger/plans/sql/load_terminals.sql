@@ -29,12 +29,14 @@ WITH listings AS (
     FROM grid LEFT JOIN listings USING (terminal_id, file_date) LEFT JOIN live USING (terminal_id)
 ), added AS (
     SELECT terminal_id, file_date, flag,
-           coalesce(last_value(state IGNORE NULLS) OVER w, live_state) AS shown
+           bool_or(contradicts_stored) OVER (
+               w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS changed_before,
+           CASE WHEN changed_before THEN last_value(state IGNORE NULLS) OVER w
+                ELSE coalesce(state, live_state) END AS shown
     FROM days
     WINDOW w AS (PARTITION BY terminal_id ORDER BY file_date)
-    QUALIFY CASE WHEN bool_or(contradicts_stored) OVER (
-                     w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-                 ) THEN state IS DISTINCT FROM lag(state) OVER w
+    QUALIFY CASE WHEN changed_before THEN state IS DISTINCT FROM lag(state) OVER w
                  ELSE contradicts_stored END
 )
 SELECT terminal_id, unnest(state), effective_from,

@@ -43,16 +43,20 @@ class Batches:
 
 @dataclass(frozen=True)
 class Delivery:
-    """A feed's staged files: every parsed row, and what a load needs to know about them."""
+    """A feed's staged files: every parsed row, and what a load needs to know about them.
+
+    ``files`` is that of :class:`~nightledger.sources.tables.FeedFiles`.
+    """
 
     feed: FileFeed
     parsed: DataFrame
     batches: Batches
     dates: Sequence[datetime]
     rejected: int
+    files: DataFrame | None
 
     @classmethod
-    def of(cls, feed: FileFeed, parsed: DataFrame) -> "Delivery":
+    def of(cls, feed: FileFeed, parsed: DataFrame, files: DataFrame | None = None) -> "Delivery":
         """Take stock of parsed rows. Only one row per calendar day is collected."""
         days = aggregate(
             parsed,
@@ -62,20 +66,46 @@ class Delivery:
         ).collect()
         batches = Batches(good_rows(parsed), sorted(day.file_date for day in days if day.good))
         dates = sorted(day.file_date for day in days)
-        return cls(feed, parsed, batches, dates, sum(day.rejected for day in days))
-
-
-def stage_files(change: Transaction, feed: FileFeed, inbox: Inbox) -> Delivery:
-    """Replace the feed's staged rows by those now in the inbox."""
-    parsed = change.replace(f"stg_{feed.name}", feed.read(inbox))
-    return Delivery.of(feed, parsed)
-
-
-def stage_only(warehouse: Warehouse, inbox: Inbox, feed: FileFeed) -> DataFrame:
-    """Stage a feed and quarantine its bad rows without loading it; return its good rows."""
+        return cls(feed, parsed, batches, dates, sum(day.rejected for day in days), files)
+
+    def outcomes(self, status: str, up_to: datetime | None = None) -> DataFrame | None:
+        """The ``files``, of which those read get their row counts and ``status``.
+
+        With ``up_to``, the files of later dates are merely 'staged'.
+        """
+        if self.files is None:
+            return None
+        measures = (f"count_if({IS_GOOD}) AS good", f"count_if({IS_REJECTED}) AS bad")
+        used = f"IF(file_date > {timestamp(up_to)}, 'staged', '{status}')"
+        counts = aggregate(self.parsed, ["file_name"], *measures)
+        return self.files.join(counts, "file_name", "left").selectExpr(
+            "* EXCEPT (status, good, bad)",
+            f"IF(status = 'read', {used}, status) AS status",
+            "IF(status = 'read', coalesce(good, 0), NULL) AS good_rows",
+            "IF(status = 'read', coalesce(bad, 0), NULL) AS bad_rows",
+        )
+
+
+def stage_files(
+    change: Transaction, feed: FileFeed, inbox: Inbox, watermark: datetime | None = None
+) -> Delivery:
+    """Replace the feed's staged rows by those now in the inbox.
+
+    Files that a guarded feed's ``watermark`` refuses need not be opened.
+    """
+    opened = inbox.open_feed(feed.name, watermark if feed.guarded else None)
+    parsed = change.replace(f"stg_{feed.name}", feed.parse(opened.rows))
+    return Delivery.of(feed, parsed, opened.files)
+
+
+def stage_only(
+    warehouse: Warehouse, inbox: Inbox, feed: FileFeed, run_dt: datetime | None = None
+) -> DataFrame:
+    """Stage a feed and record its bad rows and its files without loading it; return good rows."""
     with warehouse.transaction() as change:
         delivery = stage_files(change, feed, inbox)
         quarantine(change, delivery)
+        record_files(change, delivery.outcomes("staged"), run_dt)
     return delivery.batches.rows
 
 
@@ -95,15 +125,37 @@ def quarantine(change: Transaction, delivery: Delivery) -> None:
 
 def record_refusals(change: Transaction, delivery: Delivery, watermark: datetime) -> None:
     """Add to the table ``refused_files`` the files of a guarded feed not after ``watermark``."""
-    refused = [date for date in delivery.dates if date <= watermark]
-    if not (delivery.feed.guarded and refused):
+    if not delivery.feed.guarded:
+        return
+    seen, dates = delivery.parsed, delivery.dates
+    if delivery.files is not None:
+        seen = delivery.files
+        dates = sorted(date for (date,) in seen.select("file_date").distinct().collect())
+    refused = [date for date in dates if date <= watermark]
+    if not refused:
         return
     for date in refused:
         _log.warning("%s: refused %s, loaded up to %s", delivery.feed.name, date.date(), watermark)
-    files = delivery.parsed.where(f"file_date <= {timestamp(watermark)}").selectExpr(
+    files = seen.where(f"file_date <= {timestamp(watermark)}").selectExpr(
         f"'{delivery.feed.name}' AS feed",
         "file_name",
         "file_date",
         f"{timestamp(watermark)} AS last_update",
     )
     change.append_new("refused_files", files.distinct(), files.columns)
+
+
+def record_files(change: Transaction, files: DataFrame | None, run_dt: datetime | None) -> None:
+    """Add to ``inbox_ledger`` what became of ``files`` in the run of ``run_dt``, by default now.
+
+    A run that is started again under the same time leaves its earlier rows as they are.
+    """
+    if files is None:
+        return
+    tally = sorted(aggregate(files, ["status"], "count(*)").collect())
+    for status, count in tally:
+        level = logging.INFO if status in ("loaded", "staged", "backfilled") else logging.WARNING
+        _log.log(level, "inbox: %d files %s", count, status)
+    stamped = files.selectExpr(f"{timestamp(run_dt or datetime.now())} AS run_dt", "*")
+    rows = change.read("inbox_ledger", ()).unionByName(stamped, allowMissingColumns=True)
+    change.append_new("inbox_ledger", rows, ["run_dt", "file_name"])

@@ -2,6 +2,17 @@
 
 from dataclasses import dataclass
 
+from nightledger.functions.text import file_date
+from nightledger.functions.times import day_of, month_of
+
+FACT = "fct_transactions"
+# The transactions that were overwritten since the fact was last compacted, as they are now.
+CORRECTIONS = "fct_transactions_corrected"
+# The tables that every load adds to.
+LOGS = ("quarantine", "refused_files", "inbox_ledger")
+# SQL for the time at which a row of a bank table last changed.
+CHANGE_TIME = "coalesce(update_dt, create_dt)"
+
 _CARD = "card_num string, account string"
 _ACCOUNT = "account string, valid_to timestamp_ntz, client bigint"
 _CLIENT = (
@@ -12,6 +23,10 @@ _TERMINAL = (
     "terminal_id string, terminal_type string, terminal_city string, terminal_address string"
 )
 _STAMPS = "create_dt timestamp_ntz, update_dt timestamp_ntz"
+_TRANSACTION = (
+    "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
+    f"amt decimal(18,2), oper_result string, terminal string, {_STAMPS}"
+)
 _VALIDITY = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
 
 INPUT_SCHEMAS = {
@@ -23,10 +38,7 @@ INPUT_SCHEMAS = {
 }
 
 TARGET_SCHEMAS = {
-    "fct_transactions": (
-        "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
-        f"amt decimal(18,2), oper_result string, terminal string, {_STAMPS}"
-    ),
+    FACT: _TRANSACTION,
     "fct_passport_blacklist": f"passport_num string, entry_dt date, {_STAMPS}",
     "dim_terminals_hist": f"{_TERMINAL}, {_VALIDITY}",
     "dim_cards_hist": f"{_CARD}, {_VALIDITY}",
@@ -36,6 +48,7 @@ TARGET_SCHEMAS = {
 }
 
 OUTPUT_SCHEMAS = {
+    CORRECTIONS: f"{_TRANSACTION}, stored_in int",
     "rep_fraud": (
         "event_dt timestamp_ntz, passport string, fio string, phone string, "
         "event_type string, report_dt timestamp_ntz"
@@ -44,6 +57,10 @@ OUTPUT_SCHEMAS = {
     "refused_files": (
         "feed string, file_name string, file_date timestamp_ntz, last_update timestamp_ntz"
     ),
+    "inbox_ledger": (
+        "run_dt timestamp_ntz, file_name string, feed string, file_date timestamp_ntz, "
+        "status string, good_rows bigint, bad_rows bigint"
+    ),
     "alerts_documents": (
         "trans_id string, event_type string, client_id bigint, event_dt timestamp_ntz"
     ),
@@ -113,3 +130,20 @@ FEED_TABLES = {
     "passport": "fct_passport_blacklist",
     **{dimension.feed: dimension.table for dimension in DIMENSIONS},
 }
+
+# SQL for the partition that a row of each growing table is stored in.
+PARTITIONS = {
+    FACT: month_of("trans_date"),
+    CORRECTIONS: "stored_in",
+    **{dimension.table: month_of("effective_to") for dimension in DIMENSIONS},
+    "rep_fraud": month_of("event_dt"),
+    "quarantine": month_of(file_date("file_name")),
+    "refused_files": month_of("file_date"),
+    "inbox_ledger": month_of("run_dt"),
+    "alerts_documents": month_of("event_dt"),
+    **dict.fromkeys(("alerts_two_cities", "alerts_amount_probing"), day_of("trans_date")),
+    "journal_alerts_two_cities": day_of("trans_date"),
+    "journal_alerts_amount_probing": day_of("trans_date"),
+    **{f"journal_{feed}": day_of("file_date") for feed in ("transactions", *SHEETS)},
+    **{f"journal_{dimension.feed}": day_of(CHANGE_TIME) for dimension in BANK_DIMENSIONS},
+}

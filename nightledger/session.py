@@ -1,16 +1,21 @@
 """The Spark session: recommended settings, the library's own settings and concurrent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 HOT_GROUP_ROWS = "spark.nightledger.hotGroupRows"
 CROWDED_VERSIONS = "spark.nightledger.crowdedVersions"
+SINGLE_WRITER = "spark.nightledger.singleWriter"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,6 +44,11 @@ def crowded_versions(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_VERSIONS, "256"))
 
 
+def is_single_writer(spark: SparkSession) -> bool:
+    """Whether the operator vouches that no other process writes to this session's warehouses."""
+    return spark.conf.get(SINGLE_WRITER, "false").lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,12 +59,48 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of ``rows`` is small enough for it to broadcast them in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= broadcast_bytes(rows.sparkSession)
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the Spark jobs of independent steps side by side and return their results in order.
 
     A failing step does not interrupt the others; its error is raised once all have ended.
     """
-    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    inheriting = [_inheriting(spark, step) for step in steps]
     with ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
         futures = [pool.submit(step) for step in inheriting]
     return [future.result() for future in futures]
+
+
+def overlapped(
+    spark: SparkSession, step: Callable[[S], T], inputs: Iterable[S], at_once: int
+) -> Iterator[T]:
+    """The results of ``step`` in order, computed in other threads while ``inputs`` makes more.
+
+    If making an input fails, the results of those before it are still handed out first.
+    """
+    running, failure = deque(), None
+    with ThreadPoolExecutor(at_once) as pool:
+        pending = iter(inputs)
+        while True:
+            try:
+                running.append(pool.submit(_inheriting(spark, partial(step, next(pending)))))
+            except StopIteration:
+                break
+            except Exception as error:
+                failure = error
+                break
+            while running and (running[0].done() or len(running) > at_once):
+                yield running.popleft().result()
+        yield from (future.result() for future in running)
+    if failure:
+        raise failure
+
+
+def _inheriting(spark: SparkSession, step: Callable[[], T]) -> Callable[[], T]:
+    """``step`` for another thread, with this one's Spark properties and context variables."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(step))

@@ -1,23 +1,49 @@
-"""An inbox that is a folder of real day files, named ``<feed>_[<more>_]<ddMMyyyy>.<ext>``."""
+"""An inbox that is a folder of real day files, named ``<feed>_[<more>_]<ddMMyyyy>.<ext>``.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are routed and guarded by name, and only those that pass are opened. A file counts as read
+only if its reader says so; any other is unreadable and gives no rows.
+"""
 
-from nightledger.functions.text import file_date
+import gzip
+import re
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from nightledger.functions.times import timestamp
+from nightledger.inbox.routing import route_names
 from nightledger.operators.relational import aggregate
-from nightledger.schemas import SHEETS
+from nightledger.schemas import SHEETS, TERMINALS
 from nightledger.sources import workbooks
+from nightledger.sources.tables import FeedFiles
 from nightledger.storage.files import Folder
 from nightledger.storage.scratch import materialize
+from nightledger.storage.shipping import ship_package
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+# Hadoop's checksumming local file system cannot open a name with a colon.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# Spark's text source takes files with these extensions for compressed, whatever they hold.
+_CODEC_EXTENSIONS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_GZIP_START, _ZIP_START, _BYTE_ORDER_MARK = b"\x1f\x8b", b"PK\x03\x04", b"\xef\xbb\xbf"
+
+_Rows = list[tuple[int, list[str | None]]]
 
 
 class FolderInbox:
     """Day files in a folder.
 
-    Transactions are UTF-8 text. The sheet feeds are ``.xlsx`` workbooks, or ``.csv`` text with
-    cells separated by semicolons. ``title_rows`` rows above each header are left out.
+    Transactions are UTF-8 text, plain or gzipped. The sheet feeds are workbooks under any
+    extension, or ``.csv`` text with cells separated by semicolons. ``title_rows`` rows above each
+    header are left out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, title_rows: int = 0):
@@ -25,24 +51,69 @@ class FolderInbox:
         self._folder = Folder(spark, folder)
         self._title_rows = title_rows
 
-    def feed_rows(self, feed: str) -> DataFrame:
-        """The numbered sheet rows or lines of a feed's files."""
+    def open_feed(self, feed: str, after: datetime | None = None) -> FeedFiles:
+        """The numbered sheet rows or lines of a feed's files that are dated ``after`` a time.
+
+        A terminal snapshot of which one file is unreadable is held back whole, since the terminals
+        of that file would look deleted.
+        """
+        is_due = "true" if after is None else f"file_date > {timestamp(after)}"
+        files = self._listing().where(f"status = 'routed' AND feed = '{feed}'")
+        names = [name for (name,) in files.where(is_due).select("file_name").collect()]
         if feed in SHEETS:
-            rows, number = self._sheet_rows(feed), "row_no"
+            rows, number = self._sheet_rows(names, SHEETS[feed]), "row_no"
         else:
-            rows, number = self._lines(f"{feed}_*"), "line_no"
-        return rows.withColumn(number, rows[number] - self._title_rows).where(f"{number} > 0")
+            rows, number = self._lines(names), "line_no"
+
+        may_be_empty = "false" if feed in SHEETS else f"size <= {len(_BYTE_ORDER_MARK)}"
+        unread = f"was_read IS NULL AND NOT {may_be_empty}"
+        incomplete = f"bool_or({unread}) OVER (PARTITION BY file_date)"
+        status = f"""
+            CASE WHEN NOT {is_due} THEN 'refused'
+                 WHEN {unread} THEN 'unreadable'
+                 WHEN feed = '{TERMINALS.feed}' AND {incomplete} THEN 'held_back'
+                 ELSE 'read' END"""
+        read = rows.selectExpr("file_name", "true AS was_read").distinct()
+        judged = files.join(read, "file_name", "left")
+        files = materialize(judged.selectExpr("file_name", "feed", "file_date", f"{status} status"))
+        if feed == TERMINALS.feed:
+            rows = rows.join(files.where("status = 'held_back'"), "file_name", "anti")
+        rows = rows.withColumn(number, rows[number] - self._title_rows)
+        return FeedFiles(rows.where(f"{number} > 0"), files)
+
+    def stray_files(self) -> DataFrame:
+        """The files that their names assign to no feed and date."""
+        return self._listing().where("status <> 'routed'").drop("size")
 
     def archive(self, location: str) -> None:
         """Copy every file to ``location``, byte for byte."""
         self._folder.copy_files(Folder(self.spark, location))
 
-    def _lines(self, pattern: str) -> DataFrame:
-        """Numbered lines of the matching text files, read in splits so that no file is one task.
+    def _listing(self) -> DataFrame:
+        sizes = self._folder.file_sizes()
+        columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
+        return route_names(self.spark.createDataFrame(pa.table(columns, ["file_name", "size"])))
+
+    def _reader(self, names: Sequence[str]) -> DataFrameReader:
+        """A reader that takes just these files of the folder, whatever their names hold."""
+        escaped = (re.sub(r"[\\*?\[\]{},^]", r"\\\g<0>", name) for name in names)
+        only_those = "{" + ",".join(escaped) + "}"
+        return self.spark.read.options(**_PLAIN_LOCAL_FILES, pathGlobFilter=only_those)
+
+    def _lines(self, names: Sequence[str]) -> DataFrame:
+        packed = {name for name in names if name.lower().endswith(_CODEC_EXTENSIONS)}
+        lines = self._split_lines([name for name in names if name not in packed])
+        if not packed:
+            return lines
+        unpacked = self._whole_files(sorted(packed), _text_rows)
+        return lines.union(unpacked.selectExpr("file_name", "row_no", "get(cells, 0)"))
+
+    def _split_lines(self, names: Sequence[str]) -> DataFrame:
+        """Numbered lines of text files, read in splits so that no file is one task.
 
         A line's number is its place in its split plus the lines of the file's earlier splits.
         """
-        text = self.spark.read.text(self._folder.location, lineSep="\n", pathGlobFilter=pattern)
+        text = self._reader(names).text(self._folder.location, lineSep="\n")
         landed = materialize(
             text.selectExpr(
                 _FILE_NAME,
@@ -60,15 +131,42 @@ class FolderInbox:
             "file_name", "position + shift AS line_no", "line_text"
         )
 
-    def _sheet_rows(self, feed: str) -> DataFrame:
-        books = self.spark.read.load(
-            self._folder.location, format="binaryFile", pathGlobFilter=f"{feed}_*.xlsx"
-        ).selectExpr(_FILE_NAME, "content")
-        well_named = books.where(f"{file_date('file_name')} IS NOT NULL")
-        exported = self._lines(f"{feed}_*.csv").selectExpr(
-            "file_name",
-            f"'{SHEETS[feed]}' AS sheet_name",
-            "line_no AS row_no",
-            "split(line_text, ';') AS cells",
-        )
-        return workbooks.sheet_rows(well_named).unionByName(exported)
+    def _sheet_rows(self, names: Sequence[str], sheet: str) -> DataFrame:
+        rows = self._whole_files(names, partial(_table_rows, sheet=sheet))
+        return rows.selectExpr("file_name", f"'{sheet}' AS sheet_name", "row_no", "cells")
+
+    def _whole_files(self, names: Sequence[str], read: Callable[[str, bytes], _Rows]) -> DataFrame:
+        """The rows of files that cannot be split, after a row 0 for each that could be read."""
+        ship_package(self.spark)
+        files = self._reader(names).load(self._folder.location, format="binaryFile")
+        schema = "file_name string, row_no bigint, cells array<string>"
+        contents = files.selectExpr(_FILE_NAME, "content")
+        return materialize(contents.mapInArrow(partial(_unpack, read), schema))
+
+
+def _unpack(
+    read: Callable[[str, bytes], _Rows], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    kinds = {"file_name": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+            try:
+                numbers, cells = zip((0, []), *read(name, content.as_py()), strict=True)
+            except ValueError:
+                continue
+            yield pa.record_batch([[name] * len(numbers), numbers, cells], pa.schema(kinds))
+
+
+def _table_rows(name: str, content: bytes, sheet: str) -> _Rows:
+    if content.startswith(_ZIP_START) or not name.lower().endswith(".csv"):
+        return workbooks.sheet_rows(content, sheet)
+    return [(number, line.split(";")) for number, (line,) in _text_rows(name, content)]
+
+
+def _text_rows(name: str, content: bytes) -> _Rows:
+    try:
+        content = gzip.decompress(content) if content.startswith(_GZIP_START) else content
+    except (OSError, EOFError, zlib.error) as error:
+        raise ValueError(f"{name} is damaged") from error
+    lines = content.decode("utf-8-sig").removesuffix("\n").split("\n")
+    return [(number, [line.removesuffix("\r")]) for number, line in enumerate(lines, 1)]

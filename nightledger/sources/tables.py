@@ -1,7 +1,7 @@
 """A folder of Parquet tables, which can stand for the inbox, the bank or a stored warehouse."""
 
 from datetime import datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,25 @@ class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
+class FeedFiles(NamedTuple):
+    """At least a feed's ``rows``, in the form of ``inbox_sheet_rows`` or of ``inbox_lines``.
+
+    An inbox of real files adds the feed's ``files``: ``file_name``, ``feed``, ``file_date`` and a
+    ``status`` of 'refused', 'unreadable', 'held_back' or 'read'. Only the last kind gives rows.
+    """
+
+    rows: DataFrame
+    files: DataFrame | None = None
+
+
 class Inbox(Protocol):
     """Delivered day files."""
 
-    def feed_rows(self, feed: str) -> DataFrame:
-        """At least a feed's rows, in the form of ``inbox_sheet_rows`` or of ``inbox_lines``."""
+    def open_feed(self, feed: str, after: datetime | None = None) -> FeedFiles:
+        """A feed's delivery. Files that are not dated ``after`` a time may be left unread."""
+
+    def stray_files(self) -> DataFrame | None:
+        """For an inbox of real files, those of no feed and date, with the reason as ``status``."""
 
     def archive(self, location: str) -> None:
         """Keep an unchanged copy of everything delivered, at a location not used before."""
@@ -47,9 +61,12 @@ class TableFolder:
         """The rows of a bank table that changed after ``watermark``."""
         return changed_since(self[name], watermark)
 
-    def feed_rows(self, feed: str) -> DataFrame:
+    def open_feed(self, feed: str, after: datetime | None = None) -> FeedFiles:
         """The inbox table that holds a feed's rows."""
-        return self["inbox_sheet_rows" if feed in SHEETS else "inbox_lines"]
+        return FeedFiles(self["inbox_sheet_rows" if feed in SHEETS else "inbox_lines"])
+
+    def stray_files(self) -> None:
+        """Tables have no files to account for."""
 
     def archive(self, location: str) -> None:
         """Copy the two inbox tables to ``location``, which can be read as an inbox in turn."""

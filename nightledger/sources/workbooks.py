@@ -1,72 +1,52 @@
-"""Rows of the sheets of ``.xlsx`` workbooks, unpacked inside tasks, one workbook at a time.
+"""The rows of one sheet of an ``.xlsx`` workbook, for which Spark has no source.
 
 The format limits a sheet to about a million rows, so a large feed comes as many workbooks.
 """
 
 import io
 import re
-import sys
+import zlib
 from collections.abc import Callable, Iterator
-from datetime import datetime, time, timedelta
-from itertools import islice
+from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import PurePosixPath
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+# The format's built-in number formats that show a date.
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
+# What a damaged archive, damaged XML or a dangling reference raises.
+_DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError, ParseError, LookupError, ArithmeticError)
 
-# The format's built-in number formats that show a date or a time.
-_DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
-_ROWS_PER_BATCH = 10_000
 
-# Tasks get this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def sheet_rows(content: bytes, sheet: str) -> list[tuple[int, list[str | None]]]:
+    """Number and cells of each stored row; ``ValueError`` unless it is intact and has that sheet.
 
+    Cells are text, by position. A date cell reads ``yyyy-MM-dd`` and a whole number plain digits.
+    """
+    try:
+        book = ZipFile(io.BytesIO(content))
+        if book.testzip():
+            raise BadZipFile("a checksum is wrong")
+        return list(_rows(book, sheet))
+    except _DAMAGE as error:
+        raise ValueError(f"not an intact workbook with a sheet '{sheet}'") from error
 
-def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """``file_name, sheet_name, row_no, cells`` from workbooks given as ``file_name, content``.
 
-    Cells are text; a date cell reads ``yyyy-MM-dd``, followed by its time unless that is midnight.
-    An unreadable workbook fails the job, since a partial snapshot would look like deletions.
-    """
-    return workbooks.mapInArrow(
-        _unpack, "file_name string, sheet_name string, row_no bigint, cells array<string>"
-    )
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text = pa.string()
-    schema = pa.schema(
-        {"file_name": text, "sheet_name": text, "row_no": pa.int64(), "cells": pa.list_(text)}
-    )
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-            try:
-                rows = _rows(ZipFile(io.BytesIO(content.as_py())))
-                while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                    columns = [[name] * len(chunk), *map(list, zip(*chunk, strict=True))]
-                    yield pa.record_batch(columns, schema=schema)
-            except (BadZipFile, ParseError, LookupError) as error:
-                raise ValueError(f"{name} is not a readable workbook") from error
-
-
-def _rows(book: ZipFile) -> Iterator[tuple[str, int, list[str | None]]]:
-    read_cell = _cell_reader(book)
+def _rows(book: ZipFile, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
+    sheets = {each.get("name"): each for each in _part(book, "workbook.xml").iterfind("*/{*}sheet")}
     parts = {link.get("Id"): link.get("Target") for link in _part(book, "_rels/workbook.xml.rels")}
-    for sheet in _part(book, "workbook.xml").iterfind("{*}sheets/{*}sheet"):
-        link = next(value for name, value in sheet.items() if name.endswith("}id"))
-        number = 0
-        with book.open(str(PurePosixPath("/xl", parts[link]))[1:]) as content:
-            for _, row in iterparse(content):
-                if row.tag.endswith("}row"):
-                    number = int(row.get("r", number + 1))
-                    cells = []
-                    for cell in row.iterfind("{*}c"):
-                        cells += [None] * (_column_index(cell) - len(cells)) + [read_cell(cell)]
-                    yield sheet.get("name"), number, cells
-                    row.clear()
+    [link] = (value for name, value in sheets[sheet].items() if name.endswith("}id"))
+    read_cell, number = _cell_reader(book), 0
+    with book.open(str(PurePosixPath("/xl", parts[link]))[1:]) as content:
+        for _, row in iterparse(content):
+            if row.tag.endswith("}row"):
+                number = int(row.get("r", number + 1))
+                cells = []
+                for cell in row.iterfind("{*}c"):
+                    cells += [None] * (_column_index(cell) - len(cells)) + [read_cell(cell)]
+                yield number, cells
+                row.clear()
 
 
 def _cell_reader(book: ZipFile) -> Callable[[Element], str | None]:
@@ -75,8 +55,8 @@ def _cell_reader(book: ZipFile) -> Callable[[Element], str | None]:
     date_styles = _date_styles(_part(book, "styles.xml"))
     settings = _part(book, "workbook.xml").find("{*}workbookPr")
     from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-    last_day = (datetime.max - day_zero).days
+    day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+    last_day = (date.max - day_zero).days
 
     def read(cell: Element) -> str | None:
         kind, value = cell.get("t", "n"), cell.findtext("{*}v")
@@ -84,10 +64,14 @@ def _cell_reader(book: ZipFile) -> Callable[[Element], str | None]:
             return "".join(map(_rich_text, cell.iterfind("{*}is")))
         if kind == "s" and value:
             return strings[int(value)]
-        if kind == "n" and value and cell.get("s") in date_styles and 0 <= float(value) < last_day:
-            moment = day_zero + timedelta(seconds=int(float(value) * 86_400 + 0.5))
-            return str(moment.date() if moment.time() == time.min else moment)
-        return value
+        if kind == "d" and value:
+            return value.partition("T")[0]
+        if kind != "n" or not value:
+            return value
+        number = Decimal(value)
+        if cell.get("s") in date_styles and 0 <= int(number) <= last_day:
+            return str(day_zero + timedelta(days=int(number)))
+        return str(int(number)) if number == int(number) else value
 
     return read
 

@@ -1,5 +1,6 @@
 """Folders and small files on any file system that the session's Hadoop settings can reach."""
 
+import os
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # The Hadoop file systems that a Python task can reach, and their schemes in pyarrow.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+# The file systems on which giving a file a name fails if another writer has just taken it.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "viewfs", "abfs", "abfss")
 # A copying task takes about this much, with opening a file counted as some megabytes.
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_OPEN = 4 * 2**20
@@ -24,17 +27,31 @@ class Folder:
         self.system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self.system.makeQualified(given)
         self.location: str = self.path.toString()
+        self.refuses_taken_names = self.location.partition(":")[0] in _EXCLUSIVE_SCHEMES
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self.system.exists(self._child(name))
 
-    def file_names(self) -> list[str]:
-        """Names of the files directly in the folder; none if the folder does not exist."""
-        if not self.system.exists(self.path):
-            return []
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file directly in the folder; none if the folder does not exist."""
+        if self.location.startswith("file:"):
+            # Hadoop would hide the files that are named like its own checksums.
+            system, path = fs.FileSystem.from_uri(self.arrow_uri())
+            found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            return {entry.base_name: entry.size for entry in found if entry.is_file}
+        entries = self.system.listStatus(self.path) if self.system.exists(self.path) else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def folder_names(self) -> list[str]:
+        """Names of the folders directly in the folder."""
         entries = self.system.listStatus(self.path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def extent(self) -> tuple[int, int]:
+        """The number of files and of bytes at any depth."""
+        summary = self.system.getContentSummary(self.path)
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -52,12 +69,19 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self.system.rename(draft, self._child(name)):
+        if self.location.startswith("file:"):
+            # A local rename would overwrite; a link does not.
+            try:
+                os.link(draft.toUri().getPath(), self._child(name).toUri().getPath())
+            finally:
+                self.system.delete(draft, False)
+        elif self.holds(name) or not self.system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
     def copy_files(self, target: "Folder") -> None:
         """Copy the folder's files to ``target``: in tasks if they can reach both, or else here."""
-        names, uris = self.file_names(), (self.arrow_uri(), target.arrow_uri())
+        sizes, uris = self.file_sizes(), (self.arrow_uri(), target.arrow_uri())
+        names = list(sizes)
 
         def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (from_system, from_folder), (to_system, to_folder) = map(fs.FileSystem.from_uri, uris)
@@ -71,7 +95,7 @@ class Folder:
                 yield batch
 
         if names and all(uris):
-            size = self.system.getContentSummary(self.path).getLength()
+            size = sum(sizes.values())
             tasks = min(len(names), (size + len(names) * _BYTES_PER_OPEN) // _BYTES_PER_TASK + 1)
             files = self._spark.createDataFrame(pa.table({"name": names})).repartition(tasks)
             files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()

@@ -4,6 +4,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from nightledger.storage.files import Folder
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_root = threading.Lock()
+_released: ContextVar["Workspace | None"] = ContextVar("released_scratch", default=None)
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
@@ -27,6 +29,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark the true size of the rows, so that it broadcasts
     them in a join when they are under its threshold and shuffles them when they are not.
     """
+    if work := _released.get():
+        return work.store(rows)
     return _stored(rows, scratch_location(rows.sparkSession, "rows"))
 
 
@@ -35,16 +39,36 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = Folder(spark, scratch_location(spark, "work"))
+        self._root = scratch_location(spark, "work")
+        self._used = False
 
     def location(self) -> str:
         """A new, unused location inside the workspace."""
-        return f"{self._folder.location}/{uuid4().hex}"
+        self._used = True
+        return f"{self._root}/{uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but the table goes away with the workspace."""
         return _stored(rows, self.location())
 
+    def remove(self) -> None:
+        """Remove the folder that this workspace has made, with its tables."""
+        if self._used:
+            folder = Folder(self.spark, self._root)
+            folder.system.delete(folder.path, True)
+
+
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all that :func:`materialize` has stored inside it."""
+    work = Workspace(spark)
+    token = _released.set(work)
+    try:
+        yield
+    finally:
+        _released.reset(token)
+        work.remove()
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
@@ -60,7 +84,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield work
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
-        work._folder.system.delete(work._folder.path, True)
+        work.remove()
 
 
 def _stored(rows: DataFrame, location: str) -> DataFrame:

@@ -5,20 +5,19 @@ warehouse holds at that moment.
 """
 
 from datetime import timedelta
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.fraud import rules
 from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, probing_hits, two_city_hits
-from nightledger.functions.times import time_cell
-from nightledger.histories.lookups import Holders, terminal_cities
-from nightledger.operators.relational import union_all
+from nightledger.functions.times import day_of, interval
+from nightledger.histories.lookups import terminal_cities
 from nightledger.operators.temporal import near
 from nightledger.storage.scratch import materialize
+from nightledger.storage.tables import partitions_of
 from nightledger.storage.warehouse import Snapshot, Transaction, Warehouse
-from nightledger.streaming.commits import journal, start_stream
+from nightledger.streaming.commits import journal, journaled, start_stream
 
 DOCUMENT_ALERTS = "alerts_documents"
 TWO_CITY_ALERTS = "alerts_two_cities"
@@ -31,21 +30,8 @@ def start_document_alerts(
     """Append one alert per transaction, client and rule for bad passports and ended contracts."""
 
     def step(change: Transaction, batch: DataFrame, _: Snapshot) -> None:
-        holders = Holders.of(change).distinct(
-            account=["valid_to"], client=["passport_num", "passport_valid_to"]
-        )
-        breaches = {
-            rules.INVALID_PASSPORT: rules.with_invalid_passport(
-                batch, holders, change["fct_passport_blacklist"]
-            ),
-            rules.EXPIRED_CONTRACT: rules.with_expired_contract(batch, holders),
-        }
-        alerts = union_all(
-            hits.selectExpr(
-                "trans_id", f"'{rule}' AS event_type", "client_id", "trans_date AS event_dt"
-            )
-            for rule, hits in breaches.items()
-        )
+        hits = rules.document_breaches(change, batch)
+        alerts = hits.selectExpr("trans_id", "event_type", "client_id", "trans_date AS event_dt")
         change.append(DOCUMENT_ALERTS, alerts.distinct())
 
     arrivals = transactions.select("trans_id", "trans_date", "card_num")
@@ -62,9 +48,9 @@ def start_two_city_alerts(
 
     def step(change: Transaction, batch: DataFrame, _: Snapshot) -> None:
         nearby = _with_neighbours(change, TWO_CITY_ALERTS, batch, limits.city_gap, reach=1)
-        hits = two_city_hits(nearby, terminal_cities(change), limits)
+        hits = two_city_hits(nearby, terminal_cities(change, nearby), limits)
         alerts = hits.select("trans_id", "card_num", "trans_date")
-        change.append_new(TWO_CITY_ALERTS, alerts, ["trans_id"])
+        change.append_new(TWO_CITY_ALERTS, _by_day(alerts), ["trans_id"])
 
     arrivals = transactions.select("trans_id", "card_num", "trans_date", "terminal")
     return start_stream(arrivals, warehouse, TWO_CITY_ALERTS, step, every)
@@ -87,7 +73,10 @@ def start_probing_alerts(
             .where(affected)
             .select("trans_id", "card_num", "trans_date", "first_reject_dt")
         )
-        change.merge(PROBING_ALERTS, nearby.where(affected).select("trans_id"), lambda _: alerts)
+        judged = nearby.where(affected)
+        days = partitions_of(judged, day_of("trans_date"))
+        standing = change.read(PROBING_ALERTS, days).join(judged, "trans_id", "anti")
+        change.append(PROBING_ALERTS, _by_day(standing.unionByName(alerts)), days)
 
     arrivals = transactions.select("trans_id", "card_num", "trans_date", "oper_result")
     return start_stream(arrivals, warehouse, PROBING_ALERTS, step, every)
@@ -100,17 +89,20 @@ def _with_neighbours(
 
     ``spans_away`` is a row's distance from the batch, ``reach`` at most.
     """
-    carded = batch.where("card_num IS NOT NULL")
-    stamped = carded.selectExpr("*", f"{time_cell('trans_date', 1)} AS second")
-    fresh, earlier = journal(change, name, stamped)
-    arrivals = fresh.selectExpr("* EXCEPT (second)", "0 AS spans_away")
+    fresh = journal(change, name, _by_day(batch.where("card_num IS NOT NULL")))
+    arrivals = fresh.selectExpr("*", "0 AS spans_away")
+    margin = interval((reach + 1) * (span + timedelta(seconds=1)))
+    first, last = (f"date(trans_date {sign} {margin})" for sign in "-+")
+    days = fresh.selectExpr(f"explode(sequence({first}, {last})) AS day")
+    earlier = journaled(change, name, partitions_of(days, day_of("day")))
     if earlier is None:
         return arrivals
-
-    # Bounds on the plain number let the scan skip the journal's files from other times.
-    first, last = fresh.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
-    margin = (reach + 1) * ceil(span.total_seconds())
-    candidates = earlier.where(f"second BETWEEN {first - margin} AND {last + margin}")
     marks = fresh.select("card_num", "trans_date")
-    neighbours = near(candidates, marks, "card_num", "trans_date", span, reach)
-    return arrivals.unionByName(materialize(neighbours.drop("second")))
+    neighbours = near(earlier, marks, "card_num", "trans_date", span, reach)
+    return arrivals.unionByName(materialize(neighbours))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """The rows gathered by day, so that a batch writes a few files a day and not one per task."""
+    dated = rows.selectExpr("*", "date(trans_date) AS _day")
+    return dated.hint("rebalance", "_day").drop("_day")

@@ -2,8 +2,8 @@
 
 A batch's tables and its number are committed together, so a batch that Spark repeats after a
 restart is recognised and skipped. No row is ever too late: instead of keyed state behind an
-event-time watermark, a stream keeps a *journal* table of what it has received, and each batch
-works out again only the results that its rows can affect.
+event-time watermark, a stream keeps a *journal* table of what it has received, partitioned by
+day, and each batch works out again only the results that its rows can affect.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.storage.tables import Partitions
 from nightledger.storage.warehouse import Snapshot, Transaction, Warehouse
 
 BatchStep = Callable[[Transaction, DataFrame, Snapshot], None]
@@ -43,8 +44,12 @@ def start_stream(
     )
 
 
-def journal(change: Transaction, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Add a batch to ``journal_<name>``. Return it as written, and the earlier batches if any."""
+def journal(change: Transaction, name: str, rows: DataFrame) -> DataFrame:
+    """Add a batch to ``journal_<name>``, and return it as written."""
+    return change.append(f"journal_{name}", rows)
+
+
+def journaled(change: Transaction, name: str, days: Partitions) -> DataFrame | None:
+    """The rows of some ``days`` that earlier batches added to the journal, if it has any rows."""
     table = f"journal_{name}"
-    earlier = change[table] if table in change.tables else None
-    return change.append(table, rows), earlier
+    return change.base.read(table, days) if table in change.base.tables else None

@@ -1,17 +1,20 @@
 """Loads that keep a table current as rows arrive, in any order and any split into batches.
 
-The keys of a batch are computed afresh by the nightly operators, from the table as the stream
-found it and all that was received for those keys. So a drained stream equals the nightly load.
-A stream must be the only writer of its table.
+A batch whose rows are all later than those before it is applied like a nightly load. Any other
+batch goes back to the newest commit that holds only earlier rows, and works its keys out again from
+that commit and the journal's rows since. So a drained stream equals the nightly load, and a batch
+reads only the days of the journal that it reaches back to. A stream must be the only writer of its
+table.
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.functions.times import timestamp
+from nightledger.functions.times import days_from, months_from, timestamp
 from nightledger.inbox.parsing import (
     BLACKLIST_FILES,
     TERMINAL_FILES,
@@ -20,19 +23,35 @@ from nightledger.inbox.parsing import (
     good_rows,
 )
 from nightledger.operators import scd2
-from nightledger.operators.relational import with_keys
-from nightledger.plans.loads import updated_blacklist, updated_terminals, upserted_transactions
+from nightledger.operators.relational import with_keys, without_keys
+from nightledger.plans import writes
+from nightledger.plans.loads import terminal_versions, updated_blacklist, upserted_transactions
 from nightledger.plans.staging import Batches, Delivery, quarantine, record_refusals
-from nightledger.schemas import TERMINALS, Dimension
+from nightledger.schemas import CHANGE_TIME, TERMINALS, Dimension
 from nightledger.session import in_parallel
 from nightledger.sources.bank import changed_since
 from nightledger.storage.warehouse import Snapshot, Transaction, Warehouse
-from nightledger.streaming.commits import journal, start_stream
+from nightledger.streaming.commits import journal, journaled, start_stream
 
 # The note that lists the snapshot dates received so far.
 _SNAPSHOT_DATES = "stream_terminals_dates"
+# A batch that is earlier than this many commits goes back to the stream's start.
+_COMMITS_REMEMBERED = 256
 
-_FileStep = Callable[[Transaction, Batches, DataFrame | None, Snapshot], None]
+
+class _Rewind(NamedTuple):
+    """A ``base`` that holds just the rows from before ``since``, and the ``earlier`` arrivals."""
+
+    base: Snapshot
+    since: datetime
+    earlier: DataFrame
+
+    def received(self, fresh: DataFrame, key: str) -> DataFrame:
+        """A batch's rows, and those of the same keys that the base lacks."""
+        return fresh.unionByName(with_keys(self.earlier, fresh.select(key)))
+
+
+_FileStep = Callable[[Transaction, Batches, _Rewind | None], None]
 
 
 def start_transactions(
@@ -60,20 +79,24 @@ def start_bank_changes(
     warehouse: Warehouse, changes: DataFrame, dimension: Dimension, every: str | None = None
 ) -> StreamingQuery:
     """Apply a stream of source rows to a history; a late change takes its place by its time."""
+    feed, time = dimension.feed, CHANGE_TIME
 
     def step(change: Transaction, batch: DataFrame, start: Snapshot) -> None:
-        counted = changed_since(batch, start.watermarks[dimension.feed])
-        fresh, earlier = journal(change, dimension.feed, counted)
-        newest = fresh.selectExpr(f"max({scd2.CHANGE_TIME})").first()[0]
+        fresh = journal(change, feed, changed_since(batch, start.watermarks[feed]))
+        oldest, newest = fresh.selectExpr(f"min({time})", f"max({time})").first()
         if newest is None:
             return
-        keys = fresh.select(dimension.key)
-        stored = with_keys(start[dimension.table], keys)
-        versions = scd2.apply_changes(stored, _received(fresh, earlier, dimension.key), dimension)
-        change.merge(dimension.table, keys, lambda _: versions)
-        change.advance(dimension.feed, newest)
+        if rewind := _rewind(warehouse, change, feed, time, oldest, newest):
+            keys = fresh.select(dimension.key)
+            stored = with_keys(rewind.base[dimension.table], keys)
+            history = scd2.apply_changes(stored, rewind.received(fresh, dimension.key), dimension)
+            _replace_versions(change, dimension, history, keys, oldest)
+        else:
+            added = scd2.change_versions(change[dimension.table], fresh, dimension)
+            writes.add_versions(change, dimension, added)
+        change.advance(feed, newest)
 
-    return start_stream(changes, warehouse, dimension.feed, step, every)
+    return start_stream(changes, warehouse, feed, step, every)
 
 
 def _start_files(
@@ -81,69 +104,104 @@ def _start_files(
 ) -> StreamingQuery:
     """Parse, journal and quarantine each batch, and ``apply`` its accepted rows."""
 
+    def load(change: Transaction, fresh: Batches) -> None:
+        rewind = _rewind(warehouse, change, feed.name, "file_date", fresh.dates[0], fresh.dates[-1])
+        apply(change, fresh, rewind and rewind._replace(earlier=good_rows(rewind.earlier)))
+        change.advance(feed.name, fresh.dates[-1])
+
     def step(change: Transaction, batch: DataFrame, start: Snapshot) -> None:
         watermark = start.watermarks[feed.name]
-        parsed, earlier = journal(change, feed.name, feed.parse(batch))
-        delivery = Delivery.of(feed, parsed)
+        delivery = Delivery.of(feed, journal(change, feed.name, feed.parse(batch)))
         fresh = delivery.batches.after(watermark) if feed.guarded else delivery.batches
-        if earlier is not None:
-            accepted = f"file_date > {timestamp(watermark)}" if feed.guarded else "true"
-            earlier = good_rows(earlier).where(accepted)
         steps = [
             lambda: quarantine(change, delivery),
             lambda: record_refusals(change, delivery, watermark),
         ]
         if fresh.dates:
-            steps.append(lambda: apply(change, fresh, earlier, start))
-            change.advance(feed.name, fresh.dates[-1])
+            steps.append(lambda: load(change, fresh))
         in_parallel(change.spark, steps)
 
     return start_stream(rows, warehouse, feed.name, step, every)
 
 
-def _upsert_transactions(
-    change: Transaction, fresh: Batches, earlier: DataFrame | None, start: Snapshot
-) -> None:
-    table, key = "fct_transactions", "trans_id"
-    rows = upserted_transactions(start[table], _received(fresh.rows, earlier, key))
-    change.merge(table, fresh.rows.select(key), lambda _: rows)
+def _rewind(
+    warehouse: Warehouse,
+    change: Transaction,
+    feed: str,
+    time: str,
+    oldest: datetime,
+    newest: datetime,
+) -> _Rewind | None:
+    """How far back a batch with ``time`` from ``oldest`` to ``newest`` must go, if at all.
 
+    A note lists the commits that one can go back to: those whose rows, up to ``newest``, all lie
+    before the rows that came afterwards, from ``since`` on.
+    """
+    topic, first = f"stream_{feed}_commits", oldest.isoformat()
+    note = change.notes.get(topic, {"newest": "", "commits": []})
+    latest = {"version": change.version, "newest": note["newest"], "since": first}
+    start, *later = (
+        commit | {"since": min(commit["since"], first)}
+        for commit in (*note["commits"], latest)
+        if commit["newest"] < first
+    )
+    commits = [start, *later[-_COMMITS_REMEMBERED:]]
+    change.notes[topic] = {"newest": max(note["newest"], newest.isoformat()), "commits": commits}
+    if commits[-1]["version"] == change.version:
+        return None
+    since = datetime.fromisoformat(commits[-1]["since"])
+    earlier = journaled(change, feed, days_from(since)).where(f"{time} >= {timestamp(since)}")
+    return _Rewind(warehouse.snapshot(commits[-1]["version"]), since, earlier)
+
+
+def _upsert_transactions(change: Transaction, fresh: Batches, rewind: _Rewind | None) -> None:
+    found = writes.find_transactions(change, fresh.rows)
+    if rewind:
+        stored = writes.find_transactions(rewind.base, fresh.rows)
+        rows = upserted_transactions(stored, rewind.received(fresh.rows, "trans_id"))
+    else:
+        rows = upserted_transactions(found, fresh.rows)
+    writes.upsert_transactions(change, rows, found)
 
-def _upsert_blacklist(
-    change: Transaction, fresh: Batches, earlier: DataFrame | None, start: Snapshot
-) -> None:
+
+def _upsert_blacklist(change: Transaction, fresh: Batches, rewind: _Rewind | None) -> None:
     table, key = "fct_passport_blacklist", "passport_num"
+    if not rewind:
+        change.replace(table, updated_blacklist(change[table], fresh.rows))
+        return
     keys = fresh.rows.select(key)
-    rows = updated_blacklist(with_keys(start[table], keys), _received(fresh.rows, earlier, key))
-    change.merge(table, keys, lambda _: rows)
-
+    rows = updated_blacklist(with_keys(rewind.base[table], keys), rewind.received(fresh.rows, key))
+    change.replace(table, without_keys(change[table], keys).unionByName(rows))
 
-def _apply_snapshots(
-    change: Transaction, fresh: Batches, earlier: DataFrame | None, start: Snapshot
-) -> None:
-    """Redo no more than the batch's dates call for.
 
-    Dates after all earlier ones extend the history as it is. More rows for known dates affect only
-    their own terminals. A new date in the past can delete any terminal, so all are redone.
-    """
+def _apply_snapshots(change: Transaction, fresh: Batches, rewind: _Rewind | None) -> None:
+    """More rows for known dates affect only their terminals; a new past date can delete any."""
     table, key = TERMINALS.table, TERMINALS.key
     known = [datetime.fromisoformat(date) for date in change.notes.get(_SNAPSHOT_DATES, [])]
     dates = sorted({*known, *fresh.dates})
-    if not known or fresh.dates[0] > known[-1]:
-        change.replace(table, updated_terminals(change[table], fresh))
-    elif dates == known:
-        keys = fresh.rows.select(key)
-        listings = Batches(_received(fresh.rows, earlier, key), dates)
-        versions = updated_terminals(with_keys(start[table], keys), listings)
-        change.merge(table, keys, lambda _: versions)
-    else:
-        listings = Batches(fresh.rows.unionByName(earlier), dates)
-        change.replace(table, updated_terminals(start[table], listings))
     change.notes[_SNAPSHOT_DATES] = [date.isoformat() for date in dates]
-
-
-def _received(fresh: DataFrame, earlier: DataFrame | None, key: str) -> DataFrame:
-    """The batch's rows, and the earlier rows of the same keys."""
-    if earlier is None:
-        return fresh
-    return fresh.unionByName(with_keys(earlier, fresh.select(key)))
+    if not rewind:
+        writes.add_versions(change, TERMINALS, terminal_versions(change[table], fresh))
+        return
+    keys, stored, rows = None, rewind.base[table], fresh.rows.unionByName(rewind.earlier)
+    if dates == known:
+        keys = fresh.rows.select(key)
+        stored, rows = with_keys(stored, keys), rewind.received(fresh.rows, key)
+    listings = Batches(rows, [date for date in dates if date >= rewind.since])
+    history = scd2.add_versions(stored, terminal_versions(stored, listings), TERMINALS)
+    _replace_versions(change, TERMINALS, history, keys, fresh.dates[0])
+
+
+def _replace_versions(
+    change: Transaction,
+    dimension: Dimension,
+    history: DataFrame,
+    keys: DataFrame | None,
+    oldest: datetime,
+) -> None:
+    """Store the ``history`` of some ``keys``, or of all, that changes from ``oldest`` on made."""
+    months = months_from(oldest - timedelta(seconds=1))
+    rows = history.where(change.tables[dimension.table].within(months))
+    if keys is not None:
+        rows = without_keys(change.read(dimension.table, months), keys).unionByName(rows)
+    change.append(dimension.table, rows, months)

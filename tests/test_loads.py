@@ -8,7 +8,7 @@ from nightledger.duckdb_sql import expand, statement
 from nightledger.functions.times import NO_END, SINCE_EVER
 from nightledger.histories.audits import broken_keys
 from nightledger.operators import scd2
-from nightledger.plans import loads, nightly
+from nightledger.plans import loads, nightly, queries
 from nightledger.plans.recovery import DrillStopError, StoppingWarehouse
 from nightledger.plans.trial import empty_trial, trial_copy
 from nightledger.schemas import ACCOUNTS, BANK_DIMENSIONS, CARDS, TARGET_SCHEMAS
@@ -18,12 +18,14 @@ from tests import day_by_day
 from tests.odd_tables import odd_tables
 from tests.support import (
     ALWAYS,
+    NOON,
     SECOND,
     assert_matches_sql,
     assert_same_rows,
     duck,
     frame,
     march,
+    transaction,
     write_tables,
 )
 
@@ -106,7 +108,7 @@ def test_a_stopped_run_shows_nothing_half_done_and_restarts(spark, first_run, in
 
     warehouse = Warehouse(spark, location)
     start, stopped = warehouse.snapshot(0), warehouse.snapshot()
-    assert list(Path(location.removeprefix("file:")).glob("fct_transactions/*/*.parquet"))
+    assert list(Path(location.removeprefix("file:")).glob("fct_transactions/*/*/*.parquet"))
     for name in ("fct_transactions", "rep_fraud", *(each.table for each in BANK_DIMENSIONS)):
         assert stopped.tables[name] == start.tables[name]
     assert stopped.watermarks == start.watermarks | {"terminals": march(10)}
@@ -159,3 +161,42 @@ def test_a_key_vanishes_once_and_returns(spark):
             ("c", None, march(7), NO_END, "N"),
         ],
     )
+
+
+def test_the_sample_snapshots_load_as_they_would_day_by_day(spark, sample_dir):
+    history, snapshots, watermarks = (
+        duck(sample_dir).execute(expand(f"FROM {source}")).fetchall()
+        for source in ("dim_terminals_hist", "$stage_terminals", "$feed_watermarks")
+    )
+    expected = day_by_day.apply_snapshots(history, snapshots, dict(watermarks)["terminals"])
+    assert_same_rows(queries.load_terminals(spark, sample_dir), expected)
+
+
+def test_a_deleted_terminal_copies_the_latest_of_its_open_versions(spark, tmp_path):
+    def listing(day, row, terminal, city):
+        return (f"terminals_0{day}032024.xlsx", "terminals", row, [terminal, "POS", city])
+
+    later = (march(3) - NOON) // SECOND
+    data_dir = write_tables(
+        tmp_path,
+        dim_terminals_hist=[
+            ("t", "POS", "Old", None, *ALWAYS),
+            ("t", "POS", "New", None, NOON, NO_END, "N"),
+            ("u", "POS", "New", None, *ALWAYS),
+        ],
+        inbox_sheet_rows=[
+            listing(1, 2, "t", "Old"),
+            listing(1, 3, "u", "New"),
+            listing(2, 2, "u", "New"),
+        ],
+        fct_transactions=[transaction(name, later, terminal=name) for name in "tu"],
+        dim_cards_hist=[("c", "a", *ALWAYS)],
+        dim_accounts_hist=[("a", None, 1, *ALWAYS)],
+        dim_clients_hist=[(1, "L", "F", None, None, "p", None, None, *ALWAYS)],
+    )
+    warehouse, tables = trial_copy(spark, data_dir), TableFolder(spark, data_dir)
+    nightly.run_nightly(warehouse, tables, tables, march(15))
+    history = warehouse["dim_terminals_hist"]
+    deleted = ("t", "POS", "New", None, march(2), NO_END, "Y")
+    assert deleted in assert_matches_sql(history, data_dir, statement("load_terminals"))
+    assert warehouse["rep_fraud"].isEmpty()

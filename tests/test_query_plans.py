@@ -6,12 +6,14 @@ import pytest
 
 from nightledger.fraud import patterns, rules
 from nightledger.fraud import queries as fraud
+from nightledger.functions.times import timestamp
 from nightledger.histories import queries as histories
-from nightledger.histories.lookups import terminal_cities
+from nightledger.histories.lookups import Holders, terminal_cities
 from nightledger.inbox import queries as inbox
 from nightledger.operators.relational import aggregate, join_null_safe
+from nightledger.operators.temporal import Versions
 from nightledger.sources.tables import TableFolder
-from tests.support import march
+from tests.support import ALWAYS, march, write_tables
 
 
 @pytest.fixture
@@ -57,6 +59,51 @@ def test_both_behaviour_rules_share_one_shuffle_and_one_sort(spark, sample_dir,
     assert len(re.findall(r"^\(\d+\) Sort", text, re.MULTILINE)) == 1
 
 
+def test_the_report_looks_up_holders_once(spark, sample_dir, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = plan(rules.fraud_events(TableFolder(session, sample_dir)))
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", text)
+    assert len(scanned) == len(set(scanned)) == 6
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) <= 16
+
+
+def test_a_crowded_key_adds_no_shuffle_and_no_window(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    time = f"{timestamp(march(1))} + make_dt_interval(0, 0, int(id))"
+    history = session.range(1000).selectExpr(
+        "IF(id < 600, 0, id) AS key", f"{time} AS effective_from", f"{time} AS effective_to"
+    )
+    versions = Versions.covering(history, "key")
+    events = session.range(1000).selectExpr("id % 700 AS key", f"{time} AS time")
+    text = plan(versions.attach(events, "time", "left"))
+    assert versions.crowded is not None and "Window" not in text
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 2
+
+
+def test_a_hot_card_is_split_along_its_whole_chain_without_adaptive_execution(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    data_dir = write_tables(
+        tmp_path,
+        dim_cards_hist=[("hot", "a", *ALWAYS)],
+        dim_accounts_hist=[("a", None, 1, *ALWAYS)],
+        dim_clients_hist=[(1, "L", "F", None, None, "p", None, None, *ALWAYS)],
+    )
+    rows = session.range(120_000).selectExpr(
+        "element_at(array('hot', NULL, string(id)), int(id % 3) + 1) AS card_num",
+        f"{timestamp(march(1))} + make_dt_interval(0, 0, int(id)) AS trans_date",
+    )
+    holders = Holders.of(TableFolder(session, data_dir), rows)
+    for versions in (holders.cards, holders.accounts, holders.clients):
+        rows = versions.attach(rows, "trans_date", "left")
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(count for _, count in tasks.collect()) < 40_000
+    assert rows.where("passport_num = 'p'").count() == 40_000
+
+
 def test_the_watermark_reaches_the_scan(spark, sample_dir, plan):
     extract = TableFolder(spark, sample_dir).extract("bank_cards", march(1))
     assert "PushedFilters: [Or(GreaterThan(update_dt" in plan(extract)

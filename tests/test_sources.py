@@ -1,10 +1,8 @@
 """Real day files, workbooks and the bank's database options. All content is made up."""
 
 from pathlib import Path
-from zipfile import ZipFile
 
 import pytest
-from pyspark.errors import PythonException
 
 from nightledger.cli import main
 from nightledger.functions.times import SINCE_EVER
@@ -14,18 +12,9 @@ from nightledger.plans.trial import empty_trial
 from nightledger.sources.bank import JdbcBank
 from nightledger.sources.day_files import FolderInbox
 from nightledger.storage.warehouse import Warehouse
+from tests.day_files import text_rows, write_workbook
 from tests.support import assert_same_rows, duck, march, write_tables
 
-NAMESPACES = (
-    'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-)
-STYLES = """
-    <numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>
-             <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>
-    <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
-"""
-
 
 @pytest.fixture
 def folder(tmp_path):
@@ -34,24 +23,6 @@ def folder(tmp_path):
     return path
 
 
-def write_workbook(path, sheet, rows, shared=""):
-    parts = {
-        "workbook.xml": f'<sheets><sheet name="{sheet}" sheetId="1" r:id="r7"/></sheets>',
-        "_rels/workbook.xml.rels": '<Relationship Id="r7" Target="worksheets/one.xml"/>',
-        "worksheets/one.xml": f"<sheetData>{rows}</sheetData>",
-        "sharedStrings.xml": shared,
-        "styles.xml": STYLES,
-    }
-    with ZipFile(path, "w") as book:
-        for name, content in parts.items():
-            book.writestr(f"xl/{name}", f"<part {NAMESPACES}>{content}</part>")
-
-
-def text_rows(*rows):
-    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
-    return "".join(f"<row>{''.join(map(cell.format, row))}</row>" for row in rows)
-
-
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
@@ -64,14 +35,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
         (folder / name).write_bytes(end.join(lines).encode("utf-8-sig"))
     (folder / "notes.txt").write_text("not a day file")
     assert_same_rows(
-        FolderInbox(session, str(folder)).feed_rows("transactions"),
+        FolderInbox(session, str(folder)).open_feed("transactions").rows,
         [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)],
     )
 
 
 def test_title_rows_are_left_out(spark, folder):
     (folder / "transactions_01032024.txt").write_text("title\nheader\nline\n")
-    lines = FolderInbox(spark, str(folder), title_rows=1).feed_rows("transactions")
+    lines = FolderInbox(spark, str(folder), title_rows=1).open_feed("transactions").rows
     assert_same_rows(lines.drop("file_name"), [(1, "header"), (2, "line")])
 
 
@@ -84,7 +55,7 @@ def test_every_file_is_archived_unchanged(spark, folder, tmp_path):
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     inbox = FolderInbox(spark, str(folder))
-    ingest(empty_trial(spark), inbox, TRANSACTION_FILES, str(tmp_path / "архив"))
+    ingest(empty_trial(spark), inbox, [TRANSACTION_FILES], str(tmp_path / "архив"))
     [copy] = (tmp_path / "архив").iterdir()
     for place in (folder, copy):
         assert {file.name: file.read_bytes() for file in place.iterdir()} == contents
@@ -100,30 +71,37 @@ def test_archiving_to_a_file_system_that_only_hadoop_knows(spark, folder, tmp_pa
 
 def test_an_empty_folder_gives_no_rows(spark, folder, tmp_path):
     inbox, warehouse = FolderInbox(spark, str(folder)), empty_trial(spark)
-    assert all(ingest(warehouse, inbox, feed, str(tmp_path)).isEmpty() for feed in FILE_FEEDS)
+    assert all(rows.isEmpty() for rows in ingest(warehouse, inbox, FILE_FEEDS, str(tmp_path)))
 
 
 def test_workbook_cells_become_text_by_position(spark, folder):
     rows = """
         <row r="2"><c r="A2" s="1"><v>45352</v></c><c r="B2" t="s"><v>1</v></c></row>
         <row r="5"><c r="B5" s="2"><v>45352.5</v></c><c r="D5" s="3"><v>7</v></c><c r="E5"/></row>
-        <row><c t="str"><f>A1</f><v> as is </v></c></row>
+        <row><c t="str"><f>A1</f><v> as is </v></c><c><v>4.5E9</v></c><c><v>12.0</v></c></row>
     """
     shared = "<si><t>unused</t></si><si><r><t>Ом</t></r><r><t>ск</t></r><rPh><t>hint</t></rPh></si>"
-    write_workbook(folder / "passport_01032024.xlsx", "any name", rows, shared)
+    write_workbook(folder / "passport_01032024.xlsx", "blacklist", rows, shared)
     (folder / "passport_undated.xlsx").write_text("misnamed, so never opened")
-    read = FolderInbox(spark, str(folder)).feed_rows("passport").orderBy("row_no").collect()
-    assert [tuple(row[1:]) for row in read] == [
-        ("any name", 2, ["2024-03-01", "Омск"]),
-        ("any name", 5, [None, "2024-03-01 12:00:00", None, "7", None]),
-        ("any name", 6, [" as is "]),
+    read = FolderInbox(spark, str(folder)).open_feed("passport").rows.orderBy("row_no").collect()
+    assert [(row.row_no, row.cells) for row in read] == [
+        (2, ["2024-03-01", "Омск"]),
+        (5, [None, "2024-03-01", None, "7", None]),
+        (6, [" as is ", "4500000000", "12"]),
     ]
 
 
-def test_an_unreadable_workbook_is_named_in_the_error(spark, folder):
-    (folder / "terminals_01032024.xlsx").write_text("not a workbook")
-    with pytest.raises(PythonException, match="terminals_01032024.xlsx is not a readable"):
-        FolderInbox(spark, str(folder)).feed_rows("terminals").collect()
+def test_a_damaged_workbook_or_one_without_its_sheet_is_unreadable(spark, folder):
+    rows = text_rows(["date"], ["2024-03-01", "listed"])
+    for name, sheet in (("cut", "blacklist"), ("altered", "blacklist"), ("other", "Blacklist")):
+        write_workbook(folder / f"passport_{name}_01032024.xlsx", sheet, rows)
+    # The damage is made up for the test.
+    cut, altered = (folder / f"passport_{name}_01032024.xlsx" for name in ("cut", "altered"))
+    cut.write_bytes(cut.read_bytes()[:-200])
+    altered.write_bytes(altered.read_bytes().replace(b"listed", b"lasted"))
+    opened = FolderInbox(spark, str(folder)).open_feed("passport")
+    assert opened.rows.isEmpty()
+    assert [row.status for row in opened.files.collect()] == ["unreadable"] * 3
 
 
 def test_the_database_is_asked_only_for_changed_rows(spark, odd_dir):
@@ -163,7 +141,10 @@ def test_a_night_from_the_command_line(spark, folder, tmp_path, capsys):
     sources = ["--inbox", str(folder), "--bank-tables", bank]
     main(["nightly", location, *sources, "--archive", archive, "--time", "2024-03-02"])
     main(["report", location, "--time", "2024-03-03"])
-    main(["compact", location, "rep_fraud", "quarantine"])
+    main(["backfill", location, *sources[:2], "--time", "2024-03-04"])
+    main(["compact", location, "rep_fraud", "inbox_ledger", "fct_transactions"])
+    dated = ["--time", "2024-03-05", "--output", str(tmp_path / "dated")]
+    main(["query", location, "fraud_two_cities", *dated])
     main(["status", location])
     main(["query", location, "fraud_top_passports", "--output", str(tmp_path / "top")])
 
@@ -174,4 +155,5 @@ def test_a_night_from_the_command_line(spark, folder, tmp_path, capsys):
     assert_same_rows(warehouse["quarantine"].select("row_no", "reason"), [(4, "bad_date")])
     assert len(list(Path(archive).glob("*/*"))) == 3
     assert_same_rows(spark.read.parquet(str(tmp_path / "top")), [(1, "p", 2, 4, *times)])
+    assert {row.report_dt for row in spark.read.parquet(dated[-1]).collect()} == {march(5)}
     assert "rep_fraud" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """A stream ends with the batch result however its rows are shuffled, split or interrupted."""
 
+from collections import defaultdict
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -15,7 +17,16 @@ from nightledger.session import in_parallel
 from nightledger.sources.tables import TableFolder
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming import alerts, loads
-from tests.support import assert_matches_sql, transaction, write_rows
+from nightledger.streaming.commits import journaled
+from tests.support import (
+    NOON,
+    SECOND,
+    assert_matches_sql,
+    march,
+    transaction,
+    write_rows,
+    write_tables,
+)
 
 # For each expected result: how the stream starts, the table it reads and the table it keeps.
 STREAMS = {
@@ -113,3 +124,40 @@ def test_a_late_transaction_withdraws_a_probing_alert(spark, empty_dir, tmp_path
     assert alerts_after(transaction("success", 1790), *rejects[1:]) == []
     assert alerts_after(rejects[0]) == ["success"]
     assert alerts_after(transaction("late", 700, result="TIMEOUT")) == []
+
+
+def half_day(source, day, half):
+    """The rows that one of a day's two batches brings; all days use the same keys."""
+    time, file = march(day, 6 + half), f"{day:02}032024"
+    return {
+        "inbox_lines": [(f"transactions_{file}", half + 2, f"id;{time};{half};c;;;t")],
+        "inbox_sheet_rows": [(f"terminals_{file}", "terminals", half + 2, [f"t{half}", str(day)])],
+        "bank_clients": [(1, str(time), *[None] * 6, time - timedelta(hours=2 * half), None)],
+        "fct_transactions": [transaction(str(time), (time - NOON) // SECOND)],
+    }[source]
+
+
+def test_the_journal_rows_that_a_batch_reads_do_not_grow(spark, tmp_path, monkeypatch):
+    names = ("load_transactions", "load_terminals", "load_clients", "probing_hits")
+    read = defaultdict(list)
+
+    def measured(change, name, days):
+        rows = journaled(change, name, days)
+        read[name].append(0 if rows is None else rows.count())
+        return rows
+
+    def run(expected):
+        start, source, target = STREAMS[expected]
+        batches = [half_day(source, day, half) for day in range(1, 5) for half in range(2)]
+        data_dir = write_tables(tmp_path / expected / "all", **{source: sum(batches, [])})
+        arrivals = Arrivals(spark, tmp_path / expected, source)
+        warehouse = trial_copy(spark, data_dir)
+        for batch in batches:
+            arrivals.add(batch)
+            start(warehouse, arrivals.stream).awaitTermination()
+        assert_matches_sql(warehouse[target], data_dir, statement(expected))
+
+    for module in (loads, alerts):
+        monkeypatch.setattr(module, "journaled", measured)
+    in_parallel(spark, [partial(run, name) for name in names])
+    assert [max(counts) for counts in read.values()] == [1] * len(names)

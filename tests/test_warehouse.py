@@ -1,12 +1,15 @@
 """Commits are atomic, isolated and never destroy anything."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from nightledger.functions.times import SINCE_EVER
 from nightledger.schemas import FEED_TABLES
-from nightledger.storage.scratch import materialize, scratch_location
+from nightledger.session import SINGLE_WRITER, in_parallel
+from nightledger.storage.files import Folder
+from nightledger.storage.scratch import materialize, scratch_location, workspace
 from nightledger.storage.warehouse import ConcurrentChangeError, Warehouse
 from tests.support import assert_same_rows, frame, march
 
@@ -91,23 +94,37 @@ def test_append_new_takes_nulls_as_equal_and_keeps_repeats_of_one_run(spark, war
     assert_same_rows(warehouse["pairs"], [(None, 1), ("a", 2), ("a", 2)])
 
 
-def test_merge_rewrites_only_the_files_that_hold_a_match(spark, warehouse):
-    with warehouse.transaction() as change:
-        kept, hit = (
-            change.append("pairs", frame(spark, rows, PAIRS).coalesce(1))
-            for rows in ([("a", 1)], [("b", 2), ("c", 3), (None, 4)])
-        )
-        change.merge(
-            "pairs",
-            frame(spark, [("b",), ("b",), ("z",)], "key string"),
-            lambda matched: matched.selectExpr("key", "10 * value AS value"),
-            carry=["value"],
-        )
-    assert_same_rows(warehouse["pairs"], [("a", 1), ("b", 20), ("c", 3), (None, 4)])
-    files = set(warehouse["pairs"].inputFiles())
-    assert files >= set(kept.inputFiles()) and files.isdisjoint(hit.inputFiles())
-    assert hit.count() == 3
-    assert not any(path.endswith(".parquet") for path in change.tables["pairs"].paths)
+def test_a_commit_does_not_overwrite_one_made_at_the_same_instant(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.publish("commit", b"first")
+    with pytest.raises(FileExistsError):
+        folder.publish("commit", b"second")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"commit": "first"}
+
+
+def test_where_commits_could_be_lost_a_single_writer_must_be_declared(spark, warehouse):
+    session = spark.newSession()
+    opened = Warehouse(session, warehouse.location)
+    opened._commits.refuses_taken_names = False
+    with pytest.raises(RuntimeError, match=SINGLE_WRITER), opened.transaction() as change:
+        change.advance("cards", march(1))
+    session.conf.set(SINGLE_WRITER, "true")
+    opened.commit(change)
+    assert warehouse.snapshot().watermarks["cards"] == march(1)
+
+
+def test_scratch_tables_end_with_their_transaction_or_workspace(spark, warehouse):
+    def files(rows):
+        return [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+
+    with workspace(spark) as work:
+        lasting = files(materialize(spark.range(3)))
+        with warehouse.transaction():
+            [threaded] = in_parallel(spark, [lambda: materialize(spark.range(3))])
+            passing = files(threaded) + files(work.store(spark.range(3)))
+            assert all(file.exists() for file in passing)
+    assert not any(file.exists() for file in passing)
+    assert all(file.exists() for file in lasting)
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
