@@ -3,8 +3,10 @@
 A passage pasted into the middle of a paragraph, or reaching over several short ones, makes no two
 paragraphs similar. So every window of a passage's least length is also taken for a paragraph, with
 a signature of one band: the minimum hash of its shingles. Equal windows are certain to collide, and
-neighbouring windows mostly share their minimum, so a text sends one row per run of them. Only the
-windows that collide with another document's are then compared in full.
+neighbouring windows mostly share their minimum, so a text sends one row per *run* of them.
+
+Inside a copied passage, whole runs equal those of the earlier document. Only where colliding runs
+differ, as at the ends of a passage, are their windows compared one by one.
 """
 
 from dataclasses import dataclass
@@ -20,42 +22,55 @@ from nightledger.operators.relational import aggregate
 from nightledger.operators.skew import HotKeys
 from nightledger.storage.scratch import Workspace, workspace
 
+_PLACE = ("doc_id", "first_word", "n_windows")
+_STRETCH = "doc_id bigint, first_word int, n_windows int, digest bigint"
+
 
 @dataclass(frozen=True)
-class SlidingWindows:
-    """The windows of ``length`` words of a corpus."""
+class CollidingWindows:
+    """The ``runs`` of windows of ``length`` words whose minimum several documents have."""
 
     work: Workspace
     length: int
+    runs: DataFrame
 
-    def suspects(self, texts: DataFrame) -> DataFrame:
-        """``doc_id`` and the ``runs`` of windows whose minimum another document has too."""
-        length = self.length
+    @classmethod
+    def find(cls, work: Workspace, texts: DataFrame, length: int) -> "CollidingWindows":
+        """Sign every window, and give each colliding run the first document that has its words."""
 
         def sign(block: pa.RecordBatch) -> Columns:
             words = Words.spaced(block["text"])
             firsts = words.window_starts(length)
             docs = np.repeat(np.arange(len(block)), np.maximum(words.counts - length + 1, 0))
             minima = _window_minima(words, length)[firsts]
-            runs = run_bounds(minima, docs)
-            heads = runs[:-1]
+            bounds = run_bounds(minima, docs)
+            heads, counts = bounds[:-1], np.diff(bounds)
             return {
-                "key": minima[heads].view(np.int64),
                 "doc_id": block["doc_id"].take(docs[heads]),
                 "first_word": firsts[heads] - words.bounds[docs[heads]],
-                "n_windows": np.diff(runs),
+                "n_windows": counts,
+                "digest": words.run_hashes(firsts[heads], counts + length - 1).view(np.int64),
+                "band": minima[heads].view(np.int64),
             }
 
-        signed = map_blocks(texts, sign, "key bigint, doc_id bigint, first_word int, n_windows int")
-        runs = "collect_list(struct(first_word, n_windows)) AS runs"
-        with workspace(self.work.spark) as step:
-            return self.work.store(aggregate(_in_several_documents(step, signed), ["doc_id"], runs))
+        with workspace(work.spark) as step:
+            signed = step.store(map_blocks(texts, sign, f"{_STRETCH}, band bigint"))
+            differing = "min(digest) < max(digest) AS has_rivals"
+            colliding = _with_first_document(step, signed, "band", "inner", differing)
+            colliding = step.store(colliding.drop("band", "source_id"))
+            runs = work.store(_with_first_document(step, colliding, "digest", "left"))
+        return cls(work, length, runs)
+
+    def suspects(self) -> DataFrame:
+        """``doc_id`` and the ``runs`` that are new as a whole, but may have older windows."""
+        undecided = self.runs.where("has_rivals AND coalesce(source_id, doc_id) = doc_id")
+        return aggregate(undecided, ["doc_id"], "collect_list(struct(first_word, n_windows)) runs")
 
     def repeats(self, suspects: DataFrame) -> DataFrame:
         """``doc_id``, ``first_word``, ``n_words`` and ``source_id`` of the passages to remove.
 
-        A passage is a run of windows that all occur first in one earlier document. ``suspects`` are
-        those of :meth:`suspects`, with their ``text``.
+        A passage is a row of windows that one earlier document has too. ``suspects`` are those of
+        :meth:`suspects`, with their ``text``.
         """
         length = self.length
 
@@ -64,21 +79,24 @@ class SlidingWindows:
             starts, counts = (field.to_numpy() for field in runs.flatten().flatten())
             docs = np.repeat(np.repeat(np.arange(len(block)), runs.value_lengths()), counts)
             firsts = ranges(starts, counts)
-            keys = words.run_hashes(words.bounds[docs] + firsts, length).view(np.int64)
-            return {"key": keys, "doc_id": block["doc_id"].take(docs), "first_word": firsts}
+            return {
+                "doc_id": block["doc_id"].take(docs),
+                "first_word": firsts,
+                "n_windows": np.ones_like(firsts),
+                "digest": words.run_hashes(words.bounds[docs] + firsts, length).view(np.int64),
+            }
 
         with_runs = suspects.where("runs IS NOT NULL").select("doc_id", "text", "runs")
-        windows = map_blocks(with_runs, digest, "key bigint, doc_id bigint, first_word int")
-        in_order = "PARTITION BY doc_id ORDER BY source_id, first_word"
-        with workspace(self.work.spark) as step:
-            copied = _in_several_documents(step, windows).where("source_id < doc_id")
-            passages = aggregate(
-                copied.selectExpr("*", f"first_word - row_number() OVER ({in_order}) AS run"),
-                ["doc_id", "source_id", "run"],
-                "min(first_word) AS first_word",
-                f"int(count(*)) + {length - 1} AS n_words",
-            )
-            return self.work.store(passages.drop("run"))
+        windows = self.work.store(map_blocks(with_runs, digest, _STRETCH))
+        windows = _with_first_document(self.work, windows, "digest", "inner")
+        copied = windows.unionByName(self.runs.drop("has_rivals")).where("source_id < doc_id")
+        so_far = "sum(n_windows) OVER (PARTITION BY doc_id ORDER BY source_id, first_word)"
+        return aggregate(
+            copied.selectExpr("*", f"first_word + n_windows - {so_far} AS passage"),
+            ["doc_id", "source_id", "passage"],
+            "min(first_word) AS first_word",
+            f"int(sum(n_windows)) + {length - 1} AS n_words",
+        ).drop("passage")
 
 
 def _window_minima(words: Words, length: int) -> np.ndarray:
@@ -95,12 +113,12 @@ def _window_minima(words: Words, length: int) -> np.ndarray:
     return minima
 
 
-def _in_several_documents(work: Workspace, rows: DataFrame) -> DataFrame:
-    """The rows whose ``key`` occurs in several documents, with the first one as ``source_id``."""
-    rows = work.store(rows)
-    keys = aggregate(
-        rows, ["key"], "min(doc_id) AS source_id", "max(doc_id) AS last_id", "count(*) AS n_rows"
-    )
+def _with_first_document(
+    work: Workspace, rows: DataFrame, key: str, how: str, *measures: str
+) -> DataFrame:
+    """Join stored rows with ``source_id`` and ``measures`` of the keys in several documents."""
+    extent = ("min(doc_id) AS source_id", "max(doc_id) AS last_id", "count(*) AS n_rows")
+    keys = aggregate(rows, [key], *extent, *measures)
     shared = work.store(keys.where("source_id < last_id").drop("last_id"))
-    hot = HotKeys.from_sizes(shared, ["key"], "n_rows")
-    return hot.join(rows, shared.drop("n_rows"), ["doc_id", "first_word"])
+    hot = HotKeys.from_sizes(shared, [key], "n_rows")
+    return hot.join(rows, shared.drop("n_rows"), _PLACE, how)

@@ -17,7 +17,7 @@ from nightledger.llm.blocks import block_column
 from nightledger.llm.corpus import one_row_per_id, quoted, texts_by_id
 from nightledger.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD
 from nightledger.llm.paragraph_minhash import Banding, CollidingParagraphs
-from nightledger.llm.sliding_minhash import SlidingWindows
+from nightledger.llm.sliding_minhash import CollidingWindows
 from nightledger.llm.words import Words
 from nightledger.operators.relational import aggregate
 from nightledger.storage.scratch import materialize, workspace
@@ -36,7 +36,7 @@ def repeated_passages(
 ) -> DataFrame:
     """The passages to remove: ``doc_id``, ``first_word``, ``n_words``, ``source_id`` and ``kind``.
 
-    ``source_id`` is the document that keeps the passage, and ``kind`` is ``paragraph`` or
+    ``source_id`` is an earlier document with the passage, and ``kind`` is ``paragraph`` or
     ``verbatim``; passages may overlap. Null, empty and short texts have none. Null and repeated ids
     are treated as in ``corpus.one_row_per_id``. Verbatim copies are all found, and near copies with
     the recall that ``banding`` is tuned for, by default 0.995 at the threshold and more above it.
@@ -44,8 +44,8 @@ def repeated_passages(
     texts, banding = texts_by_id(docs), banding or Banding.tuned(threshold)
     with workspace(docs.sparkSession) as work:
         paragraphs = CollidingParagraphs.find(work, texts, min_words, width, threshold, banding)
-        windows = SlidingWindows(work, min_words)
-        places = paragraphs.suspects().join(windows.suspects(texts), "doc_id", "full")
+        windows = CollidingWindows.find(work, texts, min_words)
+        places = paragraphs.suspects().join(windows.suspects(), "doc_id", "full")
         suspects = work.store(texts.join(places, "doc_id"))
         near = paragraphs.repeats(suspects).selectExpr("*", "'paragraph' AS kind")
         verbatim = windows.repeats(suspects).selectExpr("*", "'verbatim' AS kind")
