@@ -5,7 +5,7 @@ memory of a Python worker depends on the longest single text and not on the size
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +22,16 @@ BLOCK_BYTES = 2 * 2**20
 Columns = Mapping[str, Any]
 
 
+class Annotation(NamedTuple):
+    """Columns of a ``schema`` that can be computed for each row of a block."""
+
+    schema: str
+    compute: Callable[[pa.RecordBatch], Columns]
+
+
+NO_ANNOTATION = Annotation("", lambda block: {})
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into blocks with at most ``BLOCK_BYTES`` in ``text``, or with one row."""
     for batch in batches:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from nightledger.llm.arrays import bounds_of, flat_bytes, look_up, run_bounds, sums
 from nightledger.llm.blocks import (
     BLOCK_BYTES,
+    NO_ANNOTATION,
+    Annotation,
     Columns,
     annotate,
     map_batches,
@@ -43,6 +45,7 @@ _GRAM_BITS = 8 * _LONGEST_ORDER
 _START = b"\xff"
 _ENTRY = np.dtype([("key", "<i8"), ("weight", "<f4")])
 _ENTRIES_PER_SHARD = 2**17
+_ASKERS_PER_SHARD = 8
 _COUNTS_HELD = 2**21
 
 
@@ -68,31 +71,40 @@ class LanguageModel:
             shards = map_groups(parcels, "bucket", _sorted_shard, "bucket bigint, entries binary")
             return cls(materialize(shards), order, n_shards, n_entries)
 
-    def perplexities(self, rows: DataFrame, broadcast_entries: int = 2**22) -> DataFrame:
+    def perplexities(
+        self,
+        rows: DataFrame,
+        broadcast_entries: int = 2**22,
+        also: Annotation = NO_ANNOTATION,
+    ) -> DataFrame:
         """Swap ``text`` for its ``perplexity`` per byte, which is null for an empty text.
 
         ``rows`` needs ``doc_id``, a readable ``text`` and the column ``LANGUAGE``. A model of up to
         ``broadcast_entries`` is broadcast. A larger one stays in its shards, and each block of
-        texts is sent the entries that it needs; the results are the same.
+        texts is sent the entries that it needs; the results are the same. The columns of ``also``
+        are computed in the same pass.
         """
         keep = [name for name in rows.columns if name != "text"]
+        added = ", ".join(filter(None, [also.schema, "perplexity double"]))
         if self.n_entries > broadcast_entries:
-            return self._perplexities_by_request(rows, keep)
+            return self._perplexities_by_request(rows, keep, also, added)
         entries = flat_bytes(self.shards.toArrow()["entries"])[0].view(_ENTRY)
         shared, order = rows.sparkSession.sparkContext.broadcast(_searchable(entries)), self.order
 
         def score(block: pa.RecordBatch) -> Columns:
-            return {"perplexity": _Grams.of(block, order).perplexities(*shared.value)}
+            perplexity = _Grams.of(block, order).perplexities(*shared.value)
+            return {**also.compute(block), "perplexity": perplexity}
 
-        return annotate(rows, keep, score, "perplexity double")
+        return annotate(rows, keep, score, added)
 
-    def _perplexities_by_request(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+    def _perplexities_by_request(
+        self, rows: DataFrame, keep: list[str], also: Annotation, added: str
+    ) -> DataFrame:
         order, n_shards = self.order, self.n_shards
 
         def request(texts: pa.Table) -> Columns:
-            blocks = text_blocks(texts.to_batches())
-            needed = [_Grams.of(block, order).keys().ravel() for block in blocks]
-            keys = np.unique(np.concatenate(needed))
+            [block] = texts.combine_chunks().to_batches()
+            keys = _Grams.of(block, order).needed_keys()
             asker = np.full(len(keys), texts["bucket"][0].as_py())
             return pack(bucket_of(keys, n_shards), asker, keys)
 
@@ -103,23 +115,24 @@ class LanguageModel:
             return pack(askers[places >= 0], askers[places >= 0], entries[places[places >= 0]])
 
         def score(texts: pa.Table, answers: pa.Table) -> Columns:
+            [block] = texts.combine_chunks().to_batches()
             entries = _searchable(unpack(answers, _ENTRY)[1])
-            blocks = text_blocks(texts.to_batches())
-            scores = [_Grams.of(each, order).perplexities(*entries) for each in blocks]
-            return {name: texts[name] for name in keep} | {"perplexity": pa.concat_arrays(scores)}
+            perplexity = _Grams.of(block, order).perplexities(*entries)
+            kept = {name: block[name] for name in keep}
+            return {**kept, **also.compute(block), "perplexity": perplexity}
 
         size = rows.selectExpr("sum(octet_length(text) + 1)").first()[0] or 0
-        n_blocks = size // (4 * BLOCK_BYTES) + 1
+        n_blocks = size // BLOCK_BYTES + 1
         blocks = rows.selectExpr("*", f"pmod(xxhash64(doc_id, text), {n_blocks}) AS bucket")
-        # Every block asks every shard, so a shard is copied until each copy has few enough askers.
-        copies = n_blocks // n_shards + 1
+        # Every block asks every shard, so shards are copied until each gets a few blocks' keys.
+        copies = n_blocks // (_ASKERS_PER_SHARD * n_shards) + 1
         requests = map_groups(blocks, "bucket", request, PARCEL).selectExpr(
             "* EXCEPT (bucket)", f"bucket * {copies} + pmod(xxhash64(owners), {copies}) AS bucket"
         )
         each_copy = f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1)) AS bucket"
         shards = self.shards.selectExpr("entries", each_copy)
         answers = map_cogroups(shards, requests, "bucket", answer, PARCEL)
-        schema = f"{rows.select(*keep).schema.toDDL()}, perplexity double"
+        schema = f"{rows.select(*keep).schema.toDDL()}, {added}"
         return map_cogroups(blocks, answers, "bucket", score, schema)
 
 
@@ -150,23 +163,36 @@ class _Grams:
         language, gram = self._split(codes[runs[:-1]])
         return pa.table({"language": language, "gram": gram, "n": np.diff(runs)})
 
-    def keys(self, codes: np.ndarray | None = None) -> np.ndarray:
-        """For each length, the model's keys of the n-grams' ends and of their contexts."""
-        language, gram = self._split(np.unique(self.codes) if codes is None else codes)
-        marked = [gram % 256**length | 256**length for length in range(1, self.order + 1)]
-        return np.array([(language ^ each, language ^ ~(each >> 8)) for each in marked])
+    def needed_keys(self) -> np.ndarray:
+        """The keys that :meth:`perplexities` looks up."""
+        levels = self._levels(np.unique(self.codes))
+        return np.unique(np.concatenate([keys for level in levels for keys in level[:2]]))
 
     def perplexities(self, keys: np.ndarray, weights: np.ndarray) -> pa.Array:
         """The perplexity of each text, given the model's sorted keys and their weights."""
         distinct = pa.array(self.codes).dictionary_encode()
-        probability = np.full(len(distinct.dictionary), 1 / 256)
-        for grams, contexts in self.keys(distinct.dictionary.to_numpy()):
-            probability *= look_up(keys, weights, contexts, 1)
-            probability += look_up(keys, weights, grams, 0)
+        probability = 1 / 256
+        for grams, contexts, longer in reversed(self._levels(distinct.dictionary.to_numpy())):
+            left_over = look_up(keys, weights, contexts, 1).astype(np.float64)
+            probability = (look_up(keys, weights, grams, 0) + left_over * probability)[longer]
         totals = sums(np.log(probability)[distinct.indices.to_numpy()], self.bounds)
         lengths = np.diff(self.bounds)
         return pa.array(np.exp(-totals / np.maximum(lengths, 1)), mask=lengths == 0)
 
+    def _levels(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The distinct endings of ``codes`` by length, longest first.
+
+        Each level has their keys, their contexts' keys, and which of them each longer one ends in.
+        """
+        levels = []
+        for length in range(self.order, 0, -1):
+            beyond = codes % 2**_GRAM_BITS // 256**length * 256**length
+            codes, longer = np.unique(codes - beyond, return_inverse=True)
+            language, gram = self._split(codes)
+            marked = gram | 256**length
+            levels.append((language ^ marked, language ^ ~(marked >> 8), longer))
+        return levels
+
     def _split(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.languages[codes >> _GRAM_BITS], codes % 2**_GRAM_BITS
 

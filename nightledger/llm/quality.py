@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nightledger.llm.arrays import mix, owners_of, sums
-from nightledger.llm.blocks import Columns, annotate
+from nightledger.llm.blocks import Annotation, Columns
 from nightledger.llm.corpus import readable
 from nightledger.llm.kneser_ney import LANGUAGE, LanguageModel
 from nightledger.llm.words import Words
@@ -46,8 +46,8 @@ def judge_quality(
     language have a model and a band of their own. An empty text has no perplexity.
     """
     texts = docs.selectExpr("doc_id", LANGUAGE, readable())
-    added = ", ".join(f"{name} bigint" for name in _MEASURES)
-    scored = materialize(model.perplexities(annotate(texts, texts.columns, _measure, added)))
+    measures = Annotation(", ".join(f"{name} bigint" for name in _MEASURES), _measure)
+    scored = materialize(model.perplexities(texts, also=measures))
     bands = materialize(perplexity_bands(scored, spreads, least_factor))
     part, whole = MOST_REPEATED.as_integer_ratio()
     failed = f"n_words < {MIN_WORDS} OR {whole} * n_repeat_words > {part} * n_words"
