@@ -40,6 +40,8 @@ _GROUP_TAGS = frozenset("div dl ol section table ul".split())
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
+_TITLE_FACTOR = 2
+_BOXED_FACTOR = 0.75
 _SIBLING_SHARE = 0.2
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.75
@@ -80,7 +82,9 @@ class _Scores:
 
     def __init__(self, page: Page, blocks: list[_Block]):
         self._elements = page.elements
-        self._chars, self._link_chars, self._points = Counter(), Counter(), Counter()
+        self._chars, self._link_chars = Counter(), Counter()
+        self._points, self._own_paragraphs = Counter(), Counter()
+        self._titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
         for block in blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
@@ -95,16 +99,18 @@ class _Scores:
         best = max(self._points, key=self._score)
         if self._link_density(best) > _MENU_LINK_DENSITY and not _is_content(best):
             return set()
-        least = _SIBLING_SHARE * self._score(best)
+        least = _SIBLING_SHARE * self._points[best]
         top = next((each for each in lineage(best) if each.tag == "article"), best)
+        has_title = top in self._titled
         while top.tag not in _CONTENT_TAGS and self._chars[top.parent] == self._chars[top]:
             top = top.parent
-        kept = {top}
-        for element in self._elements[1:]:
-            if element.parent in kept and not self._is_menu(element):
-                kept.add(element)
-            elif element.parent is top.parent and self._continues(top, element, least):
+        kept = set()
+        for element in self._elements:
+            if element is top or (element.parent in kept and not self._is_menu(element)):
                 kept.add(element)
+            elif element.parent is top.parent and (top in kept or not has_title):
+                if self._continues(top, element, least):
+                    kept.add(element)
         return kept
 
     def _pass_up(self, block: _Block) -> None:
@@ -114,11 +120,15 @@ class _Scores:
         is_paragraph = holder.tag in _PARAGRAPH_TAGS or self._chars[holder] == length
         if is_paragraph and holder.parent and holder.tag not in _CONTENT_TAGS:
             holder = holder.parent
+        self._own_paragraphs[holder] += length >= _FULL_PARAGRAPH_CHARS
         for share, ancestor in zip(_SHARES, lineage(holder), strict=False):
             self._points[ancestor] += share * points
 
     def _score(self, element: Element) -> float:
-        points = self._points[element]
+        points = self._points[element] * (_TITLE_FACTOR if element in self._titled else 1)
+        if not self._own_paragraphs[element] and not _is_content(element):
+            # Text that comes only in boxes of its own is more often a thread than an article.
+            points *= _BOXED_FACTOR
         if points and _is_content(element):
             points += _CONTENT_BONUS
         return points * (1 - self._link_density(element))
@@ -129,16 +139,18 @@ class _Scores:
     def _is_menu(self, element: Element) -> bool:
         return element.tag in _GROUP_TAGS and self._link_density(element) > _MENU_LINK_DENSITY
 
-    def _continues(self, top: Element, sibling: Element, least_score: float) -> bool:
+    def _continues(self, top: Element, sibling: Element, least_points: float) -> bool:
         """Whether a sibling belongs to the article. Explicit markup is only continued in kind."""
         alike = (sibling.tag, sibling.names) == (top.tag, top.names)
+        is_prose = self._own_paragraphs[sibling] > 1 and self._points[sibling] >= least_points
         if self._link_density(sibling) > _PROSE_LINK_DENSITY:
             return False
         if top.tag in _CONTENT_TAGS:
-            return alike and self._points[sibling] >= least_score
-        if sibling.tag in _PARAGRAPH_TAGS or (alike and (top.names or top.tag == "section")):
-            return True
-        return self._score(sibling) >= least_score
+            return alike and is_prose
+        is_fragment = self._own_paragraphs[top] == 1 and top not in self._titled
+        is_next_part = alike and (bool(top.names) or top.tag == "section" or is_fragment)
+        is_loose = sibling.tag in _PARAGRAPH_TAGS
+        return is_prose or is_next_part or is_loose or _is_content(sibling)
 
 
 def _is_content(element: Element) -> bool:
@@ -148,32 +160,33 @@ def _is_content(element: Element) -> bool:
 def _boilerplate(page: Page) -> set[Element]:
     """The elements whose text is left out, whatever it is.
 
-    Pages wrap everything in a form, or in a class such as ``with-sidebar``. So the ancestors of a
-    ``main`` element, or of an article with the page's title, are not taken for the frame. Nor is
-    the heading in an article's own header.
+    Pages wrap everything in a form, or in a class such as ``sidebar-layout``. So the ancestors of a
+    ``main`` element, or of content with the page's title, are not taken for the frame. Nor is the
+    heading in the content's own header.
     """
-    article_of, wrappers = {None: None}, set()
+    content_of, wrappers = {None: None}, set()
     for element in page.elements:
-        is_article = element.tag in _CONTENT_TAGS
-        article_of[element] = element if is_article else article_of[element.parent]
+        is_named_so = _is_content(element) and _FRAME_NAMES.isdisjoint(element.names)
+        is_content = element.tag in _CONTENT_TAGS or (is_named_so and element.tag in _GROUP_TAGS)
+        content_of[element] = element if is_content else content_of[element.parent]
         if element.tag in ("main", "h1"):
-            for ancestor in lineage(article_of[element]):
-                if ancestor in wrappers:
+            for ancestor in lineage(content_of[element]):
+                if ancestor in wrappers or ancestor.tag in _FRAME_TAGS - {"form"}:
                     break
                 wrappers.add(ancestor)
 
-    dropped, in_article_header = set(), set()
+    dropped, in_own_header = set(), set()
     for element in page.elements[1:]:
         marks = (element.names & _FRAME_NAMES) | ({element.tag} & _FRAME_TAGS)
         if element.parent in dropped or element.hidden or element.tag in _NOT_PROSE:
             dropped.add(element)
         elif element in wrappers:
             continue
-        elif marks - {"header"} or (marks and not article_of[element]):
+        elif marks - {"header"} or (marks and not content_of[element]):
             dropped.add(element)
-        elif (marks or element.parent in in_article_header) and element.tag not in HEADINGS:
-            in_article_header.add(element)
-    return dropped | in_article_header
+        elif (marks or element.parent in in_own_header) and element.tag not in HEADINGS:
+            in_own_header.add(element)
+    return dropped | in_own_header
 
 
 def _blocks(page: Page, dropped: set[Element]) -> list[_Block]:

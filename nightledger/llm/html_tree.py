@@ -27,6 +27,9 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" says what an element holds, not what it is.
+_STATE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S+")
+_MARKUP_START = re.compile(r"<[a-zA-Z!/?]")
 # The standard parser raises on unknown marked sections and on numbers of thousands of digits.
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
@@ -61,10 +64,14 @@ class Page(NamedTuple):
 
 
 def parse(html: str) -> Page:
-    """Read any string as HTML. Unclosed elements end with their parent; stray end tags are void."""
+    """Read any string as HTML.
+
+    Unclosed elements end with their parent. Stray end tags and markup that is cut off are ignored.
+    """
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", _MARKED_SECTION.sub("<!", html)))
-    builder.close()
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("<!", html)))
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     return builder.page
 
 
@@ -121,7 +128,8 @@ class _TreeBuilder(HTMLParser):
         element.block = element if tag in _BLOCKS else parent.block
         if attrs:
             names = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
-            element.names = frozenset(part.lower() for part in _NAME_PART.findall(names))
+            parts = _NAME_PART.findall(_STATE_CLASS.sub("", names))
+            element.names = frozenset(part.lower() for part in parts)
             style = attrs.get("style", "").replace(" ", "").lower()
             element.hidden = "hidden" in attrs or "display:none" in style
         self.page.elements.append(element)
