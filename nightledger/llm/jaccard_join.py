@@ -17,6 +17,7 @@ bits.
 """
 
 from fractions import Fraction
+from math import log
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -83,13 +84,15 @@ def jaccard_links(
 def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
     """The size up to which enumerating subsets costs less than scanning inverted lists."""
     size_class = f"least(size, {_LARGEST_BOUNDARY + 1}) AS size"
+    apart = f"{log(1 / threshold):.6f}D"
+    comparable = f"ORDER BY ln(size) RANGE BETWEEN {apart} PRECEDING AND {apart} FOLLOWING"
     # The k-th shingle of a prefix closes k subsets in the prefix that is longer by one.
     lists = aggregate(
         _list_entries(sets, threshold),
         ["key", size_class],
         "count(*) AS entries",
         "sum(place + 1) AS subsets",
-    ).selectExpr("*", "sum(entries) OVER (PARTITION BY key) - 1 AS others")
+    ).selectExpr("*", f"sum(entries) OVER (PARTITION BY key {comparable}) - 1 AS others")
     costs = aggregate(
         lists,
         ["size"],
