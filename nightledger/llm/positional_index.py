@@ -81,15 +81,15 @@ class PositionalIndex:
         word may stand up to ``slop`` places after where the phrase would have it.
 
         Returns ``doc_id``, ``item_id`` as a string, and ``start`` and ``end`` in words, the end
-        excluded. Overlapping occurrences of one item are merged. Items are broadcast, in as many
-        passes over the index as it takes to keep each pass to about ``item_bytes_per_pass``.
+        excluded. Overlapping occurrences of one item's text are merged. Items are broadcast, in as
+        many passes over the index as it takes to keep each to about ``item_bytes_per_pass``.
         """
-        items = items.selectExpr("string(item_id) AS item_id", readable())
+        items = items.selectExpr("string(item_id) AS item_id", readable()).distinct()
         size = items.selectExpr("sum(octet_length(text))").first()[0] or 0
         passes = size // item_bytes_per_pass + 1
+        turn = f"pmod(xxhash64(item_id, text), {passes})"
         return union_all(
-            self._pass(items.where(f"pmod(xxhash64(item_id), {passes}) = {number}"), width, slop)
-            for number in range(passes)
+            self._pass(items.where(f"{turn} = {number}"), width, slop) for number in range(passes)
         )
 
     def _pass(self, items: DataFrame, width: int, slop: int) -> DataFrame:

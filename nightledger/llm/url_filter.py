@@ -82,7 +82,8 @@ def _keys_of_url(listed: DataFrame) -> Column:
         path = F.left("path", shape[1])
         return F.array(*(_key(host, path, F.lit(verdict)) for verdict in (ALLOW, BLOCK)))
 
-    return F.flatten(F.transform(in_use, with_either_verdict))
+    short_enough = F.filter(in_use, lambda shape: shape[1] <= F.length("path"))
+    return F.flatten(F.transform(short_enough, with_either_verdict))
 
 
 def _key(host: Column, path: Column, verdict: Column) -> Column:
