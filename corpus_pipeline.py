@@ -20,7 +20,7 @@ from nightledger.llm.queries import (
     toxicity_model,
 )
 from nightledger.llm.substring_dedup import remove_passages, repeated_passages
-from nightledger.storage.scratch import materialize, workspace
+from nightledger.storage.scratch import Workspace, released_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,13 +72,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each written as Parquet and read again."""
-    *filters, (_, pack) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark) as work:
-        for _, stage in filters:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return materialize(pack(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents``, each written as Parquet and read again.
+
+    A stage's output is removed once the next one is written; the last stays in the scratch folder.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), Workspace(spark)
+    for _, stage in STAGES:
+        output = Workspace(spark)
+        with released_scratch(spark):
+            docs = output.store(stage(spark, docs, sf_dir))
+        previous.remove()
+        previous = output
+    return docs
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
