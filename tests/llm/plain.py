@@ -35,11 +35,16 @@ def shingles(words, width=5):
 
 
 def jaccard_links(sets, percent=75):
+    holders = defaultdict(list)
+    for name in sorted(sets):
+        for element in sets[name]:
+            holders[element].append(name)
+    groups = set(map(tuple, holders.values()))
+    meeting = {pair for names in groups for pair in combinations(names, 2)}
     return {
         (a, b)
-        for a, b in combinations(sorted(sets), 2)
-        if not sets[a].isdisjoint(sets[b])
-        and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        for a, b in meeting
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     }
 
 
