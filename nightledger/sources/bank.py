@@ -22,8 +22,9 @@ class JdbcBank:
     """The bank's tables in a database, read through Spark's JDBC source.
 
     ``connection`` holds the JDBC options common to all tables, such as ``url`` and credentials.
-    ``tables`` holds each table's own: ``dbtable`` and, to read in parallel, ``partitionColumn``,
-    ``lowerBound``, ``upperBound`` and ``numPartitions``.
+    ``tables`` holds each table's own: ``dbtable``, and ``partitionColumn``, ``lowerBound``,
+    ``upperBound`` and ``numPartitions`` to spread the read. A table is read by a single task only
+    if that is asked for, with a ``numPartitions`` of 1.
     """
 
     def __init__(
@@ -32,6 +33,9 @@ class JdbcBank:
         connection: Mapping[str, str],
         tables: Mapping[str, Mapping[str, str]],
     ):
+        for name, options in tables.items():
+            if "partitionColumn" not in options and str(options.get("numPartitions")) != "1":
+                raise ValueError(f"give {name} a partitionColumn and bounds, or numPartitions 1")
         self._spark = spark
         self._connection = connection
         self._tables = tables

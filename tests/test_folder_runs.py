@@ -6,6 +6,7 @@ import pytest
 
 from nightledger.duckdb_sql import statement
 from nightledger.functions.times import NO_END, SINCE_EVER
+from nightledger.plans.catch_up import catch_up
 from nightledger.plans.nightly import load_all, run_nightly
 from nightledger.plans.recovery import DrillStopError, StoppingWarehouse
 from nightledger.plans.trial import trial_copy
@@ -125,6 +126,17 @@ def test_a_file_is_not_marked_loaded_before_its_table_is_committed(spark, inbox,
     assert {row.feed for row in loaded.collect()} == {"terminals", "passport"}
 
 
+def test_a_catch_up_marks_files_loaded_with_their_day(spark, inbox, stored_dir):
+    warehouse = trial_copy(spark, stored_dir)
+    catch_up(warehouse, inbox, TableFolder(spark, stored_dir), run_dt=march(15))
+    first = {name: status.replace("loaded", "staged") for name, (_, status, _) in FILES.items()}
+    taken = [name for name, status in first.items() if status == "staged" and "02032024" in name]
+    assert_same_rows(
+        warehouse["inbox_ledger"].select("run_dt", "file_name", "status"),
+        [(march(15), *each) for each in first.items()] + [(march(3), n, "loaded") for n in taken],
+    )
+
+
 def test_a_night_from_files_equals_the_night_from_tables(spark, sample_dir, tmp_path):
     tables, warehouse = TableFolder(spark, sample_dir), trial_copy(spark, sample_dir)
     lines, sheet_rows = (tables[name].collect() for name in ("inbox_lines", "inbox_sheet_rows"))

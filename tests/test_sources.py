@@ -119,6 +119,11 @@ def test_the_database_is_asked_only_for_changed_rows(spark, odd_dir):
     assert_same_rows(extracted, duck(odd_dir).execute(changed).fetchall())
 
 
+def test_a_table_is_not_read_in_one_task_by_oversight(spark):
+    with pytest.raises(ValueError, match="partitionColumn"):
+        JdbcBank(spark, {}, {"bank_cards": {"dbtable": "bank_cards"}})
+
+
 def test_a_night_from_the_command_line(spark, folder, tmp_path, capsys):
     (folder / "transactions_01032024.txt").write_text(
         "id;time;amount;card;type;result;terminal\n"
