@@ -2,6 +2,7 @@
 
 A task gets its rows as Arrow batches, which are cut into blocks of a few megabytes of text. So the
 memory of a Python worker depends on the longest single text and not on the size of a partition.
+Larger batches would only fill buffers on both sides, so the session's limit on them is lowered.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -19,6 +20,8 @@ from nightledger.storage.shipping import ship_package
 
 BLOCK_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
@@ -44,9 +47,14 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of column sets of this ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     as_batch = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_free_memory()
+        return map(as_batch, work(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_blocks(
@@ -77,11 +85,13 @@ def block_column(
 
     One input must be named ``text``. A row's other columns stay in the JVM, whatever their types.
     """
-    ship_package(spark)
+    _prepare(spark)
 
-    def compute(rows: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.RecordBatch.from_struct_array(rows)])
-        return pa.concat_arrays([work(block) for block in blocks])
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_free_memory()
+        for rows in batches:
+            blocks = text_blocks([pa.RecordBatch.from_struct_array(rows)])
+            yield pa.concat_arrays([work(block) for block in blocks])
 
     return F.arrow_udf(compute, kind)(F.expr(f"struct({', '.join(inputs)})"))
 
@@ -90,7 +100,7 @@ def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the rows of each ``key``, whose size the caller must have bounded."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     as_batch = _batch_maker(schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(as_batch(work(group))), schema)
 
@@ -103,12 +113,24 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """Like :func:`map_groups` for two tables; either one's share of a key may be empty."""
-    ship_package(left.sparkSession)
+    _prepare(left.sparkSession)
     as_batch = _batch_maker(schema)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda ours, theirs: pa.table(as_batch(work(ours, theirs))), schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    # A batch ends with the row that passes the limit, and should still fit one block.
+    spark.conf.set(_BATCH_BYTES, min(spark._jconf.arrowMaxBytesPerBatch(), BLOCK_BYTES * 7 // 8))
+
+
+def _release_free_memory() -> None:
+    """Hand back what the allocators have kept from the earlier tasks of a reused worker."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 

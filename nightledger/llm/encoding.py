@@ -9,7 +9,7 @@ import json
 import os
 import string
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -62,35 +62,43 @@ class SharedTokenizer:
     The spelling of a special token inside a text is ordinary text, and nothing is truncated.
     """
 
-    _config: Broadcast
+    _encoder: Broadcast
     vocabulary_size: int
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
+    def load(cls, spark: SparkSession, path: str, with_spans: bool = False) -> "SharedTokenizer":
         """Read the ``tokenizers`` JSON file at ``path``."""
         config = Path(path).read_text(encoding="utf-8")
         size = Tokenizer.from_str(config).get_vocab_size()
-        return cls(spark.sparkContext.broadcast(config), size)
+        return cls(spark.sparkContext.broadcast(_Encoder(config, with_spans)), size)
 
-    def encode(self, texts: pa.Array, with_spans: bool = False) -> Tokens:
+    def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of each whole text, without special tokens; null has none."""
-        return _worker_encoder(self._config.value, with_spans).encode(texts)
+        return self._encoder.value.encode(texts)
 
 
 class _Encoder:
-    """A tokenizer with a bounded memory of the chunks that it has encoded."""
+    """A tokenizer with a bounded memory of the chunks that it has encoded.
+
+    As the value of a broadcast, it lasts in a worker for just as long as tasks go on using it.
+    """
 
     def __init__(self, config: str, with_spans: bool):
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(config)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._config = config
         self._may_cut = _tokens_end_at_cuts(json.loads(config))
         self._with_spans = with_spans
         self._forget()
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._config)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> Tokens:
         data, text_bounds = flat_bytes(texts)
         is_cut = _cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
@@ -145,9 +153,6 @@ class _Encoder:
         self._known = Tokens(np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros((0, 2), np.int32))
 
 
-_worker_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
 def _cuts(data: np.ndarray) -> np.ndarray:
     """For each place between bytes, whether it is certain to be the end of a pre-token.
 

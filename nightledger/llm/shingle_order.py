@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nightledger.llm.arrays import bounds_of, list_column, look_up, mix, run_bounds, sums
@@ -71,14 +72,14 @@ def ordered_sets(
 
     def rank(parcels: pa.Table) -> Columns:
         doc_ids, packed = unpack(parcels, np.uint8)
-        widened = np.pad(packed.reshape(-1, _HASH_BYTES), ((0, 0), (0, 8 - _HASH_BYTES)))
-        hashes = widened.view("<i8").ravel()
-        distinct, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        estimates = look_up(*hot.value, distinct, 0)
-        frequency = np.where(estimates > 0, estimates, counts)[codes]
-        doc_ids, hashes, frequency = (each[frequency > 1] for each in (doc_ids, hashes, frequency))
+        hashes = np.pad(packed.reshape(-1, _HASH_BYTES), ((0, 0), (0, 8 - _HASH_BYTES)))
+        hashes = hashes.view("<i8").ravel()
+        shared, frequency = _shared_shingles(hashes, *hot.value)
         classes = np.minimum(_CLASSES_PER_DOUBLING * np.log2(frequency), 127).astype(np.int64)
-        return pack(bucket_of(doc_ids, buckets), doc_ids, classes << ShingleSets.BITS | hashes)
+        found = pc.index_in(hashes, pa.array(shared))
+        doc_ids = doc_ids[found.is_valid().to_numpy(zero_copy_only=False)]
+        tokens = (classes << ShingleSets.BITS | shared)[found.drop_null().to_numpy()]
+        return pack(bucket_of(doc_ids, buckets), doc_ids, tokens)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -107,6 +108,18 @@ def _shingles(block: pa.RecordBatch, width: int) -> tuple[ShingleSets, np.ndarra
     return sets, np.repeat(block["doc_id"].to_numpy(), sets.sizes)
 
 
+def _shared_shingles(
+    hashes: np.ndarray, hot: np.ndarray, estimates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of a bucket that several documents have, and how many."""
+    ordered = np.sort(hashes)
+    bounds = run_bounds(ordered)
+    ordered = ordered[bounds[:-1]]
+    frequency = look_up(hot, estimates, ordered, 0)
+    np.copyto(frequency, np.diff(bounds), where=frequency == 0)
+    return ordered[frequency > 1], frequency[frequency > 1]
+
+
 def _probe_spacing(rows: DataFrame) -> int:
     return max(hot_group_rows(rows.sparkSession) // _PROBES_OF_HOT_SHINGLE, 1)
 

@@ -19,7 +19,7 @@ from nightledger.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD
 from nightledger.llm.paragraph_minhash import Banding, CollidingParagraphs
 from nightledger.llm.sliding_minhash import CollidingWindows
 from nightledger.llm.words import Words
-from nightledger.operators.relational import aggregate
+from nightledger.operators.relational import aggregate, computed_once
 from nightledger.storage.scratch import materialize, workspace
 
 MIN_WORDS = 50
@@ -74,7 +74,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         for name in docs.columns
         if name not in _ADDED
     ]
-    with_cuts = rows.join(cuts, "doc_id", "left").withColumn("cut", cut)
+    with_cuts = computed_once(rows.join(cuts, "doc_id", "left").withColumn("cut", cut))
     return with_cuts.selectExpr(
         *kept, "cut.n_removed AS n_removed_words", "coalesce(source_ids, array()) AS source_ids"
     )

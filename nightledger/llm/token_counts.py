@@ -51,11 +51,11 @@ def count_by_spans(
     Returns per row, repeated or not: ``doc_id``, ``n_tokens``, ``n_crossing`` (tokens placed by the
     rule), ``n_outside`` and ``section_tokens``, which has one count for each section.
     """
-    tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file)
+    tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file, with_spans=True)
 
     def count(block: pa.RecordBatch) -> Columns:
         (starts, bounds), (ends, _) = flat_lists(block["starts"]), flat_lists(block["ends"])
-        return _attribute(tokenizer.encode(block["text"], True), starts, ends, bounds, rule)
+        return _attribute(tokenizer.encode(block["text"]), starts, ends, bounds, rule)
 
     def bound(name: str) -> str:
         clipped = f"least(greatest(bigint(each.{name}), 0), {_TEXT_STRIDE - 1})"
@@ -77,13 +77,13 @@ def count_by_fields(
     ``fields`` is SQL for an array of strings, such as ``array(title, body)``; a null field is
     empty. Tokens that hold nothing but separators count as outside.
     """
-    tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file)
+    tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file, with_spans=True)
 
     def count(block: pa.RecordBatch) -> Columns:
         lengths, bounds = flat_lists(block["lengths"])
         running = bounds_of(lengths + len(separator))
         starts = running[:-1] - running[bounds[owners_of(bounds)]]
-        tokens = tokenizer.encode(block["text"], True)
+        tokens = tokenizer.encode(block["text"])
         return _attribute(tokens, starts, starts + lengths, bounds, rule)
 
     parts = f"transform({fields}, field -> coalesce(make_valid_utf8(field), '')) AS parts"

@@ -20,7 +20,7 @@ TEXTS = st.lists(st.none() | st.text(TRICKY, max_size=30) | st.text(max_size=30)
 
 
 def assert_encodes_whole(shared, whole, texts):
-    tokens = shared.encode(pa.array(texts, pa.string()), with_spans=True)
+    tokens = shared.encode(pa.array(texts, pa.string()))
     for text, (start, end) in zip(texts, pairwise(tokens.bounds), strict=True):
         expected = whole.encode(text or "", add_special_tokens=False)
         assert tokens.ids[start:end].tolist() == expected.ids
@@ -36,7 +36,7 @@ def test_any_texts(spark, name, monkeypatch):
         assert_encodes_whole(shared, plain.tokenizer(name), texts)
 
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 2000)
-    shared = SharedTokenizer.load(spark, tokenizer_path(name))
+    shared = SharedTokenizer.load(spark, tokenizer_path(name), with_spans=True)
     check()
 
 
@@ -45,5 +45,5 @@ def test_a_tokenizer_of_another_kind_gets_uncut_texts(spark, tmp_path):
     config["pre_tokenizer"]["add_prefix_space"] = True
     path = tmp_path / "prefixed.json"
     path.write_text(json.dumps(config))
-    shared, whole = SharedTokenizer.load(spark, str(path)), Tokenizer.from_file(str(path))
-    assert_encodes_whole(shared, whole, ODD_TEXTS[:10])
+    shared = SharedTokenizer.load(spark, str(path), with_spans=True)
+    assert_encodes_whole(shared, Tokenizer.from_file(str(path)), ODD_TEXTS[:10])
