@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.relational import aggregate, join_null_safe, union_all
+from nightledger.operators.skew import HotKeys
 from nightledger.session import broadcast_bytes, hot_group_rows
 from nightledger.storage.scratch import materialize
 
@@ -105,7 +106,8 @@ def _least_parents(edges: DataFrame, of: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's least parent. Edges always lead to a smaller node."""
-    onward = join_null_safe(edges, _least_parents(edges, "parent"), ["parent"], "left")
+    hubs = HotKeys.counted(edges, ["parent"])
+    onward = hubs.join(edges, _least_parents(edges, "parent"), ["node"], "left")
     return onward.selectExpr("node", "coalesce(least, parent) AS parent")
 
 

@@ -29,7 +29,9 @@ class HotKeys:
 
     @classmethod
     def counted(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` by key to find the hot ones."""
+        """Count the stored table ``rows`` by key to find the hot ones."""
+        if rows.count() < least_hot_rows(rows.sparkSession):
+            return cls(keys)
         return cls.from_sizes(aggregate(rows, keys, "count(*) AS _rows"), keys, "_rows")
 
     @classmethod
@@ -37,7 +39,7 @@ class HotKeys:
         """Pick the hot keys from a table that has each key's number of rows in ``size``."""
         spark = sizes.sparkSession
         salts = salt_count(spark)
-        large = sizes.where(f"{size} >= {hot_group_rows(spark)}")
+        large = sizes.where(f"{size} >= {least_hot_rows(spark)}")
         largest = large.orderBy(size, ascending=False).limit(salts).selectExpr(_hash(keys))
         return cls(keys, [row[0] for row in largest.collect()], salts)
 
@@ -75,6 +77,11 @@ def join_statistics(
     return HotKeys.counted(rows, keys).join(rows, statistics, by, "left")
 
 
+def least_hot_rows(spark: SparkSession) -> int:
+    """Rows from which a key is salted. That is cheap, so it begins well below a task's capacity."""
+    return max(hot_group_rows(spark) // 32, 2)
+
+
 def salt_count(spark: SparkSession) -> int:
     """Over how many tasks one hot key is spread."""
     return min(shuffle_partitions(spark), _MOST_SALTS)
