@@ -105,7 +105,7 @@ def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
         enumerating = sum(row.enumerating for row in costs if row.size <= boundary)
         return enumerating + sum(row.scanning for row in costs if row.size >= listed_from)
 
-    return min([0, *sorted(row.size for row in costs if row.size <= _LARGEST_BOUNDARY)], key=total)
+    return min([0, *sorted(row.size - 1 for row in costs), _LARGEST_BOUNDARY], key=total)
 
 
 def _candidates(
