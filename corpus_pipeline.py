@@ -19,6 +19,7 @@ from nightledger.llm.queries import (
     SEQUENCE_TOKENS,
     toxicity_model,
 )
+from nightledger.llm.sieve import join_by_id
 from nightledger.llm.substring_dedup import remove_passages, repeated_passages
 from nightledger.storage.scratch import Workspace, released_scratch
 
@@ -87,5 +88,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    kept = one_row_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "anti")
+    kept = join_by_id(one_row_per_id(docs), unwanted.select("doc_id"), "anti")
     return kept.select(*map(quoted, docs.columns))

@@ -17,6 +17,7 @@ from nightledger.llm.blocks import block_column
 from nightledger.llm.corpus import one_row_per_id, quoted, texts_by_id
 from nightledger.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD
 from nightledger.llm.paragraph_minhash import Banding, CollidingParagraphs
+from nightledger.llm.sieve import join_by_id
 from nightledger.llm.sliding_minhash import CollidingWindows
 from nightledger.llm.words import Words
 from nightledger.operators.relational import aggregate, computed_once
@@ -46,7 +47,7 @@ def repeated_passages(
         paragraphs = CollidingParagraphs.find(work, texts, min_words, width, threshold, banding)
         windows = CollidingWindows.find(work, texts, min_words)
         places = paragraphs.suspects().join(windows.suspects(), "doc_id", "full")
-        suspects = work.store(texts.join(places, "doc_id"))
+        suspects = work.store(join_by_id(texts, work.store(places), "inner"))
         near = paragraphs.repeats(suspects).selectExpr("*", "'paragraph' AS kind")
         verbatim = windows.repeats(suspects).selectExpr("*", "'verbatim' AS kind")
         return materialize(near.unionByName(verbatim))
@@ -74,7 +75,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         for name in docs.columns
         if name not in _ADDED
     ]
-    with_cuts = computed_once(rows.join(cuts, "doc_id", "left").withColumn("cut", cut))
+    with_cuts = computed_once(join_by_id(rows, materialize(cuts), "left").withColumn("cut", cut))
     return with_cuts.selectExpr(
         *kept, "cut.n_removed AS n_removed_words", "coalesce(source_ids, array()) AS source_ids"
     )
