@@ -35,11 +35,17 @@ class Holders:
     @classmethod
     def of(cls, tables: Tables, transactions: DataFrame | None = None) -> "Holders":
         """Prepare a warehouse's three histories for ``transactions``, by default its whole fact."""
+        plain = cls.covering(tables)
+        return cls(*_salted([plain.cards, plain.accounts, plain.clients], tables, transactions))
+
+    @classmethod
+    def covering(cls, tables: Tables) -> "Holders":
+        """Prepare the three histories without regard to any transactions."""
         preparations = [
             partial(Versions.covering, history.drop("deleted_flg"), key)
             for key, history in _holder_histories(tables).items()
         ]
-        return cls(*_salted(in_parallel(tables.spark, preparations), tables, transactions))
+        return cls(*in_parallel(tables.spark, preparations))
 
     def attach(self, transactions: DataFrame, how: str = "inner") -> DataFrame:
         """One row per transaction and holder; with ``how="left"`` broken chains stay too."""

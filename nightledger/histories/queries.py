@@ -74,7 +74,7 @@ def card_holders_at_time(
 
 def card_holder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card, account and client histories flattened into one timeline of holders per card."""
-    return lookups.holder_timeline(Holders.of(open_tables(spark, data_dir)))
+    return lookups.holder_timeline(Holders.covering(open_tables(spark, data_dir)))
 
 
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.operators.relational import union_all
+from nightledger.operators.relational import no_rows, union_all
+from nightledger.session import is_broadcast
 from nightledger.storage.files import Folder
 
 UNPARTITIONED = "0"
@@ -66,8 +67,7 @@ class StoredTable(NamedTuple):
             conditions += [] if only is None else [self.within(only)]
             adopted = spark.read.schema(self.schema).parquet(self.adopted)
             parts.append(adopted.where(" AND ".join(conditions)) if conditions else adopted)
-        # The limit lets the optimizer see that the table is empty and drop joins with it.
-        return union_all(parts) if parts else spark.createDataFrame([], self.schema).limit(0)
+        return union_all(parts) if parts else no_rows(spark, self.schema)
 
     def without(self, partitions: Partitions) -> "StoredTable":
         """The table less all rows of some partitions."""
@@ -95,17 +95,18 @@ def corrected(
     """The rows of ``table``, with those that ``corrections`` has under their first column swapped.
 
     A correction is filed, as its column ``stored_in`` says, under the partition of the row that it
-    replaces. So only partitions with corrections take part in a join. The result has that column.
+    replaces. So only partitions with corrections are shuffled, and none if these are few enough to
+    broadcast. The result has that column.
     """
-
-    def located(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{table.partition} AS stored_in")
-
     newer = corrections.read(spark)
-    affected = {number for number in corrections.partitions if only is None or number in only}
-    parts = [
-        located(table.without(affected).read(spark, only)),
-        located(table.read(spark, affected).join(newer, newer.columns[0], "anti")),
-        newer if only is None else newer.where(table.within(only)),
-    ]
-    return union_all(parts)
+    key = newer.columns[0]
+    if corrections.is_blank:
+        standing = table.read(spark, only)
+    elif is_broadcast(newer.select(key)):
+        standing = table.read(spark, only).join(newer, key, "anti")
+    else:
+        affected = {number for number in corrections.partitions if only is None or number in only}
+        unaffected = table.without(affected).read(spark, only)
+        standing = unaffected.union(table.read(spark, affected).join(newer, key, "anti"))
+    located = standing.selectExpr("*", f"{table.partition} AS stored_in")
+    return located.union(newer if only is None else newer.where(table.within(only)))

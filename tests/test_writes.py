@@ -31,10 +31,10 @@ def deliver(warehouse, folder, day, rows):
 
 
 @pytest.fixture
-def sixty_days(spark):
-    warehouse = empty_trial(spark)
+def sixty_days(any_spark):
+    warehouse = empty_trial(any_spark)
     with warehouse.transaction() as change:
-        change.append(FACT, frame(spark, STORED, FACT).repartitionByRange(60, "trans_date"))
+        change.append(FACT, frame(any_spark, STORED, FACT).repartitionByRange(60, "trans_date"))
     return warehouse
 
 
