@@ -10,12 +10,13 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightledger.llm.arrays import slices_within
+from nightledger.session import shuffle_partitions
 from nightledger.storage.shipping import ship_package
 
 BLOCK_BYTES = 2 * 2**20
@@ -119,6 +120,39 @@ def map_cogroups(
     return paired.applyInArrow(lambda ours, theirs: pa.table(as_batch(work(ours, theirs))), schema)
 
 
+def map_buckets(
+    rows: DataFrame, buckets: int, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each ``bucket``, an int below ``buckets``.
+
+    The caller chooses enough buckets to bound their size.
+    """
+    _prepare(rows.sparkSession)
+    as_batch = _batch_maker(schema)
+    grouped = _by_bucket(rows, buckets)
+    return grouped.applyInArrow(lambda bucket: pa.table(as_batch(work(bucket))), schema)
+
+
+def map_bucket_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    buckets: int,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_buckets` for two tables; either one's share of a bucket may be empty."""
+    _prepare(left.sparkSession)
+    as_batch = _batch_maker(schema)
+    paired = _by_bucket(left, buckets).cogroup(_by_bucket(right, buckets))
+    return paired.applyInArrow(lambda ours, theirs: pa.table(as_batch(work(ours, theirs))), schema)
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Deal buckets to tasks in turn; by hash, some tasks would get several times their share."""
+    tasks = min(buckets, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def _prepare(spark: SparkSession) -> None:
     ship_package(spark)
     # A batch ends with the row that passes the limit, and should still fit one block.

@@ -13,22 +13,31 @@ Smoothing Techniques for Language Modeling").
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from nightledger.llm.arrays import bounds_of, flat_bytes, look_up, run_bounds, sums
+from nightledger.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    look_up,
+    run_bounds,
+    sums,
+)
 from nightledger.llm.blocks import (
-    BLOCK_BYTES,
     NO_ANNOTATION,
     Annotation,
     Columns,
     annotate,
     map_batches,
-    map_cogroups,
-    map_groups,
+    map_bucket_pairs,
+    map_buckets,
     text_blocks,
 )
 from nightledger.llm.corpus import readable
@@ -45,22 +54,32 @@ _GRAM_BITS = 8 * _LONGEST_ORDER
 _START = b"\xff"
 _ENTRY = np.dtype([("key", "<i8"), ("weight", "<f4")])
 _ENTRIES_PER_SHARD = 2**17
-_ASKERS_PER_SHARD = 8
+_RARE_PER_BUCKET = 2**19
+_ASKERS_PER_SHARD = 2
 _COUNTS_HELD = 2**21
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``shards`` (``bucket``, ``entries``) of the models of all languages."""
+    """The stored ``shards`` (``bucket``, ``entries``) of the models of all languages.
+
+    ``head`` has the sorted keys and the weights of the most used entries, all if ``is_whole``.
+    """
 
-    shards: DataFrame
     order: int
+    shards: DataFrame
     n_shards: int
-    n_entries: int
+    head: Broadcast
+    is_whole: bool
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = _LONGEST_ORDER) -> "LanguageModel":
-        """Count every ``text`` of ``docs`` into the model of its ``lang``."""
+    def train(
+        cls, docs: DataFrame, order: int = _LONGEST_ORDER, head_entries: int = 2**20
+    ) -> "LanguageModel":
+        """Count every ``text`` of ``docs`` into the model of its ``lang``.
+
+        ``head_entries`` bounds what is broadcast, at 12 bytes each, and changes no result.
+        """
         if not 2 <= order <= _LONGEST_ORDER:
             raise ValueError(f"the order must be from 2 to {_LONGEST_ORDER}, not {order}")
         with workspace(docs.sparkSession) as work:
@@ -68,44 +87,46 @@ class LanguageModel:
             n_entries = weights.count()
             n_shards = n_entries // _ENTRIES_PER_SHARD + 1
             parcels = map_batches(weights, partial(_to_shards, n_shards), PARCEL)
-            shards = map_groups(parcels, "bucket", _sorted_shard, "bucket bigint, entries binary")
-            return cls(materialize(shards), order, n_shards, n_entries)
-
-    def perplexities(
-        self,
-        rows: DataFrame,
-        broadcast_entries: int = 2**22,
-        also: Annotation = NO_ANNOTATION,
-    ) -> DataFrame:
+            shards = map_buckets(parcels, n_shards, _sorted_shard, "bucket int, entries binary")
+            head = docs.sparkSession.sparkContext.broadcast(_most_used(weights, head_entries))
+            return cls(order, materialize(shards), n_shards, head, n_entries <= head_entries)
+
+    def perplexities(self, rows: DataFrame, also: Annotation = NO_ANNOTATION) -> DataFrame:
         """Swap ``text`` for its ``perplexity`` per byte, which is null for an empty text.
 
-        ``rows`` needs ``doc_id``, a readable ``text`` and the column ``LANGUAGE``. A model of up to
-        ``broadcast_entries`` is broadcast. A larger one stays in its shards, and each block of
-        texts is sent the entries that it needs; the results are the same. The columns of ``also``
-        are computed in the same pass.
+        ``rows`` needs a readable ``text`` and the column ``LANGUAGE``. The columns of ``also`` are
+        computed in the same pass. Texts are never shuffled: the n-grams in the head are scored
+        where a text lies, and only the rare ones that remain are taken to the shards.
         """
-        keep = [name for name in rows.columns if name != "text"]
-        added = ", ".join(filter(None, [also.schema, "perplexity double"]))
-        if self.n_entries > broadcast_entries:
-            return self._perplexities_by_request(rows, keep, also, added)
-        entries = flat_bytes(self.shards.toArrow()["entries"])[0].view(_ENTRY)
-        shared, order = rows.sparkSession.sparkContext.broadcast(_searchable(entries)), self.order
-
-        def score(block: pa.RecordBatch) -> Columns:
-            perplexity = _Grams.of(block, order).perplexities(*shared.value)
-            return {**also.compute(block), "perplexity": perplexity}
+        order, head, is_whole = self.order, self.head, self.is_whole
+
+        def score_common(block: pa.RecordBatch) -> Columns:
+            grams = _Grams.of(block, order)
+            logs, is_known = grams.log_probabilities(*head.value)
+            rare = np.flatnonzero(~is_known & (not is_whole))
+            logs[rare] = 0
+            return {
+                **also.compute(block),
+                "n_bytes": np.diff(grams.bounds),
+                "log_p": sums(logs, grams.bounds),
+                "rare": list_column(grams.codes[rare], np.searchsorted(rare, grams.bounds)),
+            }
 
-        return annotate(rows, keep, score, added)
-
-    def _perplexities_by_request(
-        self, rows: DataFrame, keep: list[str], also: Annotation, added: str
-    ) -> DataFrame:
+        keep = [name for name in rows.columns if name != "text"]
+        added = filter(None, [also.schema, "n_bytes bigint, log_p double, rare array<bigint>"])
+        scored = annotate(rows, keep, score_common, ", ".join(added))
+        scored = scored.drop("rare") if is_whole else self._with_rare_scored(scored)
+        perplexity = "exp(-try_divide(log_p, n_bytes)) AS perplexity"
+        return scored.selectExpr("* EXCEPT (n_bytes, log_p)", perplexity)
+
+    def _with_rare_scored(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows into buckets, each of which asks the shards for the entries it needs."""
         order, n_shards = self.order, self.n_shards
+        keep = [name for name in rows.columns if name != "rare"]
 
-        def request(texts: pa.Table) -> Columns:
-            [block] = texts.combine_chunks().to_batches()
-            keys = _Grams.of(block, order).needed_keys()
-            asker = np.full(len(keys), texts["bucket"][0].as_py())
+        def request(bucket: pa.Table) -> Columns:
+            keys = _Grams.listed(bucket, order).needed_keys()
+            asker = np.full(len(keys), bucket["bucket"][0].as_py())
             return pack(bucket_of(keys, n_shards), asker, keys)
 
         def answer(shard: pa.Table, requests: pa.Table) -> Columns:
@@ -114,26 +135,29 @@ class LanguageModel:
             places = look_up(entries["key"], np.arange(len(entries)), keys, -1)
             return pack(askers[places >= 0], askers[places >= 0], entries[places[places >= 0]])
 
-        def score(texts: pa.Table, answers: pa.Table) -> Columns:
-            [block] = texts.combine_chunks().to_batches()
-            entries = _searchable(unpack(answers, _ENTRY)[1])
-            perplexity = _Grams.of(block, order).perplexities(*entries)
-            kept = {name: block[name] for name in keep}
-            return {**kept, **also.compute(block), "perplexity": perplexity}
-
-        size = rows.selectExpr("sum(octet_length(text) + 1)").first()[0] or 0
-        n_blocks = size // BLOCK_BYTES + 1
-        blocks = rows.selectExpr("*", f"pmod(xxhash64(doc_id, text), {n_blocks}) AS bucket")
-        # Every block asks every shard, so shards are copied until each gets a few blocks' keys.
-        copies = n_blocks // (_ASKERS_PER_SHARD * n_shards) + 1
-        requests = map_groups(blocks, "bucket", request, PARCEL).selectExpr(
-            "* EXCEPT (bucket)", f"bucket * {copies} + pmod(xxhash64(owners), {copies}) AS bucket"
+        def score_rare(bucket: pa.Table, answers: pa.Table) -> Columns:
+            grams, (_, entries) = _Grams.listed(bucket, order), unpack(answers, _ENTRY)
+            by_key = np.argsort(entries["key"])
+            logs, _ = grams.log_probabilities(entries["key"][by_key], entries["weight"][by_key])
+            log_p = bucket["log_p"].to_numpy() + sums(logs, grams.bounds)
+            return {name: bucket[name] for name in keep} | {"log_p": log_p}
+
+        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS place"))
+        load = rows.selectExpr("sum(size(rare) + 1)").first()[0] or 0
+        buckets = load // _RARE_PER_BUCKET + 1
+        dealt = f"int(pmod(xxhash64(place), {buckets})) AS bucket"
+        pending = rows.where("size(rare) > 0").selectExpr("* EXCEPT (place)", dealt)
+        # Every bucket asks every shard, so shards are copied until each gets a few buckets' keys.
+        copies = buckets // (_ASKERS_PER_SHARD * n_shards) + 1
+        requests = map_buckets(pending, buckets, request, PARCEL).selectExpr(
+            "* EXCEPT (bucket)", f"bucket * {copies} + pmod(hash(owners), {copies}) AS bucket"
         )
         each_copy = f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1)) AS bucket"
         shards = self.shards.selectExpr("entries", each_copy)
-        answers = map_cogroups(shards, requests, "bucket", answer, PARCEL)
-        schema = f"{rows.select(*keep).schema.toDDL()}, {added}"
-        return map_cogroups(blocks, answers, "bucket", score, schema)
+        answers = map_bucket_pairs(shards, requests, n_shards * copies, answer, PARCEL)
+        done = rows.where("size(rare) = 0").select(*keep)
+        schema = done.schema.toDDL()
+        return done.union(map_bucket_pairs(pending, answers, buckets, score_rare, schema))
 
 
 @dataclass(frozen=True)
@@ -151,10 +175,21 @@ class _Grams:
         data, _ = flat_bytes(pc.binary_join_element_wise(_START * 7, texts, b""))
         ending_at = np.ndarray(len(data) - 7, ">i8", data, strides=1).astype(np.int64)
         grams = ending_at[data[7:] != _START[0]] & (256**order - 1)
-        lengths = pc.binary_length(texts).to_numpy()
-        languages, numbers = np.unique(block["language"].to_numpy(), return_inverse=True)
-        codes = np.repeat(numbers << _GRAM_BITS, lengths) | grams
-        return cls(order, languages, codes, bounds_of(lengths))
+        return cls._coded(order, block, grams, bounds_of(pc.binary_length(texts).to_numpy()))
+
+    @classmethod
+    def listed(cls, rows: pa.Table, order: int) -> "_Grams":
+        """The n-grams that the rows list as ``rare``."""
+        codes, bounds = flat_lists(rows["rare"].combine_chunks())
+        return cls._coded(order, rows, codes % 2**_GRAM_BITS, bounds)
+
+    @classmethod
+    def _coded(
+        cls, order: int, rows: pa.RecordBatch | pa.Table, grams: np.ndarray, bounds: np.ndarray
+    ) -> "_Grams":
+        languages, numbers = np.unique(rows["language"].to_numpy(), return_inverse=True)
+        codes = np.repeat(numbers << _GRAM_BITS, np.diff(bounds)) | grams
+        return cls(order, languages, codes, bounds)
 
     def counted(self) -> pa.Table:
         """``language``, ``gram`` and ``n`` of each distinct n-gram."""
@@ -164,20 +199,22 @@ class _Grams:
         return pa.table({"language": language, "gram": gram, "n": np.diff(runs)})
 
     def needed_keys(self) -> np.ndarray:
-        """The keys that :meth:`perplexities` looks up."""
+        """The keys that :meth:`log_probabilities` looks up."""
         levels = self._levels(np.unique(self.codes))
         return np.unique(np.concatenate([keys for level in levels for keys in level[:2]]))
 
-    def perplexities(self, keys: np.ndarray, weights: np.ndarray) -> pa.Array:
-        """The perplexity of each text, given the model's sorted keys and their weights."""
+    def log_probabilities(
+        self, keys: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's log probability by some sorted entries, and whether it is among them."""
         distinct = pa.array(self.codes).dictionary_encode()
         probability = 1 / 256
         for grams, contexts, longer in reversed(self._levels(distinct.dictionary.to_numpy())):
-            left_over = look_up(keys, weights, contexts, 1).astype(np.float64)
-            probability = (look_up(keys, weights, grams, 0) + left_over * probability)[longer]
-        totals = sums(np.log(probability)[distinct.indices.to_numpy()], self.bounds)
-        lengths = np.diff(self.bounds)
-        return pa.array(np.exp(-totals / np.maximum(lengths, 1)), mask=lengths == 0)
+            own = look_up(keys, weights, grams, 0).astype(np.float64)
+            probability = (own + look_up(keys, weights, contexts, 1) * probability)[longer]
+            is_known = own[longer] > 0
+        places = distinct.indices.to_numpy()
+        return np.log(probability)[places], is_known[places]
 
     def _levels(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The distinct endings of ``codes`` by length, longest first.
@@ -198,7 +235,7 @@ class _Grams:
 
 
 def _adjusted_counts(work: Workspace, docs: DataFrame, order: int) -> DataFrame:
-    """How often each longest n-gram occurs, and how many bytes precede each shorter one."""
+    """Each n-gram's ``uses``, and its ``n``: below the top order, the distinct bytes before it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
@@ -213,18 +250,23 @@ def _adjusted_counts(work: Workspace, docs: DataFrame, order: int) -> DataFrame:
     texts = docs.selectExpr(LANGUAGE, readable())
     partial_counts = map_batches(texts, count, "language bigint, gram bigint, n bigint")
     longest = work.store(aggregate(partial_counts, ["language", "gram"], "sum(n) AS n"))
-    endings = (
-        longest.selectExpr("language", "gram", f"explode(sequence(1, {order - 1})) AS length")
-        .selectExpr("language", "length", "gram % shiftleft(256L, 8 * length) AS extended")
-        .distinct()
+    endings = aggregate(
+        longest.selectExpr("*", f"explode(sequence(1, {order - 1})) AS length"),
+        ["language", "length", "gram % shiftleft(256L, 8 * length) AS extended"],
+        "sum(n) AS uses",
+    )
+    shorter = aggregate(
+        endings,
+        ["language", "length", "extended % shiftleft(1L, 8 * length) AS gram"],
+        "count(*) AS n",
+        "sum(uses) AS uses",
     )
-    shortened = "extended % shiftleft(1L, 8 * length) AS gram"
-    shorter = aggregate(endings, ["language", "length", shortened], "count(*) AS n")
-    return work.store(shorter).unionByName(longest.selectExpr("*", f"{order} AS length"))
+    top = longest.selectExpr("*", "n AS uses", f"{order} AS length")
+    return work.store(shorter).unionByName(top)
 
 
 def _weights(work: Workspace, counts: DataFrame) -> DataFrame:
-    """The ``key`` and ``weight`` of every n-gram and of every context."""
+    """The ``key``, ``weight`` and ``uses`` of every n-gram and of every context."""
 
     def discount(k: int) -> str:
         # Too little text can make the estimate useless; half the count then stands in.
@@ -241,19 +283,35 @@ def _weights(work: Workspace, counts: DataFrame) -> DataFrame:
         .selectExpr(
             "language",
             "n",
+            "uses",
             "gram + shiftleft(1L, 8 * length) AS marked",
             "discounts[int(least(n, 3)) - 1] AS discount",
         )
         .selectExpr(
             "language ^ marked AS gram_key",
             f"(n - discount) / sum(n) {context} AS own",
+            "uses AS gram_uses",
             "language ^ ~(marked DIV 256) AS context_key",
             f"sum(discount) {context} / sum(n) {context} AS left_over",
+            f"sum(uses) {context} AS context_uses",
             f"marked = min(marked) {context} AS is_first",
         )
     )
-    both = "stack(2, gram_key, own, IF(is_first, context_key, NULL), left_over) AS (key, weight)"
-    return shares.selectExpr(both).where("key IS NOT NULL")
+    both = "gram_key, own, gram_uses, IF(is_first, context_key, NULL), left_over, context_uses"
+    return shares.selectExpr(f"stack(2, {both}) AS (key, weight, uses)").where("key IS NOT NULL")
+
+
+def _most_used(weights: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and weights of at most ``most`` entries: all from some level of use upwards.
+
+    An n-gram's contexts and endings are used at least as often as itself, so they come with it.
+    """
+    level = "int(8 * log2(uses))"
+    histogram = sorted(aggregate(weights, [level], "count(*)").collect(), reverse=True)
+    totals = accumulate(entries for _, entries in histogram)
+    too_many = (row[0] for row, total in zip(histogram, totals, strict=True) if total > most)
+    head = weights.where(f"{level} > {next(too_many, -1)}").selectExpr("key", "float(weight)")
+    return tuple(column.to_numpy() for column in head.toArrow().sort_by("key").columns)
 
 
 def _added_up(counts: list[pa.Table]) -> Columns:
@@ -273,9 +331,3 @@ def _sorted_shard(parcels: pa.Table) -> Columns:
     _, entries = unpack(parcels, _ENTRY)
     in_order = entries[np.argsort(entries["key"])]
     return {"bucket": parcels["bucket"][:1], "entries": [in_order.tobytes()]}
-
-
-def _searchable(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and weights of several sorted shards, or parts of them, merged into one order."""
-    order = np.argsort(entries["key"], kind="stable")
-    return entries["key"][order], entries["weight"][order]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from nightledger.llm.arrays import binary_column, flat_bytes, mix, run_bounds
 from nightledger.llm.blocks import Columns
 
-PARCEL = "bucket bigint, owners binary, counts binary, contents binary"
+PARCEL = "bucket int, owners binary, counts binary, contents binary"
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -32,7 +32,7 @@ def test_perplexities_broadcast_or_sharded_equal_the_plain_model(
     spark, mixed_texts, order, monkeypatch
 ):
     monkeypatch.setattr(kneser_ney, "_ENTRIES_PER_SHARD", 20_000)
-    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(kneser_ney, "_RARE_PER_BUCKET", 2_000)
     seen = documents(spark, ODD_TEXTS[:13] + mixed_texts[-12:])
     scored = documents(spark, ODD_TEXTS[:13] + mixed_texts[-24:]).replace("de", "unknown", "lang")
     training = seen.select("lang", "text").collect()
@@ -43,10 +43,12 @@ def test_perplexities_broadcast_or_sharded_equal_the_plain_model(
     written = scored.where("text <> ''").collect()
     expected = {row.doc_id: models[row.lang].perplexity(row.text) for row in written}
 
-    model = LanguageModel.train(seen, order)
     rows = scored.selectExpr("doc_id", LANGUAGE, readable())
-    for broadcast_entries in (model.n_entries, 0):
-        found = dict(model.perplexities(rows, broadcast_entries).drop("language").collect())
+    for head_entries in (10**6, 300):
+        model = LanguageModel.train(seen, order, head_entries)
+        assert model.is_whole == (head_entries > 300)
+        assert 0 < len(model.head.value[0]) <= head_entries
+        found = dict(model.perplexities(rows).drop("language").collect())
         assert found.pop(0) is None and found.pop(1) is None
         assert found == pytest.approx(expected, rel=1e-5)
 
