@@ -97,29 +97,6 @@ def block_column(
     return F.arrow_udf(compute, kind)(F.expr(f"struct({', '.join(inputs)})"))
 
 
-def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
-) -> DataFrame:
-    """Apply ``work`` to the rows of each ``key``, whose size the caller must have bounded."""
-    _prepare(rows.sparkSession)
-    as_batch = _batch_maker(schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(as_batch(work(group))), schema)
-
-
-def map_cogroups(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    work: Callable[[pa.Table, pa.Table], Columns],
-    schema: str,
-) -> DataFrame:
-    """Like :func:`map_groups` for two tables; either one's share of a key may be empty."""
-    _prepare(left.sparkSession)
-    as_batch = _batch_maker(schema)
-    paired = left.groupBy(key).cogroup(right.groupBy(key))
-    return paired.applyInArrow(lambda ours, theirs: pa.table(as_batch(work(ours, theirs))), schema)
-
-
 def map_buckets(
     rows: DataFrame, buckets: int, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from nightledger.llm.arrays import list_column, owners_of
 from nightledger.llm.blocks import Columns
 from nightledger.operators import graph
-from nightledger.operators.relational import aggregate
+from nightledger.operators.relational import aggregate, no_rows
 from nightledger.operators.skew import HotKeys
-from nightledger.session import hot_group_rows
 from nightledger.storage.scratch import Workspace
 
 # ``tokens`` may leave out the elements that no other set has; ``size`` counts those too.
@@ -95,7 +94,7 @@ class Buckets:
         Pivot rounds go on, with pivots drawn by hash, as long as they are cheaper than the pairs
         that they save.
         """
-        stars = self.work.spark.createDataFrame([], "id bigint, component bigint").limit(0)
+        stars = no_rows(self.work.spark, "id bigint, component bigint")
         remaining, pairs_before = self, None
         for attempt in count():
             preference = f"xxhash64(id, {attempt})" if attempt else "typicality"
@@ -174,11 +173,9 @@ class Buckets:
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs whose exact Jaccard similarity reaches the threshold."""
         joined = pairs = self.work.store(pairs)
-        may_be_hot = pairs.count() >= hot_group_rows(self.work.spark)
         contents = sets.select("id", "size", "tokens")
         for key, side in (("id", contents), ("other_id", _as_other(contents))):
-            hot = HotKeys.counted(pairs, [key]) if may_be_hot else HotKeys([key])
-            joined = hot.join(joined, side, ["id", "other_id"])
+            joined = HotKeys.counted(pairs, [key]).join(joined, side, ["id", "other_id"])
         overlap = "explode(array(bigint(size(array_intersect(tokens, other_tokens))))) AS overlap"
         links = (
             joined.selectExpr("id", "other_id", "size", "other_size", overlap)

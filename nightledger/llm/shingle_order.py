@@ -20,8 +20,8 @@ from nightledger.llm.blocks import (
     annotate,
     map_batches,
     map_blocks,
-    map_cogroups,
-    map_groups,
+    map_bucket_pairs,
+    map_buckets,
 )
 from nightledger.llm.linking import SETS, set_columns
 from nightledger.llm.parcels import PARCEL, bucket_of, pack, unpack
@@ -96,9 +96,9 @@ def ordered_sets(
         kept = ShingleSets.of(tokens[by_doc[np.repeat(may_link, held)]], held[may_link])
         return set_columns(found[may_link], sizes[may_link], kept.hashes, kept.bounds)
 
-    tokens = map_groups(map_blocks(texts, post, PARCEL), "bucket", rank, PARCEL)
+    tokens = map_buckets(map_blocks(texts, post, PARCEL), buckets, rank, PARCEL)
     requests = map_batches(wanted.select("id", "size"), request, PARCEL)
-    return map_cogroups(requests, tokens, "bucket", gather, SETS)
+    return map_bucket_pairs(requests, tokens, buckets, gather, SETS)
 
 
 def _shingles(block: pa.RecordBatch, width: int) -> tuple[ShingleSets, np.ndarray]:

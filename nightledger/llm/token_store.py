@@ -13,9 +13,9 @@ twice.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain, pairwise
 from posixpath import dirname
@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.llm.arrays import binary_column, bounds_of, mix, run_bounds, slices_within
-from nightledger.llm.blocks import Columns, map_batches, map_groups, text_blocks
+from nightledger.llm.blocks import Columns, map_batches, map_buckets, text_blocks
 from nightledger.llm.corpus import texts_by_id
 from nightledger.llm.encoding import SharedTokenizer
 from nightledger.llm.perfect_hash import PerfectHash
@@ -52,6 +52,7 @@ class TokenStore:
     uri: str
     id_type: str
     parts: int
+    empty_parts: Sequence[int] = ()
 
     @classmethod
     def write(
@@ -77,8 +78,9 @@ class TokenStore:
         texts = texts_by_id(docs)
         store = cls(_task_uri(folder), id_type, texts.count() // keys_per_part + 1)
         with workspace(spark) as work:
-            store._write_index(work.store(store._write_shards(texts, tokenizer, end_id)))
-        description = {"id_type": store.id_type, "parts": store.parts}
+            filled = store._write_index(work.store(store._write_shards(texts, tokenizer, end_id)))
+        store = replace(store, empty_parts=sorted(set(range(store.parts)) - filled))
+        description = {"id_type": id_type, "parts": store.parts, "empty_parts": store.empty_parts}
         folder.publish(_DESCRIPTION, json.dumps(description).encode())
         return store
 
@@ -105,8 +107,8 @@ class TokenStore:
         """
 
         def locate(group: pa.Table) -> Columns:
-            wanted = np.unique(group["doc_id"].to_numpy())
-            found, records = self._records(group["part"][0].as_py(), wanted)
+            wanted = group["doc_id"].to_numpy()
+            found, records = self._records(group["bucket"][0].as_py(), wanted)
             return {"doc_id": found} | {name: records[name] for name, _ in _PLACE_FIELDS}
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -117,7 +119,7 @@ class TokenStore:
                 yield kept | {"ids": binary_column(ids, bounds_of(lengths))}
 
         wanted = keys.selectExpr("bigint(doc_id) AS doc_id").where("doc_id IS NOT NULL")
-        located = map_groups(self._with_part(wanted), "part", locate, f"{_WRITTEN}, start bigint")
+        located = self._by_part(wanted.distinct(), locate, f"{_WRITTEN}, start bigint")
         in_file_order = located.repartition("shard").sortWithinPartitions("shard", "offset")
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
         return map_batches(in_file_order, fetch, schema)
@@ -145,7 +147,9 @@ class TokenStore:
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         return map_batches(ordered, write, _WRITTEN)
 
-    def _write_index(self, written: DataFrame) -> None:
+    def _write_index(self, written: DataFrame) -> set[int]:
+        """Write the index file of every part that has keys, and return those parts."""
+
         def write(group: pa.Table) -> Columns:
             keys = group["doc_id"].to_numpy().view(np.uint64)
             function = PerfectHash.build(keys)
@@ -154,19 +158,20 @@ class TokenStore:
             for name, _ in _PLACE_FIELDS:
                 records[name][slots] = group[name].to_numpy()
             header = function.to_bytes()
-            with _created(self._index_uri(group["part"][0].as_py())) as file:
+            with _created(self._index_uri(group["bucket"][0].as_py())) as file:
                 file.write(len(header).to_bytes(8, "little") + header + records.tobytes())
-            return {"n_keys": [len(keys)]}
+            return {"part": group["bucket"][:1]}
 
         shards = aggregate(written, ["shard"], "sum(n_tokens) AS size").selectExpr(
             "shard", "sum(size) OVER (ORDER BY shard) - size AS shard_start"
         )
         places = written.join(shards, "shard").selectExpr("*", "shard_start + offset AS start")
-        parts = map_groups(self._with_part(places), "part", write, "n_keys bigint")
-        parts.write.format("noop").mode("append").save()
+        return {part for (part,) in self._by_part(places, write, "part int").collect()}
 
     def _records(self, part: int, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of ``doc_ids`` whose fingerprint is in their slot, and their records."""
+        if part in self.empty_parts:
+            return doc_ids[:0], np.zeros(0, _RECORD)
         uri, keys = self._index_uri(part), doc_ids.view(np.uint64)
         function, records_at = _index_header(uri)
         slots = function.slots(keys)
@@ -183,8 +188,11 @@ class TokenStore:
         content = _read_spans(self._shard_uri(shard), positions, sizes)
         return np.frombuffer(content, self.id_type).astype("<u4")
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"pmod(xxhash64(doc_id), {self.parts}) AS part")
+    def _by_part(
+        self, rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str
+    ) -> DataFrame:
+        dealt = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id), {self.parts})) AS bucket")
+        return map_buckets(dealt, self.parts, work, schema)
 
     def _shard_uri(self, shard: int) -> str:
         return f"{self.uri}/shards/{shard:08d}.bin"
@@ -202,10 +210,8 @@ def _within_one_shard(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 @lru_cache(maxsize=1024)
 def _index_header(uri: str) -> tuple[PerfectHash, int]:
-    """An index file's function and where its records begin; a part without keys has no file."""
+    """An index file's function and where its records begin."""
     system, path = fs.FileSystem.from_uri(uri)
-    if not system.get_file_info(path).is_file:
-        return PerfectHash.build(np.zeros(0, np.uint64)), 0
     with system.open_input_file(path) as file:
         size = int.from_bytes(file.read(8), "little")
         return PerfectHash.from_bytes(file.read(size)), 8 + size
