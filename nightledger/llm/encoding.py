@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 from nightledger.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, slices_within
 from nightledger.llm.words import between
 
-_REMEMBERED_BYTES = 12 * 2**20
+_REMEMBERED_BYTES = 6 * 2**20
+_OFFSET_BYTES = 8
 _BYTES_PER_CALL = 2**16
 
 # The normalizer steps and the split pattern under which no token reaches over a cut.
@@ -87,7 +88,9 @@ class _Encoder:
         self._config = config
         self._may_cut = _tokens_end_at_cuts(json.loads(config))
         self._with_spans = with_spans
-        self._forget()
+        self._chunks = pa.array([], pa.large_string())
+        self._known = Tokens(np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros((0, 2), np.int32))
+        self._reuses = np.zeros(0, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -128,6 +131,7 @@ class _Encoder:
         wanted = np.flatnonzero(wanted_as >= 0)
         entries = np.full(len(chunks), -1)
         entries[wanted_as[wanted]] = wanted
+        self._reuses[wanted] += 1
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._chunks) + np.arange(len(new))
         self._learn(chunks.take(new))
@@ -147,10 +151,19 @@ class _Encoder:
         bounds = bounds_of(np.concatenate(counts))
         known = Tokens(np.concatenate(ids), bounds, np.concatenate(spans))
         self._chunks, self._known = pa.concat_arrays([self._chunks, chunks]), known
+        self._reuses = np.pad(self._reuses, (0, len(chunks)))
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_string())
-        self._known = Tokens(np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros((0, 2), np.int32))
+        """Keep the most reused chunks, up to two thirds of the memory, and let their lead fade."""
+        by_reuse = np.argsort(-self._reuses, kind="stable")
+        sizes = pc.binary_length(self._chunks).to_numpy()[by_reuse] + _OFFSET_BYTES
+        kept = np.sort(by_reuse[np.cumsum(sizes) <= 2 * _REMEMBERED_BYTES // 3])
+        ids, bounds, spans = self._known
+        counts = np.diff(bounds)[kept]
+        places = ranges(bounds[kept], counts)
+        spans = spans[places] if self._with_spans else spans
+        self._known = Tokens(ids[places], bounds_of(counts), spans)
+        self._chunks, self._reuses = self._chunks.take(kept), (self._reuses[kept] + 1) // 2
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
