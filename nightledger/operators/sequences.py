@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.relational import aggregate, join_null_safe
-from nightledger.session import hot_group_rows
+from nightledger.session import hot_group_rows, shuffle_partitions
 from nightledger.storage.scratch import materialize
 
 # A table is cut about this many times at most, whatever its size. That bounds the sample, the
@@ -66,7 +66,7 @@ class Sequences:
         """
         spark = rows.sparkSession
         total = rows.count()
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
         least_hot = hot_group_rows(spark)
         slice_rows = max(least_hot // _SLICES_PER_PARTITION, total // slices + 1)

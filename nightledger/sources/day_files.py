@@ -75,7 +75,9 @@ class FolderInbox:
                  ELSE 'read' END"""
         read = rows.selectExpr("file_name", "true AS was_read").distinct()
         judged = files.join(read, "file_name", "left")
-        files = materialize(judged.selectExpr("file_name", "feed", "file_date", f"{status} status"))
+        files = materialize(
+            judged.selectExpr("file_name", "feed", "file_date", f"{status} AS status")
+        )
         if feed == TERMINALS.feed:
             rows = rows.join(files.where("status = 'held_back'"), "file_name", "anti")
         rows = rows.withColumn(number, rows[number] - self._title_rows)
@@ -119,7 +121,10 @@ class FolderInbox:
                 _FILE_NAME,
                 "_metadata.file_block_start AS split",
                 "monotonically_increasing_id() AS position",
-                r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+                "make_valid_utf8(value) AS line",
+            ).selectExpr(
+                "* EXCEPT (line)",
+                r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",
             )
         )
         split = ["file_name", "split"]

@@ -69,13 +69,10 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self.location.startswith("file:"):
-            # A local rename would overwrite; a link does not.
-            try:
-                os.link(draft.toUri().getPath(), self._child(name).toUri().getPath())
-            finally:
-                self.system.delete(draft, False)
+        if self._linked(draft, self._child(name)):
+            self.system.delete(draft, False)
         elif self.holds(name) or not self.system.rename(draft, self._child(name)):
+            self.system.delete(draft, False)
             raise FileExistsError(f"{self.location}/{name}")
 
     def copy_files(self, target: "Folder") -> None:
@@ -110,5 +107,15 @@ class Folder:
         scheme, rest = self.path.toUri().toASCIIString().split(":", 1)
         return f"{_ARROW_SCHEMES[scheme]}:{rest}" if scheme in _ARROW_SCHEMES else None
 
+    def _linked(self, draft, target) -> bool:
+        """Give a local file a second name if that is free; a local rename would overwrite."""
+        if not self.location.startswith("file:"):
+            return False
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        except OSError:
+            return False
+        return True
+
     def _child(self, name: str):
         return self._path_class(self.path, name)
