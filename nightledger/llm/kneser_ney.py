@@ -7,7 +7,8 @@ The model is a table of shards, each a sorted array of 64-bit keys with a weight
 discounted probability, or the mass that a context leaves to the next shorter one. Then
 ``p(byte | context) = weight(context + byte) + weight(context) * p(byte | shorter context)``, with
 weight 0 for an unseen n-gram and 1 for an unseen context (Chen and Goodman, "An Empirical Study of
-Smoothing Techniques for Language Modeling").
+Smoothing Techniques for Language Modeling"). Only a bounded *head* of the most used entries is
+broadcast; n-grams outside it are looked up in the shards.
 """
 
 from collections.abc import Iterator

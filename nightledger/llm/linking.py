@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import list_column, owners_of
 from nightledger.llm.blocks import Columns
+from nightledger.llm.sieve import may_be_among
 from nightledger.operators import graph
 from nightledger.operators.relational import aggregate, no_rows
 from nightledger.operators.skew import HotKeys
@@ -79,7 +80,7 @@ class Buckets:
         """
         sizes = work.store(aggregate(entries, ["key"], "count(*) AS n_rows").where("n_rows > 1"))
         hot = HotKeys.from_sizes(sizes, ["key"], "n_rows")
-        shared = hot.join(entries, sizes, ["id"]).selectExpr(
+        shared = hot.join(entries.where(may_be_among(sizes, "key")), sizes, ["id"]).selectExpr(
             "*",
             "id AS component",
             "bigint(NULL) AS main",
@@ -175,7 +176,8 @@ class Buckets:
         joined = pairs = self.work.store(pairs)
         contents = sets.select("id", "size", "tokens")
         for key, side in (("id", contents), ("other_id", _as_other(contents))):
-            joined = HotKeys.counted(pairs, [key]).join(joined, side, ["id", "other_id"])
+            needed = side.where(may_be_among(pairs, key))
+            joined = HotKeys.counted(pairs, [key]).join(joined, needed, ["id", "other_id"])
         overlap = "explode(array(bigint(size(array_intersect(tokens, other_tokens))))) AS overlap"
         links = (
             joined.selectExpr("id", "other_id", "size", "other_size", overlap)

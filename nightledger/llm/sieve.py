@@ -1,28 +1,44 @@
-"""Joining a corpus with a few of its ids, without shuffling the texts of all the others."""
+"""Joining a large table with a few of its keys, without shuffling all its other rows.
 
-from pyspark.sql import DataFrame
+The sieve is a Bloom filter in which a key's bits lie in one word, so that a probe is one array
+access in generated code. It is sent to every task, and therefore of bounded size. The more keys
+it holds, the more strangers pass, until it is no longer worth building.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.bloom_cascade import BloomFilter
+from nightledger.operators.relational import aggregate
+
+_MOST_WORDS = 2**20
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 8, 32
+_BITS_PER_KEY = 3
+
 
-# A filter is part of the query plan. It has 1.44 bits for each probe of a key: 2 MB at most.
-_MOST_KEY_PROBES = 12_000_000
-_MOST_PROBES = 6
+def may_be_among(chosen: DataFrame, key: str) -> Column:
+    """True if a row's integer ``key`` is in the stored table ``chosen``, and rarely otherwise."""
+    count = chosen.count()
+    if count > _MOST_KEYS_PER_WORD * _MOST_WORDS:
+        return F.lit(True)
+    n_words = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    place, bits = map(F.expr, _signature(key, n_words))
+    blank = chosen.sparkSession.range(0, n_words, 1, 1).selectExpr("int(id) AS place", "0L AS bits")
+    words = aggregate(blank.union(chosen.select(place, bits)), ["place"], "bit_or(bits) AS bits")
+    in_order = words.selectExpr("sort_array(collect_list(struct(place, bits))).bits").scalar()
+    return in_order[place].bitwiseAND(bits) == bits
 
 
 def join_by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """An inner, left or anti join on ``doc_id`` with the stored table ``chosen``.
-
-    Documents that a Bloom filter of the chosen ids rules out bypass the join. The more ids there
-    are, the coarser the filter is made, until it would rule out too few to be of use.
-    """
-    count = max(chosen.count(), 1)
-    probes = min(_MOST_KEY_PROBES // count, _MOST_PROBES)
-    if not probes:
-        return docs.join(chosen, "doc_id", how)
-    key = F.col("doc_id").cast("bigint")
-    may_match = BloomFilter.build(chosen.select(key.alias("key")), count, 0, probes).passes(key)
+    """An inner, left or anti join on ``doc_id`` that the documents sieved out bypass."""
+    may_match = may_be_among(chosen, "doc_id")
     joined = docs.where(may_match).join(chosen, "doc_id", how)
     if how == "inner":
         return joined
     return joined.unionByName(docs.where(~may_match), allowMissingColumns=True)
+
+
+def _signature(column: str, words: int) -> tuple[str, str]:
+    """SQL for the word of a key, and for its bits there."""
+    hashed = f"xxhash64(bigint({column}))"
+    bits = (f"shiftleft(1L, int(({hashed} >>> {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    return f"int(({hashed} >>> {6 * _BITS_PER_KEY}) % {words})", " | ".join(bits)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.llm.arrays import ranges, run_bounds
 from nightledger.llm.blocks import Columns, map_blocks
+from nightledger.llm.sieve import may_be_among
 from nightledger.llm.words import Words
 from nightledger.operators.relational import aggregate
 from nightledger.operators.skew import HotKeys
@@ -64,7 +65,8 @@ class CollidingWindows:
     def suspects(self) -> DataFrame:
         """``doc_id`` and the ``runs`` that are new as a whole, but may have older windows."""
         undecided = self.runs.where("has_rivals AND coalesce(source_id, doc_id) = doc_id")
-        return aggregate(undecided, ["doc_id"], "collect_list(struct(first_word, n_windows)) runs")
+        places = "collect_list(struct(first_word, n_windows)) AS runs"
+        return aggregate(undecided, ["doc_id"], places)
 
     def repeats(self, suspects: DataFrame) -> DataFrame:
         """``doc_id``, ``first_word``, ``n_words`` and ``source_id`` of the passages to remove.
@@ -121,4 +123,5 @@ def _with_first_document(
     keys = aggregate(rows, [key], *extent, *measures)
     shared = work.store(keys.where("source_id < last_id").drop("last_id"))
     hot = HotKeys.from_sizes(shared, [key], "n_rows")
+    rows = rows.where(may_be_among(shared, key)) if how == "inner" else rows
     return hot.join(rows, shared.drop("n_rows"), _PLACE, how)

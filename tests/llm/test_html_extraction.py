@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, frame
 
 LONG = "The river rose, slowly at first, and by the evening it had reached the old mill's steps."
 ARTICLE = ["Floods & more", LONG, "Short.", "See the map for details", f"Later: {LONG}"]
-BODY = f"""<h1>Floods &amp; more</h1><p>{LONG.replace(" ", " \n ")}</p><p>Sh<b>or</b>t.
+SPREAD = LONG.replace(" ", " \n ")
+BODY = f"""<h1>Floods &amp; more</h1><p>{SPREAD}</p><p>Sh<b>or</b>t.
     <p>See <a href="/m">the map</a> for<br>details</p><p>Later:&#32;{LONG}</p>"""
 LINKS = "<ul>" + '<li><a href="/x">A long title, of another story, somewhere else</a>' * 8 + "</ul>"
 NOISE = "Chatter, noise, and more of it, which is long enough, and has commas, to look like prose."

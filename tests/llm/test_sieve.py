@@ -6,10 +6,15 @@ from nightledger.llm import sieve
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("key_probes", [0, 300, 10**6])
+@pytest.mark.parametrize("words", [1, 10, 1000])
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
-def test_join_by_id(spark, monkeypatch, how, key_probes):
-    monkeypatch.setattr(sieve, "_MOST_KEY_PROBES", key_probes)
+def test_join_by_id(spark, monkeypatch, how, words):
+    monkeypatch.setattr(sieve, "_MOST_WORDS", words)
     docs = spark.range(2000).selectExpr("int(nullif(id % 1500, 7)) AS doc_id", "id AS key")
     chosen = spark.range(0, 2100, 7).selectExpr("id AS doc_id", "-id AS mark")
     assert_same_rows(sieve.join_by_id(docs, chosen, how), docs.join(chosen, "doc_id", how))
+
+
+def test_few_strangers_pass(spark):
+    passing = spark.range(200_000).where(sieve.may_be_among(spark.range(100_000), "id"))
+    assert 100_000 <= passing.count() < 105_000
