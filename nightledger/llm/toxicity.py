@@ -14,11 +14,11 @@ from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import flat_lists, list_column, owners_of, run_bounds
-from nightledger.llm.blocks import Columns, block_column, map_blocks
+from nightledger.llm.blocks import Columns, annotate, map_blocks
 from nightledger.llm.corpus import readable, texts_by_id
 from nightledger.llm.toxicity_features import LEAST_EVIDENCE, Lexicon, Terms
 from nightledger.operators.relational import aggregate
@@ -65,7 +65,7 @@ class ToxicityModel:
                 return cls(prior or 0.0)
             lexicon = spark.sparkContext.broadcast(_lexicon(sample, prior, max_lexicon_terms))
             described = work.store(
-                sample.select("doc_id", "toxic", "fold", _features(spark, lexicon, "fold"))
+                _described(sample.withColumn("edition", sample.fold), lexicon)
                 .repartition(rows // _TRAINING_ROWS_PER_TASK + 1)
                 .sortWithinPartitions("doc_id")
             )
@@ -86,17 +86,18 @@ class ToxicityModel:
 
         A null text is scored like an empty one, and null and repeated ids like any others.
         """
-        return self._scored(docs.select("doc_id", "text")).select("row.doc_id", "score")
+        return self._scored(docs, "doc_id").select("doc_id", "score")
 
     def drop_toxic(self, docs: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
         """The rows of ``docs``, with all their columns, that score below ``toxic_from``."""
-        return self._scored(docs).where(F.col("score") < toxic_from).select("row.*")
+        scored = self._scored(docs, "struct(*) AS row")
+        return scored.where(scored.score < toxic_from).select("row.*")
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        row = F.struct("*").alias("row")
+    def _scored(self, docs: DataFrame, carried: str) -> DataFrame:
+        texts = docs.selectExpr(carried, readable(), f"{_FULL_EDITION} AS edition")
         if self.trees is None:
-            return docs.select(row, F.lit(self.prior).alias("score"))
-        described = docs.select(row, _features(docs.sparkSession, self.lexicon, f"{_FULL_EDITION}"))
+            return texts.withColumn("score", F.lit(self.prior))
+        described = _described(texts, self.lexicon)
         return self.calibration.transform(_with_raw_score(self.trees, described))
 
 
@@ -154,14 +155,17 @@ def _count_terms(block: pa.RecordBatch) -> Columns:
     return {"term": hashes, **dict(zip(_COUNTS, np.split(counts, len(_COUNTS)), strict=True))}
 
 
-def _features(spark: SparkSession, lexicon: Broadcast, edition: str) -> Column:
-    def describe(block: pa.RecordBatch) -> pa.Array:
+def _described(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Swap ``text`` and the lexicon's ``edition`` for the text's ``features``."""
+
+    def describe(block: pa.RecordBatch) -> Columns:
         features = lexicon.value.features(block["text"], block["edition"].to_numpy())
         matrix = np.column_stack(list(features.values()))
-        return list_column(matrix.ravel(), np.arange(len(block) + 1) * len(features))
+        return {"features": list_column(matrix.ravel(), np.arange(len(block) + 1) * len(features))}
 
-    values = block_column(spark, describe, "array<double>", readable(), f"{edition} AS edition")
-    return array_to_vector(values).alias("features")
+    keep = [name for name in texts.columns if name not in ("text", "edition")]
+    described = annotate(texts, keep, describe, "features array<double>")
+    return described.withColumn("features", array_to_vector(F.col("features")))
 
 
 def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> DataFrame:
