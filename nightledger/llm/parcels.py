@@ -1,17 +1,23 @@
 """Shuffling very many small values as a few binary rows.
 
 A Spark row costs several times the eight bytes of a hash. So the values that a block sends to one
-``bucket`` travel as a single row, a *parcel*, with their owners run-length encoded.
+``bucket`` travel as a single row, a *parcel*. Their owners are run-length encoded, and each is
+written as its step from the one before, in as few bytes as that takes. This keeps a parcel small
+when there are so many buckets that hardly two values of one owner share it.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from nightledger.llm.arrays import binary_column, flat_bytes, mix, run_bounds
+from nightledger.llm.arrays import binary_column, bounds_of, flat_bytes, mix, run_bounds
 from nightledger.llm.blocks import Columns
 
 PARCEL = "bucket int, owners binary, counts binary, contents binary"
 
+# A number is written seven bits to a byte, low bits first; the top bit says that more follow.
+_DIGIT_BITS, _DIGIT, _MORE = 7, 0x7F, 0x80
+_LEAST_OF_LENGTH = np.array([0, *(1 << bits for bits in range(7, 64, _DIGIT_BITS))], np.uint64)
+
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Deal 64-bit integers evenly over ``buckets``."""
@@ -19,22 +25,50 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def pack(buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> Columns:
-    """One parcel for each distinct bucket. It is smallest if an owner's values are adjacent."""
+    """One parcel for each distinct bucket. It is smallest if the owners come in order."""
     order = np.argsort(buckets, kind="stable")
-    buckets, owners = buckets[order], owners[order].astype("<i8")
+    buckets, owners = buckets[order], owners[order].astype(np.int64)
     parcels, runs = run_bounds(buckets), run_bounds(buckets, owners)
     runs_by_parcel = np.searchsorted(runs, parcels)
+    steps = np.diff(owners[runs[:-1]], prepend=0)
+    steps[runs_by_parcel[:-1]] = owners[parcels[:-1]]
     return {
         "bucket": buckets[parcels[:-1]],
-        "owners": binary_column(owners[runs[:-1]], runs_by_parcel),
-        "counts": binary_column(np.diff(runs).astype("<i4"), runs_by_parcel),
+        "owners": _written(steps, runs_by_parcel),
+        "counts": _written(np.diff(runs), runs_by_parcel),
         "contents": binary_column(values[order], parcels),
     }
 
 
 def unpack(parcels: pa.Table, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
     """The owners and the values of all the parcels."""
-    owners, counts, values = (
-        flat_bytes(parcels[name])[0] for name in ("owners", "counts", "contents")
-    )
-    return np.repeat(owners.view("<i8"), counts.view("<i4")), values.view(kind)
+    (steps, runs_by_parcel), (counts, _) = _read(parcels["owners"]), _read(parcels["counts"])
+    reached = bounds_of(steps)
+    owners = reached[1:] - np.repeat(reached[runs_by_parcel[:-1]], np.diff(runs_by_parcel))
+    return np.repeat(owners, counts), flat_bytes(parcels["contents"])[0].view(kind)
+
+
+def _written(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of signed 64-bit integers as bytes, with the sign moved to the lowest bit."""
+    rest = (numbers << 1 ^ numbers >> 63).view(np.uint64)
+    starts = bounds_of(np.searchsorted(_LEAST_OF_LENGTH, rest, "right"))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest > _DIGIT
+        data[places] = rest.astype(np.uint8) & _DIGIT | goes_on * np.uint8(_MORE)
+        rest, places = rest[goes_on] >> _DIGIT_BITS, places[goes_on] + 1
+    return binary_column(data, starts[bounds])
+
+
+def _read(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and bounds that were :func:`_written`."""
+    data, byte_bounds = flat_bytes(column)
+    starts = np.flatnonzero(np.append(True, data < _MORE))
+    firsts, longer, digit = starts[:-1], np.flatnonzero(np.diff(starts) > 1), 1
+    numbers = (data[firsts] & _DIGIT).astype(np.uint64)
+    while len(longer):
+        following = data[firsts[longer] + digit]
+        numbers[longer] |= (following & _DIGIT).astype(np.uint64) << _DIGIT_BITS * digit
+        longer, digit = longer[following >= _MORE], digit + 1
+    signed = (numbers >> 1).view(np.int64) ^ -(numbers & 1).view(np.int64)
+    return signed, np.searchsorted(starts, byte_bounds)
