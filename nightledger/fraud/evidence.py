@@ -151,6 +151,27 @@ def repeated_charges(transactions: DataFrame, span: timedelta = timedelta(minute
     )
 
 
+def refunds_beyond_payments(transactions: DataFrame) -> DataFrame:
+    """Refunds after which a terminal has given a card back more than that card has paid there.
+
+    A refund is an operation with a negative amount, and only successes with a card and a terminal
+    count. ``uncovered_amt`` is the part of the refund that the payments before it do not cover.
+    """
+    pair, order = ["card_num", "terminal"], ["trans_date", "trans_id"]
+    settled = (
+        transactions.where(f"{IS_SUCCESS} AND (oper_type = 'PAYMENT' OR amt < 0)")
+        .where("card_num IS NOT NULL AND terminal IS NOT NULL")
+        .selectExpr("trans_id", "trans_date", *pair, "amt", "amt AS balance")
+    )
+    uncovered = "CAST(-greatest(amt, balance) AS DECIMAL(18, 2)) AS uncovered_amt"
+    return (
+        Sequences.measure(settled, pair, order)
+        .running_sums(settled, ["balance"])
+        .where("amt < 0 AND balance < 0")
+        .selectExpr("* EXCEPT (balance)", uncovered)
+    )
+
+
 def _with_nearest_other_visit(visits: DataFrame, window: str) -> DataFrame:
     """Add ``other``: the nearest ``visit`` in another city, and the ``gap`` to it.
 

@@ -138,6 +138,11 @@ def fraud_terminal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.terminal_rates(flagged)
 
 
+def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunds that exceed what their card had paid at their terminal, and by how much."""
+    return evidence.refunds_beyond_payments(open_tables(spark, data_dir)["fct_transactions"])
+
+
 def deleted_terminal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals that went on handling transactions while they were marked as deleted."""
     tables = open_tables(spark, data_dir)

@@ -102,6 +102,22 @@ def test_document_rules(spark, tmp_path):
     assert_same_rows(report.select("event_dt", "passport", "event_type"), expected)
 
 
+def test_a_refund_is_covered_only_by_earlier_payments_at_its_terminal(any_spark, tmp_path):
+    fact = [
+        transaction("paid", 0, amount=10),
+        transaction("rejected", 1, result="REJECT", amount=50),
+        transaction("elsewhere", 2, terminal="other", amount=50),
+        transaction("covered", 3, amount=-6),
+        transaction("partly", 4, amount=-7),
+        transaction("wholly", 4, amount=-2),
+        transaction("too late", 5, amount=8),
+        transaction("just covered", 6, amount=-3),
+        transaction("no card", 7, card=None, amount=-1),
+    ]
+    found = queries.uncovered_refunds(any_spark, write_tables(tmp_path, fct_transactions=fact))
+    assert_same_rows(found.select("trans_id", "uncovered_amt"), [("partly", 3), ("wholly", 2)])
+
+
 @pytest.mark.parametrize("limit", [{"rejects": 0}, {"city_gap": timedelta(0)}])
 def test_limits_must_be_positive(limit):
     with pytest.raises(ValueError):
