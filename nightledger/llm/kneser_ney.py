@@ -1,7 +1,7 @@
 """Byte n-gram language models with modified Kneser-Ney smoothing, one for each language.
 
 Bytes need no vocabulary, suit any script, and give a context 256 continuations at most, so no group
-in the estimation can be hot. Every n-gram of every text is counted, and none is pruned.
+in the estimation can be hot. Every n-gram of every distinct text is counted, and none is pruned.
 
 The model is a table of shards, each a sorted array of 64-bit keys with a weight apiece: an n-gram's
 discounted probability, or the mass that a context leaves to the next shorter one. Then
@@ -43,12 +43,15 @@ from nightledger.llm.blocks import (
 )
 from nightledger.llm.corpus import readable
 from nightledger.llm.parcels import PARCEL, bucket_of, pack, unpack
-from nightledger.operators.relational import aggregate
+from nightledger.llm.sieve import may_be_among
+from nightledger.operators.relational import aggregate, computed_once
 from nightledger.operators.skew import join_statistics
 from nightledger.storage.scratch import Workspace, materialize, workspace
 
 # SQL for the key of a row's language; null is a language of its own.
 LANGUAGE = "xxhash64(string(lang)) AS language"
+# SQL for what the copies of a readable text have in common.
+DIGEST = "xxhash64(text) AS digest"
 
 _LONGEST_ORDER = 5
 _GRAM_BITS = 8 * _LONGEST_ORDER
@@ -77,7 +80,7 @@ class LanguageModel:
     def train(
         cls, docs: DataFrame, order: int = _LONGEST_ORDER, head_entries: int = 2**20
     ) -> "LanguageModel":
-        """Count every ``text`` of ``docs`` into the model of its ``lang``.
+        """Count every ``text`` of ``docs`` into the model of its ``lang``, once for all its copies.
 
         ``head_entries`` bounds what is broadcast, at 12 bytes each, and changes no result.
         """
@@ -235,6 +238,14 @@ class _Grams:
         return self.languages[codes >> _GRAM_BITS], codes % 2**_GRAM_BITS
 
 
+def _distinct_texts(work: Workspace, docs: DataFrame) -> DataFrame:
+    """Each ``text`` once per ``language``. Only those that may have a copy are shuffled."""
+    texts = docs.selectExpr(LANGUAGE, readable()).selectExpr("*", DIGEST)
+    copied = work.store(aggregate(texts, ["digest"], "count(*) AS n").where("n > 1"))
+    texts, may_be_copy = computed_once(texts), may_be_among(copied, "digest")
+    return texts.where(~may_be_copy).union(texts.where(may_be_copy).distinct()).drop("digest")
+
+
 def _adjusted_counts(work: Workspace, docs: DataFrame, order: int) -> DataFrame:
     """Each n-gram's ``uses``, and its ``n``: below the top order, the distinct bytes before it."""
 
@@ -248,7 +259,7 @@ def _adjusted_counts(work: Workspace, docs: DataFrame, order: int) -> DataFrame:
         if held:
             yield _added_up(held)
 
-    texts = docs.selectExpr(LANGUAGE, readable())
+    texts = _distinct_texts(work, docs)
     partial_counts = map_batches(texts, count, "language bigint, gram bigint, n bigint")
     longest = work.store(aggregate(partial_counts, ["language", "gram"], "sum(n) AS n"))
     endings = aggregate(

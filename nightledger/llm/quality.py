@@ -2,7 +2,7 @@
 
 Text that its language's model finds far too surprising is garbled or in another language, and text
 that it finds far too predictable is filler. The band is drawn around the middle half of each
-language's documents, so it rejects outliers and not a fixed share.
+language's distinct texts, so it rejects outliers and not a fixed share.
 """
 
 from fractions import Fraction
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from nightledger.llm.arrays import mix, owners_of, sums
 from nightledger.llm.blocks import Annotation, Columns
 from nightledger.llm.corpus import readable
-from nightledger.llm.kneser_ney import LANGUAGE, LanguageModel
+from nightledger.llm.kneser_ney import DIGEST, LANGUAGE, LanguageModel
 from nightledger.llm.words import Words
 from nightledger.operators.relational import aggregate
 from nightledger.operators.skew import join_statistics
@@ -45,7 +45,7 @@ def judge_quality(
     ``spreads`` and ``least_factor`` are those of :func:`perplexity_bands`. Rows with a null
     language have a model and a band of their own. An empty text has no perplexity.
     """
-    texts = docs.selectExpr("doc_id", LANGUAGE, readable())
+    texts = docs.selectExpr("doc_id", LANGUAGE, readable()).selectExpr("*", DIGEST)
     measures = Annotation(", ".join(f"{name} bigint" for name in _MEASURES), _measure)
     scored = materialize(model.perplexities(texts, also=measures))
     bands = materialize(perplexity_bands(scored, spreads, least_factor))
@@ -65,12 +65,13 @@ def judge_quality(
 def perplexity_bands(scored: DataFrame, spreads: float, least_factor: float) -> DataFrame:
     """``band_low`` and ``band_high`` for each ``language``: Tukey's fences on log perplexity.
 
-    The band reaches ``spreads`` interquartile ranges beyond the quartiles of all scored texts. It
-    reaches at least ``least_factor`` times beyond them, so that a large group of copies, or a
-    language with a handful of texts, cannot shrink it to a point.
+    The band reaches ``spreads`` interquartile ranges beyond the quartiles of the scored texts, of
+    which those with one ``digest`` count once. It reaches at least ``least_factor`` times beyond
+    them, so that a language with a handful of texts cannot shrink it to a point.
     """
+    distinct = aggregate(scored, ["language", "digest"], "min(perplexity) AS perplexity")
     histogram = aggregate(
-        scored.where("perplexity IS NOT NULL"),
+        distinct.where("perplexity IS NOT NULL"),
         ["language", f"round(ln(perplexity) * {_STEPS_PER_NAT}) / {_STEPS_PER_NAT} AS level"],
         "count(*) AS n",
     )

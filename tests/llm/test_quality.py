@@ -60,6 +60,23 @@ def test_good_sample_documents_are_kept_far_more_often_than_bad_ones(spark, samp
     assert kept[1] >= 0.93 and kept[0] <= kept[1] - 0.15
 
 
+@pytest.mark.parametrize("lang", ["en", "de"])
+def test_copies_that_make_up_a_third_of_the_rows_change_no_verdict(spark, sample_docs, lang):
+    def verdicts(rows):
+        return {row.doc_id: row for row in judge_quality(rows, LanguageModel.train(rows)).collect()}
+
+    docs = sample_docs.select("doc_id", "text", "lang")
+    before = verdicts(docs)
+    in_language = docs.where(docs.lang == lang).collect()
+    kept = (row for row in in_language if before[row.doc_id].kept)
+    original = min(kept, key=lambda row: len(row.text)).doc_id
+    copied = docs.where(docs.doc_id == original).drop("doc_id")
+    after = verdicts(docs.union(spark.range(-(len(before) // 2), 0).crossJoin(copied)))
+    assert len(after) == len(before) * 3 // 2
+    for doc_id, row in after.items():
+        assert row[1:] == pytest.approx(before[original if doc_id < 0 else doc_id][1:])
+
+
 def test_text_is_rejected_above_and_below_the_band_of_its_language(spark):
     random = Random(0)
     vocabularies = {
