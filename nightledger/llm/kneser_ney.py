@@ -1,50 +1,43 @@
-"""Byte n-gram language models with modified Kneser-Ney smoothing, one for each language.
-
-Bytes need no vocabulary, suit any script, and give a context 256 continuations at most, so no group
-in the estimation can be hot. Every n-gram of every distinct text is counted, and none is pruned.
-
-The model is a table of shards, each a sorted array of 64-bit keys with a weight apiece: an n-gram's
-discounted probability, or the mass that a context leaves to the next shorter one. Then
-``p(byte | context) = weight(context + byte) + weight(context) * p(byte | shorter context)``, with
-weight 0 for an unseen n-gram and 1 for an unseen context (Chen and Goodman, "An Empirical Study of
-Smoothing Techniques for Language Modeling"). Only a bounded *head* of the most used entries is
-broadcast; n-grams outside it are looked up in the shards.
+"""Word n-gram language models with modified Kneser-Ney smoothing, one for each language.
+
+Words are separated by ASCII white space and stand as 64-bit hashes, so no vocabulary is built or
+cut off. Every n-gram of every distinct text is counted, and none is pruned.
+
+The model is a table of 64-bit keys with a weight apiece, dealt into shards by key so that no common
+word makes one large. It holds each n-gram's count, each context's total count and the part of that
+which discounts spare, and the discounts. Then
+``p(word | context) = (count - discount + spared * p(word | shorter context)) / total``, and an
+unseen context leaves all to the shorter one (Chen and Goodman, "An Empirical Study of Smoothing
+Techniques for Language Modeling"). Only a bounded *head* of the heaviest entries is broadcast; the
+others are looked up in the shards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from nightledger.llm.arrays import (
-    bounds_of,
-    flat_bytes,
-    flat_lists,
-    list_column,
-    look_up,
-    run_bounds,
-    sums,
-)
+from nightledger.llm.arrays import look_up, mix, ranges, run_bounds, sums
 from nightledger.llm.blocks import (
     NO_ANNOTATION,
     Annotation,
     Columns,
     annotate,
     map_batches,
+    map_blocks,
     map_bucket_pairs,
     map_buckets,
-    text_blocks,
 )
 from nightledger.llm.corpus import readable
 from nightledger.llm.parcels import PARCEL, bucket_of, pack, unpack
 from nightledger.llm.sieve import may_be_among
-from nightledger.operators.relational import aggregate, computed_once
+from nightledger.llm.words import Words
+from nightledger.operators.relational import aggregate, computed_once, union_all
 from nightledger.operators.skew import join_statistics
 from nightledger.storage.scratch import Workspace, materialize, workspace
 
@@ -52,22 +45,26 @@ from nightledger.storage.scratch import Workspace, materialize, workspace
 LANGUAGE = "xxhash64(string(lang)) AS language"
 # SQL for what the copies of a readable text have in common.
 DIGEST = "xxhash64(text) AS digest"
+# What the single words spare is shared evenly among this many words, seen or not.
+POSSIBLE_WORDS = 2**32
 
-_LONGEST_ORDER = 5
-_GRAM_BITS = 8 * _LONGEST_ORDER
-_START = b"\xff"
+_START = np.uint64(0)
+_GRAM, _CONTEXT, _LEVEL = range(3)
 _ENTRY = np.dtype([("key", "<i8"), ("weight", "<f4")])
-_ENTRIES_PER_SHARD = 2**17
-_RARE_PER_BUCKET = 2**19
+# Of the n-grams after a context: their counts added up, how many there are, and how many are rare.
+_TALLIES = ("total", "n_grams", "n1", "n2", "n3", "n4")
+_TALLY = np.dtype([("key", "<i8"), ("sums", "<i8", len(_TALLIES))])
+_TEXT_PER_SHARD = 2**22
+_TEXT_PER_BUCKET = 2**22
 _ASKERS_PER_SHARD = 2
-_COUNTS_HELD = 2**21
+_ENTRIES_PER_ROW = 2**8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``shards`` (``bucket``, ``entries``) of the models of all languages.
+    """The stored ``shards``, as parcels of entries, of the models of all languages.
 
-    ``head`` has the sorted keys and the weights of the most used entries, all if ``is_whole``.
+    ``head`` has the sorted keys and the weights of the heaviest entries, all if ``is_whole``.
     """
 
     order: int
@@ -77,259 +74,251 @@ class LanguageModel:
     is_whole: bool
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, order: int = _LONGEST_ORDER, head_entries: int = 2**20
-    ) -> "LanguageModel":
+    def train(cls, docs: DataFrame, order: int = 2, head_entries: int = 2**20) -> "LanguageModel":
         """Count every ``text`` of ``docs`` into the model of its ``lang``, once for all its copies.
 
-        ``head_entries`` bounds what is broadcast, at 12 bytes each, and changes no result.
+        An ``order`` above 2 learns texts by heart, junk included, so it is for scoring other texts
+        than these. ``head_entries`` bounds what is broadcast, at 12 bytes each, and changes no
+        result.
         """
-        if not 2 <= order <= _LONGEST_ORDER:
-            raise ValueError(f"the order must be from 2 to {_LONGEST_ORDER}, not {order}")
+        if order < 2:
+            raise ValueError(f"the order must be at least 2, not {order}")
         with workspace(docs.sparkSession) as work:
-            weights = work.store(_weights(work, _adjusted_counts(work, docs, order)))
-            n_entries = weights.count()
-            n_shards = n_entries // _ENTRIES_PER_SHARD + 1
-            parcels = map_batches(weights, partial(_to_shards, n_shards), PARCEL)
-            shards = map_buckets(parcels, n_shards, _sorted_shard, "bucket int, entries binary")
-            head = docs.sparkSession.sparkContext.broadcast(_most_used(weights, head_entries))
-            return cls(order, materialize(shards), n_shards, head, n_entries <= head_entries)
+            texts, n_bytes = _distinct_texts(work, docs)
+            n_shards = n_bytes // _TEXT_PER_SHARD + 1
+            shards = materialize(_entries(work, texts, order, n_shards))
+            head, is_whole = _heaviest(shards, head_entries)
+        broadcast = docs.sparkSession.sparkContext.broadcast(head)
+        return cls(order, shards, n_shards, broadcast, is_whole)
 
     def perplexities(self, rows: DataFrame, also: Annotation = NO_ANNOTATION) -> DataFrame:
-        """Swap ``text`` for its ``perplexity`` per byte, which is null for an empty text.
+        """A stored table of ``rows`` with the ``perplexity`` per word in place of ``text``.
 
-        ``rows`` needs a readable ``text`` and the column ``LANGUAGE``. The columns of ``also`` are
-        computed in the same pass. Texts are never shuffled: the n-grams in the head are scored
-        where a text lies, and only the rare ones that remain are taken to the shards.
+        ``rows`` needs a readable ``text`` and the column ``LANGUAGE``. A text without words has no
+        perplexity. The columns of ``also`` are computed in the same pass. Unless the head is the
+        whole model, the rows are dealt into buckets, each of which asks the shards for the rest.
         """
-        order, head, is_whole = self.order, self.head, self.is_whole
-
-        def score_common(block: pa.RecordBatch) -> Columns:
-            grams = _Grams.of(block, order)
-            logs, is_known = grams.log_probabilities(*head.value)
-            rare = np.flatnonzero(~is_known & (not is_whole))
-            logs[rare] = 0
-            return {
-                **also.compute(block),
-                "n_bytes": np.diff(grams.bounds),
-                "log_p": sums(logs, grams.bounds),
-                "rare": list_column(grams.codes[rare], np.searchsorted(rare, grams.bounds)),
-            }
-
+        order, head, n_shards = self.order, self.head, self.n_shards
         keep = [name for name in rows.columns if name != "text"]
-        added = filter(None, [also.schema, "n_bytes bigint, log_p double, rare array<bigint>"])
-        scored = annotate(rows, keep, score_common, ", ".join(added))
-        scored = scored.drop("rare") if is_whole else self._with_rare_scored(scored)
-        perplexity = "exp(-try_divide(log_p, n_bytes)) AS perplexity"
-        return scored.selectExpr("* EXCEPT (n_bytes, log_p)", perplexity)
+        added = ", ".join(filter(None, [also.schema, "perplexity double"]))
+
+        def score(block: pa.RecordBatch, *answered: tuple[np.ndarray, np.ndarray]) -> Columns:
+            grams, bounds = _Grams.of(block, order)
+            logs = grams.log_probabilities(partial(_weights, [head.value, *answered]))
+            n_words = np.diff(bounds)
+            perplexity = np.exp(-sums(logs, bounds) / np.maximum(n_words, 1))
+            return {**also.compute(block), "perplexity": pa.array(perplexity, mask=n_words == 0)}
 
-    def _with_rare_scored(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows into buckets, each of which asks the shards for the entries it needs."""
-        order, n_shards = self.order, self.n_shards
-        keep = [name for name in rows.columns if name != "rare"]
+        def missing_keys(block: pa.RecordBatch) -> np.ndarray:
+            keys = _Grams.of(block, order)[0].needed_keys()
+            return keys[look_up(*head.value, keys, 0) == 0]
 
         def request(bucket: pa.Table) -> Columns:
-            keys = _Grams.listed(bucket, order).needed_keys()
+            keys = missing_keys(*bucket.combine_chunks().to_batches())
             asker = np.full(len(keys), bucket["bucket"][0].as_py())
             return pack(bucket_of(keys, n_shards), asker, keys)
 
+        def score_answered(bucket: pa.Table, answers: pa.Table) -> Columns:
+            [block] = bucket.combine_chunks().to_batches()
+            keys, (_, sent) = missing_keys(block), unpack(answers.sort_by("shard"), "<f4")
+            weights = np.empty(len(keys), np.float32)
+            weights[np.argsort(bucket_of(keys, n_shards), kind="stable")] = sent
+            return {name: block[name] for name in keep} | score(block, (keys, weights))
+
+        if self.is_whole:
+            return materialize(annotate(rows, keep, score, added))
+        schema = ", ".join([rows.select(*keep).schema.toDDL(), added])
+        with workspace(rows.sparkSession) as work:
+            rows = work.store(rows.selectExpr("*", "monotonically_increasing_id() AS place"))
+            load = rows.selectExpr("sum(octet_length(text) + 8)").first()[0] or 0
+            buckets = load // _TEXT_PER_BUCKET + 1
+            bucket = f"int(pmod(xxhash64(place), {buckets})) AS bucket"
+            dealt = rows.selectExpr("* EXCEPT (place)", bucket)
+            answers = self._answers(map_buckets(dealt, buckets, request, PARCEL), buckets)
+            return materialize(map_bucket_pairs(dealt, answers, buckets, score_answered, schema))
+
+    def _answers(self, requests: DataFrame, n_askers: int) -> DataFrame:
+        """For each parcel of keys, one of their weights in the same order, and its ``shard``."""
+
         def answer(shard: pa.Table, requests: pa.Table) -> Columns:
-            entries = flat_bytes(shard["entries"])[0].view(_ENTRY)
             askers, keys = unpack(requests, "<i8")
-            places = look_up(entries["key"], np.arange(len(entries)), keys, -1)
-            return pack(askers[places >= 0], askers[places >= 0], entries[places[places >= 0]])
-
-        def score_rare(bucket: pa.Table, answers: pa.Table) -> Columns:
-            grams, (_, entries) = _Grams.listed(bucket, order), unpack(answers, _ENTRY)
-            by_key = np.argsort(entries["key"])
-            logs, _ = grams.log_probabilities(entries["key"][by_key], entries["weight"][by_key])
-            log_p = bucket["log_p"].to_numpy() + sums(logs, grams.bounds)
-            return {name: bucket[name] for name in keep} | {"log_p": log_p}
-
-        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS place"))
-        load = rows.selectExpr("sum(size(rare) + 1)").first()[0] or 0
-        buckets = load // _RARE_PER_BUCKET + 1
-        dealt = f"int(pmod(xxhash64(place), {buckets})) AS bucket"
-        pending = rows.where("size(rare) > 0").selectExpr("* EXCEPT (place)", dealt)
+            weights = look_up(*_by_key(unpack(shard, _ENTRY)[1]), keys, 0)
+            return {**pack(askers, askers, weights), "shard": requests["bucket"]}
+
         # Every bucket asks every shard, so shards are copied until each gets a few buckets' keys.
-        copies = buckets // (_ASKERS_PER_SHARD * n_shards) + 1
-        requests = map_buckets(pending, buckets, request, PARCEL).selectExpr(
+        copies = n_askers // (_ASKERS_PER_SHARD * self.n_shards) + 1
+        requests = requests.selectExpr(
             "* EXCEPT (bucket)", f"bucket * {copies} + pmod(hash(owners), {copies}) AS bucket"
         )
         each_copy = f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1)) AS bucket"
-        shards = self.shards.selectExpr("entries", each_copy)
-        answers = map_bucket_pairs(shards, requests, n_shards * copies, answer, PARCEL)
-        done = rows.where("size(rare) = 0").select(*keep)
-        schema = done.schema.toDDL()
-        return done.union(map_bucket_pairs(pending, answers, buckets, score_rare, schema))
+        shards = self.shards.selectExpr("* EXCEPT (bucket)", each_copy)
+        schema = f"{PARCEL}, shard int"
+        return map_bucket_pairs(shards, requests, self.n_shards * copies, answer, schema)
 
 
 @dataclass(frozen=True)
 class _Grams:
-    """The n-gram that ends at each byte of a block, with its language's number above its bytes."""
+    """N-grams of one length: the language of each, and a row of the hashes of its words."""
 
-    order: int
     languages: np.ndarray
-    codes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.RecordBatch, order: int) -> "_Grams":
-        texts = block["text"].cast(pa.binary())
-        data, _ = flat_bytes(pc.binary_join_element_wise(_START * 7, texts, b""))
-        ending_at = np.ndarray(len(data) - 7, ">i8", data, strides=1).astype(np.int64)
-        grams = ending_at[data[7:] != _START[0]] & (256**order - 1)
-        return cls._coded(order, block, grams, bounds_of(pc.binary_length(texts).to_numpy()))
+    words: np.ndarray
 
     @classmethod
-    def listed(cls, rows: pa.Table, order: int) -> "_Grams":
-        """The n-grams that the rows list as ``rare``."""
-        codes, bounds = flat_lists(rows["rare"].combine_chunks())
-        return cls._coded(order, rows, codes % 2**_GRAM_BITS, bounds)
-
-    @classmethod
-    def _coded(
-        cls, order: int, rows: pa.RecordBatch | pa.Table, grams: np.ndarray, bounds: np.ndarray
-    ) -> "_Grams":
-        languages, numbers = np.unique(rows["language"].to_numpy(), return_inverse=True)
-        codes = np.repeat(numbers << _GRAM_BITS, np.diff(bounds)) | grams
-        return cls(order, languages, codes, bounds)
-
-    def counted(self) -> pa.Table:
-        """``language``, ``gram`` and ``n`` of each distinct n-gram."""
-        codes = np.sort(self.codes)
-        runs = run_bounds(codes)
-        language, gram = self._split(codes[runs[:-1]])
-        return pa.table({"language": language, "gram": gram, "n": np.diff(runs)})
+    def of(cls, block: pa.RecordBatch, order: int) -> tuple["_Grams", np.ndarray]:
+        """The n-gram that ends at each word of a block, and which of them each text has."""
+        words = Words.spaced(block["text"], lower=False)
+        places = ranges(np.zeros_like(words.counts), words.counts)
+        before = [np.where(places < n, _START, np.roll(words.hashes, n)) for n in range(order)]
+        languages = np.repeat(block["language"].to_numpy(), words.counts)
+        return cls(languages, np.column_stack(before[::-1])), words.bounds
+
+    def keys(self, role: int = _GRAM) -> np.ndarray:
+        """A 64-bit key of each n-gram in one of its roles."""
+        keys = mix(self.languages.view(np.uint64) + np.uint64(role))
+        for column in self.words.T:
+            keys = mix(keys ^ column)
+        return keys.view(np.int64)
+
+    def context_keys(self) -> np.ndarray:
+        """The key of each context's total. Its complement is the key of what the context spares."""
+        return _Grams(self.languages, self.words[:, :-1]).keys(_CONTEXT)
+
+    def level_keys(self) -> np.ndarray:
+        """A key of the language and the length. XOR with 1, 2 and 3 gives the discounts' keys."""
+        return _Grams(self.languages, self.words[:, :0]).keys(_LEVEL + self.words.shape[1])
+
+    def added_up(self, counts: np.ndarray) -> tuple["_Grams", np.ndarray]:
+        """The distinct n-grams and the sum of each one's ``counts``."""
+        firsts, totals = _sums_by_key(self.keys(), counts)
+        return _Grams(self.languages[firsts], self.words[firsts]), totals
+
+    def parcels(self, n_shards: int) -> Columns:
+        """Each distinct n-gram and how often it is here, addressed to its shard."""
+        grams, counts = self.added_up(np.ones_like(self.languages))
+        records = np.empty(len(counts), _counted(self.words.shape[1]))
+        records["words"], records["n"] = grams.words, counts
+        return _addressed(grams.keys(), n_shards, grams.languages, records)
 
     def needed_keys(self) -> np.ndarray:
-        """The keys that :meth:`log_probabilities` looks up."""
-        levels = self._levels(np.unique(self.codes))
-        return np.unique(np.concatenate([keys for level in levels for keys in level[:2]]))
-
-    def log_probabilities(
-        self, keys: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's log probability by some sorted entries, and whether it is among them."""
-        distinct = pa.array(self.codes).dictionary_encode()
-        probability = 1 / 256
-        for grams, contexts, longer in reversed(self._levels(distinct.dictionary.to_numpy())):
-            own = look_up(keys, weights, grams, 0).astype(np.float64)
-            probability = (own + look_up(keys, weights, contexts, 1) * probability)[longer]
-            is_known = own[longer] > 0
-        places = distinct.indices.to_numpy()
-        return np.log(probability)[places], is_known[places]
-
-    def _levels(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The distinct endings of ``codes`` by length, longest first.
-
-        Each level has their keys, their contexts' keys, and which of them each longer one ends in.
-        """
-        levels = []
-        for length in range(self.order, 0, -1):
-            beyond = codes % 2**_GRAM_BITS // 256**length * 256**length
-            codes, longer = np.unique(codes - beyond, return_inverse=True)
-            language, gram = self._split(codes)
-            marked = gram | 256**length
-            levels.append((language ^ marked, language ^ ~(marked >> 8), longer))
-        return levels
-
-    def _split(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.languages[codes >> _GRAM_BITS], codes % 2**_GRAM_BITS
-
-
-def _distinct_texts(work: Workspace, docs: DataFrame) -> DataFrame:
-    """Each ``text`` once per ``language``. Only those that may have a copy are shuffled."""
+        """The keys that :meth:`log_probabilities` may find, sorted."""
+        needed = []
+        for grams in self._endings():
+            contexts, levels = _distinct(grams.context_keys()), _distinct(grams.level_keys())
+            needed += [grams.keys(), contexts, ~contexts, levels ^ 1, levels ^ 2, levels ^ 3]
+        return _distinct(np.concatenate(needed))
+
+    def log_probabilities(self, weights: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each n-gram's log probability by the ``weights`` of keys, which are 0 for the unseen."""
+        probability = np.full(len(self.words), 1 / POSSIBLE_WORDS)
+        for grams in self._endings():
+            counts, contexts = weights(grams.keys()), grams.context_keys()
+            discounts = weights(grams.level_keys() ^ np.minimum(counts, 3).astype(np.int64))
+            mass, totals = counts - discounts + weights(~contexts) * probability, weights(contexts)
+            np.divide(mass, totals, out=probability, where=totals > 0)
+        return np.log(probability)
+
+    def _endings(self) -> Iterator["_Grams"]:
+        for length in range(1, self.words.shape[1] + 1):
+            yield _Grams(self.languages, self.words[:, -length:])
+
+
+def _distinct_texts(work: Workspace, docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once per ``language``, and their bytes. Only likely copies are shuffled."""
     texts = docs.selectExpr(LANGUAGE, readable()).selectExpr("*", DIGEST)
-    copied = work.store(aggregate(texts, ["digest"], "count(*) AS n").where("n > 1"))
-    texts, may_be_copy = computed_once(texts), may_be_among(copied, "digest")
-    return texts.where(~may_be_copy).union(texts.where(may_be_copy).distinct()).drop("digest")
-
-
-def _adjusted_counts(work: Workspace, docs: DataFrame, order: int) -> DataFrame:
-    """Each n-gram's ``uses``, and its ``n``: below the top order, the distinct bytes before it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held = []
-        for block in text_blocks(batches):
-            held.append(_Grams.of(block, order).counted())
-            if sum(map(len, held)) > _COUNTS_HELD:
-                yield _added_up(held)
-                held = []
-        if held:
-            yield _added_up(held)
-
-    texts = _distinct_texts(work, docs)
-    partial_counts = map_batches(texts, count, "language bigint, gram bigint, n bigint")
-    longest = work.store(aggregate(partial_counts, ["language", "gram"], "sum(n) AS n"))
-    endings = aggregate(
-        longest.selectExpr("*", f"explode(sequence(1, {order - 1})) AS length"),
-        ["language", "length", "gram % shiftleft(256L, 8 * length) AS extended"],
-        "sum(n) AS uses",
-    )
-    shorter = aggregate(
-        endings,
-        ["language", "length", "extended % shiftleft(1L, 8 * length) AS gram"],
-        "count(*) AS n",
-        "sum(uses) AS uses",
-    )
-    top = longest.selectExpr("*", "n AS uses", f"{order} AS length")
-    return work.store(shorter).unionByName(top)
-
-
-def _weights(work: Workspace, counts: DataFrame) -> DataFrame:
-    """The ``key``, ``weight`` and ``uses`` of every n-gram and of every context."""
+    measures = "count(*) AS n", "max(octet_length(text)) AS n_bytes"
+    digests = work.store(aggregate(texts, ["language", "digest"], *measures))
+    texts, may_be_copy = computed_once(texts), may_be_among(digests.where("n > 1"), "digest")
+    distinct = texts.where(~may_be_copy).union(texts.where(may_be_copy).distinct())
+    return distinct.drop("digest"), digests.selectExpr("sum(n_bytes)").first()[0] or 0
+
+
+def _entries(work: Workspace, texts: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """All entries as parcels. Below the top order, a count is of the distinct words before."""
+    grams = map_blocks(texts, lambda block: _Grams.of(block, order)[0].parcels(n_shards), PARCEL)
+    levels = []
+    for length in range(order, 0, -1):
+        count = partial(_count_shard, length, n_shards)
+        levels.append(work.store(map_buckets(grams, n_shards, count, f"{PARCEL}, part string")))
+        grams = levels[-1].where("part = 'endings'")
+    counted = union_all(levels)
+    schema = ", ".join(f"{name} bigint" for name in ("level", "key", *_TALLIES))
+    contexts = map_buckets(counted.where("part = 'tallies'"), n_shards, _add_tallies, schema)
+    weights = _context_weights(work, work.store(contexts))
+    counts = counted.where("part = 'entries'").drop("part")
+    return counts.union(map_batches(weights, partial(_to_shards, n_shards), PARCEL))
+
+
+def _count_shard(length: int, n_shards: int, parcels: pa.Table) -> pa.Table:
+    """Add up a shard's n-grams: their entries, their contexts' tallies and their endings."""
+    languages, records = unpack(parcels, _counted(length))
+    grams, counts = _Grams(languages, records["words"]).added_up(records["n"])
+    entries = np.rec.fromarrays([grams.keys(), counts], _ENTRY)
+    rows = pack(np.arange(len(counts)) // _ENTRIES_PER_ROW, np.zeros_like(counts), entries)
+    shard = np.full(len(rows["bucket"]), parcels["bucket"][0].as_py())
+
+    contexts = grams.context_keys()
+    each = np.column_stack([counts, counts > 0, *(counts == k for k in range(1, 5))])
+    firsts, totals = _sums_by_key(contexts, each)
+    tallies = np.empty(len(firsts), _TALLY)
+    tallies["key"], tallies["sums"] = contexts[firsts], totals
+    parts = {
+        "entries": {**rows, "bucket": shard},
+        "tallies": _addressed(contexts[firsts], n_shards, grams.level_keys()[firsts], tallies),
+    }
+    if length > 1:
+        parts["endings"] = _Grams(grams.languages, grams.words[:, 1:]).parcels(n_shards)
+    tables = (pa.table({**each, "part": [to] * len(each["bucket"])}) for to, each in parts.items())
+    return pa.concat_tables(tables, promote_options="permissive")
+
+
+def _add_tallies(parcels: pa.Table) -> Columns:
+    levels, tallies = unpack(parcels, _TALLY)
+    firsts, totals = _sums_by_key(tallies["key"], tallies["sums"])
+    columns = dict(zip(_TALLIES, totals.T, strict=True))
+    return {"level": levels[firsts], "key": tallies["key"][firsts], **columns}
+
+
+def _context_weights(work: Workspace, contexts: DataFrame) -> DataFrame:
+    """The ``key`` and ``weight`` of each context's total, of what it spares, and of discounts."""
 
     def discount(k: int) -> str:
         # Too little text can make the estimate useless; half the count then stands in.
         estimate = f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})"
-        return f"IF({estimate} > 0 AND {estimate} < {k}, {estimate}, {k / 2}D)"
-
-    levels = ["language", "length"]
-    rare = aggregate(counts, levels, *(f"count_if(n = {k}) AS n{k}" for k in range(1, 5)))
-    by_count = ", ".join(map(discount, (1, 2, 3)))
-    discounts = rare.selectExpr(*levels, f"array({by_count}) AS discounts")
-    context = "OVER (PARTITION BY language, marked DIV 256)"
-    shares = (
-        join_statistics(counts, work.store(discounts), levels, ["gram"])
-        .selectExpr(
-            "language",
-            "n",
-            "uses",
-            "gram + shiftleft(1L, 8 * length) AS marked",
-            "discounts[int(least(n, 3)) - 1] AS discount",
-        )
-        .selectExpr(
-            "language ^ marked AS gram_key",
-            f"(n - discount) / sum(n) {context} AS own",
-            "uses AS gram_uses",
-            "language ^ ~(marked DIV 256) AS context_key",
-            f"sum(discount) {context} / sum(n) {context} AS left_over",
-            f"sum(uses) {context} AS context_uses",
-            f"marked = min(marked) {context} AS is_first",
-        )
+        return f"IF({estimate} > 0 AND {estimate} < {k}, {estimate}, {k / 2}D) AS d{k}"
+
+    rare = aggregate(contexts, ["level"], *(f"sum(n{k}) AS n{k}" for k in range(1, 5)))
+    discounts = work.store(rare.selectExpr("level", *map(discount, (1, 2, 3))))
+    both = "key, double(total), ~key, d1 * n1 + d2 * n2 + d3 * (n_grams - n1 - n2)"
+    return (
+        join_statistics(contexts, discounts, ["level"], ["key"])
+        .selectExpr(f"stack(2, {both}) AS (key, weight)")
+        .union(discounts.selectExpr("stack(3, level ^ 1, d1, level ^ 2, d2, level ^ 3, d3)"))
     )
-    both = "gram_key, own, gram_uses, IF(is_first, context_key, NULL), left_over, context_uses"
-    return shares.selectExpr(f"stack(2, {both}) AS (key, weight, uses)").where("key IS NOT NULL")
 
 
-def _most_used(weights: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and weights of at most ``most`` entries: all from some level of use upwards.
+def _heaviest(shards: DataFrame, most: int) -> tuple[tuple[np.ndarray, np.ndarray], bool]:
+    """Sorted keys and weights of at most ``most`` entries, and whether these are all."""
 
-    An n-gram's contexts and endings are used at least as often as itself, so they come with it.
-    """
-    level = "int(8 * log2(uses))"
-    histogram = sorted(aggregate(weights, [level], "count(*)").collect(), reverse=True)
-    totals = accumulate(entries for _, entries in histogram)
-    too_many = (row[0] for row, total in zip(histogram, totals, strict=True) if total > most)
-    head = weights.where(f"{level} > {next(too_many, -1)}").selectExpr("key", "float(weight)")
-    return tuple(column.to_numpy() for column in head.toArrow().sort_by("key").columns)
+    def graded(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        _, entries = unpack(parcels, _ENTRY)
+        return entries, (8 * np.log2(1 + entries["weight"])).astype(np.int64)
 
+    def count(parcels: pa.RecordBatch) -> Columns:
+        counts = np.bincount(graded(parcels)[1])
+        return {"grade": np.arange(len(counts)), "n": counts}
 
-def _added_up(counts: list[pa.Table]) -> Columns:
-    groups = pa.concat_tables(counts).group_by(["language", "gram"], use_threads=False)
-    totals = groups.aggregate([("n", "sum")])
-    return {"language": totals["language"], "gram": totals["gram"], "n": totals["n_sum"]}
+    def choose(parcels: pa.RecordBatch) -> Columns:
+        entries, grades = graded(parcels)
+        return {"entries": [entries[grades > too_light].tobytes()]}
+
+    counts = map_blocks(shards, count, "grade bigint, n bigint", "contents")
+    histogram = sorted(aggregate(counts, ["grade"], "sum(n)").collect(), reverse=True)
+    totals = accumulate(entries for _, entries in histogram)
+    too_many = (row[0] for row, total in zip(histogram, totals, strict=True) if total > most)
+    too_light = next(too_many, -1)
+    chosen = map_blocks(shards, choose, "entries binary", "contents").where("length(entries) > 0")
+    head = np.frombuffer(b"".join(row.entries for row in chosen.collect()), _ENTRY)
+    return _by_key(head), too_light < 0
 
 
 def _to_shards(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -339,7 +328,33 @@ def _to_shards(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         yield pack(bucket_of(keys, n_shards), np.zeros_like(keys), entries)
 
 
-def _sorted_shard(parcels: pa.Table) -> Columns:
-    _, entries = unpack(parcels, _ENTRY)
-    in_order = entries[np.argsort(entries["key"])]
-    return {"bucket": parcels["bucket"][:1], "entries": [in_order.tobytes()]}
+def _addressed(keys: np.ndarray, n_shards: int, owners: np.ndarray, values: np.ndarray) -> Columns:
+    by_owner = np.argsort(owners, kind="stable")
+    return pack(bucket_of(keys, n_shards)[by_owner], owners[by_owner], values[by_owner])
+
+
+def _counted(length: int) -> np.dtype:
+    return np.dtype([("words", "<u8", (length,)), ("n", "<u4")])
+
+
+def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(entries["key"])
+    return entries["key"][order], entries["weight"][order]
+
+
+def _weights(tables: Iterable[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
+    """The weight of each key in the one table of sorted keys and weights that has it, or 0."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return sum(look_up(*table, distinct, 0) for table in tables).astype(np.float64)[places]
+
+
+def _sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and the sum of its values."""
+    order = np.argsort(keys)
+    starts = run_bounds(keys[order])[:-1]
+    return order[starts], np.add.reduceat(values[order], starts, dtype=np.int64)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_bounds(keys)[:-1]]

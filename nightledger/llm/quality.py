@@ -43,11 +43,11 @@ def judge_quality(
     - ``kept``: not failed, and ``perplexity`` lies from ``band_low`` to ``band_high``.
 
     ``spreads`` and ``least_factor`` are those of :func:`perplexity_bands`. Rows with a null
-    language have a model and a band of their own. An empty text has no perplexity.
+    language have a model and a band of their own. A text without words has no perplexity.
     """
     texts = docs.selectExpr("doc_id", LANGUAGE, readable()).selectExpr("*", DIGEST)
     measures = Annotation(", ".join(f"{name} bigint" for name in _MEASURES), _measure)
-    scored = materialize(model.perplexities(texts, also=measures))
+    scored = model.perplexities(texts, also=measures)
     bands = materialize(perplexity_bands(scored, spreads, least_factor))
     part, whole = MOST_REPEATED.as_integer_ratio()
     failed = f"n_words < {MIN_WORDS} OR {whole} * n_repeat_words > {part} * n_words"

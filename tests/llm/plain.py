@@ -116,7 +116,7 @@ def encoded(text, name):
 
 
 class KneserNey:
-    """Interpolated modified Kneser-Ney over bytes, as Chen and Goodman state it."""
+    """Interpolated modified Kneser-Ney over words, as Chen and Goodman state it."""
 
     def __init__(self, texts, order):
         self.order = order
@@ -129,7 +129,7 @@ class KneserNey:
             counts = Counter(gram[1:] for gram in counts)
 
     def probability(self, gram):
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 256
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 2**32
         if not (seen := self.following.get(gram[:-1])):
             return lower
         discounts, count = self.discounts[len(gram)], seen.get(gram[-1], 0)
@@ -141,7 +141,7 @@ class KneserNey:
         return math.exp(-sum(logs) / len(logs)) if logs else None
 
     def _grams(self, text):
-        return windows(b"\xff" * (self.order - 1) + (text or "").encode(), self.order)
+        return windows([None] * (self.order - 1) + spaced_words(text), self.order)
 
     @staticmethod
     def _discounts(n):

@@ -1,12 +1,13 @@
 """Counts and perplexities equal their plain definitions, and the bands keep ordinary text."""
 
+from itertools import accumulate
 from random import Random
 
 import pytest
 
 from nightledger.llm import kneser_ney, queries
 from nightledger.llm.corpus import read_table, readable
-from nightledger.llm.kneser_ney import LANGUAGE, LanguageModel
+from nightledger.llm.kneser_ney import LANGUAGE, POSSIBLE_WORDS, LanguageModel
 from nightledger.llm.quality import judge_quality
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, oddly_keyed
@@ -23,16 +24,19 @@ def test_the_counts_of_odd_and_sample_texts(mixed_docs, mixed_texts):
 
 def test_the_plain_model_is_a_distribution(mixed_texts):
     model = plain.KneserNey(mixed_texts[-5:], 4)
-    for context in (b"the", b"zzz", b"\xff\xff\xff"):
-        assert sum(model.probability((*context, byte)) for byte in range(256)) == pytest.approx(1)
+    words = plain.spaced_words(" ".join(mixed_texts[-5:]))
+    for context in (words[:3], ["zzz"] * 3, [None] * 3):
+        seen = [model.probability((*context, word)) for word in set(words)]
+        unseen = (POSSIBLE_WORDS - len(seen)) * model.probability((*context, "no word"))
+        assert sum(seen) + unseen == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [2, 5])
 def test_perplexities_broadcast_or_sharded_equal_the_plain_model(
     spark, mixed_texts, order, monkeypatch
 ):
-    monkeypatch.setattr(kneser_ney, "_ENTRIES_PER_SHARD", 20_000)
-    monkeypatch.setattr(kneser_ney, "_RARE_PER_BUCKET", 2_000)
+    monkeypatch.setattr(kneser_ney, "_TEXT_PER_SHARD", 20_000)
+    monkeypatch.setattr(kneser_ney, "_TEXT_PER_BUCKET", 2_000)
     seen = documents(spark, ODD_TEXTS[:13] + mixed_texts[-12:])
     scored = documents(spark, ODD_TEXTS[:13] + mixed_texts[-24:]).replace("de", "unknown", "lang")
     training = seen.select("lang", "text").collect()
@@ -40,7 +44,7 @@ def test_perplexities_broadcast_or_sharded_equal_the_plain_model(
         lang: plain.KneserNey([row.text for row in training if row.lang == lang], order)
         for lang in (None, "en", "unknown")
     }
-    written = scored.where("text <> ''").collect()
+    written = [row for row in scored.collect() if plain.spaced_words(row.text)]
     expected = {row.doc_id: models[row.lang].perplexity(row.text) for row in written}
 
     rows = scored.selectExpr("doc_id", LANGUAGE, readable())
@@ -49,7 +53,7 @@ def test_perplexities_broadcast_or_sharded_equal_the_plain_model(
         assert model.is_whole == (head_entries > 300)
         assert 0 < len(model.head.value[0]) <= head_entries
         found = dict(model.perplexities(rows).drop("language").collect())
-        assert found.pop(0) is None and found.pop(1) is None
+        assert found.pop(0) is None and found.pop(1) is None and found.pop(2) is None
         assert found == pytest.approx(expected, rel=1e-5)
 
 
@@ -77,6 +81,21 @@ def test_copies_that_make_up_a_third_of_the_rows_change_no_verdict(spark, sample
         assert row[1:] == pytest.approx(before[original if doc_id < 0 else doc_id][1:])
 
 
+def test_words_in_an_order_that_the_language_never_has_are_rejected(spark):
+    # The words all end alike, so their last few bytes do not tell which one comes next.
+    random, words = Random(0), [f"{letter}ements" for letter in "abcdefghijklmnopqrstuvwxyz"]
+
+    def walk(steps):
+        return " ".join(words[at % 26] for at in accumulate(random.choices(steps, k=200)))
+
+    # The last text is garbled on purpose; all are made up for the test.
+    texts = [*(walk(range(1, 6)) for _ in range(60)), walk(range(6, 26))]
+    rows = [(number, "en", text) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    judged = judge_quality(docs, LanguageModel.train(docs))
+    assert_same_rows(judged.where("NOT kept").select("doc_id", "base_failed"), [(60, False)])
+
+
 def test_text_is_rejected_above_and_below_the_band_of_its_language(spark):
     random = Random(0)
     vocabularies = {
@@ -98,5 +117,5 @@ def test_text_is_rejected_above_and_below_the_band_of_its_language(spark):
 def test_repeated_rows_and_an_empty_table(spark, no_docs):
     untrained = LanguageModel.train(no_docs)
     assert not judge_quality(no_docs, untrained).collect()
-    judged = judge_quality(oddly_keyed(spark), untrained).select("kept", "perplexity")
-    assert_same_rows(judged, [(False, 256.0)] * 5)
+    judged = judge_quality(oddly_keyed(spark), untrained)
+    assert_same_rows(judged.selectExpr("kept", "log2(perplexity)"), [(False, 32.0)] * 5)
