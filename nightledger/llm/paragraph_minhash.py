@@ -2,7 +2,8 @@
 
 Equal paragraphs are reduced to one first. Each remaining one gets a MinHash signature, cut into
 bands; paragraphs that agree in a band collide, collisions are verified by exact Jaccard similarity,
-and the verified links are closed into clusters. A cluster stays only in its earliest document.
+and the verified links are closed into clusters. Paragraphs of every length take part; how many
+words a repeat must have is judged on runs of them (``paragraph_runs``).
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from nightledger.llm.arrays import list_column, mix
 from nightledger.llm.blocks import Columns, map_blocks
 from nightledger.llm.linking import SETS, Buckets, set_columns
+from nightledger.llm.paragraph_runs import repeated_runs
 from nightledger.llm.words import ShingleSets, Words
 from nightledger.operators.relational import aggregate
 from nightledger.operators.skew import HotKeys
@@ -77,18 +79,16 @@ class CollidingParagraphs:
         cls,
         work: Workspace,
         texts: DataFrame,
-        min_words: int,
         width: int,
         threshold: Fraction,
         banding: Banding,
     ) -> "CollidingParagraphs":
-        """Sign and band every line of at least ``min_words`` words."""
+        """Sign and band every line that has a word."""
 
         def sign(block: pa.RecordBatch) -> Columns:
             words = Words.spaced(block["text"])
             lines = words.line_bounds()
-            long_enough = np.diff(lines) >= min_words
-            firsts, counts = lines[:-1][long_enough], np.diff(lines)[long_enough]
+            firsts, counts = lines[:-1], np.diff(lines)
             docs = np.searchsorted(words.bounds, firsts, "right") - 1
             sets = words.shingle_sets(firsts, counts, width)
             keys = banding.keys(sets).ravel()
@@ -104,9 +104,10 @@ class CollidingParagraphs:
         with workspace(work.spark) as signing:
             paragraphs = signing.store(map_blocks(texts, sign, _PARAGRAPHS))
             earliest = "min(struct(doc_id, first_word, n_words, size, bands)) AS earliest"
+            extent = "count(*) AS copies", "max(doc_id) AS last_id"
             classes = signing.store(
-                aggregate(paragraphs, _FINGERPRINT, earliest, "count(*) AS copies").selectExpr(
-                    *_FINGERPRINT, "copies", "earliest.*", "monotonically_increasing_id() AS id"
+                aggregate(paragraphs, _FINGERPRINT, earliest, *extent).selectExpr(
+                    "* EXCEPT (earliest)", "earliest.*", "monotonically_increasing_id() AS id"
                 )
             )
             entries = classes.selectExpr("explode(bands) AS key", "id", "size", "size AS reach")
@@ -120,30 +121,27 @@ class CollidingParagraphs:
         wanted = "collect_list(struct(id, first_word, n_words)) AS paragraphs"
         return aggregate(colliding, ["doc_id"], wanted)
 
-    def repeats(self, suspects: DataFrame) -> DataFrame:
-        """``doc_id``, ``first_word``, ``n_words`` and ``source_id`` of the paragraphs to remove.
+    def repeats(self, suspects: DataFrame, min_words: int) -> DataFrame:
+        """``doc_id``, ``first_word``, ``n_words`` and ``source_id`` of the passages to remove.
 
-        ``suspects`` are those of :meth:`suspects`, with their ``text``.
+        A passage is one or more paragraphs of at least ``min_words`` words in all. ``suspects`` are
+        those of :meth:`suspects`, with their ``text``.
         """
         stars = self.buckets.components(self.work.store(_shingle_sets(suspects, self.width)))
         classes = self.work.store(
             self.classes.join(stars, "id", "left").selectExpr(
-                *_FINGERPRINT, "id", "doc_id", "copies", "coalesce(component, id) AS cluster"
+                "* EXCEPT (first_word, n_words, size)", "coalesce(component, id) AS cluster"
             )
         )
+        extent = "min(doc_id) AS source_id", "max(last_id) AS last_id", "sum(copies) AS n_rows"
         clusters = self.work.store(
-            aggregate(
-                classes, ["cluster"], "min(doc_id) AS source_id", "sum(copies) AS n_rows"
-            ).where("n_rows > 1")
+            aggregate(classes, ["cluster"], *extent).where("source_id < last_id").drop("last_id")
         )
         large = HotKeys.from_sizes(clusters, ["cluster"], "n_rows")
-        sources = large.join(classes, clusters, ["id"])
-        return (
-            HotKeys.from_sizes(classes, _FINGERPRINT, "copies")
-            .join(self.places, sources.select(*_FINGERPRINT, "source_id"), ["doc_id"])
-            .where("source_id < doc_id")
-            .select("doc_id", "first_word", "n_words", "source_id")
-        )
+        shared = large.join(classes.select(*_FINGERPRINT, "id", "cluster"), clusters, ["id"])
+        common = HotKeys.from_sizes(classes, _FINGERPRINT, "copies")
+        members = common.join(self.places, shared, ["doc_id"]).drop(*_FINGERPRINT, "id", "size")
+        return repeated_runs(self.work, self.work.store(members), large, min_words)
 
 
 def _shingle_sets(suspects: DataFrame, width: int) -> DataFrame:

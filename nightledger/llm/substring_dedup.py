@@ -1,9 +1,10 @@
 """Removing from each document the long passages that an earlier document already has.
 
 Earlier means a smaller ``doc_id``. Two kinds of passage go, both of at least ``min_words`` words:
-paragraphs that are near copies (``paragraph_minhash``), and stretches that are verbatim copies
-wherever they begin and end (``sliding_minhash``). Shorter repeats, and repeats within one document,
-are left alone. Words are separated by ASCII white space and compared with A-Z lowered.
+consecutive paragraphs, however short, that are near copies of paragraphs of one earlier document
+(``paragraph_minhash``), and stretches that are verbatim copies wherever they begin and end
+(``sliding_minhash``). Shorter repeats, and repeats within one document, are left alone. Words are
+separated by ASCII white space and compared with A-Z lowered.
 """
 
 from fractions import Fraction
@@ -44,11 +45,11 @@ def repeated_passages(
     """
     texts, banding = texts_by_id(docs), banding or Banding.tuned(threshold)
     with workspace(docs.sparkSession) as work:
-        paragraphs = CollidingParagraphs.find(work, texts, min_words, width, threshold, banding)
+        paragraphs = CollidingParagraphs.find(work, texts, width, threshold, banding)
         windows = CollidingWindows.find(work, texts, min_words)
         places = paragraphs.suspects().join(windows.suspects(), "doc_id", "full")
         suspects = work.store(join_by_id(texts, work.store(places), "inner"))
-        near = paragraphs.repeats(suspects).selectExpr("*", "'paragraph' AS kind")
+        near = paragraphs.repeats(suspects, min_words).selectExpr("*", "'paragraph' AS kind")
         verbatim = windows.repeats(suspects).selectExpr("*", "'verbatim' AS kind")
         return materialize(near.unionByName(verbatim))
 

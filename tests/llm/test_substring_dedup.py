@@ -1,6 +1,6 @@
 """Repeated passages are those that comparing all windows and all paragraphs finds."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -27,11 +27,21 @@ def words_to_remove(texts):
                 verbatim.update((doc, start + step) for step in range(50))
         lines = [plain.spaced_words(line) for line in text.split("\n")]
         for end, line in zip(accumulate(map(len, lines)), lines, strict=True):
-            if len(line) >= 50:
+            if line:
                 paragraphs[doc, end - len(line), end] = plain.shingles(line)
     first_of = plain.components(paragraphs, plain.jaccard_links(paragraphs))
-    later = [place for place, first in first_of.items() if first[0] < place[0]]
-    near = {(doc, word) for doc, start, end in later for word in range(start, end)}
+    places, held, near = defaultdict(list), defaultdict(Counter), set()
+    for place in paragraphs:
+        places[place[0]].append(place)
+        held[place[0]][first_of[place]] += 1
+    for doc, start, _ in paragraphs:
+        run, earlier = Counter(), range(doc)
+        for place in (place for place in places[doc] if place[1] >= start):
+            run[first_of[place]] += 1
+            if not (earlier := [other for other in earlier if run <= held[other]]):
+                break
+            if place[2] - start >= 50:
+                near.update((doc, word) for word in range(start, place[2]))
     return {"verbatim": verbatim, "paragraph": near}
 
 
@@ -57,6 +67,25 @@ def test_planted_passages_are_found(any_spark, planted_texts):
     assert found == words_to_remove(planted_texts)
 
 
+def test_short_paragraphs_go_if_together_they_repeat_fifty_words_of_one_document(any_spark):
+    a, b, c, d, common = (prose(seed, count) for seed, count in enumerate((24, 24, 23, 30, 2)))
+    near_a, near_b = [*a[:-1], "p"], [*b[:-1], "q"]
+    cases = [
+        ([common, d], 0),
+        ([a, common, b, c], 0),
+        ([prose(10, 5), near_a, common, near_b, prose(11, 5)], 50),
+        ([c, near_b, near_a], 71),
+        ([near_a, common, c], 0),
+        ([near_a, d], 0),
+        ([near_a, prose(12, 1), common, near_b], 0),
+        ([c, c, c], 0),
+    ]
+    docs = documents(any_spark, ["\n".join(map(" ".join, lines)) for lines, _ in cases])
+    cut = remove_passages(docs, repeated_passages(docs))
+    expected = [(doc, gone, [1] if gone else []) for doc, (_, gone) in enumerate(cases)]
+    assert sorted(cut.select("doc_id", "n_removed_words", "source_ids").collect()) == expected
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample_dir, mixed_texts):
     texts = mixed_texts[len(ODD_TEXTS) :]
     removed = set.union(*words_to_remove(texts).values())
