@@ -105,6 +105,7 @@ class FolderInbox:
     def _lines(self, names: Sequence[str]) -> DataFrame:
         packed = {name for name in names if name.lower().endswith(_CODEC_EXTENSIONS)}
         lines = self._split_lines([name for name in names if name not in packed])
+        lines = lines.select("file_name", "line_no", "line_text")
         if not packed:
             return lines
         unpacked = self._whole_files(sorted(packed), _text_rows)
@@ -114,7 +115,9 @@ class FolderInbox:
         """Numbered lines of text files, read in splits so that no file is one task.
 
         A line's number is its place in its split plus the lines of the file's earlier splits.
+        ``is_utf8`` and ``looks_packed``, like the start of an archive, describe its original bytes.
         """
+        starts = (f"startswith(binary(value), X'{s.hex()}')" for s in (_GZIP_START, _ZIP_START))
         text = self._reader(names).text(self._folder.location, lineSep="\n")
         landed = materialize(
             text.selectExpr(
@@ -122,6 +125,8 @@ class FolderInbox:
                 "_metadata.file_block_start AS split",
                 "monotonically_increasing_id() AS position",
                 "make_valid_utf8(value) AS line",
+                "is_valid_utf8(value) AS is_utf8",
+                f"{' OR '.join(starts)} AS looks_packed",
             ).selectExpr(
                 "* EXCEPT (line)",
                 r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",
@@ -133,13 +138,29 @@ class FolderInbox:
             *split, f"{lines_before} - first + 1 AS shift"
         )
         return landed.join(materialize(shifts), split).selectExpr(
-            "file_name", "position + shift AS line_no", "line_text"
+            "file_name", "position + shift AS line_no", "line_text", "is_utf8", "looks_packed"
         )
 
     def _sheet_rows(self, names: Sequence[str], sheet: str) -> DataFrame:
-        rows = self._whole_files(names, partial(_table_rows, sheet=sheet))
+        read = partial(_table_rows, sheet=sheet)
+        if csv := [name for name in names if name.lower().endswith(".csv")]:
+            rows, plain = self._split_cells(csv)
+            if others := [name for name in names if name not in plain]:
+                rows = rows.union(self._whole_files(others, read))
+        else:
+            rows = self._whole_files(names, read)
         return rows.selectExpr("file_name", f"'{sheet}' AS sheet_name", "row_no", "cells")
 
+    def _split_cells(self, names: Sequence[str]) -> tuple[DataFrame, set[str]]:
+        """The rows and the names of the plain text files; one that is not UTF-8 gives no rows."""
+        lines = self._split_lines(names)
+        traits = "bool_or(line_no = 1 AND looks_packed) AS is_packed", "every(is_utf8) AS is_intact"
+        plain = materialize(aggregate(lines, ["file_name"], *traits).where("NOT is_packed"))
+        rows = lines.join(plain.where("is_intact"), "file_name", "semi").selectExpr(
+            "file_name", "line_no AS row_no", "split(line_text, ';') AS cells"
+        )
+        return rows, {file.file_name for file in plain.collect()}
+
     def _whole_files(self, names: Sequence[str], read: Callable[[str, bytes], _Rows]) -> DataFrame:
         """The rows of files that cannot be split, after a row 0 for each that could be read."""
         ship_package(self.spark)

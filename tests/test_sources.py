@@ -1,5 +1,6 @@
 """Real day files, workbooks and the bank's database options. All content is made up."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,29 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, folder):
     )
 
 
+def test_a_csv_sheet_is_read_in_splits_and_never_whole(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 700)
+    lines = [f"t{n};;Омск ;" * (n % 3) for n in range(300)]
+    (folder / "terminals_01032024.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    rows = FolderInbox(session, str(folder)).open_feed("terminals").rows
+    expected = [(n, line.split(";")) for n, line in enumerate(lines, 1)]
+    assert sorted(rows.select("row_no", "cells").collect()) == expected
+
+
+def test_a_csv_sheet_is_read_by_what_it_holds(spark, folder):
+    write_workbook(folder / "passport_book_01032024.csv", "blacklist", text_rows(["a", "book"]))
+    (folder / "passport_gzip_01032024.csv").write_bytes(gzip.compress(b"a;gzip\n"))
+    (folder / "passport_text: 1_01032024.csv").write_bytes(b"a;text\n")
+    # The damage is made up for the test.
+    (folder / "passport_wrong_01032024.csv").write_bytes(b"a;wrong\n\xff;\n")
+    opened = FolderInbox(spark, str(folder)).open_feed("passport")
+    cells = sorted(row.cells for row in opened.rows.collect())
+    assert cells == [["a", "book"], ["a", "gzip"], ["a", "text"]]
+    assert [file.status for file in sorted(opened.files.collect())] == ["read"] * 3 + ["unreadable"]
+
+
 def test_title_rows_are_left_out(spark, folder):
     (folder / "transactions_01032024.txt").write_text("title\nheader\nline\n")
     lines = FolderInbox(spark, str(folder), title_rows=1).open_feed("transactions").rows
