@@ -1,31 +1,19 @@
-"""Joining a large table with a few of its keys, without shuffling all its other rows.
-
-The sieve is a Bloom filter in which a key's bits lie in one word, so that a probe is one array
-access in generated code. It is sent to every task, and therefore of bounded size. The more keys
-it holds, the more strangers pass, until it is no longer worth building.
-"""
+"""Joining a large table with a few of its integer keys, behind a sieve (``operators.sieve``)."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from nightledger.operators.relational import aggregate
+from nightledger.operators.sieve import may_match
 
 _MOST_WORDS = 2**20
-_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 8, 32
-_BITS_PER_KEY = 3
+_KEYS_PER_WORD = 8
 
 
 def may_be_among(chosen: DataFrame, key: str) -> Column:
     """True if a row's integer ``key`` is in the stored table ``chosen``, and rarely otherwise."""
-    count = chosen.count()
-    if count > _MOST_KEYS_PER_WORD * _MOST_WORDS:
-        return F.lit(True)
-    n_words = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
-    place, bits = map(F.expr, _signature(key, n_words))
-    blank = chosen.sparkSession.range(0, n_words, 1, 1).selectExpr("int(id) AS place", "0L AS bits")
-    words = aggregate(blank.union(chosen.select(place, bits)), ["place"], "bit_or(bits) AS bits")
-    in_order = words.selectExpr("sort_array(collect_list(struct(place, bits))).bits").scalar()
-    return in_order[place].bitwiseAND(bits) == bits
+    keys = chosen.selectExpr(f"bigint({key}) AS key")
+    return may_match(
+        keys, f"bigint({key})", stored=False, keys_per_word=_KEYS_PER_WORD, most_words=_MOST_WORDS
+    )
 
 
 def join_by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
@@ -35,10 +23,3 @@ def join_by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     if how == "inner":
         return joined
     return joined.unionByName(docs.where(~may_match), allowMissingColumns=True)
-
-
-def _signature(column: str, words: int) -> tuple[str, str]:
-    """SQL for the word of a key, and for its bits there."""
-    hashed = f"xxhash64(bigint({column}))"
-    bits = (f"shiftleft(1L, int(({hashed} >>> {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
-    return f"int(({hashed} >>> {6 * _BITS_PER_KEY}) % {words})", " | ".join(bits)
