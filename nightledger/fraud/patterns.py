@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from nightledger.functions.times import interval
 from nightledger.functions.windows import latest_known
@@ -86,10 +86,31 @@ def with_pattern_flags(
     transactions: DataFrame, cities: Versions, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Add the flags ``two_cities`` and ``amount_probing``, computed over one shuffle by card."""
-    return with_signals(transactions, cities, [limits.rejects]).selectExpr(
-        *transactions.columns,
-        f"{limits.two_cities} AS two_cities",
-        f"{limits.amount_probing} AS amount_probing",
+    signals = with_signals(transactions, cities, [limits.rejects])
+    return signals.selectExpr(*transactions.columns, *_flags(limits))
+
+
+def pattern_hits(
+    transactions: DataFrame, sequences: Sequences, cities: Versions, limits: Limits, also: Column
+) -> DataFrame:
+    """The rows of :func:`with_pattern_flags` that have a flag or for which ``also`` holds.
+
+    ``sequences`` are the :func:`card_sequences`. A transaction with no neighbour within the limits
+    takes part in no pattern and breaks none, so it is dropped before the costlier windows.
+    """
+
+    def measure(rows: DataFrame, window: str) -> DataFrame:
+        earlier, later = (f"{side}(trans_date) OVER ({window})" for side in ("lag", "lead"))
+        gaps = rows.selectExpr("*", f"least(trans_date - {earlier}, {later} - trans_date) AS _gap")
+        close = gaps.where(f"_wanted OR _gap < {interval(limits.longest)}").drop("_gap")
+        return _with_city_gap(close, window).selectExpr("*", _first_reject(limits.rejects, window))
+
+    located = cities.attach(transactions.withColumn("_wanted", also), "trans_date", "left")
+    return (
+        sequences.scan(located, measure, reach=limits.rejects, per=["city"])
+        .selectExpr(*transactions.columns, *_flags(limits), "_wanted")
+        .where("_wanted OR two_cities OR amount_probing")
+        .drop("_wanted")
     )
 
 
@@ -109,6 +130,10 @@ def probing_hits(transactions: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     )
 
 
+def _flags(limits: Limits) -> list[str]:
+    return [f"{limits.two_cities} AS two_cities", f"{limits.amount_probing} AS amount_probing"]
+
+
 def _with_city_gap(rows: DataFrame, window: str) -> DataFrame:
     """Fold a transaction's rows, one per terminal version, into one with its ``city_gap``.
 

@@ -12,11 +12,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.patterns import DEFAULT_LIMITS, Limits, with_pattern_flags
+from nightledger.fraud.patterns import (
+    DEFAULT_LIMITS,
+    Limits,
+    card_sequences,
+    pattern_hits,
+    with_pattern_flags,
+)
 from nightledger.functions.times import timestamp
 from nightledger.histories.lookups import Holders, terminal_cities
 from nightledger.operators.relational import aggregate, join_null_safe
-from nightledger.session import in_parallel
+from nightledger.operators.sieve import may_match
+from nightledger.session import in_parallel, is_broadcast
 from nightledger.sources.tables import Tables
 from nightledger.storage.scratch import materialize
 
@@ -79,18 +86,25 @@ def fraud_events(
 ) -> DataFrame:
     """The events of all four rules over ``transactions``, by default the warehouse's whole fact.
 
-    The transactions are flagged and then look up their holders once. After the card's version, only
-    those that are flagged or whose account is suspect go on to accounts and clients.
+    The transactions are flagged and then look up their holders once. Only those that are flagged,
+    or whose card may lead to a suspect account, go on to that lookup.
     """
     if transactions is None:
         transactions = tables["fct_transactions"]
-    holders, flagged = in_parallel(
+    judged = transactions.selectExpr(*JUDGED_COLUMNS)
+
+    def suspects() -> tuple[Holders, Column]:
+        holders = _with_suspects(_listed_holders(tables, judged), judged)
+        if is_broadcast(judged):
+            return holders, F.lit(True)
+        cards = materialize(holders.cards.rows.where("suspect").select("card_num"))
+        return holders, may_match(cards)
+
+    (holders, may_be_suspect), cities, sequences = in_parallel(
         tables.spark,
-        [
-            lambda: _with_suspects(_listed_holders(tables, transactions), transactions),
-            lambda: _flagged(tables, transactions, limits),
-        ],
+        [suspects, lambda: terminal_cities(tables, judged), lambda: card_sequences(judged)],
     )
+    flagged = pattern_hits(judged, sequences, cities, limits, also=may_be_suspect)
     candidates = holders.attach(flagged).where("suspect OR two_cities OR amount_probing")
     hits = _one_row_per_rule(candidates, _DOCUMENT_RULES | _BEHAVIOUR_RULES)
     # Rule 1's events are made distinct; the others are counted per transaction and laid out again.

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from nightledger.fraud.patterns import DEFAULT_LIMITS
+from nightledger.fraud.rules import fraud_events
 from nightledger.functions.times import NO_END, SINCE_EVER
 from nightledger.plans import loads, reporting
 from nightledger.plans.nightly import load_all
 from nightledger.plans.trial import trial_copy
 from nightledger.schemas import CARDS, FEED_TABLES
+from nightledger.session import HOT_GROUP_ROWS
 from nightledger.sources.tables import TableFolder
 from tests.support import ALWAYS, NOON, SECOND, assert_same_rows, march, transaction, write_tables
 
@@ -84,3 +86,17 @@ def test_a_small_load_shuffles_neither_the_fact_nor_the_holders(session, tmp_pat
     assert_same_rows(events, [(time, "p5", "L F P", None, "3") for time in times])
     changed = warehouse[CARDS.table].where("card_num = '7 '").select("account", "effective_to")
     assert_same_rows(changed, [("a7", march(1) - SECOND), ("a8", NO_END)])
+
+
+def test_only_flagged_or_suspect_transactions_look_up_holders(session, tmp_path, monkeypatch):
+    # Some cards then count as hot, so that the lookup cannot share the windows' shuffle.
+    session.conf.set(HOT_GROUP_ROWS, 320)
+    listed = [("p9", None, NOON, None)]
+    data_dir = quiet_tables(tmp_path, transaction("x", 1, "5", "6"), fct_passport_blacklist=listed)
+    events, counts = fraud_events(TableFolder(session, data_dir)), measured(monkeypatch)
+    events.write.parquet(str(tmp_path / "events"))
+
+    # All transactions are shuffled to their terminals, and then to their cards' windows.
+    assert sum(rows >= ROWS for rows in counts["Exchange"]) == 2
+    expected = [("p5", "3")] * 2 + [("p9", "1")] * 10
+    assert_same_rows(events.select("passport", "event_type"), expected)
