@@ -22,6 +22,9 @@ from nightledger.storage.scratch import materialize
 IS_OPEN = f"effective_to <=> {timestamp(NO_END)}"
 IS_LIVE = f"{IS_OPEN} AND deleted_flg = 'N'"
 
+# A 64-bit mask has a bit for each of this many snapshots, and one for the history.
+_DATES_PER_MASK = 63
+
 
 def apply_changes(
     history: DataFrame, changes: DataFrame, dimension: Dimension, keep_unchanged: bool = False
@@ -77,6 +80,26 @@ def snapshot_versions(
     return materialize(_chain(_from_first_novel(points, sequences), dimension, sequences))
 
 
+def unsteady_keys(
+    history: DataFrame, listings: DataFrame, dates: Sequence[datetime], dimension: Dimension
+) -> DataFrame:
+    """A stored table with at least the keys that gain :func:`snapshot_versions`, in one shuffle.
+
+    A key is steady if every one of ``dates`` lists just the attributes of its live versions.
+    ``listings`` may have several rows per ``file_date`` and key, and the result may repeat keys.
+    """
+    state, size = [dimension.key, *dimension.attributes], _DATES_PER_MASK
+    calendar = ", ".join(map(timestamp, dates))
+    day = f"int(nullif(array_position(array({calendar}), file_date), 0) - 1)"
+    listed = listings.selectExpr(*state, f"{day} DIV {size} AS _mask", f"{day} % {size} AS _bit")
+    each_mask = f"explode(sequence(0L, {(len(dates) - 1) // size}L)) AS _mask"
+    live = history.where(IS_LIVE).selectExpr(*state, each_mask, f"{size} AS _bit")
+    times_seen = "bit_count(bit_or(shiftleft(1L, _bit))) AS _seen"
+    states = aggregate(listed.union(live), [*state, "_mask"], times_seen)
+    is_steady = f"_seen > least({size}, {len(dates)} - {size} * _mask)"
+    return materialize(states.where(f"({is_steady}) IS NOT TRUE").select(dimension.key))
+
+
 def deletion_versions(
     history: DataFrame, source_keys: DataFrame, dimension: Dimension, moment: datetime
 ) -> DataFrame:

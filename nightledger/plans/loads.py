@@ -22,6 +22,7 @@ from nightledger.inbox.parsing import (
     daily_winners,
 )
 from nightledger.operators import scd1, scd2
+from nightledger.operators.sieve import matching
 from nightledger.plans import writes
 from nightledger.plans.staging import (
     Batches,
@@ -58,8 +59,9 @@ def updated_blacklist(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 def terminal_versions(stored: DataFrame, batches: Batches) -> DataFrame:
     """The versions that the terminal history gains if each date's rows are one full snapshot."""
-    snapshots = daily_winners(batches.rows, TERMINALS.key)
-    return scd2.snapshot_versions(stored, snapshots, batches.dates, TERMINALS)
+    keys = scd2.unsteady_keys(stored, batches.rows, batches.dates, TERMINALS)
+    snapshots = daily_winners(matching(batches.rows, keys), TERMINALS.key)
+    return scd2.snapshot_versions(matching(stored, keys), snapshots, batches.dates, TERMINALS)
 
 
 def apply_transactions(change: Transaction, batches: Batches) -> None:

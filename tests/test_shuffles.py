@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 from nightledger.fraud.patterns import DEFAULT_LIMITS
 from nightledger.fraud.rules import fraud_events
 from nightledger.functions.times import NO_END, SINCE_EVER
+from nightledger.inbox.parsing import TERMINAL_FILES
 from nightledger.plans import loads, reporting
 from nightledger.plans.nightly import load_all
+from nightledger.plans.staging import Delivery
 from nightledger.plans.trial import trial_copy
-from nightledger.schemas import CARDS, FEED_TABLES
+from nightledger.schemas import CARDS, FEED_TABLES, TERMINALS
 from nightledger.session import HOT_GROUP_ROWS
 from nightledger.sources.tables import TableFolder
 from tests.support import ALWAYS, NOON, SECOND, assert_same_rows, march, transaction, write_tables
@@ -100,3 +102,25 @@ def test_only_flagged_or_suspect_transactions_look_up_holders(session, tmp_path,
     assert sum(rows >= ROWS for rows in counts["Exchange"]) == 2
     expected = [("p5", "3")] * 2 + [("p9", "1")] * 10
     assert_same_rows(events.select("passport", "event_type"), expected)
+
+
+@pytest.mark.parametrize("days", [2, 65])
+def test_unchanged_terminals_are_shuffled_once(session, tmp_path, monkeypatch, days):
+    dates = [march(1) + day * DAY * SECOND for day in range(days)]
+    cities = {(date, n): f"city {n}" for date in dates for n in range(KEYS)}
+    cities[dates[-1], 3] = "elsewhere"
+    del cities[dates[-1], 4]
+    sheets = [
+        (f"terminals_{date:%d%m%Y}.xlsx", "terminals", n + 2, [f"{n}", "POS", city])
+        for (date, n), city in cities.items()
+    ]
+    tables = TableFolder(session, quiet_tables(tmp_path, inbox_sheet_rows=sheets))
+    batches = Delivery.of(TERMINAL_FILES, TERMINAL_FILES.read(tables)).batches
+    counts = measured(monkeypatch)
+    added = loads.terminal_versions(tables[TERMINALS.table], batches)
+
+    assert sum(rows > KEYS // 2 for rows in counts["Exchange"]) == 1
+    assert_same_rows(
+        added.select("terminal_id", "terminal_city", "effective_from", "deleted_flg"),
+        [("3", "elsewhere", dates[-1], "N"), ("4", "city 4", dates[-1], "Y")],
+    )
