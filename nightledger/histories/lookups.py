@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.functions.text import full_name
 from nightledger.functions.times import timestamp
 from nightledger.operators.relational import aggregate, join_null_safe, with_keys
-from nightledger.operators.sieve import matching, may_match
+from nightledger.operators.sieve import matching, may_match, narrowed
 from nightledger.operators.temporal import Versions, salted_for
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, FACT, TERMINALS
 from nightledger.session import in_parallel, is_broadcast
@@ -188,10 +188,15 @@ def unresolved(transactions: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _no_holder(transactions: DataFrame, tables: Tables) -> DataFrame:
+    """Transactions stream past the histories; only those with a broken chain are then grouped."""
     holders = Holders.of(tables).distinct(
         ["true AS has_card"], ["true AS has_account"], ["true AS has_client"]
     )
-    chains = holders.attach(transactions.select("trans_id", "trans_date", "card_num"), "left")
+    tag = "xxhash64(trans_id) AS tag"
+    uses = transactions.selectExpr("trans_id", "trans_date", "card_num", tag)
+    hashed = Holders(holders.cards.hashed(), holders.accounts.hashed(), holders.clients.hashed())
+    doubtful = materialize(hashed.attach(uses, "left").where("has_client IS NULL").select("tag"))
+    chains = holders.attach(narrowed(uses, doubtful), "left")
     links = (f"max({link}) AS {link}" for link in ("has_card", "has_account", "has_client"))
     broken = aggregate(chains, ["trans_id", "card_num"], *links).where("has_client IS NULL")
     gap = """
@@ -207,7 +212,7 @@ def _no_holder(transactions: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _no_terminal(transactions: DataFrame, tables: Tables) -> DataFrame:
-    periods = terminal_versions(tables).distinct("true AS covered")
+    periods = terminal_versions(tables).distinct("true AS covered").hashed()
     visits = transactions.select("trans_id", "trans_date", "terminal")
     broken = periods.attach(visits, "trans_date", "left").where("covered IS NULL")
     gap = """

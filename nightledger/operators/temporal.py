@@ -80,6 +80,12 @@ class Versions:
         columns = [self.key, *attributes, "effective_from", "effective_to"]
         return self.transform(lambda rows: rows.selectExpr(*columns).distinct())
 
+    def hashed(self) -> "Versions":
+        """For far more events than versions: a task holds only versions, and sorts no events."""
+        if is_broadcast(self.rows):
+            return self
+        return self.transform(lambda rows: rows.hint("shuffle_hash"))
+
     def attach(self, events: DataFrame, time: str, how: str = "inner") -> DataFrame:
         """One row per event and version of its key that holds at ``time``.
 

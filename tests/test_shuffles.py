@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from nightledger.fraud.patterns import DEFAULT_LIMITS
 from nightledger.fraud.rules import fraud_events
 from nightledger.functions.times import NO_END, SINCE_EVER
+from nightledger.histories.queries import unresolved_transactions
 from nightledger.inbox.parsing import TERMINAL_FILES
 from nightledger.plans import loads, reporting
 from nightledger.plans.nightly import load_all
@@ -124,3 +125,13 @@ def test_unchanged_terminals_are_shuffled_once(session, tmp_path, monkeypatch, d
         added.select("terminal_id", "terminal_city", "effective_from", "deleted_flg"),
         [("3", "elsewhere", dates[-1], "N"), ("4", "city 4", dates[-1], "Y")],
     )
+
+
+def test_resolved_transactions_are_neither_sorted_nor_grouped(session, tmp_path, monkeypatch):
+    strays = transaction("x", 0, "stranger", "5"), transaction("y", 0, "5", None)
+    data_dir, counts = quiet_tables(tmp_path, *strays), measured(monkeypatch)
+    unresolved = unresolved_transactions(session, data_dir)
+    unresolved.write.parquet(str(tmp_path / "unresolved"))
+
+    assert max(counts["HashAggregate"] + counts["SortMergeJoin"]) <= KEYS
+    assert_same_rows(unresolved, [("x", "unknown_card", None), ("y", None, "no_terminal")])
