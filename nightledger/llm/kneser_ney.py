@@ -4,25 +4,32 @@ Words are separated by ASCII white space and stand as 64-bit hashes, so no vocab
 cut off. Every n-gram of every distinct text is counted, and none is pruned.
 
 The model is a table of 64-bit keys with a weight apiece, dealt into shards by key so that no common
-word makes one large. It holds each n-gram's count, each context's total count and the part of that
+word makes one large. It holds each n-gram's count, each context's total count with the part of that
 which discounts spare, and the discounts. Then
 ``p(word | context) = (count - discount + spared * p(word | shorter context)) / total``, and an
 unseen context leaves all to the shorter one (Chen and Goodman, "An Empirical Study of Smoothing
 Techniques for Language Modeling"). Only a bounded *head* of the heaviest entries is broadcast; the
 others are looked up in the shards.
+
+Hashed n-grams take several times the room of their text, so a large corpus is counted and scored in
+passes, each of which frees its disk before the next. A counting pass takes some contexts of all
+texts, and a scoring pass takes some texts. The number of passes changes no result.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from nightledger.llm.arrays import look_up, mix, ranges, run_bounds, sums
+from nightledger.llm.arrays import binary_column, flat_bytes, mix, run_bounds, slices_within, sums
 from nightledger.llm.blocks import (
     NO_ANNOTATION,
     Annotation,
@@ -32,14 +39,21 @@ from nightledger.llm.blocks import (
     map_blocks,
     map_bucket_pairs,
     map_buckets,
+    text_blocks,
 )
 from nightledger.llm.corpus import readable
-from nightledger.llm.parcels import PARCEL, bucket_of, pack, unpack
+from nightledger.llm.parcels import PARCEL, pack, unpack
 from nightledger.llm.sieve import may_be_among
 from nightledger.llm.words import Words
 from nightledger.operators.relational import aggregate, computed_once, union_all
 from nightledger.operators.skew import join_statistics
-from nightledger.storage.scratch import Workspace, materialize, workspace
+from nightledger.storage.scratch import (
+    Workspace,
+    materialize,
+    materialize_bucketed,
+    released_scratch,
+    workspace,
+)
 
 # SQL for the key of a row's language; null is a language of its own.
 LANGUAGE = "xxhash64(string(lang)) AS language"
@@ -50,21 +64,35 @@ POSSIBLE_WORDS = 2**32
 
 _START = np.uint64(0)
 _GRAM, _CONTEXT, _LEVEL = range(3)
-_ENTRY = np.dtype([("key", "<i8"), ("weight", "<f4")])
+_ENTRY = np.dtype([("key", "<i8"), ("weight", "<f4"), ("spared", "<f4")])
+_ENTRY_ROW = "bucket int, contents binary, grades array<int>"
+_ROW_HEADER = np.dtype([("first_key", "<i8"), ("is_used", "?", (_ENTRY.itemsize,))])
+# Most answers are small counts and take one byte. This byte says that one is among the ``long``.
+_LONG = 0xFF
+_ANSWERS = "bucket int, shard int, short binary, long binary"
 # Of the n-grams after a context: their counts added up, how many there are, and how many are rare.
 _TALLIES = ("total", "n_grams", "n1", "n2", "n3", "n4")
-_TALLY = np.dtype([("key", "<i8"), ("sums", "<i8", len(_TALLIES))])
+_TALLY = np.dtype([("key", "<i8"), ("total", "<i8"), *((name, "<u4") for name in _TALLIES[1:])])
 _TEXT_PER_SHARD = 2**22
 _TEXT_PER_BUCKET = 2**22
 _ASKERS_PER_SHARD = 2
-_ENTRIES_PER_ROW = 2**8
+_ENTRIES_PER_ROW = 2**16
+_SHARDS_PER_FILE = 8
+_MOST_FILES = 2**16
+_GRAMS_AT_ONCE = 2**20
+# The contexts or endings of this many buckets of n-grams are added up together.
+_BUCKETS_PER_SUM = 4
+_TEXT_PER_PASS = 2**25
+_MOST_PASSES = 5
+# A counting pass takes this much of the share of the one before, as the model leaves it less room.
+_TAPER = 0.82
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``shards``, as parcels of entries, of the models of all languages.
+    """The stored ``shards``, as rows of entries, of the models of all languages.
 
-    ``head`` has the sorted keys and the weights of the heaviest entries, all if ``is_whole``.
+    ``head`` has the heaviest entries, :func:`_indexed`, which are all if ``is_whole``.
     """
 
     order: int
@@ -78,18 +106,26 @@ class LanguageModel:
         """Count every ``text`` of ``docs`` into the model of its ``lang``, once for all its copies.
 
         An ``order`` above 2 learns texts by heart, junk included, so it is for scoring other texts
-        than these. ``head_entries`` bounds what is broadcast, at 12 bytes each, and changes no
+        than these. ``head_entries`` bounds what is broadcast, at 16 bytes each, and changes no
         result.
         """
         if order < 2:
             raise ValueError(f"the order must be at least 2, not {order}")
-        with workspace(docs.sparkSession) as work:
-            texts, n_bytes = _distinct_texts(work, docs)
+        spark = docs.sparkSession
+        with workspace(spark) as work:
+            texts = docs.selectExpr(LANGUAGE, readable()).selectExpr("*", DIGEST)
+            measures = "count(*) AS n", "max(octet_length(text)) AS n_bytes"
+            digests = work.store(aggregate(texts, ["language", "digest"], *measures))
+            n_bytes = digests.selectExpr("sum(n_bytes)").first()[0] or 0
             n_shards = n_bytes // _TEXT_PER_SHARD + 1
-            shards = materialize(_entries(work, texts, order, n_shards))
+            passes = min(n_bytes // _TEXT_PER_PASS + 1, _MOST_PASSES)
+            tasks = max(n_shards // _SHARDS_PER_FILE, spark.sparkContext.defaultParallelism)
+            files = min(tasks, n_shards, _MOST_FILES)
+            with closing(_entries(texts, digests, order, n_shards, passes)) as parts:
+                by_file = (part.repartition(files, "bucket") for part in parts)
+                shards = materialize_bucketed(spark, by_file, "bucket", files)
             head, is_whole = _heaviest(shards, head_entries)
-        broadcast = docs.sparkSession.sparkContext.broadcast(head)
-        return cls(order, shards, n_shards, broadcast, is_whole)
+        return cls(order, shards, n_shards, spark.sparkContext.broadcast(head), is_whole)
 
     def perplexities(self, rows: DataFrame, also: Annotation = NO_ANNOTATION) -> DataFrame:
         """A stored table of ``rows`` with the ``perplexity`` per word in place of ``text``.
@@ -97,63 +133,93 @@ class LanguageModel:
         ``rows`` needs a readable ``text`` and the column ``LANGUAGE``. A text without words has no
         perplexity. The columns of ``also`` are computed in the same pass. Unless the head is the
         whole model, the rows are dealt into buckets, each of which asks the shards for the rest.
+        They are then read several times, so they must be the same each time.
         """
         order, head, n_shards = self.order, self.head, self.n_shards
         keep = [name for name in rows.columns if name != "text"]
         added = ", ".join(filter(None, [also.schema, "perplexity double"]))
 
-        def score(block: pa.RecordBatch, *answered: tuple[np.ndarray, np.ndarray]) -> Columns:
+        def score(block: pa.RecordBatch, answers: pa.Table | None = None) -> Columns:
             grams, bounds = _Grams.of(block, order)
-            logs = grams.log_probabilities(partial(_weights, [head.value, *answered]))
+            logs = grams.log_probabilities(partial(_weights, head.value, n_shards, answers))
             n_words = np.diff(bounds)
             perplexity = np.exp(-sums(logs, bounds) / np.maximum(n_words, 1))
             return {**also.compute(block), "perplexity": pa.array(perplexity, mask=n_words == 0)}
 
-        def missing_keys(block: pa.RecordBatch) -> np.ndarray:
-            keys = _Grams.of(block, order)[0].needed_keys()
-            return keys[look_up(*head.value, keys, 0) == 0]
-
         def request(bucket: pa.Table) -> Columns:
-            keys = missing_keys(*bucket.combine_chunks().to_batches())
+            keys = _Grams.of(_in_order(bucket), order)[0].needed_keys()
+            keys = keys[head.value[0].get_indexer(keys) < 0]
             asker = np.full(len(keys), bucket["bucket"][0].as_py())
-            return pack(bucket_of(keys, n_shards), asker, keys)
+            return pack(_shard_of(keys, n_shards), asker, keys)
 
         def score_answered(bucket: pa.Table, answers: pa.Table) -> Columns:
-            [block] = bucket.combine_chunks().to_batches()
-            keys, (_, sent) = missing_keys(block), unpack(answers.sort_by("shard"), "<f4")
-            weights = np.empty(len(keys), np.float32)
-            weights[np.argsort(bucket_of(keys, n_shards), kind="stable")] = sent
-            return {name: block[name] for name in keep} | score(block, (keys, weights))
+            block = _in_order(bucket)
+            return {name: block[name] for name in keep} | score(block, answers)
 
         if self.is_whole:
             return materialize(annotate(rows, keep, score, added))
+        spark, scored = rows.sparkSession, []
         schema = ", ".join([rows.select(*keep).schema.toDDL(), added])
-        with workspace(rows.sparkSession) as work:
-            rows = work.store(rows.selectExpr("*", "monotonically_increasing_id() AS place"))
-            load = rows.selectExpr("sum(octet_length(text) + 8)").first()[0] or 0
-            buckets = load // _TEXT_PER_BUCKET + 1
-            bucket = f"int(pmod(xxhash64(place), {buckets})) AS bucket"
-            dealt = rows.selectExpr("* EXCEPT (place)", bucket)
-            answers = self._answers(map_buckets(dealt, buckets, request, PARCEL), buckets)
-            return materialize(map_bucket_pairs(dealt, answers, buckets, score_answered, schema))
+        with workspace(spark) as work:
+            for part, buckets in _scoring_passes(rows):
+                with released_scratch(spark):
+                    dealt = materialize_bucketed(spark, [part], "bucket", min(buckets, _MOST_FILES))
+                    answers = self._answers(map_buckets(dealt, None, request, PARCEL), buckets)
+                    answered = map_bucket_pairs(dealt, answers, None, score_answered, schema)
+                    scored.append(work.store(answered))
+            return materialize(union_all(scored))
 
     def _answers(self, requests: DataFrame, n_askers: int) -> DataFrame:
-        """For each parcel of keys, one of their weights in the same order, and its ``shard``."""
+        """For each parcel of keys, a row of their weights in the same order, and its ``shard``."""
 
         def answer(shard: pa.Table, requests: pa.Table) -> Columns:
             askers, keys = unpack(requests, "<i8")
-            weights = look_up(*_by_key(unpack(shard, _ENTRY)[1]), keys, 0)
-            return {**pack(askers, askers, weights), "shard": requests["bucket"]}
+            weights = _look_up(*_indexed(_entries_in(shard)), keys)
+            short = np.minimum(weights[:, 0], _LONG).astype(np.uint8)
+            short[(short != weights[:, 0]) | (weights[:, 1] != 0)] = _LONG
+            long, bounds = np.flatnonzero(short == _LONG), run_bounds(askers)
+            return {
+                "bucket": askers[bounds[:-1]],
+                "shard": requests["bucket"],
+                "short": binary_column(short, bounds),
+                "long": binary_column(weights[long].ravel(), 2 * np.searchsorted(long, bounds)),
+            }
 
         # Every bucket asks every shard, so shards are copied until each gets a few buckets' keys.
         copies = n_askers // (_ASKERS_PER_SHARD * self.n_shards) + 1
+        if copies == 1:
+            return map_bucket_pairs(self.shards, requests, None, answer, _ANSWERS)
         requests = requests.selectExpr(
             "* EXCEPT (bucket)", f"bucket * {copies} + pmod(hash(owners), {copies}) AS bucket"
         )
         each_copy = f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1)) AS bucket"
         shards = self.shards.selectExpr("* EXCEPT (bucket)", each_copy)
-        schema = f"{PARCEL}, shard int"
-        return map_bucket_pairs(shards, requests, self.n_shards * copies, answer, schema)
+        return map_bucket_pairs(shards, requests, self.n_shards * copies, answer, _ANSWERS)
+
+
+class _Level(NamedTuple):
+    """The distinct n-grams of one length, with their contexts and languages.
+
+    Each pair has the places of some keys among the distinct ones, and these distinct keys.
+    """
+
+    grams: tuple[np.ndarray, np.ndarray]
+    contexts: tuple[np.ndarray, np.ndarray]
+    languages: tuple[np.ndarray, np.ndarray]
+
+    def needed_keys(self) -> np.ndarray:
+        """The keys of the n-grams, of the contexts and of the discounts, in this order."""
+        discounts = self.languages[1][:, None] ^ np.arange(4)
+        return np.concatenate([self.grams[1], self.contexts[1], discounts.ravel()])
+
+    def probabilities(self, weights: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        """Those of all n-grams, by the needed keys' ``weights`` and the distinct ones' endings."""
+        (places, grams), (context, contexts), (language, _) = self
+        parts = np.split(weights.T.astype(np.float64), np.cumsum([len(grams), len(contexts)]), 1)
+        (counts, _), (totals, spared), (discounts, _) = parts
+        discount = discounts[4 * language + np.minimum(counts, 3).astype(np.int64)]
+        mass, totals = counts - discount + spared[context] * lower, totals[context]
+        return np.where(totals > 0, mass / np.maximum(totals, 1), lower)[places]
 
 
 @dataclass(frozen=True)
@@ -167,14 +233,22 @@ class _Grams:
     def of(cls, block: pa.RecordBatch, order: int) -> tuple["_Grams", np.ndarray]:
         """The n-gram that ends at each word of a block, and which of them each text has."""
         words = Words.spaced(block["text"], lower=False)
-        places = ranges(np.zeros_like(words.counts), words.counts)
-        before = [np.where(places < n, _START, np.roll(words.hashes, n)) for n in range(order)]
-        languages = np.repeat(block["language"].to_numpy(), words.counts)
-        return cls(languages, np.column_stack(before[::-1])), words.bounds
+        columns = np.empty((order, len(words.starts)), np.uint64)
+        columns[-1] = words.hashes
+        for column in range(order - 1, 0, -1):
+            columns[column - 1, 1:] = columns[column, :-1]
+            columns[column - 1, words.bounds[:-1][words.counts > 0]] = _START
+        return cls(np.repeat(block["language"].to_numpy(), words.counts), columns.T), words.bounds
+
+    def at(self, places: np.ndarray) -> "_Grams":
+        """The n-grams at these ``places``."""
+        return _Grams(self.languages[places], np.stack([each[places] for each in self.words.T]).T)
 
     def keys(self, role: int = _GRAM) -> np.ndarray:
         """A 64-bit key of each n-gram in one of its roles."""
-        keys = mix(self.languages.view(np.uint64) + np.uint64(role))
+        runs = run_bounds(self.languages)
+        keys = mix(self.languages[runs[:-1]].view(np.uint64) + np.uint64(role))
+        keys = np.repeat(keys, np.diff(runs))
         for column in self.words.T:
             keys = mix(keys ^ column)
         return keys.view(np.int64)
@@ -189,97 +263,173 @@ class _Grams:
 
     def added_up(self, counts: np.ndarray) -> tuple["_Grams", np.ndarray]:
         """The distinct n-grams and the sum of each one's ``counts``."""
-        firsts, totals = _sums_by_key(self.keys(), counts)
-        return _Grams(self.languages[firsts], self.words[firsts]), totals
+        firsts, [totals] = _sums_by_key(self.keys(), counts)
+        return self.at(firsts), totals
 
-    def parcels(self, n_shards: int) -> Columns:
-        """Each distinct n-gram and how often it is here, addressed to its shard."""
-        grams, counts = self.added_up(np.ones_like(self.languages))
+    def parcels(self, n_shards: int, counts: np.ndarray | None = None) -> Columns:
+        """Each distinct n-gram with its ``counts``, or ones, added up, addressed to its shard."""
+        grams, counts = self.added_up(np.ones_like(self.languages) if counts is None else counts)
         records = np.empty(len(counts), _counted(self.words.shape[1]))
         records["words"], records["n"] = grams.words, counts
         return _addressed(grams.keys(), n_shards, grams.languages, records)
 
     def needed_keys(self) -> np.ndarray:
-        """The keys that :meth:`log_probabilities` may find, sorted."""
-        needed = []
-        for grams in self._endings():
-            contexts, levels = _distinct(grams.context_keys()), _distinct(grams.level_keys())
-            needed += [grams.keys(), contexts, ~contexts, levels ^ 1, levels ^ 2, levels ^ 3]
-        return _distinct(np.concatenate(needed))
+        """The keys that :meth:`log_probabilities` asks for, in the same order."""
+        return np.concatenate([level.needed_keys() for level in self._levels()])
 
     def log_probabilities(self, weights: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Each n-gram's log probability by the ``weights`` of keys, which are 0 for the unseen."""
-        probability = np.full(len(self.words), 1 / POSSIBLE_WORDS)
-        for grams in self._endings():
-            counts, contexts = weights(grams.keys()), grams.context_keys()
-            discounts = weights(grams.level_keys() ^ np.minimum(counts, 3).astype(np.int64))
-            mass, totals = counts - discounts + weights(~contexts) * probability, weights(contexts)
-            np.divide(mass, totals, out=probability, where=totals > 0)
+        levels, probability = self._levels(), 1 / POSSIBLE_WORDS
+        needed = [level.needed_keys() for level in levels]
+        found = np.split(weights(np.concatenate(needed)), np.cumsum([*map(len, needed[:-1])]))
+        for level, its_weights in zip(levels, found, strict=True):
+            probability = level.probabilities(its_weights, probability)
         return np.log(probability)
 
-    def _endings(self) -> Iterator["_Grams"]:
-        for length in range(1, self.words.shape[1] + 1):
-            yield _Grams(self.languages, self.words[:, -length:])
+    def _levels(self) -> list[_Level]:
+        """From single words up. A level's n-grams are the endings of the distinct ones above."""
+        grams, levels = self, []
+        while grams.words.shape[1]:
+            places, keys = pd.factorize(grams.keys())
+            grams = grams.at(_one_of_each(places, len(keys)))
+            contexts, languages = map(pd.factorize, (grams.context_keys(), grams.level_keys()))
+            levels.append(_Level((places, keys), contexts, languages))
+            grams = _Grams(grams.languages, grams.words[:, 1:])
+        return levels[::-1]
+
+
+def _in_order(bucket: pa.Table) -> pa.RecordBatch:
+    """A bucket's rows as one block, which is the same however they were read."""
+    [block] = bucket.sort_by("place").combine_chunks().to_batches()
+    return block
 
 
-def _distinct_texts(work: Workspace, docs: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``text`` once per ``language``, and their bytes. Only likely copies are shuffled."""
-    texts = docs.selectExpr(LANGUAGE, readable()).selectExpr("*", DIGEST)
-    measures = "count(*) AS n", "max(octet_length(text)) AS n_bytes"
-    digests = work.store(aggregate(texts, ["language", "digest"], *measures))
+def _scoring_passes(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The rows of each pass with their ``bucket``, and how many buckets it has.
+
+    A partition fills as few buckets as its text needs, so they can be stored without a shuffle.
+    """
+    lot = f"pmod(xxhash64(text), {_MOST_PASSES})"
+    sizes = rows.selectExpr(
+        f"{lot} AS lot", "spark_partition_id() AS source", "octet_length(text) + 8 AS n_bytes"
+    )
+    by_source = aggregate(sizes, ["lot", "source"], "sum(n_bytes) AS n_bytes")
+    loads = np.zeros((_MOST_PASSES, 2), np.int64)
+    for number, *load in aggregate(by_source, ["lot"], "sum(n_bytes)", "max(n_bytes)").collect():
+        loads[number] = load
+    for lots in slices_within(loads[:, 0], _TEXT_PER_PASS):
+        buckets, each = (loads[lots].sum(axis=0) // _TEXT_PER_BUCKET + 1).tolist()
+        chosen = computed_once(rows).where(f"{lot} BETWEEN {lots.start} AND {lots.stop - 1}")
+        placed = chosen.selectExpr("*", "monotonically_increasing_id() AS place")
+        bucket = f"int((spark_partition_id() * {each}L + place % {each}) % {buckets}) AS bucket"
+        yield placed.selectExpr("*", bucket), buckets
+
+
+def _distinct_texts(work: Workspace, texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """Each ``text`` once per ``language``. Only likely copies are shuffled and stored."""
     texts, may_be_copy = computed_once(texts), may_be_among(digests.where("n > 1"), "digest")
-    distinct = texts.where(~may_be_copy).union(texts.where(may_be_copy).distinct())
-    return distinct.drop("digest"), digests.selectExpr("sum(n_bytes)").first()[0] or 0
-
-
-def _entries(work: Workspace, texts: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """All entries as parcels. Below the top order, a count is of the distinct words before."""
-    grams = map_blocks(texts, lambda block: _Grams.of(block, order)[0].parcels(n_shards), PARCEL)
-    levels = []
-    for length in range(order, 0, -1):
-        count = partial(_count_shard, length, n_shards)
-        levels.append(work.store(map_buckets(grams, n_shards, count, f"{PARCEL}, part string")))
-        grams = levels[-1].where("part = 'endings'")
-    counted = union_all(levels)
-    schema = ", ".join(f"{name} bigint" for name in ("level", "key", *_TALLIES))
-    contexts = map_buckets(counted.where("part = 'tallies'"), n_shards, _add_tallies, schema)
-    weights = _context_weights(work, work.store(contexts))
-    counts = counted.where("part = 'entries'").drop("part")
-    return counts.union(map_batches(weights, partial(_to_shards, n_shards), PARCEL))
-
-
-def _count_shard(length: int, n_shards: int, parcels: pa.Table) -> pa.Table:
-    """Add up a shard's n-grams: their entries, their contexts' tallies and their endings."""
+    copied = work.store(texts.where(may_be_copy).distinct())
+    return texts.where(~may_be_copy).union(copied).drop("digest")
+
+
+def _entries(
+    texts: DataFrame, digests: DataFrame, order: int, n_shards: int, passes: int
+) -> Iterator[DataFrame]:
+    """All entries, in parts that each last until the next is asked for.
+
+    Below the top order, a count is of the distinct words before.
+    """
+    spark, contexts = texts.sparkSession, []
+    tallied = ", ".join(f"{name} bigint" for name in ("level", "key", *_TALLIES))
+
+    def count(grams: DataFrame, length: int, buckets: int) -> Iterator[DataFrame]:
+        with workspace(spark) as step:
+            fewer = buckets // _BUCKETS_PER_SUM + 1
+            counter = partial(_count_bucket, length, fewer, n_shards)
+            schema = f"{PARCEL}, grades array<int>, part string"
+            counted = step.store(map_buckets(grams, buckets, counter, schema))
+            tallies = counted.where("part = 'tallies'")
+            contexts.append(work.store(map_buckets(tallies, fewer, _add_tallies, tallied)))
+            if length > 1:
+                shorter = counted.where("part = 'endings'")
+                adder = partial(_add_counts, length - 1, n_shards)
+                endings.append(counting.store(map_buckets(shorter, fewer, adder, PARCEL)))
+            yield counted.where("part = 'entries'").select("bucket", "contents", "grades")
+
+    with workspace(spark) as work:
+        with workspace(spark) as counting:
+            endings = []
+            with workspace(spark) as reading:
+                distinct = _distinct_texts(reading, texts, digests)
+                edges = (1 - _TAPER ** np.arange(passes + 1)).tolist()
+                for low, high in pairwise(edge / edges[-1] for edge in edges):
+                    buckets = int(n_shards * (high - low)) + 1
+                    sender = partial(_send_grams, order, low, high, buckets)
+                    yield from count(map_batches(distinct, sender, PARCEL), order, buckets)
+            for length in range(order - 1, 0, -1):
+                grams, endings = union_all(endings), []
+                yield from count(grams, length, n_shards)
+        weights = _context_weights(work, union_all(contexts))
+        parcels = map_batches(weights, partial(_to_shards, n_shards), PARCEL)
+        yield map_buckets(parcels, n_shards, partial(_merge_entries, n_shards), _ENTRY_ROW)
+
+
+def _send_grams(
+    order: int, low: float, high: float, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Parcels of the n-grams whose last word but one hashes from ``low`` to below ``high``."""
+    waiting = []
+
+    def parcels() -> Columns:
+        languages = np.concatenate([grams.languages for grams in waiting])
+        words = np.hstack([grams.words.T for grams in waiting]).T
+        waiting.clear()
+        return _Grams(languages, words).parcels(buckets)
+
+    for block in text_blocks(batches):
+        grams, _ = _Grams.of(block, order)
+        hashes = grams.words[:, -2] >> 32
+        is_chosen = (hashes >= int(low * 2**32)) & (hashes < int(high * 2**32))
+        waiting.append(grams.at(np.flatnonzero(is_chosen)))
+        if sum(len(each.words) for each in waiting) >= _GRAMS_AT_ONCE:
+            yield parcels()
+    if waiting:
+        yield parcels()
+
+
+def _count_bucket(length: int, buckets: int, n_shards: int, parcels: pa.Table) -> pa.Table:
+    """Add up a bucket's n-grams: their entries, their contexts' tallies and their endings."""
     languages, records = unpack(parcels, _counted(length))
     grams, counts = _Grams(languages, records["words"]).added_up(records["n"])
-    entries = np.rec.fromarrays([grams.keys(), counts], _ENTRY)
-    rows = pack(np.arange(len(counts)) // _ENTRIES_PER_ROW, np.zeros_like(counts), entries)
-    shard = np.full(len(rows["bucket"]), parcels["bucket"][0].as_py())
 
     contexts = grams.context_keys()
-    each = np.column_stack([counts, counts > 0, *(counts == k for k in range(1, 5))])
-    firsts, totals = _sums_by_key(contexts, each)
-    tallies = np.empty(len(firsts), _TALLY)
-    tallies["key"], tallies["sums"] = contexts[firsts], totals
+    firsts, totals = _sums_by_key(contexts, counts, counts > 0, *(counts == k for k in range(1, 5)))
+    tallies = np.rec.fromarrays([contexts[firsts], *totals], _TALLY)
+    entries = np.rec.fromarrays([grams.keys(), counts, np.zeros_like(counts)], _ENTRY)
     parts = {
-        "entries": {**rows, "bucket": shard},
-        "tallies": _addressed(contexts[firsts], n_shards, grams.level_keys()[firsts], tallies),
+        "entries": _entry_rows(entries, n_shards),
+        "tallies": _addressed(contexts[firsts], buckets, grams.level_keys()[firsts], tallies),
     }
     if length > 1:
-        parts["endings"] = _Grams(grams.languages, grams.words[:, 1:]).parcels(n_shards)
+        parts["endings"] = _Grams(grams.languages, grams.words[:, 1:]).parcels(buckets)
     tables = (pa.table({**each, "part": [to] * len(each["bucket"])}) for to, each in parts.items())
     return pa.concat_tables(tables, promote_options="permissive")
 
 
+def _add_counts(length: int, n_shards: int, parcels: pa.Table) -> Columns:
+    languages, records = unpack(parcels, _counted(length))
+    return _Grams(languages, records["words"]).parcels(n_shards, records["n"])
+
+
 def _add_tallies(parcels: pa.Table) -> Columns:
     levels, tallies = unpack(parcels, _TALLY)
-    firsts, totals = _sums_by_key(tallies["key"], tallies["sums"])
-    columns = dict(zip(_TALLIES, totals.T, strict=True))
+    firsts, totals = _sums_by_key(tallies["key"], *(tallies[name] for name in _TALLIES))
+    columns = dict(zip(_TALLIES, totals, strict=True))
     return {"level": levels[firsts], "key": tallies["key"][firsts], **columns}
 
 
 def _context_weights(work: Workspace, contexts: DataFrame) -> DataFrame:
-    """The ``key`` and ``weight`` of each context's total, of what it spares, and of discounts."""
+    """The entries of the contexts, with their totals and what they spare, and of the discounts."""
 
     def discount(k: int) -> str:
         # Too little text can make the estimate useless; half the count then stands in.
@@ -288,73 +438,151 @@ def _context_weights(work: Workspace, contexts: DataFrame) -> DataFrame:
 
     rare = aggregate(contexts, ["level"], *(f"sum(n{k}) AS n{k}" for k in range(1, 5)))
     discounts = work.store(rare.selectExpr("level", *map(discount, (1, 2, 3))))
-    both = "key, double(total), ~key, d1 * n1 + d2 * n2 + d3 * (n_grams - n1 - n2)"
+    spared = "d1 * n1 + d2 * n2 + d3 * (n_grams - n1 - n2) AS spared"
     return (
         join_statistics(contexts, discounts, ["level"], ["key"])
-        .selectExpr(f"stack(2, {both}) AS (key, weight)")
-        .union(discounts.selectExpr("stack(3, level ^ 1, d1, level ^ 2, d2, level ^ 3, d3)"))
+        .selectExpr("key", "double(total) AS weight", spared)
+        .union(discounts.selectExpr("stack(3, level ^ 1, d1, level ^ 2, d2, level ^ 3, d3)", "0D"))
     )
 
 
-def _heaviest(shards: DataFrame, most: int) -> tuple[tuple[np.ndarray, np.ndarray], bool]:
-    """Sorted keys and weights of at most ``most`` entries, and whether these are all."""
-
-    def graded(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        _, entries = unpack(parcels, _ENTRY)
-        return entries, (8 * np.log2(1 + entries["weight"])).astype(np.int64)
-
-    def count(parcels: pa.RecordBatch) -> Columns:
-        counts = np.bincount(graded(parcels)[1])
-        return {"grade": np.arange(len(counts)), "n": counts}
+def _heaviest(shards: DataFrame, most: int) -> tuple[tuple[pd.Index, np.ndarray], bool]:
+    """Keys and weights of at most ``most`` entries, and whether these are all."""
 
-    def choose(parcels: pa.RecordBatch) -> Columns:
-        entries, grades = graded(parcels)
-        return {"entries": [entries[grades > too_light].tobytes()]}
+    def choose(rows: pa.RecordBatch) -> Columns:
+        entries = _entries_in(rows)
+        return {"entries": [entries[_grades(entries["weight"]) > too_light].tobytes()]}
 
-    counts = map_blocks(shards, count, "grade bigint, n bigint", "contents")
+    counts = shards.selectExpr("posexplode(grades) AS (grade, n)")
     histogram = sorted(aggregate(counts, ["grade"], "sum(n)").collect(), reverse=True)
     totals = accumulate(entries for _, entries in histogram)
     too_many = (row[0] for row, total in zip(histogram, totals, strict=True) if total > most)
     too_light = next(too_many, -1)
     chosen = map_blocks(shards, choose, "entries binary", "contents").where("length(entries) > 0")
     head = np.frombuffer(b"".join(row.entries for row in chosen.collect()), _ENTRY)
-    return _by_key(head), too_light < 0
+    return _indexed(head), too_light < 0
+
+
+def _grades(weights: np.ndarray) -> np.ndarray:
+    """About eight grades for each doubling of a weight, read off the bits of its float."""
+    return ((1 + weights).view(np.int32) - np.float32(1).view(np.int32)) >> 20
 
 
 def _to_shards(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         keys = batch["key"].to_numpy()
-        entries = np.rec.fromarrays([keys, batch["weight"].to_numpy()], _ENTRY)
-        yield pack(bucket_of(keys, n_shards), np.zeros_like(keys), entries)
+        entries = np.rec.fromarrays([batch[name].to_numpy() for name in _ENTRY.names], _ENTRY)
+        yield pack(_shard_of(keys, n_shards), np.zeros_like(keys), entries)
 
 
-def _addressed(keys: np.ndarray, n_shards: int, owners: np.ndarray, values: np.ndarray) -> Columns:
-    by_owner = np.argsort(owners, kind="stable")
-    return pack(bucket_of(keys, n_shards)[by_owner], owners[by_owner], values[by_owner])
+def _merge_entries(n_shards: int, parcels: pa.Table) -> Columns:
+    return _entry_rows(unpack(parcels, _ENTRY)[1], n_shards)
 
 
-def _counted(length: int) -> np.dtype:
-    return np.dtype([("words", "<u8", (length,)), ("n", "<u4")])
+def _entry_rows(entries: np.ndarray, n_shards: int) -> Columns:
+    """The entries as compact rows of their shards, with how many of each grade a row has.
+
+    A key is written as its step from the one before. After its header, a row has the first bytes of
+    all its entries, then their second bytes and so on, without the places that hold only zeros.
+    """
+    entries = np.asarray(entries).take(np.argsort(entries["key"].copy()))
+    keys, weights = entries["key"].copy(), entries["weight"]
+    shards = _shard_of(keys, n_shards)
+    bounds = run_bounds(shards, np.arange(len(keys)) // _ENTRIES_PER_ROW)
+    entries["key"] = np.diff(keys, prepend=0)
+    entries["key"][bounds[:-1]] = 0
+    by_place = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.copy()
+    contents, grades = [], []
+    for start, end in pairwise(bounds):
+        is_used = by_place[:, start:end].any(axis=1)
+        header = np.array((keys[start], is_used), _ROW_HEADER)
+        contents.append(header.tobytes() + by_place[is_used, start:end].tobytes())
+        grades.append(np.bincount(_grades(weights[start:end])).tolist())
+    return {
+        "bucket": shards[bounds[:-1]],
+        "contents": pa.array(contents, pa.large_binary()),
+        "grades": pa.array(grades, pa.list_(pa.int32())),
+    }
+
+
+def _entries_in(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Undo :func:`_entry_rows`."""
+    data, bounds = flat_bytes(rows["contents"])
+    parts = [np.zeros(0, np.uint8)]
+    for start, end in pairwise(bounds):
+        header, rest = np.split(data[start:end], [_ROW_HEADER.itemsize])
+        [(first_key, is_used)] = header.view(_ROW_HEADER)
+        by_place = rest.reshape(is_used.sum(), -1)
+        part = np.zeros(by_place.shape[1] * _ENTRY.itemsize, np.uint8)
+        for place, values in zip(np.flatnonzero(is_used), by_place, strict=True):
+            part[place :: _ENTRY.itemsize] = values
+        steps = part.view(_ENTRY)["key"]
+        steps[:] = first_key + np.cumsum(steps)
+        parts.append(part)
+    return np.concatenate(parts).view(_ENTRY)
 
 
-def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(entries["key"])
-    return entries["key"][order], entries["weight"][order]
+def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Keys are hashes, so equal ranges of them make even shards, and small steps within each."""
+    shards = (keys.view(np.uint64) >> 32) * np.uint64(n_shards) >> 32
+    return shards.astype(np.min_scalar_type(n_shards))
 
 
-def _weights(tables: Iterable[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
-    """The weight of each key in the one table of sorted keys and weights that has it, or 0."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    return sum(look_up(*table, distinct, 0) for table in tables).astype(np.float64)[places]
+def _addressed(keys: np.ndarray, n_shards: int, owners: np.ndarray, values: np.ndarray) -> Columns:
+    """Parcels of records. Those that begin alike stand together, so a shuffle compresses them."""
+    # Numpy moves plain bytes faster than records, and sorts 16-bit integers in linear time.
+    values = np.asarray(values).view(f"V{values.itemsize}")
+    kinds = pd.factorize(owners)[0] << 8 | values.view(np.uint8)[:: values.itemsize]
+    order = np.argsort(kinds.astype(np.uint16), kind="stable")
+    return pack(_shard_of(keys, n_shards)[order], owners[order], values[order])
 
 
-def _sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, and the sum of its values."""
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    return order[starts], np.add.reduceat(values[order], starts, dtype=np.int64)
+def _counted(length: int) -> np.dtype:
+    return np.dtype([("words", "<u8", (length,)), ("n", "<u4")])
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys)
-    return keys[run_bounds(keys)[:-1]]
+def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """An index of the keys, and for each a row of its weight and what it spares.
+
+    A last row of zeros stands for all other keys. Of entries whose hashes collide, one is taken.
+    """
+    keys = pd.Index(entries["key"].copy())
+    if not keys.is_unique:
+        return _indexed(entries[~keys.duplicated()])
+    weights = np.zeros((len(keys) + 1, 2), np.float32)
+    weights[:-1, 0], weights[:-1, 1] = entries["weight"], entries["spared"]
+    return keys, weights
+
+
+def _look_up(keys: pd.Index, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return weights.take(keys.get_indexer(wanted), axis=0)
+
+
+def _weights(
+    head: tuple[pd.Index, np.ndarray], n_shards: int, answers: pa.Table | None, keys: np.ndarray
+) -> np.ndarray:
+    """The weights of each key in the ``head``, or else in the shards' ``answers``, or else 0."""
+    weights = _look_up(*head, keys)
+    if answers is not None:
+        asked, answers = np.flatnonzero(weights[:, 0] == 0), answers.sort_by("shard")
+        asked = asked[np.argsort(_shard_of(keys[asked], n_shards), kind="stable")]
+        (short, _), (long, _) = flat_bytes(answers["short"]), flat_bytes(answers["long"])
+        weights[asked, 0] = short
+        weights[asked[short == _LONG]] = long.view("<f4").reshape(-1, 2)
+    return weights
+
+
+def _sums_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and for each column the sums of the keys' values."""
+    places, distinct = pd.factorize(keys)
+    totals = np.zeros((len(columns), len(distinct)), np.int64)
+    for total, values in zip(totals, columns, strict=True):
+        np.add.at(total, places, values.astype(np.int64))
+    return _one_of_each(places, len(distinct)), totals
+
+
+def _one_of_each(places: np.ndarray, n_distinct: int) -> np.ndarray:
+    """For each number below ``n_distinct``, where in ``places`` it can be found."""
+    found = np.empty(n_distinct, np.int64)
+    found[places] = np.arange(len(places))
+    return found

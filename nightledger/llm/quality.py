@@ -8,6 +8,7 @@ language's distinct texts, so it rejects outliers and not a fixed share.
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -107,7 +108,7 @@ def _in_repeated_run(words: Words) -> np.ndarray:
     firsts = words.window_starts(REPEAT_WORDS)
     texts = owners_of(words.bounds)[firsts].astype(np.uint64)
     runs = words.run_hashes(firsts, REPEAT_WORDS) + mix(texts)
-    _, codes, counts = np.unique(runs, return_inverse=True, return_counts=True)
+    codes, _ = pd.factorize(runs)
     inside = np.zeros(len(words.starts), bool)
-    inside[firsts[counts[codes] > 1, None] + np.arange(REPEAT_WORDS)] = True
+    inside[firsts[np.bincount(codes)[codes] > 1, None] + np.arange(REPEAT_WORDS)] = True
     return inside

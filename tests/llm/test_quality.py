@@ -1,9 +1,12 @@
 """Counts and perplexities equal their plain definitions, and the bands keep ordinary text."""
 
 from itertools import accumulate
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from nightledger.llm import kneser_ney, queries
 from nightledger.llm.corpus import read_table, readable
@@ -57,6 +60,44 @@ def test_perplexities_broadcast_or_sharded_equal_the_plain_model(
         assert found == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_model_and_each_step_take_less_disk_than_the_text(spark, monkeypatch):
+    session, shuffled, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+
+    def shuffled_bytes(step):
+        metrics, children = step.metrics(), step.children()
+        is_shuffle = metrics.contains("shuffleBytesWritten")
+        own = metrics.apply("shuffleBytesWritten").value() if is_shuffle else 0
+        return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+    def measure_and_write(writer, path):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        shuffled.append(shuffled_bytes(execution.executedPlan()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    monkeypatch.setattr(kneser_ney, "_TEXT_PER_PASS", 100_000, raising=False)
+    # The words are made up for the test, and most pairs of them occur only once.
+    random = Random(0)
+    words = ["".join(random.choices("abcdefghijklmnop", k=7)) for _ in range(500)]
+    texts = [" ".join(random.choices(words, k=200)) for _ in range(400)]
+    rows = [(number, "en", text) for number, text in enumerate(texts)]
+    docs = session.createDataFrame(rows, "doc_id bigint, lang string, text string").coalesce(2)
+    model = LanguageModel.train(docs, head_entries=300)
+    scored = model.perplexities(docs.selectExpr("doc_id", LANGUAGE, "text"))
+    found = sorted(scored.drop("language").collect())
+
+    n_bytes, whole = sum(map(len, texts)), plain.KneserNey(texts, 2)
+    assert 0 < max(shuffled) < n_bytes
+    files = [Path(urlparse(name).path) for name in model.shards.inputFiles()]
+    assert sum(file.stat().st_size for file in files) < n_bytes
+    assert [row.doc_id for row in found] == list(range(len(texts)))
+    expected = [whole.perplexity(text) for text in texts[::20]]
+    assert [row.perplexity for row in found[::20]] == pytest.approx(expected, rel=1e-5)
+
+
 def test_good_sample_documents_are_kept_far_more_often_than_bad_ones(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels").toPandas()
     judged = queries.quality_verdicts(spark, sample_dir).toPandas().merge(labels)
